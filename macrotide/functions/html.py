@@ -13,6 +13,8 @@ from macrotide.functions.labels import lookup
 _TAG_REST = r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _ANY_TAG = rf"<[/!?]?[A-Za-z]{_TAG_REST}"
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
+_SPACES = r"(?U)\s+"
+_STRIPPED = r"([^ ](?:.*[^ ])?)"
 
 # The named entities that are decoded, with their characters.
 _NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
@@ -40,8 +42,10 @@ def row_cells(row: Column) -> Column:
 
 def cell_text(cell: Column) -> Column:
     """What a reader sees in a cell: no tags, decoded entities, single spaces; null if nothing."""
-    text = _decode_entities(F.regexp_replace(cell, _ANY_TAG, ""))
-    return F.nullif(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")), F.lit(""))
+    untagged = F.regexp_replace(cell, _ANY_TAG, "")
+    text = F.when(cell.contains("&"), _decode_entities(untagged)).otherwise(untagged)
+    # Unlike ``nullif`` after ``trim``, this evaluates the text only once.
+    return F.get(F.regexp_extract_all(F.regexp_replace(text, _SPACES, " "), F.lit(_STRIPPED)), 0)
 
 
 def _decode_entities(text: Column) -> Column:

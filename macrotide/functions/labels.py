@@ -1,4 +1,4 @@
-"""Keys and labels derived from other columns."""
+"""Keys, labels and sketches derived from other columns."""
 
 from collections.abc import Mapping
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _NULL_KEY_PART = "_null_"
 
+# A distinct-count sketch with 2**14 buckets has a standard error of 0.8%.
+_SKETCH_BITS = 14
+
 
 def surrogate_key(*columns: str) -> Column:
     """Hex MD5 of the columns' text joined by '-'. A null part is written '_null_'."""
@@ -14,7 +17,7 @@ def surrogate_key(*columns: str) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
-def lookup(key: Column, values: Mapping[str, str]) -> Column:
+def lookup(key: Column, values: Mapping[str, str | int]) -> Column:
     """The entry of a small constant mapping for ``key``, or null if it has none."""
     return F.coalesce(*(F.when(key == known, value) for known, value in values.items()))
 
@@ -22,3 +25,8 @@ def lookup(key: Column, values: Mapping[str, str]) -> Column:
 def percent_label(percent: Column) -> Column:
     """A percentage written like '96.0%', with exact ties going to the even digit."""
     return F.concat(F.bround(percent, 1).cast("string"), F.lit("%"))
+
+
+def distinct_sketch(value: Column) -> Column:
+    """Aggregate: a mergeable sketch of the distinct non-null values of a column of any type."""
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)

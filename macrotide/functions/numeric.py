@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from macrotide.rules import PRICE_PLACES, TRADING_DAYS_PER_YEAR
 
-_UNITS_PER_PERCENT = 10.0**PRICE_PLACES
+# Staged prices and their measures are whole numbers once multiplied by this.
+_SCALE = 10.0**PRICE_PLACES
 
 # Below this magnitude a scaled double is off by less than the margin, so a value that is
 # further than the margin from a tie rounds the same way in binary and in decimal.
@@ -25,18 +26,19 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def round_half_up(value: Column, places: int = PRICE_PLACES) -> Column:
-    """Round half away from zero, judged on the decimal form: 2.00005 gives 2.0001.
+def round_price(column: str) -> Column:
+    """Round to four places, half away from zero, judged on the decimal form: 2.00005 gives 2.0001.
 
     The result equals ``F.round``, which prints and reparses every double. Only values close to
     a tie need that; all others are rounded in plain double arithmetic, several times faster.
     """
-    scale = 10.0**places
-    scaled = value * scale
-    nearest = F.rint(scaled)
-    clear = (F.abs(scaled - nearest) < 0.5 - _TIE_MARGIN) & (F.abs(scaled) < _SAFE_MAGNITUDE)
-    without_negative_zero = nearest / scale + 0.0
-    return F.when(clear, without_negative_zero).otherwise(F.round(value, places))
+    scaled = f"`{column}` * {_SCALE}D"
+    clear_of_ties = f"abs({scaled} - rint({scaled})) < {0.5 - _TIE_MARGIN}D"
+    without_negative_zero = f"rint({scaled}) / {_SCALE}D + 0D"
+    return F.expr(
+        f"CASE WHEN {clear_of_ties} AND abs({scaled}) < {_SAFE_MAGNITUDE}D"
+        f" THEN {without_negative_zero} ELSE round(`{column}`, {PRICE_PLACES}) END"
+    )
 
 
 def percent_change(value: Column, base: Column) -> Column:
@@ -60,12 +62,12 @@ def sum_of_return_units() -> Column:
     Doubles add whole numbers exactly up to 2**53, so the sum does not depend on partitioning
     and equal means compare equal. Unlike a decimal sum it is cheap and cannot overflow.
     """
-    return F.sum(F.rint(F.col("daily_return_pct") * _UNITS_PER_PERCENT))
+    return F.sum(F.rint(F.col("daily_return_pct") * _SCALE))
 
 
 def mean_of_units(units: Column, count: Column) -> Column:
     """The mean return in percent behind a ``sum_of_return_units``; null without any returns."""
-    return F.try_divide(units, count) / _UNITS_PER_PERCENT
+    return F.try_divide(units, count) / _SCALE
 
 
 def mean_return() -> Column:

@@ -7,8 +7,6 @@ the shape of the text first.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from macrotide.functions.numeric import is_finite
-
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _WRITTEN_DATE = r"\A([A-Za-z]+) (\d{1,2}), (\d{4})\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -53,10 +51,9 @@ def listing_date(text: Column) -> Column:
     return F.coalesce(iso_date(text), iso_date(rewritten))
 
 
-def finite_decimal(text: Column) -> Column:
-    """A finite decimal number, sign and exponent allowed, as a double."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+def decimal_number(text: Column) -> Column:
+    """A decimal number, sign and exponent allowed, as a double. One too large is infinite."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def long_integer(text: Column) -> Column:

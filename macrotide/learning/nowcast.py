@@ -15,7 +15,7 @@ from macrotide.functions.numeric import finite_or_null
 from macrotide.learning.ranges import range_pct
 from macrotide.models.bars import ticker_history
 from macrotide.models.regimes import join_regimes
-from macrotide.operators.sequences import so_far
+from macrotide.operators.sequences import before, so_far, trailing
 from macrotide.storage.scratch import materialize
 
 _SIGNALS = ("range", "volume")
@@ -32,7 +32,7 @@ def market_activity(returns: DataFrame) -> DataFrame:
 
     No figure depends on a later bar. A symbol weighs by the length of the past behind its norm.
     """
-    past = ticker_history().rowsBetween(Window.unboundedPreceding, -1)
+    past = before(ticker_history())
     bars = returns.select(
         "ticker",
         "price_date",
@@ -48,7 +48,7 @@ def market_activity(returns: DataFrame) -> DataFrame:
         F.count("*").alias("tickers"), *(_weighted_surprise(name).alias(name) for name in _SIGNALS)
     )
     spans = {
-        "recently": Window.orderBy("price_date").rowsBetween(1 - _RECENT_DAYS, 0),
+        "recently": trailing(Window.orderBy("price_date"), _RECENT_DAYS),
         "this_month": so_far(Window.partitionBy(month_start("price_date")).orderBy("price_date")),
     }
     smoothed = (

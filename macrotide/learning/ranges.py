@@ -8,10 +8,11 @@ in logarithms tames mistyped prices and forecasts the median, which minimizes ab
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.models.bars import BAR_KEY, ticker_history
+from macrotide.operators.sequences import before
 from macrotide.storage.scratch import materialize
 
 _SPANS = (1, 5, 10, 20)
@@ -56,7 +57,7 @@ def _log_range() -> Column:
 def _examples(returns: DataFrame) -> DataFrame:
     """Each bar that has a month of bars before it, with the means of their logarithmic ranges."""
     history = ticker_history()
-    earlier_total = F.sum(_log_range()).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_total = F.sum(_log_range()).over(before(history))
     means = {
         f"mean_{span}": (F.col("total") - F.lag("total", span).over(history)) / span
         for span in _SPANS

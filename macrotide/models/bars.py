@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import is_weekday
-from macrotide.models.fact import session_return
+from macrotide.models.fact import daily_measures
 from macrotide.rules import CALENDAR_END
 
 BAR_KEY = ("ticker", "price_date")
@@ -45,9 +45,8 @@ def bar_returns(latest: DataFrame, calendar_end: date = CALENDAR_END) -> DataFra
     """The weekday bars of ``latest_prices`` that have a meaningful return, with that return."""
     trading_day = is_weekday("price_date") & (F.col("price_date") < calendar_end)
     priced = (F.col("open_price") > 0) & (F.col("close_price") > 0)
-    return latest.where(trading_day & priced).select(
-        *BAR_KEY, *BAR_VALUES, session_return().alias("daily_return_pct")
-    )
+    measured = daily_measures(latest.where(trading_day & priced))
+    return measured.select(*BAR_KEY, *BAR_VALUES, "daily_return_pct")
 
 
 def ticker_sectors(staged_constituents: DataFrame) -> DataFrame:

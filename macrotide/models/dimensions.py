@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import is_weekday, month_start
@@ -40,3 +40,18 @@ def dim_dates(
         month_start("full_date").alias("month_start"),
         F.trunc("full_date", "quarter").alias("quarter_start"),
     )
+
+
+def trading_calendar(dates: DataFrame, staged_prices: DataFrame) -> DataFrame:
+    """``dim_dates`` with each day's bars, which tell a market day from a holiday.
+
+    ``market_days_in_year`` shows how far a year is from the 252 days that the reports assume.
+    """
+    traded = staged_prices.groupBy(F.col("price_date").alias("full_date")).count()
+    year = Window.partitionBy("year")
+    return (
+        dates.join(traded, "full_date", "left")
+        .select(*dates.columns, F.coalesce("count", F.lit(0)).alias("bars"))
+        .withColumn("is_market_day", F.col("is_weekday") & (F.col("bars") > 0))
+        .withColumn("market_days_in_year", F.count_if("is_market_day").over(year))
+    )

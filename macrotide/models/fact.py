@@ -1,31 +1,28 @@
 """The fact table: every staged bar with its measures and its dimensions' attributes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.labels import surrogate_key
-from macrotide.functions.numeric import percent_change, round_half_up
+from macrotide.functions.numeric import percent_change, round_price
 from macrotide.models.regimes import join_regimes
 from macrotide.schemas import FCT_STOCK_PERFORMANCE
 
 _REGIME_COLUMNS = ("regime_id", "economic_regime")
 
 
-def session_return() -> Column:
-    """A bar's return from open to close in percent. The overnight move is not part of it."""
-    return round_half_up(percent_change(F.col("close_price"), F.col("open_price")))
-
-
 def daily_measures(prices: DataFrame) -> DataFrame:
-    """Add a bar's key, its gain per share, its return and its range."""
-    return prices.withColumns(
-        {
-            "performance_id": surrogate_key("ticker", "price_date"),
-            "daily_pnl": round_half_up(F.col("close_price") - F.col("open_price")),
-            "daily_return_pct": session_return(),
-            "daily_range": round_half_up(F.col("high_price") - F.col("low_price")),
-        }
-    )
+    """Add a bar's gain per share, its return and its range.
+
+    Gain and return run from open to close. The overnight move is not part of them.
+    """
+    opening, close = F.col("open_price"), F.col("close_price")
+    measures = {
+        "daily_pnl": close - opening,
+        "daily_return_pct": percent_change(close, opening),
+        "daily_range": F.col("high_price") - F.col("low_price"),
+    }
+    return prices.withColumns(measures).withColumns({name: round_price(name) for name in measures})
 
 
 def join_tickers(prices: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -47,13 +44,14 @@ def join_calendar(prices: DataFrame, dates: DataFrame) -> DataFrame:
     return prices.join(F.broadcast(attributes), "price_date", "left")
 
 
-def company_facts(prices: DataFrame, tickers: DataFrame, dates: DataFrame) -> DataFrame:
-    """The fact rows without their regime, for work that needs no macro data."""
-    return join_calendar(join_tickers(daily_measures(prices), tickers), dates)
+def dated_facts(prices: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add all that follows from a bar itself: its key, its measures and its calendar attributes."""
+    keyed = prices.withColumn("performance_id", surrogate_key("ticker", "price_date"))
+    return join_calendar(daily_measures(keyed), dates)
 
 
 def assign_regimes(facts: DataFrame, regimes: DataFrame) -> DataFrame:
-    """Complete ``company_facts`` with their month's regime, or relabel finished fact rows."""
+    """Give fact rows their month's regime, in place of any that they have."""
     labelled = join_regimes(facts.drop(*_REGIME_COLUMNS), regimes, *_REGIME_COLUMNS)
     return labelled.select(*FCT_STOCK_PERFORMANCE.names)
 
@@ -62,4 +60,4 @@ def fct_stock_performance(
     prices: DataFrame, tickers: DataFrame, dates: DataFrame, regimes: DataFrame
 ) -> DataFrame:
     """The fact for staged ``prices``, which may be a stream. Repeated bars stay repeated."""
-    return assign_regimes(company_facts(prices, tickers, dates), regimes)
+    return assign_regimes(dated_facts(join_tickers(prices, tickers), dates), regimes)

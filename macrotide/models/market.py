@@ -67,13 +67,15 @@ class Market:
         return regimes.dim_economic_regime(self.stage_indicators)
 
     @cached_property
-    def company_facts(self) -> DataFrame:
-        """The fact without its two regime columns."""
-        return fact.company_facts(self.stage_prices, self.dim_tickers, self.dim_dates)
+    def dated_facts(self) -> DataFrame:
+        """The fact without its company and regime columns."""
+        return fact.dated_facts(self.stage_prices, self.dim_dates)
 
     @cached_property
     def fct_stock_performance(self) -> DataFrame:
-        return fact.assign_regimes(self.company_facts, self.dim_economic_regime)
+        return fact.fct_stock_performance(
+            self.stage_prices, self.dim_tickers, self.dim_dates, self.dim_economic_regime
+        )
 
     @cached_property
     def clean_prices(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrotide.models import membership, regimes, revisions
+from macrotide.models import dimensions, membership, regimes, revisions
 from macrotide.models.market import Market
 from macrotide.sources.constituent_feed import current_members
 from macrotide.sources.tables import read_table
@@ -28,6 +28,12 @@ def dim_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return Market.from_folder(spark, folder).dim_tickers
 
 
+def trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension with each day's bars, which tell market days from holidays."""
+    market = Market.from_folder(spark, folder)
+    return dimensions.trading_calendar(market.dim_dates, market.stage_prices)
+
+
 def monthly_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """The policy rate, price index and unemployment rate side by side, one row per month."""
     return regimes.monthly_indicators(Market.from_folder(spark, folder).stage_indicators)
@@ -66,6 +72,16 @@ def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.price_restatements(Market.from_folder(spark, folder).clean_prices)
 
 
+def price_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """The loads that restated a symbol's closes, telling splits and dividends from corrections."""
+    return revisions.price_adjustments(price_restatements(spark, folder))
+
+
+def macro_release_lags(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each macro series' figures first arrive, and how much they are revised."""
+    return revisions.release_lags(read_table(spark, folder, "economic_indicators"))
+
+
 def regime_label_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How each month's regime depends on which release of the macro figures is used."""
     return revisions.regime_label_revisions(read_table(spark, folder, "economic_indicators"))

@@ -9,21 +9,24 @@ from macrotide.functions.dates import utc_date
 from macrotide.functions.numeric import is_finite, percent_change, varies
 from macrotide.models.bars import BAR_KEY
 from macrotide.models.regimes import INDICATOR_COLUMNS, label_months, monthly_indicators
+from macrotide.operators.joins import join_lookup
 from macrotide.operators.sequences import so_far, with_nearest_value
 from macrotide.rules import CALENDAR_END, HISTORY_START
 
 _AS_STAGED = {"date": "indicator_date", "value": "indicator_value"}
+_RESCALING_SCATTER = 0.1
 
 
 def price_restatements(cleaned: DataFrame) -> DataFrame:
     """Every load of ``clean_prices`` that gave a bar another close than the load before it.
 
     Few bars ever have two closes. An aggregate finds those first, so only their loads are sorted.
+    It works on hashes of the bars' keys: a collision merely lets one more bar be sorted.
     """
-    closes = cleaned.where(F.col("ticker").isNotNull())
-    disputed = closes.groupBy(*BAR_KEY).agg(varies("close_price").alias("disputed"))
+    closes = cleaned.where(F.col("ticker").isNotNull()).withColumn("bar", F.xxhash64(*BAR_KEY))
+    disputed = closes.groupBy("bar").agg(varies("close_price").alias("disputed"))
     loads = (
-        closes.join(disputed.where("disputed"), list(BAR_KEY), "left_semi")
+        join_lookup(closes, disputed.where("disputed"), "bar", "left_semi")
         .groupBy(*BAR_KEY, "ingested_at")
         .agg(F.max("close_price").alias("close_price"))
     )
@@ -45,6 +48,30 @@ def price_restatements(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def price_adjustments(restatements: DataFrame, min_bars: int = 5) -> DataFrame:
+    """One row per load that restated closes of a symbol, with the median ``factor`` applied.
+
+    A split or dividend rescales a history by one factor, whereas corrections scatter. So a load
+    ``is_rescaling`` if it restated enough bars and the middle half of their changes spans at most
+    a tenth of the median change. A load restates at most one bar per day of the calendar.
+    """
+    lower, median, upper = (F.get("quartiles", index) for index in range(3))
+    uniform = upper - lower <= _RESCALING_SCATTER * F.abs(median)
+    return (
+        restatements.where(F.col("change_pct").isNotNull())
+        .groupBy("ticker", "ingested_at")
+        .agg(
+            F.count("*").alias("restated_bars"),
+            F.min("price_date").alias("first_date"),
+            F.max("price_date").alias("last_date"),
+            F.percentile("change_pct", [0.25, 0.5, 0.75]).alias("quartiles"),
+        )
+        .withColumn("factor", 1 + median / 100)
+        .withColumn("is_rescaling", (F.col("restated_bars") >= min_bars) & uniform)
+        .drop("quartiles")
+    )
+
+
 def first_release() -> Column:
     """Aggregate: the ``value`` loaded first; within one load, the largest."""
     return F.min_by("value", F.struct("ingested_at", -F.col("value")))
@@ -56,6 +83,31 @@ def latest_release(where: Column | None = None) -> Column:
     return F.max_by("value", order if where is None else F.when(where, order))
 
 
+def release_lags(raw_indicators: DataFrame) -> DataFrame:
+    """Per series and year: how long after their dates figures first arrived, and how they were
+    revised. It shows how stale and how provisional the newest regime label usually is.
+    """
+    initial, latest = F.col("initial"), F.col("latest")
+    return (
+        raw_indicators.dropna(subset=["series_id", "date"])
+        .where(is_finite(F.col("value")))
+        .groupBy("series_id", "date")
+        .agg(
+            F.datediff(utc_date(F.min("ingested_at")), "date").cast("bigint").alias("lag"),
+            first_release().alias("initial"),
+            latest_release().alias("latest"),
+        )
+        .groupBy("series_id", F.year("date").cast("bigint").alias("year"))
+        .agg(
+            F.count("*").alias("observations"),
+            F.median("lag").alias("median_lag_days"),
+            F.max("lag").alias("longest_lag_days"),
+            F.count_if(latest != initial).alias("revised"),
+            F.avg(F.abs(percent_change(latest, initial))).alias("mean_revision_pct"),
+        )
+    )
+
+
 def regime_label_revisions(raw_indicators: DataFrame) -> DataFrame:
     """Each month's label under the largest, the first and the latest value of every figure."""
     readings = {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.labels import lookup
-from macrotide.functions.numeric import is_finite, round_half_up
+from macrotide.functions.numeric import is_finite, round_price
 from macrotide.rules import HISTORY_START, SERIES_FREQUENCIES, SERIES_NAMES
 
 
@@ -30,7 +30,7 @@ def clean_prices(raw: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """
     usable = (F.col("close") > 0) & is_finite(F.col("close")) & (F.col("date") >= start)
     prices = (
-        F.when(is_finite(F.col(name)), round_half_up(F.col(name))).alias(f"{name}_price")
+        F.when(is_finite(F.col(name)), round_price(name)).alias(f"{name}_price")
         for name in ("open", "high", "low", "close")
     )
     return raw.where(usable).select(

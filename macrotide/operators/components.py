@@ -8,6 +8,7 @@ that grows with the logarithm of its length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrotide.operators.joins import join_lookup
 from macrotide.storage.scratch import materialize
 
 
@@ -32,14 +33,14 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent on to that parent's own smallest parent."""
     onward = _smallest_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(onward, "parent", "left")
+    moved = join_lookup(links, onward, "parent", "left")
     return moved.select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node, and all of its other parents, to its smallest parent."""
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    joined = links.join(_smallest_parents(links), "node")
+    joined = join_lookup(links, _smallest_parents(links), "node")
     return joined.select(child.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.operators.tasks import GroupResult, apply_per_group, packed_series, series_matrix
+from macrotide.operators.joins import join_lookup
+from macrotide.operators.tasks import GroupResult, apply_per_group, series_matrix
 from macrotide.schemas import BIGINT, DOUBLE, STRING, columns
 
 _TILE = ("_low_block", "_high_block")
@@ -24,31 +25,30 @@ _CANCELLATION_LIMIT = 1e-4
 
 @dataclass(frozen=True)
 class Correlator:
-    """Pearson correlation of ``value`` between members of a group, over their common days.
+    """Pearson correlation between the members of a group, over their common days.
 
-    Input rows must be unique per group, member and ``price_date``. A ``roster`` lists the members
-    of each group; it only sizes the blocks, so it may hold members that have no rows.
+    The input is ``packed_series``, one per group and member. A ``roster`` has a row for each
+    member of a group; it only sizes the blocks, so it may hold members that have no series.
     """
 
     group: str
     member: str
-    value: str
     min_days: int
     block_size: int = 512
 
-    def pairs(self, rows: DataFrame, roster: DataFrame) -> DataFrame:
+    def pairs(self, series: DataFrame, roster: DataFrame) -> DataFrame:
         """Each pair with enough common days, once. A constant series gives a null correlation."""
-        first, second = f"{self.member}_a", f"{self.member}_b"
+        members = {f"{self.member}_a": STRING, f"{self.member}_b": STRING}
+        result = columns(**members, common_days=BIGINT, correlation=DOUBLE)
 
         def list_pairs(tile: pa.Table) -> GroupResult:
             names, a, b, days, correlation = self._correlate_tile(tile)
-            return {first: names[a], second: names[b], "common_days": days, "correlation": correlation}
+            return dict(zip(result.names, (names[a], names[b], days, correlation)))
 
-        result = columns(**{first: STRING, second: STRING}, common_days=BIGINT, correlation=DOUBLE)
         keys = [self.group, *_TILE]
-        return apply_per_group(self._tiles(rows, roster), keys, list_pairs, result).drop(*_TILE)
+        return apply_per_group(self._tiles(series, roster), keys, list_pairs, result).drop(*_TILE)
 
-    def links(self, rows: DataFrame, roster: DataFrame, threshold: float) -> DataFrame:
+    def links(self, series: DataFrame, roster: DataFrame, threshold: float) -> DataFrame:
         """The pairs correlated at ``threshold`` or more, reduced to one row per member and tile.
 
         ``links`` counts the member's partners in that tile, and ``anchor`` is the smallest member
@@ -65,17 +65,15 @@ class Correlator:
 
         result = columns(**{self.member: STRING}, anchor=STRING, links=BIGINT)
         keys = [self.group, *_TILE]
-        return apply_per_group(self._tiles(rows, roster), keys, list_links, result).drop(*keys)
+        return apply_per_group(self._tiles(series, roster), keys, list_links, result).drop(*keys)
 
-    def _tiles(self, rows: DataFrame, roster: DataFrame) -> DataFrame:
+    def _tiles(self, series: DataFrame, roster: DataFrame) -> DataFrame:
         """Each long enough series, once for every tile in which its block takes part."""
         block_counts = roster.groupBy(self.group).agg(
-            F.ceil(F.count_distinct(self.member) / self.block_size).alias("_blocks")
+            F.ceil(F.count("*") / self.block_size).alias("_blocks")
         )
-        series = packed_series(rows, [self.group, self.member], self.value)
         return (
-            series.where(F.size("days") >= self.min_days)
-            .join(block_counts, self.group)
+            join_lookup(series.where(F.size("days") >= self.min_days), block_counts, self.group)
             .withColumn("_block", F.pmod(F.xxhash64(self.member), "_blocks"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("_low_block", F.least("_block", "_other"))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.models.fact import fct_stock_performance
+from macrotide.models.fact import assign_regimes, dated_facts, join_tickers
 from macrotide.models.market import DIMENSION_MODELS, FACT_MODEL, STAGING_MODELS, Market
 from macrotide.models.membership import constituent_history
 from macrotide.operators.frames import union_all
@@ -53,13 +53,14 @@ def build_dimensions(warehouse: Warehouse, market: Market | None = None) -> None
 
 
 def facts_for(warehouse: Warehouse, staged_prices: DataFrame) -> DataFrame:
-    """Fact rows for a batch or stream of staged bars, from the dimensions as stored now."""
-    return fct_stock_performance(
-        staged_prices,
-        warehouse.dim_tickers.read(),
-        warehouse.dim_dates.read(),
-        warehouse.dim_economic_regime.read(),
-    )
+    """Fact rows for staged bars, from the dimensions as stored now and laid out for storing.
+
+    They are gathered by month before their keys and measures are added, which would triple the
+    size of that shuffle.
+    """
+    listed = join_tickers(staged_prices, warehouse.dim_tickers.read())
+    dated = dated_facts(warehouse.fct_stock_performance.gathered(listed), warehouse.dim_dates.read())
+    return assign_regimes(dated, warehouse.dim_economic_regime.read())
 
 
 def publish_views(warehouse: Warehouse) -> None:
@@ -109,7 +110,7 @@ def set_up_from_feeds(warehouse: Warehouse, read_feed: Callable[[str], DataFrame
     run_together(
         warehouse.spark,
         partial(ingest_macro, warehouse, read_feed("macro_extracts")),
-        partial(ingest_prices, warehouse, read_feed("price_extracts"), read_feed("symbol_universe")),
+        partial(ingest_prices, warehouse, *map(read_feed, ["price_extracts", "symbol_universe"])),
         partial(ingest_constituents, warehouse, read_feed("constituent_pages"), allow_empty=True),
     )
     build_warehouse(warehouse)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from macrotide.functions.dates import utc_date
 from macrotide.operators.frames import cached
+from macrotide.plans.backups import back_up_macro
 from macrotide.sources.constituent_feed import current_members
-from macrotide.sources.macro_feed import last_usable_downloads, macro_observations
+from macrotide.sources.macro_feed import macro_observations
 from macrotide.sources.price_feed import accepted_bars, judge_lines, rejected_lines
+from macrotide.storage.loads import new_load_id
 from macrotide.storage.warehouse import Warehouse
 
 
@@ -19,12 +21,6 @@ class EmptyFeedError(RuntimeError):
     """A feed that replaces its table had no usable rows."""
 
 
-def back_up_macro(warehouse: Warehouse, extracts: DataFrame) -> None:
-    """Save each series' last usable download of each UTC day as that day's backup."""
-    rows = macro_observations(last_usable_downloads(extracts))
-    warehouse.macro_backups.write(rows, snapshot_date=utc_date(F.col("ingested_at")))
-
-
 def ingest_macro(
     warehouse: Warehouse, extracts: DataFrame, load_id: str | None = None
 ) -> DataFrame:
@@ -44,6 +40,7 @@ def ingest_prices(
     with cached(judge_lines(extracts, universe).withColumn("line", rejected_text)) as judged:
         bars = accepted_bars(judged)
         warehouse.price_backups.write(bars, snapshot_date=utc_date(F.col("ingested_at")))
+        load_id = load_id or new_load_id()
         warehouse.price_rejects.append(rejected_lines(judged), load_id)
         return warehouse.raw_prices.append(bars, load_id)
 
@@ -60,10 +57,3 @@ def ingest_constituents(
             raise EmptyFeedError("no saved page has a usable table of members")
         warehouse.raw_constituents.replace(members)
     return warehouse.raw_constituents.read()
-
-
-def back_up_raw_prices(warehouse: Warehouse) -> None:
-    """Save the whole raw price table as the backup of the UTC day of its latest load."""
-    prices = warehouse.read_raw("stock_prices")
-    (latest_day,) = prices.select(utc_date(F.max("ingested_at"))).first()
-    warehouse.price_backups.write(prices, snapshot_date=F.lit(latest_day).cast("date"))

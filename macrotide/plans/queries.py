@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.operators.frames import literal_frame
-from macrotide.plans import build, incremental, ingest, refresh, rehearsals
+from macrotide.plans import backups, build, incremental, ingest, refresh, rehearsals
 from macrotide.sources.macro_feed import macro_observations
 from macrotide.sources.price_feed import judge_lines, price_bars, rejected_lines
 from macrotide.sources.tables import read_table
@@ -39,14 +39,14 @@ def price_extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def backup_restore_macro(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dated CSV backups of the macro series and read them back."""
     warehouse = Warehouse.scratch(spark)
-    ingest.back_up_macro(warehouse, read_table(spark, folder, "macro_extracts"))
+    backups.back_up_macro(warehouse, read_table(spark, folder, "macro_extracts"))
     return warehouse.macro_backups.read()
 
 
 def backup_restore_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Save the whole raw price table as one day's CSV backup and read it back."""
     warehouse = Warehouse.scratch(spark, history=folder)
-    ingest.back_up_raw_prices(warehouse)
+    backups.back_up_raw_prices(warehouse)
     return warehouse.price_backups.read()
 
 
@@ -73,7 +73,7 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the daily refresh at its second step and resume it; the tables' sizes after each step."""
+    """Stop the daily refresh at its second step and resume it; table sizes after each step."""
     return rehearsals.rehearse_restart(_latest_refresh(spark, folder))
 
 

@@ -52,6 +52,15 @@ def last_fetch_day(extracts: DataFrame) -> date | None:
     return extracts.select(utc_date(F.max("fetched_at"))).first()[0]
 
 
+def append_run_log(warehouse: Warehouse, run_day: date, outcome: StepOutcome) -> None:
+    """File one attempt in the audit log under its run day, with a new id and the UTC time."""
+    now = F.current_timestamp()
+    row = literal_frame(warehouse.spark, [outcome._asdict()], STEP_OUTCOMES).withColumns(
+        {"run_id": F.uuid(), "run_date": utc_date(now), "logged_at": now}
+    )
+    warehouse.run_logs.append(row, load_id=f"{run_day}-{new_load_id()}")
+
+
 @dataclass(frozen=True)
 class DailyRefresh:
     """The five steps of one day's refresh of a warehouse.
@@ -133,16 +142,9 @@ class DailyRefresh:
             _logger.warning("%s failed for %s: %s", task_name, self.run_day, error)
             status, rows, message = FAILURE, 0, f"{type(error).__name__}: {error}"
         outcome = StepOutcome(step, task_name, status, rows, message, time.monotonic() - started)
-        self._log(outcome)
+        append_run_log(self.warehouse, self.run_day, outcome)
         return outcome
 
-    def _log(self, outcome: StepOutcome) -> None:
-        now = F.current_timestamp()
-        row = literal_frame(self.warehouse.spark, [outcome._asdict()], STEP_OUTCOMES).withColumns(
-            {"run_id": F.uuid(), "run_date": utc_date(now), "logged_at": now}
-        )
-        self.warehouse.run_logs.append(row, load_id=f"{self.run_day}-{new_load_id()}")
-
     def _finished_tasks(self) -> set[str]:
         attempts = self.warehouse.run_logs.read(load_id_prefix=f"{self.run_day}-")
         succeeded = attempts.where(F.col("status") == SUCCESS).select("task_name")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.operators.frames import union_all
+from macrotide.operators.joins import join_lookup
 
 ModelReader = Callable[[str], DataFrame]
 
@@ -87,7 +88,7 @@ class Relationship(Check):
     def prepare(self, rows: DataFrame, read_model: ModelReader) -> DataFrame:
         keys = read_model(self.parent_model).select(self.parent_column).distinct()
         matches = F.col(self.column) == F.col(self._parent_key)
-        return rows.join(keys.toDF(self._parent_key), matches, "left")
+        return join_lookup(rows, keys.toDF(self._parent_key), matches, "left")
 
     def suspect(self) -> Column:
         return F.col(self.column).isNotNull() & F.col(self._parent_key).isNull()
@@ -127,9 +128,12 @@ def failing_values(read_model: ModelReader, checks: Sequence[Check]) -> DataFram
 
 def failing_rows(rows: DataFrame, checks: Sequence[NotNull]) -> DataFrame:
     """Each of a model's rows once per check that it breaks, with the ``column_name`` at fault."""
-    faults = F.array(*(F.when(check.suspect(), check.column) for check in checks))
-    listed = rows.select(F.explode(faults).alias("column_name"), "*")
-    return listed.where(F.col("column_name").isNotNull())
+    faults = [F.when(check.suspect(), check.column) for check in checks]
+    return (
+        rows.where(F.coalesce(*faults).isNotNull())
+        .select(F.explode(F.array(*faults)).alias("column_name"), "*")
+        .where(F.col("column_name").isNotNull())
+    )
 
 
 def _offences(read_model: ModelReader, checks: Sequence[Check]) -> DataFrame:

@@ -6,18 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
+from macrotide.functions.labels import distinct_sketch, lookup
 from macrotide.operators.frames import union_all
 from macrotide.rules import ROW_FLOORS, SERIES_IDS
 
-# The folder of each feed's daily files in the listing of the backup store.
-BACKUP_FOLDERS = {
+PRICE_FEED = "stocks"
+
+# The folder of each feed's daily files in a listing of the backup store.
+_BACKUP_FOLDERS = {
     **{series: f"fred/{series}" for series in SERIES_IDS},
-    "stocks": "stocks/all_tickers",
+    PRICE_FEED: "stocks/all_tickers",
 }
 
-# A distinct-count sketch with 2**14 buckets has a standard error of 0.8%.
-_SKETCH_BITS = 14
-
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each named table."""
@@ -31,7 +31,7 @@ def check_min_rows(
     tables: Mapping[str, DataFrame], floors: Mapping[str, int] = ROW_FLOORS
 ) -> DataFrame:
     """Compare each table's row count with its floor. Equality passes."""
-    floor = F.coalesce(*(F.when(F.col("table_name") == name, floors[name]) for name in tables))
+    floor = lookup(F.col("table_name"), {name: floors[name] for name in tables})
     return (
         table_row_counts(tables)
         .withColumn("min_rows", floor.cast("bigint"))
@@ -39,19 +39,18 @@ def check_min_rows(
     )
 
 
+def backup_name(feed: Column, day: Column) -> Column:
+    """The path under which a listing of the backup store shows one feed's backup of one day."""
+    return F.concat(lookup(feed, _BACKUP_FOLDERS), F.lit("/"), day.cast("string"), F.lit(".csv"))
+
+
 def check_landed_files(logs: DataFrame, manifest: DataFrame) -> DataFrame:
     """For each day on which the refresh ran and each feed, whether the store lists its backup."""
-    day = F.col("run_date").cast("string")
-    expected = (
-        F.struct(
-            F.lit(feed).alias("feed"), F.concat(F.lit(f"{folder}/"), day, F.lit(".csv")).alias("path")
-        )
-        for feed, folder in BACKUP_FOLDERS.items()
-    )
     return (
         logs.select("run_date")
         .distinct()
-        .select("run_date", F.inline(F.array(*expected)))
+        .withColumn("feed", F.explode(F.lit(list(_BACKUP_FOLDERS))))
+        .withColumn("path", backup_name(F.col("feed"), F.col("run_date")))
         .join(manifest.withColumn("listed", F.lit(True)), "path", "left")
         .select(
             "run_date",
@@ -104,13 +103,11 @@ def _profile(table_name: str, rows: DataFrame) -> DataFrame:
 
 def _column_summary(field: StructField) -> Column:
     value = F.col(field.name)
-    present = value.isNotNull()
     if isinstance(field.dataType, DoubleType):
-        present &= ~F.isnan(value)
-    sketch = F.hll_sketch_agg(F.when(present, F.xxhash64(value)), _SKETCH_BITS)
+        value = F.when(~F.isnan(value), value)
     return F.struct(
         F.lit(field.name).alias("column_name"),
         F.count("*").alias("row_count"),
-        F.count_if(~present).alias("missing_count"),
-        F.hll_sketch_estimate(sketch).alias("distinct_count"),
+        F.count_if(value.isNull()).alias("missing_count"),
+        F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_count"),
     )

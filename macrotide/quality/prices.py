@@ -10,6 +10,8 @@ from macrotide.operators.sequences import run_number
 # Makes the median absolute deviation of normal data equal to its standard deviation.
 _DEVIATION_SCALE = 1.4826
 
+_DAYS_PER_MASK = 64
+
 
 def orphan_tickers(staged_prices: DataFrame, tickers: DataFrame) -> DataFrame:
     """Traded symbols that the company dimension lacks, whose bars therefore get no sector."""
@@ -27,6 +29,21 @@ def orphan_tickers(staged_prices: DataFrame, tickers: DataFrame) -> DataFrame:
     return traded.join(listed, "ticker", "left").where(F.col("listed").isNull()).drop("listed")
 
 
+def alias_matches(staged_prices: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The ``orphan_tickers`` that are listed under another spelling, and so can get a sector.
+
+    Feeds pad symbols and write a share class as X-B, X/B or X.B. Of several listed ``candidates``
+    the first by name is given.
+    """
+    stripped = F.regexp_replace("ticker", r"(?U)\A\s+|\s+\z", "")
+    spelling = F.translate(stripped, "-/", "..").alias("spelling")
+    listed = tickers.groupBy(spelling).agg(
+        F.min("ticker").alias("listed_ticker"), F.count_distinct("ticker").alias("candidates")
+    )
+    orphans = orphan_tickers(staged_prices, tickers).select("*", spelling)
+    return orphans.join(listed, "spelling").drop("spelling")
+
+
 def inconsistent_bars(staged_prices: DataFrame) -> DataFrame:
     """Each staged bar once per rule that it breaks. A comparison with null breaks none."""
     broken = F.array(*(F.when(test, name) for name, test in _bar_rules().items()))
@@ -38,14 +55,18 @@ def missing_trading_days(staged_prices: DataFrame) -> DataFrame:
     """Each stretch of market days inside a symbol's history on which it has no bar.
 
     A market day is a weekday on which any symbol traded. Numbering those days turns a gap into a
-    jump between neighbouring bars, so symbols are never paired with the days that they lack.
+    jump between neighbouring bars. A symbol's days are shuffled as bit masks, which also drops
+    its repeated bars, and are unpacked against the broadcast market days.
     """
+    day = F.unix_date("price_date")
+    period, bit = F.floor(day / _DAYS_PER_MASK).alias("period"), day % _DAYS_PER_MASK
     bars = staged_prices.where(F.col("ticker").isNotNull() & is_weekday("price_date"))
     calendar = Window.orderBy("price_date")
     market_days = (
         bars.select("price_date")
         .distinct()
         .select(
+            period,
             "price_date",
             F.row_number().over(calendar).cast("bigint").alias("day_no"),
             F.lag("price_date").over(calendar).alias("day_before"),
@@ -54,9 +75,12 @@ def missing_trading_days(staged_prices: DataFrame) -> DataFrame:
     )
     history = ticker_history()
     return (
-        bars.select(*BAR_KEY)
-        .distinct()
-        .join(F.broadcast(market_days), "price_date")
+        bars.withColumn("bit", bit)
+        .groupBy("ticker", period)
+        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask"))
+        .repartition("ticker")
+        .join(F.broadcast(market_days), "period")
+        .where(F.bit_get("mask", bit) == 1)
         .select(
             "ticker",
             F.lag("day_after").over(history).alias("gap_start"),

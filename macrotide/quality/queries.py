@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macrotide.models.fact import join_tickers
 from macrotide.models.market import FACT_MODEL, Market
 from macrotide.quality import checks, loads, prices
 from macrotide.quality.suite import WAREHOUSE_CHECKS, declared_checks
-from macrotide.schemas import RAW_TABLES
+from macrotide.schemas import INPUT_TABLES, RAW_TABLES
 from macrotide.sources.tables import read_table
 
 
@@ -16,7 +17,8 @@ def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that break a not-null assertion, once per null column."""
-    facts = Market.from_folder(spark, folder).company_facts
+    market = Market.from_folder(spark, folder)
+    facts = join_tickers(market.dated_facts, market.dim_tickers)
     failing = checks.failing_rows(facts, declared_checks(checks.NotNull, FACT_MODEL))
     return failing.select("column_name", "performance_id", "ticker", "price_date", "close_price")
 
@@ -39,6 +41,17 @@ def check_ticker_relationship(spark: SparkSession, folder: str) -> DataFrame:
     return prices.orphan_tickers(market.stage_prices, market.dim_tickers)
 
 
+def ticker_alias_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Traded symbols that the company dimension lists under another spelling."""
+    market = Market.from_folder(spark, folder)
+    return prices.alias_matches(market.stage_prices, market.dim_tickers)
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of rows of every feed, raw table and log in the folder."""
+    return loads.table_row_counts({name: read_table(spark, folder, name) for name in INPUT_TABLES})
+
+
 def check_min_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw table's row count against its floor."""
     return loads.check_min_rows(_raw_tables(spark, folder))

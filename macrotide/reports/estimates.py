@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import month_start
-from macrotide.reports.performance import reportable_rows
+from macrotide.functions.labels import distinct_sketch
 
 _QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-# A distinct-count sketch with 2**14 buckets has a standard error of 0.8%.
-_SKETCH_BITS = 14
-
 
 def return_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The spread and tails of daily returns per regime and sector.
@@ -19,7 +15,7 @@ def return_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
     estimates = F.percentile_approx("daily_return_pct", list(_QUANTILES.values()), accuracy)
     return (
-        reportable_rows(fact, "economic_regime")
+        fact.where(F.col("is_weekday") & F.col("economic_regime").isNotNull())
         .groupBy("economic_regime", "sector")
         .agg(F.count("daily_return_pct").alias("observations"), estimates.alias("estimates"))
         .where(F.col("observations") > 0)
@@ -28,19 +24,17 @@ def return_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def monthly_ticker_sketches(fact: DataFrame) -> DataFrame:
+def monthly_ticker_sketches(ticker_totals: DataFrame) -> DataFrame:
     """Per sector and month, the number of bars and a sketch of the symbols behind them.
 
-    Counting per symbol first keeps the pass over the fact in a plain hash aggregate.
+    The input is the ``bar_totals`` per ``sector``, ``month_start`` and ``ticker``.
     """
     return (
-        reportable_rows(fact, "sector")
-        .groupBy("sector", month_start("price_date").alias("month_start"), "ticker")
-        .agg(F.count("*").alias("bars"))
+        ticker_totals.where(F.col("sector").isNotNull())
         .groupBy("sector", "month_start")
         .agg(
-            F.sum("bars").alias("trading_days"),
-            F.hll_sketch_agg(F.xxhash64("ticker"), _SKETCH_BITS).alias("ticker_sketch"),
+            F.sum("trading_days").alias("trading_days"),
+            distinct_sketch(F.col("ticker")).alias("ticker_sketch"),
         )
     )
 

@@ -1,66 +1,97 @@
-"""Sector performance, read from the fact table.
+"""Sector performance.
 
 A report's return is the plain mean of the daily returns of all its bars, scaled to a year. Bars
 count as often as they were loaded, and only on weekdays of the calendar.
+
+Reports are made from ``bar_totals``, which add up. So the same code serves the stored fact, raw
+bars that are summed per symbol before their sectors are looked up, and the batches of a stream.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.numeric import annualized, mean_return, pooled_return, return_totals
+from macrotide.functions.numeric import annualized, pooled_return, return_totals
 
 _REPORT_PLACES = 2
+_TOTALS = ("trading_days", "return_units", "return_count")
 
 
-def reportable_rows(fact: DataFrame, *required: str) -> DataFrame:
-    """The weekday fact rows in which none of the ``required`` columns is null."""
-    rows = fact.where("is_weekday")
-    for column in required:
-        rows = rows.where(F.col(column).isNotNull())
-    return rows
+def bar_totals(fact: DataFrame, *keys: str) -> DataFrame:
+    """Per value of ``keys``, the weekday fact rows in ``trading_days`` and their return totals."""
+    weekdays = fact.where("is_weekday")
+    return weekdays.groupBy(*keys).agg(F.count("*").alias("trading_days"), *return_totals())
 
 
-def regime_report_rows(fact: DataFrame) -> DataFrame:
-    """``sector_returns_by_regime`` in no particular order. ``fact`` may be a stream."""
-    return (
-        reportable_rows(fact, "economic_regime")
-        .groupBy("economic_regime", "sector")
-        .agg(_reported_return(), F.count("*").alias("trading_days"))
+def roll_up(totals: DataFrame, *keys: str) -> DataFrame:
+    """Add up ``bar_totals`` per value of ``keys``, with the ``annualized_return`` as reported."""
+    return totals.groupBy(*keys).agg(
+        F.round(annualized(pooled_return()), _REPORT_PLACES).alias("annualized_return"),
+        *(F.sum(name).alias(name) for name in _TOTALS),
     )
 
 
-def sector_returns_by_regime(fact: DataFrame) -> DataFrame:
+def regime_report(totals: DataFrame) -> DataFrame:
     """Each sector's return under each regime, best first. Bars without a sector form a group."""
-    best_first = F.desc_nulls_last("annualized_return")
-    return regime_report_rows(fact).orderBy("economic_regime", best_first, "sector")
+    return (
+        roll_up(totals.where(F.col("economic_regime").isNotNull()), "economic_regime", "sector")
+        .select("economic_regime", "sector", "annualized_return", "trading_days")
+        .orderBy("economic_regime", F.desc_nulls_last("annualized_return"), "sector")
+    )
 
 
-def sector_returns_by_year(fact: DataFrame) -> DataFrame:
-    """Each sector's return in each calendar year, by year and sector."""
-    report = reportable_rows(fact, "sector").groupBy("year", "sector").agg(_reported_return())
-    return report.orderBy("year", "sector")
+def yearly_report(totals: DataFrame) -> DataFrame:
+    """Each sector's return in each calendar year, in that order. Bars need a sector to count."""
+    return (
+        roll_up(totals.where(F.col("sector").isNotNull()), "year", "sector")
+        .select("year", "sector", "annualized_return")
+        .orderBy("year", "sector")
+    )
 
 
-def sector_return_cube(fact: DataFrame) -> DataFrame:
+def return_cube(ticker_totals: DataFrame) -> DataFrame:
     """The unrounded return for every combination of regime, sector and year, with subtotals.
 
-    An ``all_...`` flag tells a subtotal from a null in the data. Bars are first reduced to one
-    row per symbol and cell, so the eightfold expansion never sees the fact itself.
+    An ``all_...`` flag tells a subtotal from a null in the data. The input has one row per symbol
+    and cell, so the eightfold expansion never sees single bars.
     """
     flags = {"economic_regime": "all_regimes", "sector": "all_sectors", "year": "all_years"}
-    cells = (
-        reportable_rows(fact)
-        .groupBy(*flags, "ticker")
-        .agg(F.count("*").alias("bars"), *return_totals())
-    )
-    cube = cells.cube(*flags).agg(
+    cube = ticker_totals.cube(*flags).agg(
         *((F.grouping(column) == 1).alias(flag) for column, flag in flags.items()),
-        F.sum("bars").alias("trading_days"),
+        F.sum("trading_days").alias("trading_days"),
         F.count_distinct("ticker").alias("tickers"),
         annualized(pooled_return()).alias("annualized_return"),
     )
     return cube.select(*flags.values(), *flags, "trading_days", "tickers", "annualized_return")
 
 
-def _reported_return() -> Column:
-    return F.round(annualized(mean_return()), _REPORT_PLACES).alias("annualized_return")
+def reload_distortion(totals: DataFrame, daily_returns: DataFrame) -> DataFrame:
+    """The regime report's unrounded figures beside those from one current bar per symbol and day.
+
+    The report counts a bar once per load and per listing of its ticker. ``distortion`` is how
+    many points of annualized return that adds.
+    """
+    keys = ["economic_regime", "sector"]
+    once = daily_returns.groupBy(*keys).agg(F.count("*").alias("current_days"), *return_totals())
+    reported = F.col("trading_days").isNotNull()
+    return (
+        totals.unionByName(once, allowMissingColumns=True)
+        .where(F.col("economic_regime").isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.sum("trading_days").alias("reported_days"),
+            F.coalesce(F.sum("current_days"), F.lit(0)).alias("current_days"),
+            annualized(pooled_return(reported)).alias("reported_return"),
+            annualized(pooled_return(~reported)).alias("current_return"),
+        )
+        .withColumn("distortion", F.col("reported_return") - F.col("current_return"))
+    )
+
+
+def sector_returns_by_regime(fact: DataFrame) -> DataFrame:
+    """The ``regime_report`` of a fact table."""
+    return regime_report(bar_totals(fact, "economic_regime", "sector"))
+
+
+def sector_returns_by_year(fact: DataFrame) -> DataFrame:
+    """The ``yearly_report`` of a fact table."""
+    return yearly_report(bar_totals(fact, "year", "sector"))

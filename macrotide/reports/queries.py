@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macrotide.functions.dates import month_start
+from macrotide.models.fact import join_tickers
 from macrotide.models.market import Market
+from macrotide.models.regimes import join_regimes
 from macrotide.reports import estimates, performance, run_health
 from macrotide.sources.tables import read_table
 from macrotide.storage.warehouse import Warehouse
@@ -10,18 +13,23 @@ from macrotide.storage.warehouse import Warehouse
 
 def sector_returns_by_regime(spark: SparkSession, folder: str) -> DataFrame:
     """The main report: each sector's annualized return under each economic regime."""
-    fact = Market.from_folder(spark, folder).fct_stock_performance
-    return performance.sector_returns_by_regime(fact)
+    return performance.regime_report(_ticker_totals(spark, folder, "economic_regime"))
 
 
 def sector_returns_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each sector's annualized return in each calendar year."""
-    return performance.sector_returns_by_year(Market.from_folder(spark, folder).company_facts)
+    return performance.yearly_report(_ticker_totals(spark, folder, "year"))
 
 
 def sector_return_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The annualized return for every combination of regime, sector and year, with subtotals."""
-    return performance.sector_return_cube(Market.from_folder(spark, folder).fct_stock_performance)
+    return performance.return_cube(_ticker_totals(spark, folder, "economic_regime", "year"))
+
+
+def reload_distortion(spark: SparkSession, folder: str) -> DataFrame:
+    """How far repeated loads and listings move the main report's returns."""
+    totals = _ticker_totals(spark, folder, "economic_regime")
+    return performance.reload_distortion(totals, Market.from_folder(spark, folder).daily_returns)
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,9 +39,9 @@ def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated symbols per sector by month, by year and overall, from stored monthly sketches."""
-    facts = Market.from_folder(spark, folder).company_facts
+    totals = _ticker_totals(spark, folder, "month_start")
     sketches = Warehouse.scratch(spark).ticker_sketches
-    sketches.replace(estimates.monthly_ticker_sketches(facts))
+    sketches.replace(estimates.monthly_ticker_sketches(totals))
     return estimates.active_tickers(sketches.read())
 
 
@@ -55,3 +63,16 @@ def task_health_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def failure_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Series of consecutive failures of a refresh step, with the time to recovery."""
     return run_health.failure_incidents(read_table(spark, folder, "run_logs"))
+
+
+def _ticker_totals(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
+    """The fact's ``bar_totals`` per symbol, sector and ``keys``, straight from the raw tables.
+
+    Bars are summed before their sectors are looked up, so they are not shuffled even when the
+    company dimension is too large to broadcast.
+    """
+    market = Market.from_folder(spark, folder)
+    bars = market.dated_facts.withColumn("month_start", month_start("price_date"))
+    if "economic_regime" in keys:
+        bars = join_regimes(bars, market.dim_economic_regime, "economic_regime")
+    return join_tickers(performance.bar_totals(bars, "ticker", *keys), market.dim_tickers)

@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from macrotide.models.bars import join_sectors, ticker_sectors
 from macrotide.operators.components import connected_components
 from macrotide.operators.correlation import Correlator
+from macrotide.operators.joins import join_lookup
+from macrotide.operators.tasks import packed_series
 from macrotide.storage.scratch import materialize
 
-PEERS = Correlator(group="sub_industry", member="ticker", value="daily_return_pct", min_days=60)
+PEERS = Correlator(group="sub_industry", member="ticker", min_days=60)
 
 
 def peer_correlations(
     returns: DataFrame, staged_constituents: DataFrame, peers: Correlator = PEERS
 ) -> DataFrame:
     """The correlation of daily returns for every two peers that share enough trading days."""
-    pairs = peers.pairs(
-        join_sectors(returns, staged_constituents), roster=ticker_sectors(staged_constituents)
-    )
+    series = join_sectors(_histories(returns), staged_constituents)
+    pairs = peers.pairs(series, roster=ticker_sectors(staged_constituents))
     return pairs.select("ticker_a", "ticker_b", peers.group, "common_days", "correlation")
 
 
@@ -32,20 +33,27 @@ def comovement_clusters(
     Every traded symbol gets a row; one without ``links`` is a cluster of its own. The pairs
     themselves never leave the tasks that compute them.
     """
-    tile_links = peers.links(
-        join_sectors(returns, staged_constituents), ticker_sectors(staged_constituents), threshold
+    histories = materialize(_histories(returns), "histories")
+    series = join_sectors(histories, staged_constituents)
+    tile_links = materialize(
+        peers.links(series, ticker_sectors(staged_constituents), threshold), "links"
     )
-    unlinked = returns.select("ticker").distinct().withColumn("anchor", F.col("ticker"))
-    entries = materialize(tile_links.unionByName(unlinked.withColumn("links", F.lit(0))), "links")
-    roots = connected_components(entries, "ticker", "anchor").toDF("ticker", "root")
-    others = roots.groupBy(F.col("root").alias("cluster_id")).agg(F.count("*").alias("others"))
-    return (
-        entries.groupBy("ticker")
-        .agg(F.sum("links").alias("links"))
+    roots = connected_components(tile_links, "ticker", "anchor").toDF("ticker", "root")
+    members = (
+        histories.select("ticker")
+        .join(tile_links.groupBy("ticker").agg(F.sum("links").alias("links")), "ticker", "left")
         .join(roots, "ticker", "left")
         .withColumn("cluster_id", F.coalesce("root", "ticker"))
-        .join(others, "cluster_id", "left")
-        .select(
-            "ticker", "cluster_id", (F.coalesce("others", F.lit(0)) + 1).alias("cluster_size"), "links"
-        )
     )
+    sizes = roots.groupBy(F.col("root").alias("cluster_id")).agg(
+        (F.count("*") + 1).alias("cluster_size")
+    )
+    return (
+        join_lookup(members, sizes, "cluster_id", "left")
+        .fillna({"cluster_size": 1, "links": 0})
+        .select("ticker", "cluster_id", "cluster_size", "links")
+    )
+
+
+def _histories(returns: DataFrame) -> DataFrame:
+    return packed_series(returns, ["ticker"], "daily_return_pct")

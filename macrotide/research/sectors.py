@@ -14,6 +14,7 @@ from macrotide.models.regimes import join_regimes
 from macrotide.operators.correlation import Correlator
 from macrotide.operators.ranking import top_per_group
 from macrotide.operators.sequences import so_far
+from macrotide.operators.tasks import packed_series
 from macrotide.storage.scratch import materialize
 
 _INDEX_BASE = 100
@@ -71,10 +72,9 @@ def risk_by_regime(regime_days: DataFrame) -> DataFrame:
 
 def correlations_by_regime(regime_days: DataFrame, min_days: int = 20) -> DataFrame:
     """The correlation of every two sectors under each regime, over the days that both traded."""
-    sectors = Correlator("economic_regime", "sector", "sector_return_pct", min_days)
-    needed = regime_days.select("economic_regime", "sector", "price_date", "sector_return_pct")
-    days = materialize(needed, "sector-days")
-    return sectors.pairs(days, roster=days)
+    keys = ["economic_regime", "sector"]
+    series = materialize(packed_series(regime_days, keys, "sector_return_pct"), "sector-series")
+    return Correlator(*keys, min_days).pairs(series, roster=series)
 
 
 def overnight_returns(

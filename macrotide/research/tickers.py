@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from macrotide.functions.dates import month_number, month_start
 from macrotide.functions.numeric import annualized_deviation, percent_change
 from macrotide.models.bars import BAR_KEY, ticker_history
-from macrotide.operators.sequences import so_far, with_decayed_sum, with_trailing
-
-_VOLATILITY_BARS = 21
+from macrotide.operators.sequences import chained_spans, so_far, trailing, with_decayed_sum
 
 # The 1% quantile of the standard normal distribution.
 _LOSS_QUANTILE = -2.326
@@ -45,20 +43,36 @@ def monthly_bars(latest: DataFrame) -> DataFrame:
 def rolling_stats(returns: DataFrame) -> DataFrame:
     """Moving averages, the yearly high and recent volatility; each null until its span is full."""
     history = ticker_history()
-    bars = returns.select(*BAR_KEY, "close_price", "daily_return_pct")
-    bars = with_trailing(
-        bars, "close_price", {"sum_50": 50, "sum_200": 200}, history, F.sum, operator.add
-    )
-    bars = with_trailing(bars, "close_price", {"high_252": 252}, history, F.max, F.greatest)
-    deviation = F.stddev_samp("daily_return_pct").over(history.rowsBetween(1 - _VOLATILITY_BARS, 0))
-    span_is_full = F.row_number().over(history) >= _VOLATILITY_BARS
-    return bars.select(
-        *BAR_KEY,
-        "close_price",
-        (F.col("sum_50") / 50).alias("average_50"),
-        (F.col("sum_200") / 200).alias("average_200"),
-        "high_252",
-        F.when(span_is_full, annualized_deviation(deviation)).alias("volatility_21"),
+    number = F.col("bar_no")
+    return (
+        returns.select(
+            *BAR_KEY,
+            "close_price",
+            F.row_number().over(history).alias("bar_no"),
+            F.sum("close_price").over(trailing(history, 10)).alias("sum_10"),
+            F.max("close_price").over(trailing(history, 21)).alias("high_21"),
+            F.stddev_samp("daily_return_pct").over(trailing(history, 21)).alias("deviation"),
+        )
+        .withColumns(
+            {
+                "sum_50": chained_spans("sum_10", 10, 5, history, operator.add),
+                "high_84": chained_spans("high_21", 21, 4, history, F.greatest),
+            }
+        )
+        .withColumns(
+            {
+                "sum_200": chained_spans("sum_50", 50, 4, history, operator.add),
+                "high_252": chained_spans("high_84", 84, 3, history, F.greatest),
+            }
+        )
+        .select(
+            *BAR_KEY,
+            "close_price",
+            (F.when(number >= 50, F.col("sum_50")) / 50).alias("average_50"),
+            (F.when(number >= 200, F.col("sum_200")) / 200).alias("average_200"),
+            F.when(number >= 252, F.col("high_252")).alias("high_252"),
+            F.when(number >= 21, annualized_deviation(F.col("deviation"))).alias("volatility_21"),
+        )
     )
 
 

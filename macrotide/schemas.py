@@ -1,5 +1,7 @@
 """Declared schemas of the input and stored tables. Nothing is ever inferred from files."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
-def extended(schema: T.StructType, **types: T.DataType) -> T.StructType:
+def extended(schema: Iterable[T.StructField], **types: T.DataType) -> T.StructType:
     """``schema`` followed by further nullable columns."""
     return T.StructType([*schema, *columns(**types)])
 
@@ -174,8 +176,13 @@ CONSTITUENT_HISTORY = columns(
 TICKER_SKETCHES = columns(
     sector=STRING, month_start=DATE, trading_days=BIGINT, ticker_sketch=T.BinaryType()
 )
-REGIME_REPORT = columns(
-    economic_regime=STRING, sector=STRING, annualized_return=DOUBLE, trading_days=BIGINT
+REGIME_TOTALS = columns(
+    economic_regime=STRING,
+    sector=STRING,
+    annualized_return=DOUBLE,
+    trading_days=BIGINT,
+    return_units=DOUBLE,
+    return_count=BIGINT,
 )
 
 RAW_TABLES = {

@@ -4,7 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_START_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # One symbol can hold a large share of all bars. When the company dimension is too big to
@@ -13,8 +17,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this encoding has statistics, so filters on load times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -23,9 +25,14 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies.
 
-    The library also runs on any other session: no result depends on its time zone.
+    SQL settings that the cluster or the caller has chosen are left alone. The library also runs
+    on any other session: no result depends on its time zone.
     """
     builder = SparkSession.builder.appName("macrotide")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -21,15 +21,32 @@ _HEADERS = {
 
 def usable_pages(pages: DataFrame) -> DataFrame:
     """The ``first_tables`` of the pages that have all required headers and a data row."""
-    missing_headers = F.array_except(F.lit(list(_HEADERS.values())), "headers")
-    return first_tables(pages).where((F.size("rows") > 0) & (F.size(missing_headers) == 0))
+    return first_tables(pages).where(_page_fault().isNull())
+
+
+def page_audit(pages: DataFrame) -> DataFrame:
+    """Every saved page with its ``verdict``: 'usable', or why the load passes it over.
+
+    The load silently falls back on an older page, so this is where a changed layout shows.
+    """
+    return first_tables(pages).select(
+        "page_id",
+        "list_name",
+        "fetched_at",
+        F.coalesce(_page_fault(), F.lit("usable")).alias("verdict"),
+        F.coalesce(F.array_size("rows"), F.lit(0)).cast("bigint").alias("data_rows"),
+        F.nullif(F.array_join(_missing_headers(), ", "), F.lit("")).alias("missing_headers"),
+    )
 
 
 def page_members(usable: DataFrame) -> DataFrame:
     """The members on each of ``usable_pages``: one row per table row that has a symbol."""
-    texts = {column: _cell_under(header) for column, header in _HEADERS.items()}
+    places = F.array(*(F.array_position("headers", header) for header in _HEADERS.values()))
+    rows = data_rows(with_computed(usable, places=places.cast("array<int>")))
+    cells = F.transform("places", lambda place: F.try_element_at("cells", place))
     return (
-        with_computed(data_rows(usable), **texts)
+        with_computed(rows, texts=F.transform(cells, cell_text))
+        .withColumns({column: F.get("texts", index) for index, column in enumerate(_HEADERS)})
         .where(F.col("symbol").isNotNull())
         .select(
             "page_id",
@@ -60,5 +77,13 @@ def current_members(pages: DataFrame) -> DataFrame:
     )
 
 
-def _cell_under(header: str) -> Column:
-    return cell_text(F.get("cells", (F.array_position("headers", header) - 1).cast("int")))
+def _missing_headers() -> Column:
+    return F.array_except(F.lit(list(_HEADERS.values())), "headers")
+
+
+def _page_fault() -> Column:
+    return (
+        F.when(F.col("headers").isNull(), "no_table")
+        .when(F.size(_missing_headers()) > 0, "missing_headers")
+        .when(F.size("rows") == 0, "no_rows")
+    )

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import utc_date
-from macrotide.functions.parsing import finite_decimal, iso_date, text_lines
+from macrotide.functions.numeric import is_finite
+from macrotide.functions.parsing import decimal_number, iso_date, text_lines
 from macrotide.operators.frames import spread, with_computed
 from macrotide.operators.ranking import first_per_group
 from macrotide.rules import HISTORY_START, SERIES_IDS
@@ -49,6 +50,26 @@ def last_usable_downloads(extracts: DataFrame, start: date = HISTORY_START) -> D
     )
 
 
+def download_audit(
+    extracts: DataFrame, series: Sequence[str] = SERIES_IDS, start: date = HISTORY_START
+) -> DataFrame:
+    """Per download: its non-empty data lines, how many the load takes, and their last date.
+
+    The load drops bad lines silently, so this is where a broken or cut-off download shows.
+    """
+    wanted = F.col("series_id").isin(*series)
+    lines = F.coalesce(F.array_remove(_data_lines(), ""), F.array())
+    kept = F.filter("lines", lambda line: wanted & _is_usable(*_date_and_value(line), start))
+    return with_computed(with_computed(spread(extracts), lines=lines), kept=kept).select(
+        "extract_id",
+        "series_id",
+        "fetched_at",
+        F.size("lines").cast("bigint").alias("data_lines"),
+        F.size("kept").cast("bigint").alias("rows_loaded"),
+        _date_and_value(F.array_max("kept"))[0].alias("last_date"),
+    )
+
+
 def _data_lines() -> Column:
     lines = text_lines(F.col("body"))
     return F.filter(lines, lambda _, position: position > 0)
@@ -57,8 +78,8 @@ def _data_lines() -> Column:
 def _date_and_value(line: Column) -> tuple[Column, Column]:
     """Surplus fields stay attached to the value, which then fails to be a number."""
     fields = F.split(line, ",", 2)
-    return iso_date(F.get(fields, 0)), finite_decimal(F.get(fields, 1))
+    return iso_date(F.get(fields, 0)), decimal_number(F.get(fields, 1))
 
 
 def _is_usable(day: Column, value: Column, start: date) -> Column:
-    return (day >= start) & value.isNotNull()
+    return (day >= start) & is_finite(value)

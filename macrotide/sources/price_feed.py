@@ -9,21 +9,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macrotide.functions.numeric import finite_or_null
 from macrotide.functions.parsing import (
     csv_fields,
-    finite_decimal,
+    decimal_number,
     iso_date,
     long_integer,
     text_lines,
 )
 from macrotide.operators.frames import spread, with_computed
+from macrotide.operators.joins import join_lookup
 from macrotide.rules import HISTORY_START
 
 _NUMBER_READERS = {
-    "open": finite_decimal,
-    "high": finite_decimal,
-    "low": finite_decimal,
-    "close": finite_decimal,
+    "open": decimal_number,
+    "high": decimal_number,
+    "low": decimal_number,
+    "close": decimal_number,
     "volume": long_integer,
 }
 _FIELD_READERS = {"date": iso_date, **_NUMBER_READERS}
@@ -113,7 +115,7 @@ def symbol_load_report(extracts: DataFrame, universe: DataFrame) -> DataFrame:
 
 def _judge_downloads(extracts: DataFrame, universe: DataFrame) -> DataFrame:
     """Add each download's ``lines``, the layout of its header and any reason for ``refusal``."""
-    downloads = spread(extracts).join(expand_universe(universe), "ticker", "left")
+    downloads = join_lookup(spread(extracts), expand_universe(universe), "ticker", "left")
     downloads = with_computed(downloads, lines=text_lines(F.col("body")))
     downloads = with_computed(
         downloads, header=F.transform(csv_fields(F.get("lines", 0)), _column_name)
@@ -143,7 +145,7 @@ def _field(name: str) -> Column:
 def _line_fault(start: date) -> Column:
     unreadable = F.lit(False)
     for name in _NUMBER_READERS:
-        unreadable |= F.col(name).isNull() & ~_field(name).isin(*_MISSING_NUMBERS)
+        unreadable |= finite_or_null(F.col(name)).isNull() & ~_field(name).isin(*_MISSING_NUMBERS)
     return (
         F.when(F.size("fields") != F.col("width"), "field_count")
         .when(F.col("date").isNull(), "bad_date")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrotide.sources import html_tables, price_feed
+from macrotide.sources import constituent_feed, html_tables, macro_feed, price_feed
 from macrotide.sources.tables import read_table
 
 
@@ -21,3 +21,13 @@ def symbol_load_report(spark: SparkSession, folder: str) -> DataFrame:
 def extract_html_table(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of each saved page's first table, named by its header."""
     return html_tables.table_cells(read_table(spark, folder, "constituent_pages"))
+
+
+def constituent_page_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which saved pages the constituents load can use, and why not the others."""
+    return constituent_feed.page_audit(read_table(spark, folder, "constituent_pages"))
+
+
+def macro_extract_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each macro download the load takes, and up to which date."""
+    return macro_feed.download_audit(read_table(spark, folder, "macro_extracts"))

@@ -1,51 +1,7 @@
 -- The cells of each page's first table, named by its header.
-WITH tables AS (
-    SELECT page_id, regexp_extract_all(
-        regexp_extract(
-            regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<table\b[^>]*>(.*?)</table', 1
-        ),
-        '(?is)<tr\b[^>]*>(.*?)</tr', 1
-    ) AS table_rows
-    FROM constituent_pages
-),
-numbered AS (
-    SELECT
-        page_id,
-        generate_subscripts(table_rows, 1) - 1 AS row_no,
-        regexp_extract_all(unnest(table_rows), '(?is)<t[dh]\b[^>]*>(.*?)</t[dh]', 1) AS cells
-    FROM tables
-),
-tokens AS (
-    SELECT page_id, row_no, generate_subscripts(cells, 1) AS column_no,
-        regexp_extract_all(
-            regexp_replace(unnest(cells), '<[^>]*>', '', 'g'), '&#?\w+;|&|[^&]+'
-        ) AS pieces
-    FROM numbered
-),
-decoded AS (
-    SELECT page_id, row_no, column_no, array_to_string([
-        CASE
-            WHEN regexp_full_match(piece, '&#\d+;') THEN chr(piece[3:-2]::INTEGER)
-            WHEN regexp_full_match(piece, '(?i)&#x[0-9a-f]+;')
-                THEN chr(('0x' || piece[4:-2])::INTEGER)
-            WHEN piece = '&amp;' THEN '&'
-            WHEN piece = '&lt;' THEN '<'
-            WHEN piece = '&gt;' THEN '>'
-            WHEN piece = '&quot;' THEN '"'
-            WHEN piece = '&apos;' THEN ''''
-            WHEN piece = '&nbsp;' THEN ' '
-            ELSE piece
-        END
-        FOR piece IN pieces
-    ], '') AS text
-    FROM tokens
-),
-texts AS (
-    SELECT * REPLACE (nullif(trim(regexp_replace(text, '[\s\v\x85\pZ]+', ' ', 'g')), '') AS text)
-    FROM decoded
-)
+-- uses: table_texts
 SELECT r.page_id, r.row_no, h.column_no, h.text AS header, c.text AS cell
-FROM numbered r
-JOIN texts h ON h.page_id = r.page_id AND h.row_no = 0
-LEFT JOIN texts c ON c.page_id = r.page_id AND c.row_no = r.row_no AND c.column_no = h.column_no
-WHERE r.row_no > 0
+FROM (SELECT DISTINCT page_id, row_no FROM table_texts WHERE row_no > 0) r
+JOIN table_texts h ON h.page_id = r.page_id AND h.row_no = 0 AND h.column_no IS NOT NULL
+LEFT JOIN table_texts c
+    ON c.page_id = r.page_id AND c.row_no = r.row_no AND c.column_no = h.column_no

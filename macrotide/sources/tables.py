@@ -1,9 +1,13 @@
 """Scans of an input folder, which holds each table as a file or folder ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from macrotide.schemas import INPUT_TABLES
 
+# A backlog is taken in batches of about this size, so that a failure repeats only one of them.
+_BYTES_PER_BATCH = 512 * 2**30
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan an input table under its declared schema."""
@@ -13,5 +17,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow an input table under its declared schema as files are added to it."""
     # A file stream refuses the path of a single file but accepts a glob that matches it.
-    glob = f"{folder}/{{{name}}}.parquet"
-    return spark.readStream.schema(INPUT_TABLES[name]).parquet(glob)
+    return stream_parquet(spark, f"{folder}/{{{name}}}.parquet", INPUT_TABLES[name])
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Follow all Parquet files below a path."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    return reader.parquet(path, recursiveFileLookup=True)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from macrotide.functions.numeric import finite_or_null
 from macrotide.operators.frames import empty_frame
-from macrotide.schemas import DATE, DOUBLE, conform, extended
+from macrotide.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, conform, extended
 from macrotide.storage.files import Folder
 
 _DIALECT = {
@@ -57,7 +57,7 @@ class CsvBackup:
         """The rows of all backups. A wrong header or a damaged line fails the read."""
         schema = extended(self._schema, snapshot_date=DATE)
         order = dict.fromkeys([*self._partitions, *schema.names])
-        if not self._folder.names(f"{self._partitions[0]}=*"):
+        if self._is_empty():
             return empty_frame(self._spark, schema).select(*order)
         # With its default null marker the reader would turn a quoted empty string into null.
         reader = self._spark.read.schema(schema).options(
@@ -73,3 +73,20 @@ class CsvBackup:
         """Whether the backup of one day, and of the given values of ``by``, exists."""
         values = {**by, "snapshot_date": snapshot_date}
         return self._folder.contains("/".join(f"{key}={values[key]}" for key in self._partitions))
+
+    def listing(self) -> DataFrame:
+        """Each backup's ``size_bytes`` and the time it was ``written_at``. No file is opened."""
+        dated = extended(self._schema, snapshot_date=DATE)
+        schema = extended(
+            [dated[name] for name in self._partitions], length=BIGINT, modificationTime=TIMESTAMP
+        )
+        if self._is_empty():
+            files = empty_frame(self._spark, schema)
+        else:
+            files = self._spark.read.format("binaryFile").schema(schema).load(self._folder.path)
+        return files.groupBy(*self._partitions).agg(
+            F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("written_at")
+        )
+
+    def _is_empty(self) -> bool:
+        return not self._folder.names(f"{self._partitions[0]}=*")

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from macrotide.operators.frames import empty_frame
 from macrotide.schemas import conform
+from macrotide.sources.tables import stream_parquet
 from macrotide.storage.files import Folder
 
 _LOAD_PREFIX = "load-"
@@ -48,5 +49,4 @@ class LoadTable:
     def stream(self) -> DataFrame:
         """Past and future loads as a stream."""
         self._folder.create()
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.parquet(self._folder.path, recursiveFileLookup=True)
+        return stream_parquet(self._spark, self._folder.path, self._schema)

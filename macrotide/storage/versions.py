@@ -5,6 +5,7 @@ table that it writes. Here each write goes to a new folder, and a small JSON fil
 folders that make up the table. Readers see the previous version until that file appears.
 """
 
+import functools
 import json
 import uuid
 from collections.abc import Callable, Collection
@@ -39,7 +40,7 @@ class VersionedTable:
 
     With ``by_month``, the name of a date column that is never null, rows are stored per calendar
     month, and a change rewrites only the months it touches. A month is named by its first day,
-    as yyyy-MM-dd.
+    as yyyy-MM-dd. New rows for ``replace`` and ``update`` should have been ``gathered``.
     """
 
     def __init__(
@@ -49,6 +50,8 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._by_month = by_month
+        # Written folders never change, so the last listing of files can be used again.
+        self._scan = functools.lru_cache(maxsize=1)(self._open)
 
     def version(self) -> Version:
         """The current version; number 0 if the table has never been written."""
@@ -57,14 +60,13 @@ class VersionedTable:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some months. Later writes do not affect the result."""
-        paths = [
-            self._folder.child(folder)
-            for folder in self.version().folders
-            if months is None or _month_of(folder) in months
-        ]
-        if not paths:
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        folders = self.version().folders
+        return self._scan(*(name for name in folders if months is None or _month_of(name) in months))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small month makes one file and a large one takes many tasks."""
+        monthly = rows.withColumn(_MONTH_COLUMN, month_start(self._by_month))
+        return monthly.hint("rebalance", _MONTH_COLUMN).drop(_MONTH_COLUMN)
 
     def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -83,18 +85,24 @@ class VersionedTable:
     ) -> None:
         """Replace the months that ``incoming`` touches by ``combine(stored, incoming)``."""
         if not self.version().folders:
-            self.replace(combine(self.read(), incoming))
+            self.replace(self.gathered(combine(self.read(), incoming)))
             return
         with cached(incoming):
             touched = incoming.select(month_start(self._by_month).cast("string")).distinct()
             months = {month for (month,) in touched.collect()}
-            self.update(combine(self.read(months), incoming), replacing=months)
+            self.update(self.gathered(combine(self.read(months), incoming)), replacing=months)
 
     def superseded_paths(self) -> list[str]:
         """Data folders outside the current version, for a retention policy to clear away."""
         written = (name for write in self._folder.names("data-*") for name in self._leaves(write))
         return sorted(map(self._folder.child, set(written) - set(self.version().folders)))
 
+    def _open(self, *folders: str) -> DataFrame:
+        if not folders:
+            return empty_frame(self._spark, self._schema)
+        paths = map(self._folder.child, folders)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
     def _publish(
         self, base: Version, kept: list[str], rows: DataFrame, progress: dict | None
     ) -> None:
@@ -108,9 +116,8 @@ class VersionedTable:
         if self._by_month is None:
             rows.write.parquet(path)
             return
-        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
         monthly = rows.withColumn(_MONTH_COLUMN, month_start(self._by_month))
-        monthly.hint("rebalance", _MONTH_COLUMN).write.partitionBy(_MONTH_COLUMN).parquet(path)
+        monthly.write.partitionBy(_MONTH_COLUMN).parquet(path)
 
     def _leaves(self, write: str) -> list[str]:
         if self._by_month is None:

@@ -73,7 +73,7 @@ class Warehouse:
             "live/current_prices", schemas.CURRENT_PRICES, by_month="price_date"
         )
         self.live_regimes = self._versions("live/dim_economic_regime", schemas.DIM_ECONOMIC_REGIME)
-        self.live_regime_report = self._versions("live/regime_report", schemas.REGIME_REPORT)
+        self.live_regime_report = self._versions("live/regime_report", schemas.REGIME_TOTALS)
         self.live_run_health = self._versions("live/run_health", schemas.HOURLY_RUN_HEALTH)
 
     @classmethod

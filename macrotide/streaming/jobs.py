@@ -10,19 +10,22 @@ arrived and ends, which suits a scheduler.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macrotide.models.bars import latest_prices
-from macrotide.models.regimes import label_months, monthly_indicators
+from macrotide.models.fact import dated_facts, fct_stock_performance, join_tickers
+from macrotide.models.market import DIMENSION_MODELS
+from macrotide.models.regimes import join_regimes, label_months, monthly_indicators
 from macrotide.models.staging import clean_prices, stage_indicators, stage_prices
-from macrotide.plans.build import facts_for
-from macrotide.reports.performance import regime_report_rows
+from macrotide.plans.build import read_model
+from macrotide.reports.performance import bar_totals, roll_up
 from macrotide.reports.run_health import hourly_run_health
 from macrotide.sources.price_feed import price_bars
 from macrotide.storage.loads import LoadTable
-from macrotide.storage.versions import VersionedTable
 from macrotide.storage.warehouse import Warehouse
 
 Sink = Callable[[DataFrame, int], None]
@@ -35,16 +38,20 @@ def start_price_ingest(
     warehouse: Warehouse, extracts: DataFrame, universe: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append the bars of a stream of price downloads to the raw price table."""
-    bars = price_bars(extracts, universe)
-    return _start(warehouse, "price_ingest", bars, _appending(warehouse.raw_prices), every)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        _append_once(warehouse.raw_prices, price_bars(batch, universe), batch_id)
+
+    return _start(warehouse, "price_ingest", extracts, load, every)
 
 
 def start_fact_append(
     warehouse: Warehouse, raw_bars: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append a fact row for each arriving bar, using the dimensions as stored at the start."""
-    facts = facts_for(warehouse, stage_prices(raw_bars))
-    return _start(warehouse, "fact_append", facts, _appending(warehouse.live_facts), every)
+    facts = fct_stock_performance(stage_prices(raw_bars), *_stored_dimensions(warehouse))
+    sink = partial(_append_once, warehouse.live_facts)
+    return _start(warehouse, "fact_append", facts, sink, every)
 
 
 def start_latest_prices(
@@ -80,10 +87,28 @@ def start_regime_dimension(
 def start_regime_report(
     warehouse: Warehouse, raw_bars: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the report of sector returns by regime live, from a running sum and counts per cell."""
-    report = regime_report_rows(facts_for(warehouse, stage_prices(raw_bars)))
-    sink = _replacing(warehouse.live_regime_report)
-    return _start(warehouse, "regime_report", report, sink, every, mode="complete")
+    """Keep the report of sector returns by regime live, without reading any bar twice.
+
+    The stored report carries its running totals and the number of the last batch added to them.
+    """
+    tickers, dates, regimes = _stored_dimensions(warehouse)
+    report = warehouse.live_regime_report
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        stream_id = _stream_id(batch)
+        last_added = report.version().progress.get(stream_id)
+        if last_added == batch_id:
+            return
+        totals = join_tickers(bar_totals(batch, "economic_regime", "ticker"), tickers)
+        if last_added is not None:
+            totals = totals.unionByName(report.read(), allowMissingColumns=True)
+        report.replace(roll_up(totals, "economic_regime", "sector"), {stream_id: batch_id})
+
+    bars = join_regimes(dated_facts(stage_prices(raw_bars), dates), regimes, "economic_regime")
+    needed = bars.where(F.col("economic_regime").isNotNull()).select(
+        "economic_regime", "ticker", "is_weekday", "daily_return_pct"
+    )
+    return _start(warehouse, "regime_report", needed, add, every)
 
 
 def start_run_health(
@@ -94,9 +119,12 @@ def start_run_health(
     Recognising a copy however late it comes means remembering every ``run_id``. That state is
     kept in RocksDB on disk, not on the executors' heaps, unless the session chose another store.
     """
-    sink = _replacing(warehouse.live_run_health)
+
+    def store(hours: DataFrame, _: int) -> None:
+        warehouse.live_run_health.replace(hours)
+
     with _default_setting(logs.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
-        return _start(warehouse, "run_health", hourly_run_health(logs), sink, every, "complete")
+        return _start(warehouse, "run_health", hourly_run_health(logs), store, every, "complete")
 
 
 def _start(
@@ -112,16 +140,17 @@ def _start(
     return writer.start(checkpointLocation=warehouse.path(f"checkpoints/{name}"))
 
 
-def _appending(table: LoadTable) -> Sink:
-    def append(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        table.append(batch, load_id=f"stream-{stream_id}-{batch_id}")
+def _stored_dimensions(warehouse: Warehouse) -> list[DataFrame]:
+    return [read_model(warehouse, name) for name in DIMENSION_MODELS]
+
 
-    return append
+def _stream_id(batch: DataFrame) -> str:
+    """The id of the stream whose batch is being written. It lasts as long as the checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def _replacing(table: VersionedTable) -> Sink:
-    return lambda batch, _: table.replace(batch)
+def _append_once(table: LoadTable, rows: DataFrame, batch_id: int) -> None:
+    table.append(rows, load_id=f"stream-{_stream_id(rows)}-{batch_id}")
 
 
 @contextmanager

@@ -46,7 +46,7 @@ def stream_regime_report(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _warehouse_with_dimensions(spark, folder)
     bars = stream_table(spark, folder, "stock_prices")
     jobs.start_regime_report(warehouse, bars).awaitTermination()
-    return warehouse.live_regime_report.read()
+    return warehouse.live_regime_report.read().drop("return_units", "return_count")
 
 
 def stream_run_health(spark: SparkSession, folder: str) -> DataFrame:
