@@ -84,7 +84,7 @@ def _market_months(sector_days: DataFrame) -> DataFrame:
 
 
 def _fit_months(months: pa.Table, states: int) -> GroupResult:
-    """One run of expectation-maximization, on ranks so that a wild figure gets no state to itself."""
+    """One expectation-maximization fit, on ranks so that no wild figure gets its own state."""
     months = months.sort_by("month")
     figures = months.select([*_MARKET_FIGURES, *_MACRO_FIGURES]).to_pandas()
     scores = (figures.rank(pct=True).to_numpy() - 0.5) * np.sqrt(12)

@@ -5,9 +5,11 @@ the sector whose move its own excess returns follow most clearly. It is compared
 per sector, never with other symbols, so the work grows linearly with the bars.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macrotide.storage.scratch import materialize
+
 # A quarter of the labelled symbols, chosen by the first digit of their hash, is held out.
 _HELD_OUT_DIGITS = ("0", "1", "2", "3")
 
@@ -23,7 +25,7 @@ def predict_sectors(sector_returns: DataFrame, min_days: int = 60) -> DataFrame:
     The test symbols' sectors take no part in the model, so they measure its accuracy. A symbol
     that shares no day with the training symbols gets their commonest sector.
     """
-    bars = _scaled_bars(sector_returns, min_days)
+    bars = materialize(_scaled_bars(sector_returns, min_days), "scaled-bars")
     excess = (
         bars.where(F.col("split") != "train")
         .join(_daily_factors(bars), "price_date")
@@ -85,14 +87,13 @@ def _daily_factors(bars: DataFrame) -> DataFrame:
             F.collect_list(F.struct("candidate", "total", "bars")).alias("sectors"),
         )
     )
-    # Counting one bar more draws the factor of a sector with few symbols towards zero.
-    factors = F.transform(
-        F.filter("sectors", lambda sector: sector.candidate.isNotNull()),
-        lambda sector: F.struct(
-            sector.candidate.alias("candidate"),
-            ((sector.total - sector.bars * F.col("market_move")) / (sector.bars + 1)).alias("factor"),
-        ),
-    )
+
+    def factor(sector: Column) -> Column:
+        # Counting one bar more draws the factor of a sector with few symbols towards zero.
+        excess = (sector.total - sector.bars * F.col("market_move")) / (sector.bars + 1)
+        return F.struct(sector.candidate.alias("candidate"), excess.alias("factor"))
+
+    factors = F.transform(F.filter("sectors", lambda sector: sector.candidate.isNotNull()), factor)
     return days.select("price_date", "market_move", factors.alias("factors"))
 
 

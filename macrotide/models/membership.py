@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import utc_date
 from macrotide.operators.ranking import first_per_group
 from macrotide.operators.sequences import with_nearest_value
 from macrotide.sources.constituent_feed import page_members, usable_pages
@@ -68,18 +67,16 @@ def constituent_history(pages: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("step"))
         .where(F.col("step") != 0)
     )
-    stay_end = F.lead("at").over(Window.partitionBy(*_MEMBER_VERSION).orderBy("at"))
-    return (
-        boundaries.withColumn("valid_to", stay_end)
-        .where(F.col("step") > 0)
-        .select(
-            "list_name",
-            "ticker",
-            F.col("at").alias("valid_from"),
-            "valid_to",
-            *_DESCRIPTION,
-            F.col("valid_to").isNull().alias("is_current"),
-        )
+    stays = with_nearest_value(
+        boundaries, "valid_to", F.col("at"), keys=_MEMBER_VERSION, order=["at"], later=True
+    )
+    return stays.where(F.col("step") > 0).select(
+        "list_name",
+        "ticker",
+        F.col("at").alias("valid_from"),
+        "valid_to",
+        *_DESCRIPTION,
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 
@@ -92,7 +89,6 @@ def _page_spans(usable: DataFrame) -> DataFrame:
         F.col("fetched_at"),
         keys=["list_name"],
         order=["fetched_at", "page_id"],
-        chunk=utc_date(F.col("fetched_at")),
         later=True,
     )
     return spans.select("page_id", "next_fetched_at")

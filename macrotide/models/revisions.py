@@ -36,7 +36,6 @@ def price_restatements(cleaned: DataFrame) -> DataFrame:
         F.col("close_price"),
         keys=BAR_KEY,
         order=["ingested_at"],
-        chunk=utc_date(F.col("ingested_at")),
         later=False,
     )
     return compared.where(F.col("close_price") != F.col("previous_close")).select(

@@ -11,8 +11,11 @@ WITH sides AS (
     GROUP BY ticker, is_new
 )
 SELECT ticker,
-    CASE WHEN o.row_set IS NULL THEN 'added' WHEN n.row_set IS NULL THEN 'removed' ELSE 'changed' END
-        AS change_type,
+    CASE
+        WHEN o.row_set IS NULL THEN 'added'
+        WHEN n.row_set IS NULL THEN 'removed'
+        ELSE 'changed'
+    END AS change_type,
     o.sector AS old_sector, n.sector AS new_sector, o.name AS old_name, n.name AS new_name
 FROM (FROM sides WHERE NOT is_new) o
 FULL JOIN (FROM sides WHERE is_new) n USING (ticker)

@@ -41,11 +41,12 @@ def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
 def spread(documents: DataFrame) -> DataFrame:
     """Share a scan of few splits among all cores before costly per-row parsing.
 
-    Text compresses so well that one split can hold minutes of work. A scan that already has a
-    split per core, as any large one does, is returned as it is and nothing is shuffled.
+    Text compresses so well that one row group can hold minutes of work, and Spark cuts even a
+    file with a single row group into a split per core. A scan with clearly more splits than
+    that, as any large one has, is returned as it is and nothing is shuffled.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.isStreaming or documents.rdd.getNumPartitions() >= cores:
+    if documents.isStreaming or documents.rdd.getNumPartitions() > 2 * cores:
         return documents
     return documents.repartition(cores)
 

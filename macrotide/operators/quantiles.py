@@ -35,7 +35,8 @@ def exact_quantiles(
         .agg(F.count("*").alias("_count"))
     )
     ascending = Window.partitionBy(*keys, "_name").orderBy(F.asc_nulls_first("_inside"))
-    ranked = counted.repartition(*keys).withColumn("_through", F.sum("_count").over(so_far(ascending)))
+    through = F.sum("_count").over(so_far(ascending))
+    ranked = counted.repartition(*keys).withColumn("_through", through)
     return ranked.groupBy(*keys).agg(*(_interpolated(name).alias(name) for name in probabilities))
 
 
@@ -43,8 +44,8 @@ def _brackets(
     values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], accuracy: int
 ) -> DataFrame:
     """Per group and quantile: its position among the sorted values, and bounds that enclose it."""
-    reach = _BRACKET_ERRORS / accuracy
-    edges = [min(max(p + side, 0.0), 1.0) for p in probabilities.values() for side in (-reach, reach)]
+    sides = (-_BRACKET_ERRORS / accuracy, _BRACKET_ERRORS / accuracy)
+    edges = [min(max(p + side, 0.0), 1.0) for p in probabilities.values() for side in sides]
     sketched = values.groupBy(*keys).agg(
         F.count("*").alias("_size"),
         F.min("_value").alias("_least"),

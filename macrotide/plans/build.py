@@ -59,14 +59,17 @@ def facts_for(warehouse: Warehouse, staged_prices: DataFrame) -> DataFrame:
     size of that shuffle.
     """
     listed = join_tickers(staged_prices, warehouse.dim_tickers.read())
-    dated = dated_facts(warehouse.fct_stock_performance.gathered(listed), warehouse.dim_dates.read())
+    gathered = warehouse.fct_stock_performance.gathered(listed)
+    dated = dated_facts(gathered, warehouse.dim_dates.read())
     return assign_regimes(dated, warehouse.dim_economic_regime.read())
 
 
-def publish_views(warehouse: Warehouse) -> None:
-    """Make all seven models available to ``spark.sql`` under their names."""
-    for name in MODEL_DATES:
-        read_model(warehouse, name).createOrReplaceTempView(name)
+def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Make all seven models available to ``spark.sql`` under their names, and return them."""
+    models = {name: read_model(warehouse, name) for name in MODEL_DATES}
+    for name, model in models.items():
+        model.createOrReplaceTempView(name)
+    return models
 
 
 def build_warehouse(warehouse: Warehouse) -> DataFrame:
@@ -77,9 +80,9 @@ def build_warehouse(warehouse: Warehouse) -> DataFrame:
     market = market_of(warehouse)
     build_dimensions(warehouse, market)
     warehouse.fct_stock_performance.replace(facts_for(warehouse, market.stage_prices))
-    publish_views(warehouse)
+    published = publish_views(warehouse)
     return union_all(
-        warehouse.spark.table(name).agg(
+        published[name].agg(
             F.lit(name).alias("model"),
             F.lit("view" if name in STAGING_MODELS else "table").alias("materialized"),
             F.count("*").alias("row_count"),

@@ -41,8 +41,7 @@ def merged_prices(warehouse: Warehouse) -> DataFrame:
 
 def upsert_indicators(warehouse: Warehouse, raw_indicators: DataFrame) -> None:
     """Merge raw macro rows into the table of each observation's first and latest value."""
-    table = warehouse.current_indicators
-    table.replace(merge_observations(table.read(), raw_indicators))
+    warehouse.current_indicators.merge(raw_indicators, merge_observations)
 
 
 def last_load_time(raw: DataFrame) -> datetime | None:
@@ -66,7 +65,8 @@ def refresh_fact(warehouse: Warehouse, up_to: datetime | None = None) -> None:
     build_dimensions(warehouse, Market(warehouse.spark, raw.get, warehouse.calendar_end))
 
     table = warehouse.fct_stock_performance
-    applied, target = table.version().progress, _progress(warehouse, raw)
+    base = table.version()
+    applied, target = base.progress, _progress(warehouse, raw)
     if applied == target:
         return
     new_bars = _bars_since(raw["stock_prices"], applied, target)
@@ -76,7 +76,7 @@ def refresh_fact(warehouse: Warehouse, up_to: datetime | None = None) -> None:
     changed_months = {month for month, _ in applied["regimes"].items() ^ target["regimes"].items()}
     relabelled = assign_regimes(table.read(changed_months), warehouse.dim_economic_regime.read())
     added = facts_for(warehouse, stage_prices(new_bars))
-    table.update(added.unionByName(relabelled), replacing=changed_months, progress=target)
+    table.update(base, added.unionByName(relabelled), replacing=changed_months, progress=target)
 
 
 def _progress(warehouse: Warehouse, raw: dict[str, DataFrame]) -> dict:
@@ -90,7 +90,8 @@ def _progress(warehouse: Warehouse, raw: dict[str, DataFrame]) -> dict:
 
     def companies() -> str:
         row_hash = F.xxhash64(F.to_json(F.struct("ticker", "sector", "company_name")))
-        return str(warehouse.dim_tickers.read().select(F.sum(row_hash.cast("decimal(38)"))).first()[0])
+        (checksum,) = warehouse.dim_tickers.read().agg(F.sum(row_hash.cast("decimal(38)"))).first()
+        return str(checksum)
 
     def regimes() -> dict:
         months = warehouse.dim_economic_regime.read().where(F.col("month").isNotNull())

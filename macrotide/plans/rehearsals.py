@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import month_start
-from macrotide.functions.numeric import mean_return
+from macrotide.functions.numeric import pooled_return, return_totals
 from macrotide.operators.frames import literal_frame
 from macrotide.plans.incremental import last_load_time, refresh_fact
 from macrotide.plans.refresh import DailyRefresh
@@ -65,13 +65,14 @@ def replay_recent_loads(warehouse: Warehouse, span: timedelta = timedelta(days=9
     is_after, regime = F.col("is_after"), F.col("economic_regime")
     return (
         before.unionByName(after)
-        .withColumn("daily_return_pct", F.when(is_after, F.col("daily_return_pct")))
-        .groupBy(month_start("price_date").alias("month_start"))
+        .groupBy(month_start("price_date").alias("month_start"), is_after, regime)
+        .agg(F.count("*").alias("rows"), *return_totals())
+        .groupBy("month_start")
         .agg(
-            F.count_if(~is_after).alias("rows_before"),
-            F.count_if(is_after).alias("rows_after"),
-            F.any_value(F.when(~is_after, regime), True).alias("regime_before"),
-            F.any_value(F.when(is_after, regime), True).alias("regime_after"),
-            mean_return().alias("mean_return_pct"),
+            F.sum(F.when(is_after, 0).otherwise(F.col("rows"))).alias("rows_before"),
+            F.sum(F.when(is_after, F.col("rows")).otherwise(0)).alias("rows_after"),
+            F.max(F.when(~is_after, regime)).alias("regime_before"),
+            F.max(F.when(is_after, regime)).alias("regime_after"),
+            pooled_return(is_after).alias("mean_return_pct"),
         )
     )

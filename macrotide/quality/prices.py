@@ -56,36 +56,34 @@ def missing_trading_days(staged_prices: DataFrame) -> DataFrame:
 
     A market day is a weekday on which any symbol traded. Numbering those days turns a gap into a
     jump between neighbouring bars. A symbol's days are shuffled as bit masks, which also drops
-    its repeated bars, and are unpacked against the broadcast market days.
+    its repeated bars, and only bars at the edge of an unbroken stretch are unpacked and sorted.
     """
-    day = F.unix_date("price_date")
-    period, bit = F.floor(day / _DAYS_PER_MASK).alias("period"), day % _DAYS_PER_MASK
     bars = staged_prices.where(F.col("ticker").isNotNull() & is_weekday("price_date"))
     calendar = Window.orderBy("price_date")
     market_days = (
         bars.select("price_date")
         .distinct()
         .select(
-            period,
             "price_date",
+            _mask_period("price_date").alias("period"),
             F.row_number().over(calendar).cast("bigint").alias("day_no"),
             F.lag("price_date").over(calendar).alias("day_before"),
             F.lead("price_date").over(calendar).alias("day_after"),
         )
     )
     history = ticker_history()
+    jump = F.col("day_no") - F.lag("day_no").over(history) - 1
     return (
-        bars.withColumn("bit", bit)
-        .groupBy("ticker", period)
+        bars.withColumn("bit", _mask_bit("price_date"))
+        .groupBy("ticker", _mask_period("price_date").alias("period"))
         .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask"))
-        .repartition("ticker")
         .join(F.broadcast(market_days), "period")
-        .where(F.bit_get("mask", bit) == 1)
+        .where(_in_mask("price_date") & ~(_in_mask("day_before") & _in_mask("day_after")))
         .select(
             "ticker",
             F.lag("day_after").over(history).alias("gap_start"),
             F.col("day_before").alias("gap_end"),
-            (F.col("day_no") - F.lag("day_no").over(history) - 1).alias("missing_days"),
+            F.when(~_in_mask("day_before"), jump).alias("missing_days"),
         )
         .where(F.col("missing_days") > 0)
     )
@@ -127,6 +125,18 @@ def return_outliers(returns: DataFrame, min_score: float = 5) -> DataFrame:
     )
 
 
+def _mask_period(day: str) -> Column:
+    return F.floor(F.unix_date(day) / _DAYS_PER_MASK)
+
+
+def _mask_bit(day: str) -> Column:
+    return F.pmod(F.unix_date(day), F.lit(_DAYS_PER_MASK))
+
+
+def _in_mask(day: str) -> Column:
+    return _mask_period(day).eqNullSafe(F.col("period")) & (F.bit_get("mask", _mask_bit(day)) == 1)
+
+
 def _bar_rules() -> dict[str, Column]:
     opening, high, low, close, volume = map(F.col, BAR_VALUES)
     return {

@@ -12,7 +12,8 @@ spans AS (
     SELECT ticker, min(price_date) AS first_day, max(price_date) AS last_day FROM bars GROUP BY ALL
 ),
 missing AS (
-    SELECT ticker, price_date, day_no - row_number() OVER (PARTITION BY ticker ORDER BY day_no) AS gap
+    SELECT ticker, price_date,
+        day_no - row_number() OVER (PARTITION BY ticker ORDER BY day_no) AS gap
     FROM spans
     JOIN market_days ON price_date BETWEEN first_day AND last_day
     ANTI JOIN bars USING (ticker, price_date)

@@ -22,6 +22,14 @@ def bar_totals(fact: DataFrame, *keys: str) -> DataFrame:
     return weekdays.groupBy(*keys).agg(F.count("*").alias("trading_days"), *return_totals())
 
 
+def with_sectors(ticker_totals: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Give ``bar_totals`` per ticker their sector. As in the fact, bars count once per listing."""
+    listings = tickers.groupBy("ticker", "sector").agg(F.count("*").alias("listings"))
+    times = F.coalesce("listings", F.lit(1))
+    listed = ticker_totals.join(listings, "ticker", "left")
+    return listed.withColumns({name: F.col(name) * times for name in _TOTALS}).drop("listings")
+
+
 def roll_up(totals: DataFrame, *keys: str) -> DataFrame:
     """Add up ``bar_totals`` per value of ``keys``, with the ``annualized_return`` as reported."""
     return totals.groupBy(*keys).agg(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.functions.dates import month_start
-from macrotide.models.fact import join_tickers
 from macrotide.models.market import Market
 from macrotide.models.regimes import join_regimes
 from macrotide.reports import estimates, performance, run_health
@@ -75,4 +74,5 @@ def _ticker_totals(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
     bars = market.dated_facts.withColumn("month_start", month_start("price_date"))
     if "economic_regime" in keys:
         bars = join_regimes(bars, market.dim_economic_regime, "economic_regime")
-    return join_tickers(performance.bar_totals(bars, "ticker", *keys), market.dim_tickers)
+    totals = performance.bar_totals(bars, "ticker", *keys)
+    return performance.with_sectors(totals, market.dim_tickers)

@@ -82,13 +82,14 @@ def failure_incidents(logs: DataFrame) -> DataFrame:
     """Each unbroken series of failures of one step, and how long it took to recover.
 
     Failures belong together if the same success follows them. A handful of steps share the whole
-    log, so that success is looked up hour by hour rather than in one window per step.
+    log, so that success is looked up piece by piece rather than in one window per step.
     """
     failed = F.col("status") == FAILURE
     order = ["logged_at", "run_id"]
     outcomes = (
         logs.where(F.col("status").isin(SUCCESS, FAILURE))
-        .select("task_name", *order, "status", F.when(failed, F.col("error_message")).alias("error"))
+        .withColumn("error", F.when(failed, F.col("error_message")))
+        .select("task_name", *order, "status", "error")
         .distinct()
     )
     followed = with_nearest_value(
@@ -97,7 +98,6 @@ def failure_incidents(logs: DataFrame) -> DataFrame:
         F.when(~failed, F.struct(*order)),
         keys=["task_name"],
         order=order,
-        chunk=utc_hour(F.col("logged_at")),
         later=True,
     )
     downtime = F.unix_micros("recovery.logged_at") - F.unix_micros("first.logged_at")

@@ -16,7 +16,7 @@ def year_over_year(staged_indicators: DataFrame) -> DataFrame:
         Window.partitionBy("series_id").orderBy(month_number("month")).rangeBetween(-12, -12)
     )
     return (
-        staged_indicators.where(F.col("series_id").isNotNull() & F.col("indicator_date").isNotNull())
+        staged_indicators.dropna(subset=["series_id", "indicator_date"])
         .groupBy("series_id", month_start("indicator_date").alias("month"))
         .agg(F.max("indicator_value").alias("indicator_value"))
         .withColumn("year_ago_value", F.max("indicator_value").over(year_before))

@@ -10,7 +10,7 @@ from macrotide.operators.sequences import so_far
 
 
 def join_market_return(rows: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add the ``market_return`` over all ``returns`` of each row's date: one broadcast row a day."""
+    """Add the ``market_return`` over all ``returns`` of each date: one broadcast row a day."""
     market = returns.groupBy("price_date").agg(mean_return().alias("market_return"))
     return rows.join(F.broadcast(market), "price_date")
 

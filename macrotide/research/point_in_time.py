@@ -69,6 +69,7 @@ def _yearly_stays(history: DataFrame, calendar_end: date) -> DataFrame:
         F.greatest(first_day_from(F.col("valid_from")), F.lit(HISTORY_START)).alias("first_day"),
         F.date_sub(ends, 1).alias("last_day"),
     ).where(F.col("first_day") <= F.col("last_day"))
+    stay = F.struct("listing", "first_day", "last_day")
     return (
         stays.withColumn("year", F.explode(F.sequence(F.year("first_day"), F.year("last_day"))))
         .groupBy(
@@ -79,7 +80,5 @@ def _yearly_stays(history: DataFrame, calendar_end: date) -> DataFrame:
         )
         .agg(F.min("listing").alias("listing"))
         .groupBy("ticker", "year")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("listing", "first_day", "last_day"))).alias("stays")
-        )
+        .agg(F.sort_array(F.collect_list(stay)).alias("stays"))
     )

@@ -99,7 +99,9 @@ def overnight_returns(
     )
 
 
-def top_tickers_by_regime(daily_returns: DataFrame, count: int = 5, min_days: int = 20) -> DataFrame:
+def top_tickers_by_regime(
+    daily_returns: DataFrame, count: int = 5, min_days: int = 20
+) -> DataFrame:
     """The best performing symbols of each sector under each regime; ties go by ticker."""
     keys = ["economic_regime", "sector"]
     candidates = (

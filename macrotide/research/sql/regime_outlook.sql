@@ -23,7 +23,9 @@ chain (from_regime, months_ahead, state, probability) AS (
 ),
 state_returns AS (
     SELECT sector, state,
-        252 * coalesce(avg(daily_return_pct) FILTER (economic_regime = state), avg(daily_return_pct))
+        252 * coalesce(
+            avg(daily_return_pct) FILTER (economic_regime = state), avg(daily_return_pct)
+        )
             AS state_return
     FROM (SELECT *, unnest((SELECT list(state) FROM states)) AS state FROM daily_returns)
     WHERE sector IS NOT NULL

@@ -12,7 +12,8 @@ troughs AS (
 SELECT ticker, drawdown AS max_drawdown_pct,
     min(bar.price_date) FILTER (drawdown < 0 AND close_price = peak) AS peak_date,
     min(t.price_date) FILTER (drawdown < 0) AS trough_date,
-    min(bar.price_date) FILTER (drawdown < 0 AND close_price >= peak AND bar.price_date > t.price_date)
+    min(bar.price_date)
+        FILTER (drawdown < 0 AND close_price >= peak AND bar.price_date > t.price_date)
         AS recovery_date
 FROM troughs t JOIN daily_returns bar USING (ticker)
 GROUP BY ticker, drawdown

@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from macrotide.functions.numeric import finite_or_null
 from macrotide.operators.frames import empty_frame
-from macrotide.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, conform, extended
+from macrotide.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns, conform, extended
 from macrotide.storage.files import Folder
 
 _DIALECT = {
@@ -26,6 +26,8 @@ _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A file whose values may hold line breaks cannot be split, so none may grow large.
 _ROWS_PER_FILE = 1_000_000
 
+_FILES = columns(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BinaryType())
+
 
 class CsvBackup:
     """Backups of one raw table: a folder of CSV files per ``snapshot_date`` and value of ``by``."""
@@ -77,9 +79,7 @@ class CsvBackup:
     def listing(self) -> DataFrame:
         """Each backup's ``size_bytes`` and the time it was ``written_at``. No file is opened."""
         dated = extended(self._schema, snapshot_date=DATE)
-        schema = extended(
-            [dated[name] for name in self._partitions], length=BIGINT, modificationTime=TIMESTAMP
-        )
+        schema = StructType([*_FILES, *(dated[name] for name in self._partitions)])
         if self._is_empty():
             files = empty_frame(self._spark, schema)
         else:
@@ -89,4 +89,4 @@ class CsvBackup:
         )
 
     def _is_empty(self) -> bool:
-        return not self._folder.names(f"{self._partitions[0]}=*")
+        return not self._folder.last_name(f"{self._partitions[0]}=*")

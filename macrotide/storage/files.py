@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -25,8 +27,12 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
-        matches = self._files.globStatus(self._new_path(self.child(pattern))) or []
-        return sorted(status.getPath().getName() for status in matches)
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, or None."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -51,3 +57,6 @@ class Folder:
             raise FileExistsError(f"another writer has already published {self.child(name)}")
         if not self._files.rename(source, target):
             raise OSError(f"could not publish {self.child(name)}")
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._new_path(self.child(pattern))) or []

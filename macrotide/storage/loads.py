@@ -1,5 +1,6 @@
 """Append-only Parquet tables, kept as one folder per load."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ class LoadTable:
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add ``rows`` unless a load of that id exists, and return the load as stored."""
         name = _LOAD_PREFIX + (load_id or new_load_id())
+        if not re.fullmatch(r"[\w.-]+", name):
+            raise ValueError(f"a load id takes only letters, digits, '.', '_' and '-': {load_id!r}")
         if not self._folder.contains(name):
             draft = f"_draft-{new_load_id()}"
             conform(rows, self._schema).write.parquet(self._folder.child(draft))
@@ -42,7 +45,7 @@ class LoadTable:
     def read(self, load_id_prefix: str = "") -> DataFrame:
         """All rows, or only those of the loads whose id starts with a prefix."""
         pattern = f"{_LOAD_PREFIX}{load_id_prefix}*"
-        if not self._folder.names(pattern):
+        if not self._folder.last_name(pattern):
             return empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(self._folder.child(pattern))
 

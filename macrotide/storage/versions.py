@@ -36,7 +36,7 @@ def _month_of(folder: str) -> str:
 
 
 class VersionedTable:
-    """A table with one writer at a time and any number of readers.
+    """A table for one writer and any number of readers. A writer that is overtaken fails.
 
     With ``by_month``, the name of a date column that is never null, rows are stored per calendar
     month, and a change rewrites only the months it touches. A month is named by its first day,
@@ -55,16 +55,20 @@ class VersionedTable:
 
     def version(self) -> Version:
         """The current version; number 0 if the table has never been written."""
-        names = self._folder.names("version-*.json")
-        return Version(**json.loads(self._folder.read_text(names[-1]))) if names else Version()
+        newest = self._folder.last_name("version-*.json")
+        return Version(**json.loads(self._folder.read_text(newest))) if newest else Version()
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some months. Later writes do not affect the result."""
         folders = self.version().folders
-        return self._scan(*(name for name in folders if months is None or _month_of(name) in months))
+        if months is not None:
+            folders = [folder for folder in folders if _month_of(folder) in months]
+        return self._scan(*folders)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small month makes one file and a large one takes many tasks."""
+        if self._by_month is None:
+            return rows
         monthly = rows.withColumn(_MONTH_COLUMN, month_start(self._by_month))
         return monthly.hint("rebalance", _MONTH_COLUMN).drop(_MONTH_COLUMN)
 
@@ -73,24 +77,31 @@ class VersionedTable:
         self._publish(self.version(), [], rows, progress)
 
     def update(
-        self, rows: DataFrame, replacing: Collection[str], progress: dict | None = None
+        self,
+        base: Version,
+        rows: DataFrame,
+        replacing: Collection[str],
+        progress: dict | None = None,
     ) -> None:
-        """In one step, drop the stored months ``replacing`` and add ``rows`` of any month."""
-        base = self.version()
+        """In one step, drop the months ``replacing`` and add ``rows`` of any month.
+
+        ``base`` is the version that the change was worked out from, and must still be current.
+        """
         kept = [folder for folder in base.folders if _month_of(folder) not in replacing]
         self._publish(base, kept, rows, progress)
 
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the months that ``incoming`` touches by ``combine(stored, incoming)``."""
-        if not self.version().folders:
-            self.replace(self.gathered(combine(self.read(), incoming)))
+        """Replace the table, or the months it touches, by ``combine(stored, incoming)``."""
+        base = self.version()
+        if self._by_month is None or not base.folders:
+            self._publish(base, [], self.gathered(combine(self.read(), incoming)), None)
             return
         with cached(incoming):
             touched = incoming.select(month_start(self._by_month).cast("string")).distinct()
             months = {month for (month,) in touched.collect()}
-            self.update(self.gathered(combine(self.read(months), incoming)), replacing=months)
+            self.update(base, self.gathered(combine(self.read(months), incoming)), months)
 
     def superseded_paths(self) -> list[str]:
         """Data folders outside the current version, for a retention policy to clear away."""
