@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,25 @@ from macrotide.quality import queries as quality
 from macrotide.reports import queries as reports
 from macrotide.research import queries as research
 from macrotide.sources import queries as sources
+from macrotide.sources.tables import Source
 from macrotide.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (sources, models, quality, reports, research, learning, plans, streaming)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+Query = Callable[[SparkSession, Source], DataFrame]
+
+
+def _public_functions(*modules: ModuleType) -> dict[str, Query]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# Queries that only read their tables. They take a warehouse as well as a folder.
+ANALYSES = _public_functions(sources, models, quality, reports, research, learning)
+
+# Trial runs of the batch and streaming jobs, each in a new scratch warehouse.
+TRIAL_RUNS = _public_functions(plans, streaming)
+
+QUERIES = ANALYSES | TRIAL_RUNS

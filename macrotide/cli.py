@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.catalog import QUERIES
+from macrotide.catalog import ANALYSES, QUERIES
 from macrotide.functions.dates import utc_date
 from macrotide.plans import backups, build, incremental, ingest
 from macrotide.plans.refresh import DailyRefresh
@@ -153,6 +153,12 @@ def _follow(args: Arguments) -> None:
     jobs.start_price_ingest(warehouse, extracts, universe, args.every).awaitTermination()
 
 
+def _analyze(args: Arguments) -> None:
+    """Run a ready-made model, audit or study on the raw tables of the warehouse."""
+    warehouse = _warehouse(args)
+    _deliver(ANALYSES[args.name](warehouse.spark, warehouse), args)
+
+
 def _query(args: Arguments) -> None:
     """Run a ready-made query on the tables of an input folder."""
     _deliver(QUERIES[args.name](build_session(), args.input), args)
@@ -263,6 +269,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command("follow", _follow, stored, timed)
     option("--input", required=True, help="folder that holds the feeds as Parquet tables")
 
+    option = command("analyze", _analyze, stored, shown)
+    option("name", choices=ANALYSES, metavar="NAME", help="see the command 'list'")
+
     option = command("query", _query, shown)
     option("name", choices=QUERIES, metavar="NAME", help="see the command 'list'")
     option("--input", required=True, help="folder that holds the tables")

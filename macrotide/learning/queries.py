@@ -1,4 +1,4 @@
-"""The fitted models on the tables of an input folder."""
+"""The fitted models on the tables of an input folder or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,30 +9,31 @@ from macrotide.learning.ranges import forecast_ranges
 from macrotide.learning.sectors import predict_sectors
 from macrotide.models.market import Market
 from macrotide.research.sectors import sector_days
+from macrotide.sources.tables import Source
 
 
-def ticker_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def ticker_behaviour_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Symbols in five groups by return, volatility and liquidity."""
-    return behaviour_clusters(Market.from_folder(spark, folder).bar_returns)
+    return behaviour_clusters(Market.of(spark, source).bar_returns)
 
 
-def predict_missing_sector(spark: SparkSession, folder: str) -> DataFrame:
+def predict_missing_sector(spark: SparkSession, source: Source) -> DataFrame:
     """A suggested sector for unlisted symbols, learned from how their prices move."""
-    return predict_sectors(Market.from_folder(spark, folder).sector_returns)
+    return predict_sectors(Market.of(spark, source).sector_returns)
 
 
-def regime_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+def regime_nowcast(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's regime from 2023 on, inferred from market behaviour alone."""
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     return nowcast_regimes(market.bar_returns, market.dim_economic_regime)
 
 
-def next_day_range_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def next_day_range_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """A forecast of each bar's trading range from 2026 on, from the bars before it."""
-    return forecast_ranges(Market.from_folder(spark, folder).bar_returns)
+    return forecast_ranges(Market.of(spark, source).bar_returns)
 
 
-def latent_market_regimes(spark: SparkSession, folder: str) -> DataFrame:
+def latent_market_regimes(spark: SparkSession, source: Source) -> DataFrame:
     """Persistent market states found in the data, compared with the rule-based regimes."""
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     return latent_regimes(sector_days(market.sector_returns), market.dim_economic_regime)

@@ -4,20 +4,23 @@ After ``latest_prices`` a symbol has at most one row per date, however often it
 bound is what makes windows and groups by ticker safe everywhere downstream.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import is_weekday
-from macrotide.models.fact import daily_measures
+from macrotide.models.fact import with_session_return
 from macrotide.rules import CALENDAR_END
 
 BAR_KEY = ("ticker", "price_date")
 BAR_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
 
-# The latest load wins. The other columns only settle conflicts within one load.
-_PRECEDENCE = ("ingested_at", "close_price", "open_price", "high_price", "low_price", "volume")
+# The latest load wins. The other columns only settle conflicts within one load, so the first
+# three alone decide a bar's open and close.
+_SESSION_PRECEDENCE = ("ingested_at", "close_price", "open_price")
+_PRECEDENCE = (*_SESSION_PRECEDENCE, "high_price", "low_price", "volume")
 
 
 def ticker_history() -> WindowSpec:
@@ -31,22 +34,21 @@ def latest_prices(cleaned: DataFrame) -> DataFrame:
     As an aggregate it drops repeats before the shuffle, and the date in the key spreads a much
     reloaded symbol over all tasks.
     """
-    return (
-        cleaned.where(F.col("ticker").isNotNull())
-        .groupBy(*BAR_KEY)
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("newest"), F.count("*").alias("versions"))
-        .select(
-            *BAR_KEY, *(f"newest.{name}" for name in BAR_VALUES), "newest.ingested_at", "versions"
-        )
-    )
+    newest = _newest_versions(cleaned, _PRECEDENCE)
+    return newest.select(*BAR_KEY, *BAR_VALUES, "ingested_at", "versions")
+
+
+def latest_sessions(cleaned: DataFrame) -> DataFrame:
+    """The open and close of ``latest_prices``, without reading or shuffling the other values."""
+    newest = _newest_versions(cleaned, _SESSION_PRECEDENCE)
+    return newest.select(*BAR_KEY, "open_price", "close_price")
 
 
-def bar_returns(latest: DataFrame, calendar_end: date = CALENDAR_END) -> DataFrame:
-    """The weekday bars of ``latest_prices`` that have a meaningful return, with that return."""
+def with_returns(latest: DataFrame, calendar_end: date = CALENDAR_END) -> DataFrame:
+    """The weekday bars or sessions that have a meaningful return, with that return."""
     trading_day = is_weekday("price_date") & (F.col("price_date") < calendar_end)
     priced = (F.col("open_price") > 0) & (F.col("close_price") > 0)
-    measured = daily_measures(latest.where(trading_day & priced))
-    return measured.select(*BAR_KEY, *BAR_VALUES, "daily_return_pct")
+    return with_session_return(latest.where(trading_day & priced)).drop("ingested_at", "versions")
 
 
 def ticker_sectors(staged_constituents: DataFrame) -> DataFrame:
@@ -67,3 +69,12 @@ def ticker_sectors(staged_constituents: DataFrame) -> DataFrame:
 def join_sectors(returns: DataFrame, staged_constituents: DataFrame) -> DataFrame:
     """Add ``sector`` and ``sub_industry`` without repeating a bar; null for unlisted tickers."""
     return returns.join(ticker_sectors(staged_constituents), "ticker", "left")
+
+
+def _newest_versions(cleaned: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    return (
+        cleaned.where(F.col("ticker").isNotNull())
+        .groupBy(*BAR_KEY)
+        .agg(F.max(F.struct(*precedence)).alias("newest"), F.count("*").alias("versions"))
+        .select(*BAR_KEY, "newest.*", "versions")
+    )

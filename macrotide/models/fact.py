@@ -1,6 +1,6 @@
 """The fact table: every staged bar with its measures and its dimensions' attributes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.labels import surrogate_key
@@ -11,18 +11,19 @@ from macrotide.schemas import FCT_STOCK_PERFORMANCE
 _REGIME_COLUMNS = ("regime_id", "economic_regime")
 
 
-def daily_measures(prices: DataFrame) -> DataFrame:
-    """Add a bar's gain per share, its return and its range.
+def with_session_return(prices: DataFrame) -> DataFrame:
+    """Add a bar's return from open to close in percent. The overnight move is not part of it."""
+    change = percent_change(F.col("close_price"), F.col("open_price"))
+    return _with_rounded(prices, daily_return_pct=change)
 
-    Gain and return run from open to close. The overnight move is not part of them.
-    """
-    opening, close = F.col("open_price"), F.col("close_price")
-    measures = {
-        "daily_pnl": close - opening,
-        "daily_return_pct": percent_change(close, opening),
-        "daily_range": F.col("high_price") - F.col("low_price"),
-    }
-    return prices.withColumns(measures).withColumns({name: round_price(name) for name in measures})
+
+def daily_measures(prices: DataFrame) -> DataFrame:
+    """Add a bar's return, its gain per share and its range."""
+    return _with_rounded(
+        with_session_return(prices),
+        daily_pnl=F.col("close_price") - F.col("open_price"),
+        daily_range=F.col("high_price") - F.col("low_price"),
+    )
 
 
 def join_tickers(prices: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -61,3 +62,7 @@ def fct_stock_performance(
 ) -> DataFrame:
     """The fact for staged ``prices``, which may be a stream. Repeated bars stay repeated."""
     return assign_regimes(dated_facts(join_tickers(prices, tickers), dates), regimes)
+
+
+def _with_rounded(prices: DataFrame, **measures: Column) -> DataFrame:
+    return prices.withColumns(measures).withColumns({name: round_price(name) for name in measures})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.models import bars, dimensions, fact, regimes, staging
 from macrotide.rules import CALENDAR_END
-from macrotide.sources.tables import read_table
+from macrotide.sources.tables import Source, TableStore, read_table
 
 STAGING_MODELS = ("stage_indicators", "stage_prices", "stage_constituents")
 DIMENSION_MODELS = ("dim_tickers", "dim_dates", "dim_economic_regime")
@@ -32,9 +32,10 @@ class Market:
         self.calendar_end = calendar_end
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Market":
-        """The models of the raw tables in an input folder."""
-        return cls(spark, partial(read_table, spark, folder))
+    def of(cls, spark: SparkSession, source: Source) -> "Market":
+        """The models of the raw tables of an input folder or a warehouse."""
+        end = source.calendar_end if isinstance(source, TableStore) else CALENDAR_END
+        return cls(spark, partial(read_table, spark, source), end)
 
     def model(self, name: str) -> DataFrame:
         """A staging model, dimension or the fact, by name."""
@@ -88,17 +89,28 @@ class Market:
 
     @cached_property
     def bar_returns(self) -> DataFrame:
-        """One bar and its return per symbol and trading day."""
-        return bars.bar_returns(self.latest_prices, self.calendar_end)
+        """One whole bar and its return per symbol and trading day."""
+        return bars.with_returns(self.latest_prices, self.calendar_end)
+
+    @cached_property
+    def returns(self) -> DataFrame:
+        """``bar_returns`` without high, low and volume, which are then never read."""
+        return bars.with_returns(bars.latest_sessions(self.clean_prices), self.calendar_end)
 
     @cached_property
     def sector_returns(self) -> DataFrame:
-        """``bar_returns`` with each symbol's sector and sub-industry."""
-        return bars.join_sectors(self.bar_returns, self.stage_constituents)
+        """``returns`` with each symbol's sector and sub-industry."""
+        return self.with_sectors(self.returns)
 
     @cached_property
-    def daily_returns(self) -> DataFrame:
+    def regime_returns(self) -> DataFrame:
         """``sector_returns`` with each month's economic regime."""
-        return regimes.join_regimes(
-            self.sector_returns, self.dim_economic_regime, "economic_regime"
-        )
+        return self.with_regimes(self.sector_returns)
+
+    def with_sectors(self, rows: DataFrame) -> DataFrame:
+        """Add the one sector and sub-industry of each row's ``ticker``."""
+        return bars.join_sectors(rows, self.stage_constituents)
+
+    def with_regimes(self, rows: DataFrame) -> DataFrame:
+        """Add the economic regime of each row's ``price_date``."""
+        return regimes.join_regimes(rows, self.dim_economic_regime, "economic_regime")

@@ -1,87 +1,88 @@
-"""The models of the raw tables in an input folder."""
+"""The models of the raw tables in an input folder or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.models import dimensions, membership, regimes, revisions
 from macrotide.models.market import Market
 from macrotide.sources.constituent_feed import current_members
-from macrotide.sources.tables import read_table
+from macrotide.sources.tables import Source, read_table
 
 
-def stage_indicators(spark: SparkSession, folder: str) -> DataFrame:
+def stage_indicators(spark: SparkSession, source: Source) -> DataFrame:
     """Macro observations with a usable value, labelled with their series' name and frequency."""
-    return Market.from_folder(spark, folder).stage_indicators
+    return Market.of(spark, source).stage_indicators
 
 
-def stage_prices(spark: SparkSession, folder: str) -> DataFrame:
+def stage_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Daily bars with a usable close, standard tickers and rounded prices."""
-    return Market.from_folder(spark, folder).stage_prices
+    return Market.of(spark, source).stage_prices
 
 
-def stage_constituents(spark: SparkSession, folder: str) -> DataFrame:
+def stage_constituents(spark: SparkSession, source: Source) -> DataFrame:
     """Index members with standard tickers."""
-    return Market.from_folder(spark, folder).stage_constituents
+    return Market.of(spark, source).stage_constituents
 
 
-def dim_tickers(spark: SparkSession, folder: str) -> DataFrame:
+def dim_tickers(spark: SparkSession, source: Source) -> DataFrame:
     """The company dimension."""
-    return Market.from_folder(spark, folder).dim_tickers
+    return Market.of(spark, source).dim_tickers
 
 
-def trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def trading_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """The calendar dimension with each day's bars, which tell market days from holidays."""
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     return dimensions.trading_calendar(market.dim_dates, market.stage_prices)
 
 
-def monthly_indicators(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_indicators(spark: SparkSession, source: Source) -> DataFrame:
     """The policy rate, price index and unemployment rate side by side, one row per month."""
-    return regimes.monthly_indicators(Market.from_folder(spark, folder).stage_indicators)
+    return regimes.monthly_indicators(Market.of(spark, source).stage_indicators)
 
 
-def dim_economic_regime(spark: SparkSession, folder: str) -> DataFrame:
+def dim_economic_regime(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's economic regime and the figures behind it."""
-    return Market.from_folder(spark, folder).dim_economic_regime
+    return Market.of(spark, source).dim_economic_regime
 
 
-def fct_stock_performance(spark: SparkSession, folder: str) -> DataFrame:
+def fct_stock_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Every bar with its return measures and its company, calendar and regime attributes."""
-    return Market.from_folder(spark, folder).fct_stock_performance
+    return Market.of(spark, source).fct_stock_performance
 
 
-def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+def latest_prices(spark: SparkSession, source: Source) -> DataFrame:
     """One current bar per symbol and day, out of all its loaded versions."""
-    return Market.from_folder(spark, folder).latest_prices
+    return Market.of(spark, source).latest_prices
 
 
-def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+def daily_returns(spark: SparkSession, source: Source) -> DataFrame:
     """One usable bar per symbol and trading day with its return, sector and regime."""
-    return Market.from_folder(spark, folder).daily_returns
+    market = Market.of(spark, source)
+    return market.with_regimes(market.with_sectors(market.bar_returns))
 
 
-def constituent_changes(spark: SparkSession, folder: str) -> DataFrame:
+def constituent_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The companies that the next constituents load would add, remove or change."""
     return membership.constituent_changes(
-        old=Market.from_folder(spark, folder).stage_constituents,
-        new=current_members(read_table(spark, folder, "constituent_pages")),
+        old=Market.of(spark, source).stage_constituents,
+        new=current_members(read_table(spark, source, "constituent_pages")),
     )
 
 
-def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
+def price_restatements(spark: SparkSession, source: Source) -> DataFrame:
     """Every time that a later load changed a bar's close."""
-    return revisions.price_restatements(Market.from_folder(spark, folder).clean_prices)
+    return revisions.price_restatements(Market.of(spark, source).clean_prices)
 
 
-def price_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+def price_adjustments(spark: SparkSession, source: Source) -> DataFrame:
     """The loads that restated a symbol's closes, telling splits and dividends from corrections."""
-    return revisions.price_adjustments(price_restatements(spark, folder))
+    return revisions.price_adjustments(price_restatements(spark, source))
 
 
-def macro_release_lags(spark: SparkSession, folder: str) -> DataFrame:
+def macro_release_lags(spark: SparkSession, source: Source) -> DataFrame:
     """How late each macro series' figures first arrive, and how much they are revised."""
-    return revisions.release_lags(read_table(spark, folder, "economic_indicators"))
+    return revisions.release_lags(read_table(spark, source, "economic_indicators"))
 
 
-def regime_label_revisions(spark: SparkSession, folder: str) -> DataFrame:
+def regime_label_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """How each month's regime depends on which release of the macro figures is used."""
-    return revisions.regime_label_revisions(read_table(spark, folder, "economic_indicators"))
+    return revisions.regime_label_revisions(read_table(spark, source, "economic_indicators"))

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from macrotide.functions.dates import utc_date
 from macrotide.quality.loads import PRICE_FEED, backup_name, check_landed_files
-from macrotide.sources.macro_feed import last_usable_downloads, macro_observations
+from macrotide.sources.macro_feed import daily_snapshots
 from macrotide.storage.warehouse import Warehouse
 
 
 def back_up_macro(warehouse: Warehouse, extracts: DataFrame) -> None:
     """Save each series' last usable download of each UTC day as that day's backup."""
-    rows = macro_observations(last_usable_downloads(extracts))
+    rows = daily_snapshots(extracts)
     warehouse.macro_backups.write(rows, snapshot_date=utc_date(F.col("ingested_at")))
 
 
 def back_up_raw_prices(warehouse: Warehouse) -> None:
     """Save the whole raw price table as the backup of the UTC day of its latest load."""
-    prices = warehouse.read_raw("stock_prices")
+    prices = warehouse.table("stock_prices")
     (latest_day,) = prices.select(utc_date(F.max("ingested_at"))).first()
     warehouse.price_backups.write(prices, snapshot_date=F.lit(latest_day).cast("date"))
 

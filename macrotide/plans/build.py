@@ -29,23 +29,18 @@ MODEL_DATES = {
 }
 
 
-def market_of(warehouse: Warehouse) -> Market:
-    """The lazy models over a warehouse's raw tables."""
-    return Market(warehouse.spark, warehouse.read_raw, warehouse.calendar_end)
-
-
 def read_model(warehouse: Warehouse, name: str) -> DataFrame:
     """A staging model over the raw tables, or a dimension or the fact as last stored."""
     if name not in MODEL_DATES:
         raise KeyError(f"unknown model {name!r}")
     if name in STAGING_MODELS:
-        return market_of(warehouse).model(name)
+        return Market.of(warehouse.spark, warehouse).model(name)
     return getattr(warehouse, name).read()
 
 
 def build_dimensions(warehouse: Warehouse, market: Market | None = None) -> None:
     """Store the three dimensions of ``market``, by default the warehouse's own raw tables."""
-    market = market or market_of(warehouse)
+    market = market or Market.of(warehouse.spark, warehouse)
     builds = (
         partial(getattr(warehouse, name).replace, market.model(name)) for name in DIMENSION_MODELS
     )
@@ -77,7 +72,7 @@ def build_warehouse(warehouse: Warehouse) -> DataFrame:
 
     A table's previous build stays readable until its new one is complete.
     """
-    market = market_of(warehouse)
+    market = Market.of(warehouse.spark, warehouse)
     build_dimensions(warehouse, market)
     warehouse.fct_stock_performance.replace(facts_for(warehouse, market.stage_prices))
     published = publish_views(warehouse)

@@ -1,6 +1,7 @@
 """Keeping stored tables current by working only on what new loads touch."""
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from macrotide.storage.warehouse import Warehouse
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _APPENDED_TABLES = ("stock_prices", "economic_indicators")
+_NOTHING = {"rows": 0, "through_micros": None}
 
 
 def upsert_prices(warehouse: Warehouse, raw_bars: DataFrame) -> None:
@@ -54,7 +56,7 @@ def refresh_fact(warehouse: Warehouse, up_to: datetime | None = None) -> None:
     """Bring the stored fact in line with the raw rows loaded so far, or until ``up_to``.
 
     Bars loaded since the last refresh are appended whatever their dates, and stored months whose
-    regime has changed are relabelled; nothing else is read or written. The record of how far the
+    regime has changed are relabelled; no other fact row is touched. The record of how far the
     raw tables were applied is published in the same step as the rows, so a stopped refresh can
     simply be run again. The result always equals a full build: when the companies or the calendar
     changed, or bars arrived stamped before that record, the fact is built in full.
@@ -66,55 +68,51 @@ def refresh_fact(warehouse: Warehouse, up_to: datetime | None = None) -> None:
 
     table = warehouse.fct_stock_performance
     base = table.version()
-    applied, target = base.progress, _progress(warehouse, raw)
+    applied = base.progress
+    (prices, only_later_bars), (indicators, _), companies, regimes = run_together(
+        warehouse.spark,
+        *(partial(_extent, raw[name], applied.get(name, _NOTHING)) for name in _APPENDED_TABLES),
+        partial(_company_checksum, warehouse.dim_tickers.read()),
+        partial(_labels_by_month, warehouse.dim_economic_regime.read()),
+    )
+    target = {
+        "stock_prices": prices,
+        "economic_indicators": indicators,
+        "dimensions": [companies, warehouse.calendar_end.isoformat()],
+        "regimes": regimes,
+    }
     if applied == target:
         return
-    new_bars = _bars_since(raw["stock_prices"], applied, target)
-    if new_bars is None:
+    if not only_later_bars or applied.get("dimensions") != target["dimensions"]:
         table.replace(facts_for(warehouse, stage_prices(raw["stock_prices"])), target)
         return
-    changed_months = {month for month, _ in applied["regimes"].items() ^ target["regimes"].items()}
+    changed_months = {month for month, _ in applied["regimes"].items() ^ regimes.items()}
     relabelled = assign_regimes(table.read(changed_months), warehouse.dim_economic_regime.read())
+    new_bars = _loaded_after(raw["stock_prices"], applied["stock_prices"])
     added = facts_for(warehouse, stage_prices(new_bars))
     table.update(base, added.unionByName(relabelled), replacing=changed_months, progress=target)
 
 
-def _progress(warehouse: Warehouse, raw: dict[str, DataFrame]) -> dict:
-    """What a fact built from ``raw`` and the stored dimensions covers: a few figures per table,
-    and one label per month.
-    """
+def _loaded_after(raw: DataFrame, extent: dict) -> DataFrame:
+    if extent["through_micros"] is None:
+        return raw
+    return raw.where(F.col("ingested_at") > F.timestamp_micros(F.lit(extent["through_micros"])))
 
-    def extent(name: str) -> dict:
-        through = F.unix_micros(F.max("ingested_at")).alias("through_micros")
-        return raw[name].select(F.count("*").alias("rows"), through).first().asDict()
 
-    def companies() -> str:
-        row_hash = F.xxhash64(F.to_json(F.struct("ticker", "sector", "company_name")))
-        (checksum,) = warehouse.dim_tickers.read().agg(F.sum(row_hash.cast("decimal(38)"))).first()
-        return str(checksum)
+def _extent(raw: DataFrame, applied: dict) -> tuple[dict, bool]:
+    """A raw table's size and last load time, and whether later loads explain all its growth."""
+    later = _loaded_after(raw, applied)
+    later_rows, through = later.select(F.count("*"), F.unix_micros(F.max("ingested_at"))).first()
+    rows = raw.count() if applied["rows"] else later_rows
+    extent = {"rows": rows, "through_micros": through if later_rows else applied["through_micros"]}
+    return extent, applied["rows"] + later_rows == rows
 
-    def regimes() -> dict:
-        months = warehouse.dim_economic_regime.read().where(F.col("month").isNotNull())
-        return dict(months.select(F.col("month").cast("string"), "economic_regime").collect())
 
-    measures = {
-        "stock_prices": lambda: extent("stock_prices"),
-        "economic_indicators": lambda: extent("economic_indicators"),
-        "companies": companies,
-        "regimes": regimes,
-    }
-    measured = dict(zip(measures, run_together(warehouse.spark, *measures.values())))
-    return {**measured, "calendar_end": warehouse.calendar_end.isoformat()}
-
-
-def _bars_since(raw_prices: DataFrame, applied: dict, target: dict) -> DataFrame | None:
-    """The raw bars that the stored fact lacks, or None if adding bars cannot make it current."""
-    if any(applied.get(key) != target[key] for key in ("companies", "calendar_end")):
-        return None
-    before = applied["stock_prices"]
-    if not before["rows"]:
-        return None
-    since = F.timestamp_micros(F.lit(before["through_micros"]))
-    new_bars = raw_prices.where(F.col("ingested_at") > since)
-    accounts_for_all = before["rows"] + new_bars.count() == target["stock_prices"]["rows"]
-    return new_bars if accounts_for_all else None
+def _company_checksum(tickers: DataFrame) -> str:
+    row_hash = F.xxhash64(F.to_json(F.struct("ticker", "sector", "company_name")))
+    return str(tickers.agg(F.sum(row_hash.cast("decimal(38)"))).first()[0])
+
+
+def _labels_by_month(regimes: DataFrame) -> dict[str, str]:
+    months = regimes.where(F.col("month").isNotNull())
+    return dict(months.select(F.col("month").cast("string"), "economic_regime").collect())

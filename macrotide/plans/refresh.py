@@ -111,7 +111,7 @@ class DailyRefresh:
 
     def _count_prices(self) -> int:
         """Prices are loaded by a job of their own; the refresh only makes sure they are there."""
-        return self._require_floors({"stock_prices": self.warehouse.read_raw("stock_prices")})
+        return self._require_floors({"stock_prices": self.warehouse.table("stock_prices")})
 
     def _load_constituents(self) -> int:
         return ingest_constituents(self.warehouse, self.constituent_pages).count()

@@ -56,7 +56,7 @@ def replay_recent_loads(warehouse: Warehouse, span: timedelta = timedelta(days=9
     """Build the fact as it stood ``span`` before the last price load, refresh it incrementally,
     and compare each month's stored rows before and after.
     """
-    last_load = last_load_time(warehouse.read_raw("stock_prices"))
+    last_load = last_load_time(warehouse.table("stock_prices"))
     refresh_fact(warehouse, up_to=last_load and last_load - span)
     before = warehouse.fct_stock_performance.read().withColumn("is_after", F.lit(False))
     refresh_fact(warehouse)

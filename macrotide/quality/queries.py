@@ -1,4 +1,4 @@
-"""The checks and audits of the tables in an input folder."""
+"""The checks and audits of the tables in an input folder or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,94 +7,94 @@ from macrotide.models.market import FACT_MODEL, Market
 from macrotide.quality import checks, loads, prices
 from macrotide.quality.suite import WAREHOUSE_CHECKS, declared_checks
 from macrotide.schemas import INPUT_TABLES, RAW_TABLES
-from macrotide.sources.tables import read_table
+from macrotide.sources.tables import Source, read_table
 
 
-def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+def run_quality_suite(spark: SparkSession, source: Source) -> DataFrame:
     """The number of failures of each of the warehouse's 33 declared assertions."""
-    return checks.evaluate_checks(Market.from_folder(spark, folder).model, WAREHOUSE_CHECKS)
+    return checks.evaluate_checks(Market.of(spark, source).model, WAREHOUSE_CHECKS)
 
 
-def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """The fact rows that break a not-null assertion, once per null column."""
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     facts = join_tickers(market.dated_facts, market.dim_tickers)
     failing = checks.failing_rows(facts, declared_checks(checks.NotNull, FACT_MODEL))
     return failing.select("column_name", "performance_id", "ticker", "price_date", "close_price")
 
 
-def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """The key values that break a uniqueness assertion, with how often each occurs."""
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     return checks.failing_values(market.model, declared_checks(checks.Unique))
 
 
-def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
     """The labels that are not on their accepted lists, with how often each occurs."""
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     return checks.failing_values(market.model, declared_checks(checks.AcceptedValues))
 
 
-def check_ticker_relationship(spark: SparkSession, folder: str) -> DataFrame:
+def check_ticker_relationship(spark: SparkSession, source: Source) -> DataFrame:
     """Traded symbols that the company dimension lacks."""
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     return prices.orphan_tickers(market.stage_prices, market.dim_tickers)
 
 
-def ticker_alias_matches(spark: SparkSession, folder: str) -> DataFrame:
+def ticker_alias_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Traded symbols that the company dimension lists under another spelling."""
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     return prices.alias_matches(market.stage_prices, market.dim_tickers)
 
 
-def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of rows of every feed, raw table and log in the folder."""
-    return loads.table_row_counts({name: read_table(spark, folder, name) for name in INPUT_TABLES})
+def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The number of rows of every feed, raw table and log."""
+    return loads.table_row_counts({name: read_table(spark, source, name) for name in INPUT_TABLES})
 
 
-def check_min_rows(spark: SparkSession, folder: str) -> DataFrame:
+def check_min_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Each raw table's row count against its floor."""
-    return loads.check_min_rows(_raw_tables(spark, folder))
+    return loads.check_min_rows(_raw_tables(spark, source))
 
 
-def check_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+def check_landed_files(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each day on which the refresh ran has all its backups in the store."""
     return loads.check_landed_files(
-        read_table(spark, folder, "run_logs"), read_table(spark, folder, "backup_manifest")
+        read_table(spark, source, "run_logs"), read_table(spark, source, "backup_manifest")
     )
 
 
-def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def source_freshness(spark: SparkSession, source: Source) -> DataFrame:
     """How current each macro series and symbol is, and how often it was loaded."""
     return loads.source_freshness(
-        read_table(spark, folder, "economic_indicators"), read_table(spark, folder, "stock_prices")
+        read_table(spark, source, "economic_indicators"), read_table(spark, source, "stock_prices")
     )
 
 
-def approx_raw_profile(spark: SparkSession, folder: str) -> DataFrame:
+def approx_raw_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Missing values and estimated distinct values of every column of the raw tables."""
-    return loads.column_profile(_raw_tables(spark, folder))
+    return loads.column_profile(_raw_tables(spark, source))
 
 
-def bar_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+def bar_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Staged bars that cannot be right, with the rule that each breaks."""
-    return prices.inconsistent_bars(Market.from_folder(spark, folder).stage_prices)
+    return prices.inconsistent_bars(Market.of(spark, source).stage_prices)
 
 
-def missing_trading_days(spark: SparkSession, folder: str) -> DataFrame:
+def missing_trading_days(spark: SparkSession, source: Source) -> DataFrame:
     """Gaps in each symbol's history on days when the market traded."""
-    return prices.missing_trading_days(Market.from_folder(spark, folder).stage_prices)
+    return prices.missing_trading_days(Market.of(spark, source).stage_prices)
 
 
-def stale_price_runs(spark: SparkSession, folder: str) -> DataFrame:
+def stale_price_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Stretches of five or more bars in which a symbol's close never moves."""
-    return prices.stale_price_runs(Market.from_folder(spark, folder).latest_prices)
+    return prices.stale_price_runs(Market.of(spark, source).latest_prices)
 
 
-def return_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def return_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Daily returns far outside their symbol's usual range."""
-    return prices.return_outliers(Market.from_folder(spark, folder).bar_returns)
+    return prices.return_outliers(Market.of(spark, source).returns)
 
 
-def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, folder, name) for name in RAW_TABLES}
+def _raw_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    return {name: read_table(spark, source, name) for name in RAW_TABLES}

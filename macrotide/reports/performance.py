@@ -22,7 +22,7 @@ def bar_totals(fact: DataFrame, *keys: str) -> DataFrame:
     return weekdays.groupBy(*keys).agg(F.count("*").alias("trading_days"), *return_totals())
 
 
-def with_sectors(ticker_totals: DataFrame, tickers: DataFrame) -> DataFrame:
+def join_listings(ticker_totals: DataFrame, tickers: DataFrame) -> DataFrame:
     """Give ``bar_totals`` per ticker their sector. As in the fact, bars count once per listing."""
     listings = tickers.groupBy("ticker", "sector").agg(F.count("*").alias("listings"))
     times = F.coalesce("listings", F.lit(1))

@@ -1,78 +1,77 @@
-"""The reports on the tables of an input folder."""
+"""The reports on the tables of an input folder or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.functions.dates import month_start
 from macrotide.models.market import Market
-from macrotide.models.regimes import join_regimes
 from macrotide.reports import estimates, performance, run_health
-from macrotide.sources.tables import read_table
+from macrotide.sources.tables import Source, read_table
 from macrotide.storage.warehouse import Warehouse
 
 
-def sector_returns_by_regime(spark: SparkSession, folder: str) -> DataFrame:
+def sector_returns_by_regime(spark: SparkSession, source: Source) -> DataFrame:
     """The main report: each sector's annualized return under each economic regime."""
-    return performance.regime_report(_ticker_totals(spark, folder, "economic_regime"))
+    return performance.regime_report(_ticker_totals(spark, source, "economic_regime"))
 
 
-def sector_returns_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def sector_returns_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Each sector's annualized return in each calendar year."""
-    return performance.yearly_report(_ticker_totals(spark, folder, "year"))
+    return performance.yearly_report(_ticker_totals(spark, source, "year"))
 
 
-def sector_return_cube(spark: SparkSession, folder: str) -> DataFrame:
+def sector_return_cube(spark: SparkSession, source: Source) -> DataFrame:
     """The annualized return for every combination of regime, sector and year, with subtotals."""
-    return performance.return_cube(_ticker_totals(spark, folder, "economic_regime", "year"))
+    return performance.return_cube(_ticker_totals(spark, source, "economic_regime", "year"))
 
 
-def reload_distortion(spark: SparkSession, folder: str) -> DataFrame:
+def reload_distortion(spark: SparkSession, source: Source) -> DataFrame:
     """How far repeated loads and listings move the main report's returns."""
-    totals = _ticker_totals(spark, folder, "economic_regime")
-    return performance.reload_distortion(totals, Market.from_folder(spark, folder).daily_returns)
+    totals = _ticker_totals(spark, source, "economic_regime")
+    return performance.reload_distortion(totals, Market.of(spark, source).regime_returns)
 
 
-def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated quantiles of daily returns per regime and sector."""
-    return estimates.return_quantiles(Market.from_folder(spark, folder).fct_stock_performance)
+    return estimates.return_quantiles(Market.of(spark, source).fct_stock_performance)
 
 
-def approx_active_tickers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_tickers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated symbols per sector by month, by year and overall, from stored monthly sketches."""
-    totals = _ticker_totals(spark, folder, "month_start")
+    totals = _ticker_totals(spark, source, "month_start")
     sketches = Warehouse.scratch(spark).ticker_sketches
     sketches.replace(estimates.monthly_ticker_sketches(totals))
     return estimates.active_tickers(sketches.read())
 
 
-def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
+def recent_runs(spark: SparkSession, source: Source) -> DataFrame:
     """The latest 50 step outcomes of the audit log."""
-    return run_health.recent_runs(read_table(spark, folder, "run_logs"))
+    return run_health.recent_runs(read_table(spark, source, "run_logs"))
 
 
-def run_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+def run_success_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The share of successes among the latest 50 step outcomes."""
-    return run_health.run_success_rate(read_table(spark, folder, "run_logs"))
+    return run_health.run_success_rate(read_table(spark, source, "run_logs"))
 
 
-def task_health_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def task_health_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Each refresh step's reliability and running time per month."""
-    return run_health.task_health_by_month(read_table(spark, folder, "run_logs"))
+    return run_health.task_health_by_month(read_table(spark, source, "run_logs"))
 
 
-def failure_incidents(spark: SparkSession, folder: str) -> DataFrame:
+def failure_incidents(spark: SparkSession, source: Source) -> DataFrame:
     """Series of consecutive failures of a refresh step, with the time to recovery."""
-    return run_health.failure_incidents(read_table(spark, folder, "run_logs"))
+    return run_health.failure_incidents(read_table(spark, source, "run_logs"))
 
 
-def _ticker_totals(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
+def _ticker_totals(spark: SparkSession, source: Source, *keys: str) -> DataFrame:
     """The fact's ``bar_totals`` per symbol, sector and ``keys``, straight from the raw tables.
 
     Bars are summed before their sectors are looked up, so they are not shuffled even when the
     company dimension is too large to broadcast.
     """
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     bars = market.dated_facts.withColumn("month_start", month_start("price_date"))
     if "economic_regime" in keys:
-        bars = join_regimes(bars, market.dim_economic_regime, "economic_regime")
+        bars = market.with_regimes(bars)
     totals = performance.bar_totals(bars, "ticker", *keys)
-    return performance.with_sectors(totals, market.dim_tickers)
+    return performance.join_listings(totals, market.dim_tickers)

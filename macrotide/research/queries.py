@@ -1,4 +1,4 @@
-"""The studies on the tables of an input folder."""
+"""The studies on the tables of an input folder or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,148 +16,151 @@ from macrotide.research import (
     sectors,
     tickers,
 )
-from macrotide.sources.tables import read_table
+from macrotide.sources.tables import Source, read_table
 
 
-def monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_bars(spark: SparkSession, source: Source) -> DataFrame:
     """Daily bars resampled to months, the grain of the macro data."""
-    return tickers.monthly_bars(Market.from_folder(spark, folder).latest_prices)
+    return tickers.monthly_bars(Market.of(spark, source).latest_prices)
 
 
-def rolling_ticker_stats(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_ticker_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Moving averages, the yearly high and recent volatility along every symbol's history."""
-    return tickers.rolling_stats(Market.from_folder(spark, folder).bar_returns)
+    return tickers.rolling_stats(Market.of(spark, source).returns)
 
 
-def ewma_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def ewma_volatility(spark: SparkSession, source: Source) -> DataFrame:
     """Exponentially weighted volatility, and the days that broke the 99% loss limit."""
-    return tickers.ewma_volatility(Market.from_folder(spark, folder).bar_returns)
+    return tickers.ewma_volatility(Market.of(spark, source).returns)
 
 
-def ticker_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+def ticker_drawdowns(spark: SparkSession, source: Source) -> DataFrame:
     """Each symbol's worst fall from a previous high, and when it recovered."""
-    return tickers.worst_drawdowns(Market.from_folder(spark, folder).bar_returns)
+    return tickers.worst_drawdowns(Market.of(spark, source).returns)
 
 
-def ticker_betas(spark: SparkSession, folder: str) -> DataFrame:
+def ticker_betas(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly each symbol follows the market under each regime."""
-    market = Market.from_folder(spark, folder)
-    return market_relative.ticker_betas(market.bar_returns, market.dim_economic_regime)
+    market = Market.of(spark, source)
+    return market_relative.ticker_betas(market.returns, market.dim_economic_regime)
 
 
-def index_inclusion_effect(spark: SparkSession, folder: str) -> DataFrame:
+def index_inclusion_effect(spark: SparkSession, source: Source) -> DataFrame:
     """Returns above the market in the weeks around a company's joining the index."""
-    market = Market.from_folder(spark, folder)
-    return market_relative.index_inclusion_effect(market.bar_returns, market.stage_constituents)
+    market = Market.of(spark, source)
+    return market_relative.index_inclusion_effect(market.returns, market.stage_constituents)
 
 
-def peer_correlations(spark: SparkSession, folder: str) -> DataFrame:
+def peer_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """The correlation of daily returns between companies of the same sub-industry."""
-    market = Market.from_folder(spark, folder)
-    return peers.peer_correlations(market.bar_returns, market.stage_constituents)
+    market = Market.of(spark, source)
+    return peers.peer_correlations(market.returns, market.stage_constituents)
 
 
-def comovement_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def comovement_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Blocks of companies linked by strongly correlated returns."""
-    market = Market.from_folder(spark, folder)
-    return peers.comovement_clusters(market.bar_returns, market.stage_constituents)
+    market = Market.of(spark, source)
+    return peers.comovement_clusters(market.returns, market.stage_constituents)
 
 
-def overnight_returns(spark: SparkSession, folder: str) -> DataFrame:
+def overnight_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Each sector's return by regime, split into the session and the overnight move."""
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     return sectors.overnight_returns(
-        market.bar_returns, market.stage_constituents, market.dim_economic_regime
+        market.returns, market.stage_constituents, market.dim_economic_regime
     )
 
 
-def top_tickers_by_regime(spark: SparkSession, folder: str) -> DataFrame:
+def top_tickers_by_regime(spark: SparkSession, source: Source) -> DataFrame:
     """The five best performing symbols of each sector under each regime."""
-    return sectors.top_tickers_by_regime(Market.from_folder(spark, folder).daily_returns)
+    return sectors.top_tickers_by_regime(Market.of(spark, source).regime_returns)
 
 
-def traded_value_weighted_returns(spark: SparkSession, folder: str) -> DataFrame:
+def traded_value_weighted_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Each sector's yearly return weighted by money traded."""
-    return sectors.traded_value_weighted_returns(Market.from_folder(spark, folder).sector_returns)
+    market = Market.of(spark, source)
+    return sectors.traded_value_weighted_returns(market.with_sectors(market.bar_returns))
 
 
-def sector_index_levels(spark: SparkSession, folder: str) -> DataFrame:
+def sector_index_levels(spark: SparkSession, source: Source) -> DataFrame:
     """An equal-weight daily index per sector, with its breadth."""
-    return sectors.index_levels(_sector_days(Market.from_folder(spark, folder)))
+    return sectors.index_levels(_sector_days(Market.of(spark, source)))
 
 
-def sector_risk_by_regime(spark: SparkSession, folder: str) -> DataFrame:
+def sector_risk_by_regime(spark: SparkSession, source: Source) -> DataFrame:
     """Each sector's volatility, worst day and Sharpe ratio under each regime."""
-    return sectors.risk_by_regime(_regime_days(Market.from_folder(spark, folder)))
+    return sectors.risk_by_regime(_regime_days(Market.of(spark, source)))
 
 
-def sector_correlations_by_regime(spark: SparkSession, folder: str) -> DataFrame:
+def sector_correlations_by_regime(spark: SparkSession, source: Source) -> DataFrame:
     """How closely sectors move together under each regime."""
-    return sectors.correlations_by_regime(_regime_days(Market.from_folder(spark, folder)))
+    return sectors.correlations_by_regime(_regime_days(Market.of(spark, source)))
 
 
-def sector_risk_parity(spark: SparkSession, folder: str) -> DataFrame:
+def sector_risk_parity(spark: SparkSession, source: Source) -> DataFrame:
     """Per regime, the weights under which all sectors carry the same share of risk."""
-    return portfolio.risk_parity(_regime_days(Market.from_folder(spark, folder)))
+    return portfolio.risk_parity(_regime_days(Market.of(spark, source)))
 
 
-def sector_principal_factors(spark: SparkSession, folder: str) -> DataFrame:
+def sector_principal_factors(spark: SparkSession, source: Source) -> DataFrame:
     """The three main common factors behind daily sector returns."""
-    return portfolio.principal_factors(_sector_days(Market.from_folder(spark, folder)))
+    return portfolio.principal_factors(_sector_days(Market.of(spark, source)))
 
 
-def regime_return_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+def regime_return_bootstrap(spark: SparkSession, source: Source) -> DataFrame:
     """A 95% confidence interval for each sector's return under each regime."""
-    return inference.bootstrap_intervals(_regime_days(Market.from_folder(spark, folder)))
+    return inference.bootstrap_intervals(_regime_days(Market.of(spark, source)))
 
 
-def sector_macro_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+def sector_macro_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     """How each sector's return responds to the policy rate, inflation and unemployment."""
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     return inference.macro_sensitivity(market.sector_returns, market.dim_economic_regime)
 
 
-def regime_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def regime_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Unbroken spells of one regime, and how the market did in each."""
-    market = Market.from_folder(spark, folder)
-    return regime_cycles.regime_episodes(market.bar_returns, market.dim_economic_regime)
+    market = Market.of(spark, source)
+    return regime_cycles.regime_episodes(market.returns, market.dim_economic_regime)
 
 
-def regime_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+def regime_change_effect(spark: SparkSession, source: Source) -> DataFrame:
     """Sector returns in the three months before and after each kind of regime change."""
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     return regime_cycles.regime_change_effect(market.sector_returns, market.dim_economic_regime)
 
 
-def regime_outlook(spark: SparkSession, folder: str) -> DataFrame:
+def regime_outlook(spark: SparkSession, source: Source) -> DataFrame:
     """Each sector's expected return up to a year after each regime."""
-    market = Market.from_folder(spark, folder)
-    return regime_cycles.regime_outlook(market.daily_returns, market.dim_economic_regime)
+    market = Market.of(spark, source)
+    return regime_cycles.regime_outlook(market.regime_returns, market.dim_economic_regime)
 
 
-def sector_rotation_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
+def sector_rotation_walk_forward(spark: SparkSession, source: Source) -> DataFrame:
     """An out-of-sample test of picking each month's sector by the previous month's regime."""
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, source)
     return regime_cycles.rotation_walk_forward(market.sector_returns, market.dim_economic_regime)
 
 
-def indicator_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+def indicator_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
     """Every macro series' monthly value and its change on the year."""
-    return indicators.year_over_year(Market.from_folder(spark, folder).stage_indicators)
+    return indicators.year_over_year(Market.of(spark, source).stage_indicators)
 
 
-def point_in_time_regime_returns(spark: SparkSession, folder: str) -> DataFrame:
+def point_in_time_regime_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Sector returns by the regime that was known on each trading day."""
-    market = Market.from_folder(spark, folder)
-    known = known_regimes(market.read_raw("economic_indicators"))
-    return point_in_time.returns_by_known_regime(market.daily_returns, known)
+    market = Market.of(spark, source)
+    known = known_regimes(market.read_raw("economic_indicators"), end=market.calendar_end)
+    return point_in_time.returns_by_known_regime(market.regime_returns, known)
 
 
-def point_in_time_sector_returns(spark: SparkSession, folder: str) -> DataFrame:
+def point_in_time_sector_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly sector returns by the index membership and sector in force on each day."""
-    history = constituent_history(read_table(spark, folder, "constituent_pages"))
-    returns = Market.from_folder(spark, folder).sector_returns
-    return point_in_time.returns_by_sector_in_force(returns, history)
+    history = constituent_history(read_table(spark, source, "constituent_pages"))
+    market = Market.of(spark, source)
+    return point_in_time.returns_by_sector_in_force(
+        market.sector_returns, history, market.calendar_end
+    )
 
 
 def _sector_days(market: Market) -> DataFrame:

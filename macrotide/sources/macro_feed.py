@@ -23,31 +23,24 @@ def macro_observations(
     extracts: DataFrame, series: Sequence[str] = SERIES_IDS, start: date = HISTORY_START
 ) -> DataFrame:
     """One raw row per usable line of the chosen series, stamped with its download's time."""
-    lines = spread(extracts.where(F.col("series_id").isin(*series))).select(
-        "series_id",
-        F.col("fetched_at").alias("ingested_at"),
-        F.explode(_data_lines()).alias("line"),
-    )
-    day, value = _date_and_value(F.col("line"))
-    return (
-        with_computed(lines, date=day, value=value)
-        .where(_is_usable(F.col("date"), F.col("value"), start))
-        .select("series_id", "date", "value", "ingested_at")
-    )
+    return _observations(spread(extracts.where(F.col("series_id").isin(*series))), start)
 
 
-def last_usable_downloads(extracts: DataFrame, start: date = HISTORY_START) -> DataFrame:
-    """Per series and UTC fetch day, the last extract that has any usable line.
+def daily_snapshots(
+    extracts: DataFrame, series: Sequence[str] = SERIES_IDS, start: date = HISTORY_START
+) -> DataFrame:
+    """The ``macro_observations`` of each series' last usable download of each UTC day.
 
     Each download holds the whole history, so this one is all that a day's backup needs. An error
     page fetched later in the day does not displace it.
     """
     has_data = F.exists(_data_lines(), lambda line: _is_usable(*_date_and_value(line), start))
-    return first_per_group(
-        extracts.where(has_data),
+    last_of_day = first_per_group(
+        extracts.where(F.col("series_id").isin(*series) & has_data),
         keys=["series_id", utc_date(F.col("fetched_at"))],
         order=[F.desc("fetched_at"), F.desc("extract_id")],
     )
+    return _observations(last_of_day, start)
 
 
 def download_audit(
@@ -70,6 +63,16 @@ def download_audit(
     )
 
 
+def _observations(extracts: DataFrame, start: date) -> DataFrame:
+    lines = extracts.select("series_id", "fetched_at", F.explode(_data_lines()).alias("line"))
+    day, value = _date_and_value(F.col("line"))
+    return (
+        with_computed(lines, date=day, value=value)
+        .where(_is_usable(F.col("date"), F.col("value"), start))
+        .select("series_id", "date", "value", F.col("fetched_at").alias("ingested_at"))
+    )
+
+
 def _data_lines() -> Column:
     lines = text_lines(F.col("body"))
     return F.filter(lines, lambda _, position: position > 0)

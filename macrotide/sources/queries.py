@@ -1,33 +1,33 @@
-"""Queries on the landed feeds of an input folder."""
+"""Queries on the landed feeds of an input folder or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.sources import constituent_feed, html_tables, macro_feed, price_feed
-from macrotide.sources.tables import read_table
+from macrotide.sources.tables import Source, read_table
 
 
-def expand_universe(spark: SparkSession, folder: str) -> DataFrame:
+def expand_universe(spark: SparkSession, source: Source) -> DataFrame:
     """The symbols to download, and in how many lists each appears."""
-    return price_feed.expand_universe(read_table(spark, folder, "symbol_universe"))
+    return price_feed.expand_universe(read_table(spark, source, "symbol_universe"))
 
 
-def symbol_load_report(spark: SparkSession, folder: str) -> DataFrame:
+def symbol_load_report(spark: SparkSession, source: Source) -> DataFrame:
     """How many bars the price load takes for each listed symbol, and which symbols it skips."""
     return price_feed.symbol_load_report(
-        read_table(spark, folder, "price_extracts"), read_table(spark, folder, "symbol_universe")
+        read_table(spark, source, "price_extracts"), read_table(spark, source, "symbol_universe")
     )
 
 
-def extract_html_table(spark: SparkSession, folder: str) -> DataFrame:
+def extract_html_table(spark: SparkSession, source: Source) -> DataFrame:
     """The cells of each saved page's first table, named by its header."""
-    return html_tables.table_cells(read_table(spark, folder, "constituent_pages"))
+    return html_tables.table_cells(read_table(spark, source, "constituent_pages"))
 
 
-def constituent_page_audit(spark: SparkSession, folder: str) -> DataFrame:
+def constituent_page_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Which saved pages the constituents load can use, and why not the others."""
-    return constituent_feed.page_audit(read_table(spark, folder, "constituent_pages"))
+    return constituent_feed.page_audit(read_table(spark, source, "constituent_pages"))
 
 
-def macro_extract_audit(spark: SparkSession, folder: str) -> DataFrame:
+def macro_extract_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How many lines of each macro download the load takes, and up to which date."""
-    return macro_feed.download_audit(read_table(spark, folder, "macro_extracts"))
+    return macro_feed.download_audit(read_table(spark, source, "macro_extracts"))

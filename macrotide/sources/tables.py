@@ -1,5 +1,8 @@
 """Scans of an input folder, which holds each table as a file or folder ``<name>.parquet``."""
 
+from datetime import date
+from typing import Protocol, runtime_checkable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,9 +12,24 @@ from macrotide.schemas import INPUT_TABLES
 _BYTES_PER_BATCH = 512 * 2**30
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+@runtime_checkable
+class TableStore(Protocol):
+    """Something that supplies the input tables in place of a folder, as a warehouse does."""
+
+    calendar_end: date
+
+    def table(self, name: str) -> DataFrame:
+        """The rows of an input table."""
+
+
+Source = str | TableStore
+
+
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Scan an input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    if isinstance(source, TableStore):
+        return source.table(name)
+    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{source}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -19,6 +19,7 @@ class Warehouse:
 
     ``history`` names an input folder with raw tables that were loaded before the warehouse
     existed. They are read in place, never copied or changed, as the start of its own raw tables.
+    Queries that read a landed feed find it in that folder too.
     ``calendar_end`` is the first day that its calendar, and so its reports, leave out.
     """
 
@@ -37,6 +38,10 @@ class Warehouse:
         self.raw_prices = self._loads("raw/stock_prices", schemas.STOCK_PRICES)
         self.raw_indicators = self._loads("raw/economic_indicators", schemas.ECONOMIC_INDICATORS)
         self.raw_constituents = self._versions("raw/index_constituents", schemas.INDEX_CONSTITUENTS)
+        self._appended = {
+            "stock_prices": self.raw_prices,
+            "economic_indicators": self.raw_indicators,
+        }
 
         self.price_backups = CsvBackup(spark, self.path("backups/prices"), schemas.STOCK_PRICES)
         self.macro_backups = CsvBackup(
@@ -85,30 +90,33 @@ class Warehouse:
         """A path under the warehouse's root."""
         return f"{self.root}/{name}"
 
-    def read_raw(self, name: str) -> DataFrame:
-        """A raw table as it stands now, history included. Later loads do not affect the result."""
+    def table(self, name: str) -> DataFrame:
+        """An input table as it stands now. Later loads do not affect the result."""
+        if name == "run_logs":
+            return self.run_logs.read()
+        if name in self._appended:
+            loads = self._appended[name].read()
+            return self._from_history(name).unionByName(loads) if self.history else loads
         if name == "index_constituents":
-            if self.history and not self.raw_constituents.version().number:
-                return read_table(self.spark, self.history, name)
-            return self.raw_constituents.read()
-        loads = self._appended(name).read()
-        if self.history:
-            return read_table(self.spark, self.history, name).unionByName(loads)
-        return loads
+            if self.raw_constituents.version().number or not self.history:
+                return self.raw_constituents.read()
+        return self._from_history(name)
 
     def stream_raw(self, name: str) -> DataFrame:
         """The raw prices or macro observations as a stream: the history and every load."""
-        loads = self._appended(name).stream()
+        loads = self._appended[name].stream()
         if self.history:
             return stream_table(self.spark, self.history, name).unionByName(loads)
         return loads
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """The three raw tables by name."""
-        return {name: self.read_raw(name) for name in schemas.RAW_TABLES}
+        return {name: self.table(name) for name in schemas.RAW_TABLES}
 
-    def _appended(self, name: str) -> LoadTable:
-        return {"stock_prices": self.raw_prices, "economic_indicators": self.raw_indicators}[name]
+    def _from_history(self, name: str) -> DataFrame:
+        if not self.history:
+            raise LookupError(f"the warehouse does not keep {name} and has no history folder")
+        return read_table(self.spark, self.history, name)
 
     def _loads(self, name: str, schema: StructType) -> LoadTable:
         return LoadTable(self.spark, self.path(name), schema)

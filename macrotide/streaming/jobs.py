@@ -22,7 +22,7 @@ from macrotide.models.market import DIMENSION_MODELS
 from macrotide.models.regimes import join_regimes, label_months, monthly_indicators
 from macrotide.models.staging import clean_prices, stage_indicators, stage_prices
 from macrotide.plans.build import read_model
-from macrotide.reports.performance import bar_totals, roll_up, with_sectors
+from macrotide.reports.performance import bar_totals, join_listings, roll_up
 from macrotide.reports.run_health import hourly_run_health
 from macrotide.sources.price_feed import price_bars
 from macrotide.storage.loads import LoadTable
@@ -99,7 +99,7 @@ def start_regime_report(
         last_added = report.version().progress.get(stream_id)
         if last_added == batch_id:
             return
-        totals = with_sectors(bar_totals(batch, "economic_regime", "ticker"), tickers)
+        totals = join_listings(bar_totals(batch, "economic_regime", "ticker"), tickers)
         if last_added is not None:
             totals = totals.unionByName(report.read(), allowMissingColumns=True)
         report.replace(roll_up(totals, "economic_regime", "sector"), {stream_id: batch_id})

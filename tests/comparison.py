@@ -5,7 +5,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from macrotide.definitions import sql_definition
@@ -20,8 +19,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             if (path := Path(folder) / f"{name}.parquet").exists():
-                # Copied in, because filters pushed into a file scan treat NaN differently.
-                database.from_arrow(pq.read_table(path)).create(name)
+                database.read_parquet(str(path)).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 

@@ -62,6 +62,13 @@ def test_downloads_are_followed_and_merged(run, warehouse, awkward_folder):
     assert_same_rows(warehouse.raw_prices.read(), loaded)
 
 
+def test_a_study_runs_on_the_warehouse_with_its_calendar(run, capsys):
+    run("analyze sector_returns_by_year --history FOLDER")
+    assert "|2031|" not in capsys.readouterr().out
+    run("analyze sector_returns_by_year --history FOLDER --calendar-end 2040-01-01")
+    assert "|2031|" in capsys.readouterr().out
+
+
 def test_a_query_is_written_whole(spark, awkward_folder, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "dim_tickers", "--input", awkward_folder, "--output", output]) == 0

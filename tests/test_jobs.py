@@ -7,7 +7,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from macrotide.models.market import FACT_MODEL
+from macrotide.models.market import FACT_MODEL, Market
 from macrotide.plans import build, incremental, ingest, queries, refresh
 from macrotide.plans.backups import check_backups
 from macrotide.rules import NEAR_ZERO_RATES, NORMAL
@@ -65,7 +65,7 @@ def job(spark, loaded) -> refresh.DailyRefresh:
 
 
 def assert_equals_full_build(warehouse) -> None:
-    full = build.market_of(warehouse).fct_stock_performance
+    full = Market.of(warehouse.spark, warehouse).fct_stock_performance
     assert_same_rows(warehouse.fct_stock_performance.read(), full)
 
 
@@ -83,7 +83,7 @@ def test_a_price_load_appends_again_but_replaces_its_backup(spark, warehouse):
 def test_pages_without_members_leave_the_constituents_in_place(spark, loaded):
     with pytest.raises(ingest.EmptyFeedError):
         ingest.ingest_constituents(loaded, frame(spark, "constituent_pages", download(1, "Large")))
-    assert rows_of(loaded.read_raw("index_constituents")) == [member("A")]
+    assert rows_of(loaded.table("index_constituents")) == [member("A")]
 
 
 def test_a_healthy_refresh_logs_five_successes(job):
@@ -113,7 +113,7 @@ def test_a_stop_between_load_and_log_doubles_no_rows(job, monkeypatch):
         patched.setattr(refresh, "append_run_log", cut_power)
         job.run()
     assert job.run()[0].rows_processed == 2
-    assert job.warehouse.read_raw("economic_indicators").count() == 4
+    assert job.warehouse.table("economic_indicators").count() == 4
 
 
 def test_a_restart_resumes_at_the_failed_step(spark, folder):

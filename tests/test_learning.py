@@ -23,12 +23,12 @@ from tests.comparison import assert_same_rows
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
 def market(spark, sample_folder, request) -> Market:
-    return Market.from_folder(spark, str(Path(sample_folder).with_name(request.param)))
+    return Market.of(spark, str(Path(sample_folder).with_name(request.param)))
 
 
 @pytest.fixture(scope="module")
 def awkward(spark, awkward_folder) -> Market:
-    return Market.from_folder(spark, awkward_folder)
+    return Market.of(spark, awkward_folder)
 
 
 def test_clusters_are_stable_and_tighter_than_bands_along_any_feature(market):
@@ -62,7 +62,7 @@ def test_sector_predictions_beat_the_commonest_sector(market):
 
 
 def test_held_out_sectors_do_not_influence_predictions(spark, sample_folder):
-    returns = Market.from_folder(spark, sample_folder).sector_returns
+    returns = Market.of(spark, sample_folder).sector_returns
     honest = rows_of(predict_sectors(returns), "ticker", "split", "predicted_sector")
     held_out = [ticker for ticker, split, _ in honest if split == "test"]
     assert {hashlib.md5(ticker.encode()).hexdigest()[0] for ticker in held_out} == set("0123")
@@ -80,7 +80,7 @@ def test_every_unlisted_symbol_gets_a_known_sector(awkward):
 
 def test_nowcast_beats_the_commonest_training_label(market):
     found = nowcast_regimes(market.bar_returns, market.dim_economic_regime).dropna().toPandas()
-    training = market.daily_returns.where(F.col("price_date") < date(2023, 1, 1))
+    training = market.regime_returns.where(F.col("price_date") < date(2023, 1, 1))
     days = training.select("price_date", "economic_regime").distinct()
     (commonest,) = days.select(F.mode("economic_regime")).first()
     actual = found.economic_regime
@@ -128,7 +128,7 @@ def test_latent_states_recover_planted_calm_and_stormy_spells(spark, awkward):
 
 
 def test_latent_states_persist_and_are_compared_with_the_regimes(spark, folder):
-    market = Market.from_folder(spark, folder)
+    market = Market.of(spark, folder)
     states = latent_regimes(sector_days(market.sector_returns), market.dim_economic_regime)
     months = states.toArrow().sort_by("month").to_pandas()
     assert months.month.is_unique

@@ -40,7 +40,7 @@ def market(spark, tmp_path_factory) -> Market:
             bar("ZZZ", "2024-01-02", 10.0, 9.0),
         ],
     )
-    return Market.from_folder(spark, folder)
+    return Market.of(spark, folder)
 
 
 def test_fact_keeps_weekend_unlisted_and_late_bars(market):
@@ -78,7 +78,7 @@ def test_a_longer_calendar_brings_later_bars_into_the_reports(spark, market):
 
 
 def test_reports_come_sorted(spark, sample_folder):
-    fact = Market.from_folder(spark, sample_folder).fct_stock_performance
+    fact = Market.of(spark, sample_folder).fct_stock_performance
     by_regime = sector_returns_by_regime(fact).collect()
     by_year = sector_returns_by_year(fact).collect()
     assert by_regime == sorted(by_regime, key=lambda row: (row[0], -row.annualized_return))

@@ -39,6 +39,11 @@ def test_reports_read_only_what_they_need(spark, sample_folder, executed_plan):
     assert "series_id" not in plan
 
 
+def test_studies_of_returns_read_no_ranges_or_volumes(spark, sample_folder, executed_plan):
+    plan = executed_plan(QUERIES["sector_index_levels"](spark, sample_folder))
+    assert "volume" not in plan and "high" not in plan
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_bars_are_summed_before_a_large_company_join(spark, sample_folder, executed_plan):
     plan = executed_plan(QUERIES["sector_returns_by_regime"](spark, sample_folder))

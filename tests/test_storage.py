@@ -137,7 +137,7 @@ def test_a_day_is_restored_once(spark, warehouse, bars, tmp_path):
     target = Warehouse(spark, str(tmp_path / "restored"))
     for _ in range(2):
         backups.restore_day(warehouse, target, date(2024, 2, 2))
-    assert rows_of(target.read_raw("stock_prices")) == [FEBRUARY]
+    assert rows_of(target.table("stock_prices")) == [FEBRUARY]
 
 
 def test_working_tables_go_to_the_shared_folder(spark, bars):
