@@ -10,10 +10,9 @@ from macrotide.rules import PRICE_PLACES, TRADING_DAYS_PER_YEAR
 # Staged prices and their measures are whole numbers once multiplied by this.
 _SCALE = 10.0**PRICE_PLACES
 
-# Below this magnitude a scaled double is off by less than the margin, so a value that is
-# further than the margin from a tie rounds the same way in binary and in decimal.
-_SAFE_MAGNITUDE = 1e12
-_TIE_MARGIN = 1e-3
+# A scaled double is off its decimal form by less than this share. Further than that from a tie,
+# it rounds the same way in binary and in decimal.
+_SCALING_ERROR = 1e-15
 
 
 def is_finite(value: Column) -> Column:
@@ -29,16 +28,20 @@ def finite_or_null(value: Column) -> Column:
 def round_price(column: str) -> Column:
     """Round to four places, half away from zero, judged on the decimal form: 2.00005 gives 2.0001.
 
-    The result equals ``F.round``, which prints and reparses every double. Only values close to
-    a tie need that; all others are rounded in plain double arithmetic, several times faster.
+    NaN and the infinities give null. Otherwise the result equals ``F.round``, which prints and
+    reparses every double. Only values at a tie need that; all others are rounded in plain double
+    arithmetic, several times faster. Null enters that arithmetic as NaN, which spares the
+    generated code a check at every step.
     """
-    scaled = f"`{column}` * {_SCALE}D"
-    clear_of_ties = f"abs({scaled} - rint({scaled})) < {0.5 - _TIE_MARGIN}D"
-    without_negative_zero = f"rint({scaled}) / {_SCALE}D + 0D"
-    return F.expr(
-        f"CASE WHEN {clear_of_ties} AND abs({scaled}) < {_SAFE_MAGNITUDE}D"
-        f" THEN {without_negative_zero} ELSE round(`{column}`, {PRICE_PLACES}) END"
-    )
+    value = f"`{column}`"
+    scaled = f"coalesce({value}, double('NaN')) * {_SCALE}D"
+    return F.expr(f"""
+        CASE
+            WHEN abs({scaled} - rint({scaled})) + abs({scaled}) * {_SCALING_ERROR}D < 0.5D
+                THEN rint({scaled}) / {_SCALE}D + 0D  -- adding zero turns -0 into 0
+            WHEN abs({value}) < double('Infinity') THEN round({value}, {PRICE_PLACES})
+        END
+    """)
 
 
 def percent_change(value: Column, base: Column) -> Column:

@@ -29,10 +29,7 @@ def clean_prices(raw: DataFrame, start: date = HISTORY_START) -> DataFrame:
     even though it rounds to 0.
     """
     usable = (F.col("close") > 0) & is_finite(F.col("close")) & (F.col("date") >= start)
-    prices = (
-        F.when(is_finite(F.col(name)), round_price(name)).alias(f"{name}_price")
-        for name in ("open", "high", "low", "close")
-    )
+    prices = (round_price(name).alias(f"{name}_price") for name in ("open", "high", "low", "close"))
     return raw.where(usable).select(
         F.upper("ticker").alias("ticker"),
         F.col("date").alias("price_date"),

@@ -50,7 +50,7 @@ def build_dimensions(warehouse: Warehouse, market: Market | None = None) -> None
 def facts_for(warehouse: Warehouse, staged_prices: DataFrame) -> DataFrame:
     """Fact rows for staged bars, from the dimensions as stored now and laid out for storing.
 
-    They are gathered by month before their keys and measures are added, which would triple the
+    They are gathered by period before their keys and measures are added, which would triple the
     size of that shuffle.
     """
     listed = join_tickers(staged_prices, warehouse.dim_tickers.read())

@@ -21,7 +21,7 @@ _NOTHING = {"rows": 0, "through_micros": None}
 
 
 def upsert_prices(warehouse: Warehouse, raw_bars: DataFrame) -> None:
-    """Merge raw bars into the table of current prices, rewriting only the months they touch.
+    """Merge raw bars into the table of current prices, rewriting only the periods they touch.
 
     The merge shows in one step or not at all, and repeating it changes no bar.
     """
@@ -55,11 +55,11 @@ def last_load_time(raw: DataFrame) -> datetime | None:
 def refresh_fact(warehouse: Warehouse, up_to: datetime | None = None) -> None:
     """Bring the stored fact in line with the raw rows loaded so far, or until ``up_to``.
 
-    Bars loaded since the last refresh are appended whatever their dates, and stored months whose
-    regime has changed are relabelled; no other fact row is touched. The record of how far the
-    raw tables were applied is published in the same step as the rows, so a stopped refresh can
-    simply be run again. The result always equals a full build: when the companies or the calendar
-    changed, or bars arrived stamped before that record, the fact is built in full.
+    Bars loaded since the last refresh are appended whatever their dates, and stored periods in
+    which a regime has changed are relabelled; no other fact row is touched. The record of how far
+    the raw tables were applied is published in the same step as the rows, so a stopped refresh
+    can simply be run again. The result always equals a full build: when the companies or the
+    calendar changed, or bars arrived stamped before that record, the fact is built in full.
     """
     raw = warehouse.raw_tables()
     if up_to is not None:
@@ -87,10 +87,13 @@ def refresh_fact(warehouse: Warehouse, up_to: datetime | None = None) -> None:
         table.replace(facts_for(warehouse, stage_prices(raw["stock_prices"])), target)
         return
     changed_months = {month for month, _ in applied["regimes"].items() ^ regimes.items()}
-    relabelled = assign_regimes(table.read(changed_months), warehouse.dim_economic_regime.read())
     new_bars = _loaded_after(raw["stock_prices"], applied["stock_prices"])
     added = facts_for(warehouse, stage_prices(new_bars))
-    table.update(base, added.unionByName(relabelled), replacing=changed_months, progress=target)
+
+    def relabel_and_add(stored: DataFrame) -> DataFrame:
+        return assign_regimes(stored, warehouse.dim_economic_regime.read()).unionByName(added)
+
+    table.rewrite(base, changed_months, relabel_and_add, target)
 
 
 def _loaded_after(raw: DataFrame, extent: dict) -> DataFrame:

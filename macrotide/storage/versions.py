@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced, wholly or month by month, without ever being half written.
+"""Parquet tables that are replaced without ever being half written.
 
 Spark's overwrite mode drops the old files before the new ones are safe, and cannot read the
 table that it writes. Here each write goes to a new folder, and a small JSON file then names the
@@ -8,18 +8,17 @@ folders that make up the table. Readers see the previous version until that file
 import functools
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from macrotide.functions.dates import month_start
-from macrotide.operators.frames import cached, empty_frame
+from macrotide.operators.frames import empty_frame
 from macrotide.schemas import conform
 from macrotide.storage.files import Folder
 
-_MONTH_COLUMN = "stored_month"
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -31,25 +30,13 @@ class Version:
     progress: dict = field(default_factory=dict)
 
 
-def _month_of(folder: str) -> str:
-    return folder.partition("=")[2]
-
-
 class VersionedTable:
-    """A table for one writer and any number of readers. A writer that is overtaken fails.
+    """A table for one writer and any number of readers. A writer that is overtaken fails."""
 
-    With ``by_month``, the name of a date column that is never null, rows are stored per calendar
-    month, and a change rewrites only the months it touches. A month is named by its first day,
-    as yyyy-MM-dd. New rows for ``replace`` and ``update`` should have been ``gathered``.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, by_month: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._by_month = by_month
         # Written folders never change, so the last listing of files can be used again.
         self._scan = functools.lru_cache(maxsize=1)(self._open)
 
@@ -58,53 +45,21 @@ class VersionedTable:
         newest = self._folder.last_name("version-*.json")
         return Version(**json.loads(self._folder.read_text(newest))) if newest else Version()
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some months. Later writes do not affect the result."""
-        folders = self.version().folders
-        if months is not None:
-            folders = [folder for folder in folders if _month_of(folder) in months]
-        return self._scan(*folders)
-
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that a small month makes one file and a large one takes many tasks."""
-        if self._by_month is None:
-            return rows
-        monthly = rows.withColumn(_MONTH_COLUMN, month_start(self._by_month))
-        return monthly.hint("rebalance", _MONTH_COLUMN).drop(_MONTH_COLUMN)
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect the result."""
+        return self._scan(*self.version().folders)
 
     def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._publish(self.version(), [], rows, progress)
 
-    def update(
-        self,
-        base: Version,
-        rows: DataFrame,
-        replacing: Collection[str],
-        progress: dict | None = None,
-    ) -> None:
-        """In one step, drop the months ``replacing`` and add ``rows`` of any month.
-
-        ``base`` is the version that the change was worked out from, and must still be current.
-        """
-        kept = [folder for folder in base.folders if _month_of(folder) not in replacing]
-        self._publish(base, kept, rows, progress)
-
-    def merge(
-        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the table, or the months it touches, by ``combine(stored, incoming)``."""
+    def merge(self, incoming: DataFrame, combine: Combine) -> None:
+        """Replace the table by ``combine(stored, incoming)``."""
         base = self.version()
-        if self._by_month is None or not base.folders:
-            self._publish(base, [], self.gathered(combine(self.read(), incoming)), None)
-            return
-        with cached(incoming):
-            touched = incoming.select(month_start(self._by_month).cast("string")).distinct()
-            months = {month for (month,) in touched.collect()}
-            self.update(base, self.gathered(combine(self.read(months), incoming)), months)
+        self._publish(base, [], combine(self._scan(*base.folders), incoming))
 
     def superseded_paths(self) -> list[str]:
-        """Data folders outside the current version, for a retention policy to clear away."""
+        """Data folders outside the current version, to be cleared away while no job is running."""
         written = (name for write in self._folder.names("data-*") for name in self._leaves(write))
         return sorted(map(self._folder.child, set(written) - set(self.version().folders)))
 
@@ -115,7 +70,7 @@ class VersionedTable:
         return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def _publish(
-        self, base: Version, kept: list[str], rows: DataFrame, progress: dict | None
+        self, base: Version, kept: list[str], rows: DataFrame, progress: dict | None = None
     ) -> None:
         write = f"data-{uuid.uuid4().hex}"
         self._write(conform(rows, self._schema), self._folder.child(write))
@@ -124,13 +79,7 @@ class VersionedTable:
         self._folder.publish(f"_{write}.json", f"version-{version.number:010d}.json")
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        if self._by_month is None:
-            rows.write.parquet(path)
-            return
-        monthly = rows.withColumn(_MONTH_COLUMN, month_start(self._by_month))
-        monthly.write.partitionBy(_MONTH_COLUMN).parquet(path)
+        rows.write.parquet(path)
 
     def _leaves(self, write: str) -> list[str]:
-        if self._by_month is None:
-            return [write]
-        return [f"{write}/{name}" for name in self._folder.names(f"{write}/{_MONTH_COLUMN}=*")]
+        return [write]

@@ -10,6 +10,7 @@ from macrotide.rules import CALENDAR_END
 from macrotide.sources.tables import read_table, stream_table
 from macrotide.storage.backups import CsvBackup
 from macrotide.storage.loads import LoadTable
+from macrotide.storage.periods import BarTable
 from macrotide.storage.scratch import scratch_path
 from macrotide.storage.versions import VersionedTable
 
@@ -21,6 +22,7 @@ class Warehouse:
     existed. They are read in place, never copied or changed, as the start of its own raw tables.
     Queries that read a landed feed find it in that folder too.
     ``calendar_end`` is the first day that its calendar, and so its reports, leave out.
+    Bars are stored by month from ``monthly_from`` on, by default since the start of last year.
     """
 
     def __init__(
@@ -29,11 +31,13 @@ class Warehouse:
         root: str,
         history: str | None = None,
         calendar_end: date = CALENDAR_END,
+        monthly_from: date | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.history = history
         self.calendar_end = calendar_end
+        self._monthly_from = monthly_from or date(date.today().year - 1, 1, 1)
 
         self.raw_prices = self._loads("raw/stock_prices", schemas.STOCK_PRICES)
         self.raw_indicators = self._loads("raw/economic_indicators", schemas.ECONOMIC_INDICATORS)
@@ -57,13 +61,11 @@ class Warehouse:
         self.dim_economic_regime = self._versions(
             "marts/dim_economic_regime", schemas.DIM_ECONOMIC_REGIME
         )
-        self.fct_stock_performance = self._versions(
-            "marts/fct_stock_performance", schemas.FCT_STOCK_PERFORMANCE, by_month="price_date"
+        self.fct_stock_performance = self._bars(
+            "marts/fct_stock_performance", schemas.FCT_STOCK_PERFORMANCE
         )
 
-        self.current_prices = self._versions(
-            "marts/current_prices", schemas.MERGED_PRICES, by_month="price_date"
-        )
+        self.current_prices = self._bars("marts/current_prices", schemas.MERGED_PRICES)
         self.current_indicators = self._versions(
             "marts/current_indicators", schemas.MERGED_INDICATORS
         )
@@ -74,9 +76,7 @@ class Warehouse:
 
         # Streams keep tables of their own, so that no table ever has two writers.
         self.live_facts = self._loads("live/fct_stock_performance", schemas.FCT_STOCK_PERFORMANCE)
-        self.live_prices = self._versions(
-            "live/current_prices", schemas.CURRENT_PRICES, by_month="price_date"
-        )
+        self.live_prices = self._bars("live/current_prices", schemas.CURRENT_PRICES)
         self.live_regimes = self._versions("live/dim_economic_regime", schemas.DIM_ECONOMIC_REGIME)
         self.live_regime_report = self._versions("live/regime_report", schemas.REGIME_TOTALS)
         self.live_run_health = self._versions("live/run_health", schemas.HOURLY_RUN_HEALTH)
@@ -121,7 +121,8 @@ class Warehouse:
     def _loads(self, name: str, schema: StructType) -> LoadTable:
         return LoadTable(self.spark, self.path(name), schema)
 
-    def _versions(
-        self, name: str, schema: StructType, by_month: str | None = None
-    ) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(name), schema, by_month)
+    def _versions(self, name: str, schema: StructType) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name), schema)
+
+    def _bars(self, name: str, schema: StructType) -> BarTable:
+        return BarTable(self.spark, self.path(name), schema, self._monthly_from)

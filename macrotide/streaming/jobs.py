@@ -59,7 +59,7 @@ def start_latest_prices(
 ) -> StreamingQuery:
     """Keep one current bar per symbol and day. The latest load wins, not the latest arrival.
 
-    The stored table is the only state, and a batch rewrites just the months that it touches.
+    The stored table is the only state, and a batch rewrites just the periods that it touches.
     """
 
     def upsert(batch: DataFrame, _: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from macrotide.schemas import INPUT_TABLES
+from macrotide.storage.periods import BarTable
 
 PRICE_HEADER = "Date,Open,High,Low,Close,Volume"
 PAGE_HEADERS = ("Symbol", "Security", "GICS Sector", "GICS Sub-Industry", "Date added")
@@ -84,3 +85,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     chosen = result.select(*columns) if columns else result
     rows = (tuple(row.values()) for row in chosen.toArrow().to_pylist())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def files_of(table: BarTable, period: str) -> set[str]:
+    """The files, at least one, that hold a period of a table."""
+    files = {file for file in table.read().inputFiles() if f"/period={period}/" in file}
+    assert files
+    return files

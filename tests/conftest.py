@@ -1,6 +1,7 @@
 """The session and the sample tables that all tests share."""
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -54,7 +55,7 @@ def folder(request) -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), monthly_from=date(2024, 1, 1))
 
 
 @pytest.fixture

@@ -44,6 +44,11 @@ def test_a_tiny_loss_becomes_plain_zero(evaluate):
     assert math.copysign(1, zero) == 1
 
 
+def test_huge_prices_stay_and_those_that_are_not_finite_become_null(evaluate):
+    values = [1e300, -123456789012345.67, math.nan, math.inf, -math.inf, None]
+    assert evaluate(lambda _: numeric.round_price("value"), values) == [*values[:2], *[None] * 4]
+
+
 def test_percent_change_is_null_without_a_base(assert_maps):
     assert_maps(lambda base: numeric.percent_change(F.lit(3), base), {2: 50, 0: None, None: None})
 

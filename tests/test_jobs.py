@@ -19,6 +19,7 @@ from tests.builders import (
     bar,
     download,
     figure,
+    files_of,
     frame,
     html_table,
     listing,
@@ -180,7 +181,7 @@ def test_setting_up_from_feeds_reports_on_the_loaded_rows(spark, folder, warehou
 def test_a_refresh_adds_late_bars_and_rewrites_only_relabelled_months(spark, loaded):
     fact = loaded.fct_stock_performance
     incremental.refresh_fact(loaded)
-    january_files = set(fact.read({"2024-01-01"}).inputFiles())
+    january_files = files_of(fact, "2024-01")
     revisions = [figure("FEDFUNDS", "2024-02-01", 2.0), figure("FEDFUNDS", "2024-03-01", 0.1)]
     loaded.raw_indicators.append(frame(spark, "economic_indicators", *revisions))
     loaded.raw_prices.append(frame(spark, "stock_prices", bar("A", "2024-01-05")))

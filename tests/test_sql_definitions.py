@@ -1,5 +1,7 @@
 """Every query that has a SQL definition gives that definition's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from macrotide.catalog import QUERIES
@@ -10,19 +12,36 @@ from tests.comparison import assert_same_rows, defined_result
 DEFINED = [name for name in QUERIES if name in defined_names()]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' results, computed a few at a time since each leaves most cores idle."""
+
+    def compute(name: str, folder: str):
+        return QUERIES[name](spark, folder).drop("updated_at").toArrow()
+
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compute, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, folder, name):
-    assert_same_rows(QUERIES[name](spark, folder).drop("updated_at"), defined_result(folder, name))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder).drop("updated_at").toArrow()
-    if name in DEFINED:
-        assert_same_rows(result, defined_result(empty_folder, name))
-    else:
-        always_reported = {"approx_raw_profile": 18, "daily_refresh": 2, "daily_refresh_restart": 6}
-        assert result.num_rows == always_reported.get(name, 0)
+@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder", "empty_folder"])
+def test_query_matches_its_definition(request, results, tables, name):
+    expected = defined_result(request.getfixturevalue(tables), name)
+    assert_same_rows(results[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_query_without_a_definition_accepts_empty_tables(spark, empty_folder, name):
+    always_reported = {"approx_raw_profile": 18, "daily_refresh": 2, "daily_refresh_restart": 6}
+    assert QUERIES[name](spark, empty_folder).toArrow().num_rows == always_reported.get(name, 0)
 
 
 def test_calendar_matches_its_definition(spark, empty_folder):

@@ -9,13 +9,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from macrotide.plans import backups
-from macrotide.schemas import STOCK_PRICES
+from macrotide.schemas import BIGINT, DATE, STRING, columns
+from macrotide.storage import periods
 from macrotide.storage.scratch import materialize
-from macrotide.storage.versions import VersionedTable
 from macrotide.storage.warehouse import Warehouse
-from tests.builders import bar, download, frame, rows_of
+from tests.builders import bar, download, files_of, frame, rows_of
 
 JANUARY, FEBRUARY = bar("A", "2024-01-02"), bar("B", "2024-02-02")
+VOLUMES = columns(ticker=STRING, price_date=DATE, volume=BIGINT)
 
 
 @pytest.fixture
@@ -24,8 +25,18 @@ def bars(spark):
 
 
 @pytest.fixture
-def monthly(spark, tmp_path) -> VersionedTable:
-    return VersionedTable(spark, str(tmp_path / "monthly"), STOCK_PRICES, by_month="date")
+def volumes(bars):
+    return lambda *rows: bars(*rows).select("ticker", F.col("date").alias("price_date"), "volume")
+
+
+@pytest.fixture
+def monthly(spark, tmp_path) -> periods.BarTable:
+    return periods.BarTable(spark, str(tmp_path), VOLUMES, monthly_from=date(2024, 1, 1))
+
+
+def added_up(stored, incoming):
+    both = stored.unionByName(incoming)
+    return both.groupBy("ticker", "price_date").agg(F.sum("volume").alias("volume"))
 
 
 def failing(rows):
@@ -57,35 +68,47 @@ def test_a_load_id_must_be_a_plain_name(warehouse, bars):
         warehouse.raw_prices.append(bars(JANUARY), "../2024/*")
 
 
-def test_a_failed_replacement_leaves_the_previous_table(monthly, bars):
-    monthly.replace(bars(JANUARY), progress={"step": 1})
+def test_a_failed_replacement_leaves_the_previous_table(monthly, volumes):
+    monthly.replace(volumes(JANUARY), progress={"step": 1})
     with pytest.raises(Exception, match="disk on fire"):
-        monthly.replace(failing(bars(FEBRUARY)), progress={"step": 2})
-    assert rows_of(monthly.read()) == [JANUARY]
+        monthly.replace(failing(volumes(FEBRUARY)), progress={"step": 2})
+    assert rows_of(monthly.read(), "ticker") == [("A",)]
     assert monthly.version().progress == {"step": 1}
 
 
-def test_a_merge_rewrites_only_the_months_it_touches(monthly, bars):
-    monthly.replace(bars(JANUARY, FEBRUARY))
-    earlier, january_files = monthly.read(), monthly.read({"2024-01-01"}).inputFiles()
-    monthly.merge(bars(FEBRUARY), lambda stored, incoming: stored.unionByName(incoming))
+@pytest.mark.parametrize("broadcast_keys", [0, periods.BROADCAST_KEYS])
+def test_a_merge_rewrites_only_the_months_it_touches(monthly, volumes, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(periods, "BROADCAST_KEYS", broadcast_keys)
+    monthly.replace(volumes(JANUARY, FEBRUARY, bar("C", "2024-02-02")))
+    earlier, january_files = monthly.read(), files_of(monthly, "2024-01")
+    monthly.merge(volumes(FEBRUARY, bar("D", "2024-02-02")), added_up)
+
+    merged = dict(rows_of(monthly.read(), "ticker", "volume"))
+    assert merged == {"A": 1000, "B": 2000, "C": 1000, "D": 1000}
+    assert rows_of(earlier, "volume") == [(1000,)] * 3
+    assert files_of(monthly, "2024-01") == january_files
+    assert [path.rpartition("=")[2] for path in monthly.superseded_paths()] == ["2024-02"]
+
 
-    assert rows_of(monthly.read()) == [JANUARY, FEBRUARY, FEBRUARY]
-    assert rows_of(earlier) == [JANUARY, FEBRUARY]
-    assert monthly.read({"2024-01-01"}).inputFiles() == january_files
-    assert [path[-10:] for path in monthly.superseded_paths()] == ["2024-02-01"]
+def test_a_merge_finds_rows_stored_by_year_as_well_as_by_month(spark, monthly, volumes, tmp_path):
+    yearly = periods.BarTable(spark, str(tmp_path), VOLUMES, monthly_from=date(2030, 1, 1))
+    monthly.replace(volumes(JANUARY, FEBRUARY))
+    for table, row in [(yearly, JANUARY), (yearly, FEBRUARY), (monthly, JANUARY)]:
+        table.merge(volumes(row), added_up)
+        assert files_of(table, "2024" if table is yearly else "2024-02")
+    assert rows_of(monthly.read(), "ticker", "volume") == [("A", 3000), ("B", 2000)]
 
 
-def test_a_merge_that_another_writer_overtakes_is_refused(monthly, bars):
-    monthly.replace(bars(JANUARY))
+def test_a_merge_that_another_writer_overtakes_is_refused(monthly, volumes):
+    monthly.replace(volumes(JANUARY))
 
     def overtaken(stored, incoming):
-        monthly.replace(bars(FEBRUARY))
-        return stored.unionByName(incoming)
+        monthly.replace(volumes(FEBRUARY))
+        return added_up(stored, incoming)
 
     with pytest.raises(FileExistsError):
-        monthly.merge(bars(JANUARY), overtaken)
-    assert rows_of(monthly.read()) == [FEBRUARY]
+        monthly.merge(volumes(JANUARY), overtaken)
+    assert rows_of(monthly.read(), "ticker") == [("B",)]
 
 
 def test_backups_return_every_value_exactly(warehouse, bars):
