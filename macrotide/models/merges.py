@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.numeric import is_finite
 from macrotide.models.bars import BAR_KEY, BAR_VALUES
-from macrotide.models.revisions import first_release, latest_release
+from macrotide.models.revisions import distinct_releases, first_release, latest_release
 
 
 def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -41,12 +40,13 @@ def merge_observations(stored: DataFrame, raw_indicators: DataFrame) -> DataFram
     A stored row stands for its two releases, so one aggregate over both inputs does the merge.
     ``action`` is 'inserted' for a new key, 'revised' if the latest value moved, else 'unchanged'.
     """
-    two_releases = F.array(
-        F.struct("initial_value", "first_ingested_at").cast("struct<v:double,t:timestamp>"),
-        F.struct("latest_value", "last_ingested_at").cast("struct<v:double,t:timestamp>"),
+    times = {"initial_value": "first_ingested_at", "latest_value": "last_ingested_at"}
+    two_releases = (
+        F.struct(value, at, at).cast("struct<value:double,first_at:timestamp,last_at:timestamp>")
+        for value, at in times.items()
     )
-    old = stored.select("series_id", "date", F.inline(two_releases).alias("value", "ingested_at"))
-    new = raw_indicators.dropna(subset=["series_id", "date"]).where(is_finite(F.col("value")))
+    old = stored.select("series_id", "date", F.inline(F.array(*two_releases)))
+    new = distinct_releases(raw_indicators.dropna(subset=["series_id", "date"]))
     releases = old.withColumn("was_stored", F.lit(True)).unionByName(
         new.withColumn("was_stored", F.lit(False))
     )
@@ -54,8 +54,8 @@ def merge_observations(stored: DataFrame, raw_indicators: DataFrame) -> DataFram
     return releases.groupBy("series_id", "date").agg(
         first_release().alias("initial_value"),
         latest_release().alias("latest_value"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.max("ingested_at").alias("last_ingested_at"),
+        F.min("first_at").alias("first_ingested_at"),
+        F.max("last_at").alias("last_ingested_at"),
         F.when(previous.isNull(), "inserted")
         .when(previous != latest_release(), "revised")
         .otherwise("unchanged")

@@ -71,14 +71,26 @@ def price_adjustments(restatements: DataFrame, min_bars: int = 5) -> DataFrame:
     )
 
 
+def distinct_releases(raw_indicators: DataFrame) -> DataFrame:
+    """Each finite value that an observation has had, with the first and last time it was loaded.
+
+    Every load repeats the whole history, so this plain hash aggregate leaves very few rows.
+    """
+    return (
+        raw_indicators.where(is_finite(F.col("value")))
+        .groupBy("series_id", "date", "value")
+        .agg(F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"))
+    )
+
+
 def first_release() -> Column:
-    """Aggregate: the ``value`` loaded first; within one load, the largest."""
-    return F.min_by("value", F.struct("ingested_at", -F.col("value")))
+    """Aggregate of ``distinct_releases``: the value loaded first; within one load, the largest."""
+    return F.min_by("value", F.struct("first_at", -F.col("value")))
 
 
 def latest_release(where: Column | None = None) -> Column:
-    """Aggregate: the largest ``value`` of the last load, among all rows or those that match."""
-    order = F.struct("ingested_at", "value")
+    """Aggregate of ``distinct_releases``, or those that match: the last load's largest value."""
+    order = F.struct("last_at", "value")
     return F.max_by("value", order if where is None else F.when(where, order))
 
 
@@ -88,11 +100,10 @@ def release_lags(raw_indicators: DataFrame) -> DataFrame:
     """
     initial, latest = F.col("initial"), F.col("latest")
     return (
-        raw_indicators.dropna(subset=["series_id", "date"])
-        .where(is_finite(F.col("value")))
+        distinct_releases(raw_indicators.dropna(subset=["series_id", "date"]))
         .groupBy("series_id", "date")
         .agg(
-            F.datediff(utc_date(F.min("ingested_at")), "date").cast("bigint").alias("lag"),
+            F.datediff(utc_date(F.min("first_at")), "date").cast("bigint").alias("lag"),
             first_release().alias("initial"),
             latest_release().alias("latest"),
         )
@@ -115,7 +126,7 @@ def regime_label_revisions(raw_indicators: DataFrame) -> DataFrame:
         "latest_regime": latest_release(),
     }
     versions = (
-        raw_indicators.where(is_finite(F.col("value")))
+        distinct_releases(raw_indicators)
         .groupBy("series_id", "date")
         .agg(*(value.alias(name) for name, value in readings.items()))
         .unpivot(["series_id", "date"], list(readings), "reading", "value")

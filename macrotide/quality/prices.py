@@ -91,10 +91,12 @@ def missing_trading_days(staged_prices: DataFrame) -> DataFrame:
 
 def stale_price_runs(latest: DataFrame, min_bars: int = 5) -> DataFrame:
     """Stretches of ``latest_prices`` in which a symbol's close never moves: a frozen feed."""
-    history = ticker_history()
-    unmoved = F.col("close_price") == F.lag("close_price").over(history)
+    history, close = ticker_history(), F.col("close_price")
+    neighbours = {"unmoved": F.lag(close).over(history), "repeated": F.lead(close).over(history)}
     return (
-        latest.withColumn("run", run_number(unmoved, history))
+        latest.withColumns({name: close == other for name, other in neighbours.items()})
+        .where(F.col("unmoved") | F.col("repeated"))
+        .withColumn("run", run_number(F.col("unmoved"), history))
         .groupBy("ticker", "run")
         .agg(
             F.min("price_date").alias("run_start"),

@@ -80,19 +80,17 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     """Exponentially weighted volatility, and whether a day lost more than the 99% limit that the
     day before implied. A symbol's variance starts as its first squared return.
     """
-    history = ticker_history()
     daily = F.col("daily_return_pct")
-    weight = F.when(F.row_number().over(history) == 1, 1.0).otherwise(1 - decay)
+    weight = F.when(F.row_number().over(ticker_history()) == 1, 1.0).otherwise(1 - decay)
     smoothed = with_decayed_sum(
         returns, "variance", weight * daily * daily, key="ticker", order="price_date", decay=decay
     )
-    return smoothed.withColumn(
-        "loss_limit_pct", _LOSS_QUANTILE * F.sqrt(F.lag("variance").over(history))
-    ).select(
+    loss_limit = _LOSS_QUANTILE * F.sqrt("previous_variance")
+    return smoothed.select(
         *BAR_KEY,
         annualized_deviation(F.sqrt("variance")).alias("volatility"),
-        "loss_limit_pct",
-        (daily < F.col("loss_limit_pct")).alias("breached"),
+        loss_limit.alias("loss_limit_pct"),
+        (daily < loss_limit).alias("breached"),
     )
 
 

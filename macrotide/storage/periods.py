@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from macrotide.functions.dates import month_start
 from macrotide.operators.frames import cached
 from macrotide.storage.versions import Combine, Version, VersionedTable
 
-# The most incoming bars whose keys a merge broadcasts, as hashes of eight bytes each.
-BROADCAST_KEYS = 2_000_000
+# A merge broadcasts its batch's keys, as hashes of eight bytes each, if there are at most this
+# many and they amount to at most this share of the stored bars that have to be rewritten.
+_BROADCAST_KEYS = 2_000_000
+_BROADCAST_SHARE = 0.05
 
 
 class BarTable(VersionedTable):
@@ -55,26 +58,25 @@ class BarTable(VersionedTable):
         ``combine(stored, incoming)`` must keep the stored bars that nothing matches. For a small
         batch it is not even given those: they are copied over without a shuffle.
         """
-
-        def all_combined(stored: DataFrame) -> DataFrame:
-            return self.gathered(combine(stored, incoming).select(stored.columns))
-
-        def matches_combined(stored: DataFrame) -> DataFrame:
-            key = F.xxhash64("ticker", "price_date")
-            keys = F.broadcast(incoming.select(key.alias("bar_key")).distinct())
-            matches = key == F.col("bar_key")
-            combined = all_combined(stored.join(keys, matches, "left_semi"))
-            return stored.join(keys, matches, "left_anti").unionByName(combined)
-
         base = self.version()
         if not base.folders:
-            self.rewrite(base, [], all_combined)
+            self.rewrite(base, [], lambda nothing: self.gathered(combine(nothing, incoming)))
             return
         with cached(incoming):
             month = month_start("price_date").cast("string")
-            bars_by_month = dict(incoming.groupBy(month).count().collect())
-            is_small = sum(bars_by_month.values()) <= BROADCAST_KEYS
-            self.rewrite(base, bars_by_month, matches_combined if is_small else all_combined)
+            counts = dict(incoming.groupBy(month).count().collect())
+            merged = partial(self._merged, incoming, sum(counts.values()), combine)
+            self.rewrite(base, counts.keys(), merged)
+
+    def _merged(
+        self, incoming: DataFrame, size: int, combine: Combine, stored: DataFrame
+    ) -> DataFrame:
+        if size > _BROADCAST_KEYS or size > _BROADCAST_SHARE * stored.count():
+            return self.gathered(combine(stored, incoming))
+        key = F.xxhash64("ticker", "price_date")
+        keys, matches = F.broadcast(incoming.select(key.alias("_key"))), key == F.col("_key")
+        combined = combine(stored.join(keys, matches, "left_semi"), incoming).select(stored.columns)
+        return stored.join(keys, matches, "left_anti").unionByName(self.gathered(combined))
 
     def _period(self) -> Column:
         day = F.col("price_date")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from macrotide.plans import backups
 from macrotide.schemas import BIGINT, DATE, STRING, columns
-from macrotide.storage import periods
+from macrotide.storage.periods import BarTable
 from macrotide.storage.scratch import materialize
 from macrotide.storage.warehouse import Warehouse
 from tests.builders import bar, download, files_of, frame, rows_of
@@ -30,8 +30,8 @@ def volumes(bars):
 
 
 @pytest.fixture
-def monthly(spark, tmp_path) -> periods.BarTable:
-    return periods.BarTable(spark, str(tmp_path), VOLUMES, monthly_from=date(2024, 1, 1))
+def monthly(spark, tmp_path) -> BarTable:
+    return BarTable(spark, str(tmp_path), VOLUMES, monthly_from=date(2024, 1, 1))
 
 
 def added_up(stored, incoming):
@@ -76,22 +76,22 @@ def test_a_failed_replacement_leaves_the_previous_table(monthly, volumes):
     assert monthly.version().progress == {"step": 1}
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, periods.BROADCAST_KEYS])
-def test_a_merge_rewrites_only_the_months_it_touches(monthly, volumes, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(periods, "BROADCAST_KEYS", broadcast_keys)
-    monthly.replace(volumes(JANUARY, FEBRUARY, bar("C", "2024-02-02")))
+@pytest.mark.parametrize("bystanders", [1, 100], ids=["large_batch", "small_batch"])
+def test_a_merge_rewrites_only_the_months_it_touches(monthly, volumes, bystanders):
+    others = {f"X{number}": 1000 for number in range(bystanders)}
+    monthly.replace(volumes(JANUARY, FEBRUARY, *(bar(ticker, "2024-02-02") for ticker in others)))
     earlier, january_files = monthly.read(), files_of(monthly, "2024-01")
-    monthly.merge(volumes(FEBRUARY, bar("D", "2024-02-02")), added_up)
+    monthly.merge(volumes(FEBRUARY, bar("C", "2024-02-02")), added_up)
 
     merged = dict(rows_of(monthly.read(), "ticker", "volume"))
-    assert merged == {"A": 1000, "B": 2000, "C": 1000, "D": 1000}
-    assert rows_of(earlier, "volume") == [(1000,)] * 3
+    assert merged == {"A": 1000, "B": 2000, "C": 1000, **others}
+    assert dict(rows_of(earlier, "ticker", "volume")) == {"A": 1000, "B": 1000, **others}
     assert files_of(monthly, "2024-01") == january_files
     assert [path.rpartition("=")[2] for path in monthly.superseded_paths()] == ["2024-02"]
 
 
 def test_a_merge_finds_rows_stored_by_year_as_well_as_by_month(spark, monthly, volumes, tmp_path):
-    yearly = periods.BarTable(spark, str(tmp_path), VOLUMES, monthly_from=date(2030, 1, 1))
+    yearly = BarTable(spark, str(tmp_path), VOLUMES, monthly_from=date(2030, 1, 1))
     monthly.replace(volumes(JANUARY, FEBRUARY))
     for table, row in [(yearly, JANUARY), (yearly, FEBRUARY), (monthly, JANUARY)]:
         table.merge(volumes(row), added_up)
