@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from macrotide.catalog import ANALYSES, QUERIES
 from macrotide.functions.dates import utc_date
+from macrotide.models.market import FACT_MODEL
 from macrotide.plans import backups, build, incremental, ingest
 from macrotide.plans.refresh import DailyRefresh
 from macrotide.reports import performance, run_health
 from macrotide.rules import CALENDAR_END, FAILURE, ROW_FLOORS
 from macrotide.session import build_session
 from macrotide.sources.landing import read_landed
-from macrotide.sources.macro_feed import macro_observations
-from macrotide.sources.price_feed import price_bars
 from macrotide.sources.tables import read_table, stream_table
 from macrotide.storage.warehouse import Warehouse
 from macrotide.streaming import jobs
@@ -73,12 +72,12 @@ def _ingest(args: Arguments) -> None:
 
 
 def _merge(args: Arguments) -> None:
-    """Merge one feed into the table that holds a single current row per key."""
+    """Merge one feed into its table of current rows, which starts out from the raw table."""
+    warehouse = _warehouse(args)
     if args.feed == "macro":
-        observations = macro_observations(_feed(args, "macro_extracts"))
-        incremental.upsert_indicators(_warehouse(args), observations)
+        incremental.merge_macro_feed(warehouse, _feed(args, "macro_extracts"))
     else:
-        incremental.upsert_prices(_warehouse(args), price_bars(*_price_feed(args)))
+        incremental.merge_price_feed(warehouse, *_price_feed(args))
 
 
 def _refresh(args: Arguments) -> int:
@@ -86,8 +85,7 @@ def _refresh(args: Arguments) -> int:
     outcomes = DailyRefresh(
         _warehouse(args),
         args.day,
-        _feed(args, "macro_extracts"),
-        _feed(args, "constituent_pages"),
+        partial(_feed, args),
         floors={**ROW_FLOORS, **dict(args.floor)},
         retry_delay_seconds=args.retry_delay,
     ).run()
@@ -116,7 +114,7 @@ def _report(args: Arguments) -> None:
     """Report from the stored fact, the audit log or the backup folders."""
     warehouse = _warehouse(args)
     if args.name in _FACT_REPORTS:
-        report = _FACT_REPORTS[args.name](warehouse.fct_stock_performance.read())
+        report = _FACT_REPORTS[args.name](build.read_model(warehouse, FACT_MODEL))
     elif args.name in _LOG_REPORTS:
         report = _LOG_REPORTS[args.name](warehouse.run_logs.read())
     else:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macrotide.functions.labels import surrogate_key
 from macrotide.functions.numeric import percent_change, round_price
 from macrotide.models.regimes import join_regimes
+from macrotide.operators.frames import evaluated
 from macrotide.schemas import FCT_STOCK_PERFORMANCE
 
 _REGIME_COLUMNS = ("regime_id", "economic_regime")
@@ -34,7 +35,7 @@ def join_tickers(prices: DataFrame, tickers: DataFrame) -> DataFrame:
     splits the partition of a symbol with very many bars.
     """
     attributes = tickers.select("ticker", "ticker_id", "sector", "company_name")
-    return prices.join(attributes, "ticker", "left")
+    return evaluated(prices).join(attributes, "ticker", "left")
 
 
 def join_calendar(prices: DataFrame, dates: DataFrame) -> DataFrame:

@@ -38,6 +38,16 @@ def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def evaluated(rows: DataFrame) -> DataFrame:
+    """The same rows, with the columns that later steps use computed at this point.
+
+    Generated code puts off an expression until its first use. Ahead of a join, that moves it into
+    the loop over the matches, in one huge method that the JVM is slow to optimize. A generator
+    ends the method, yet lets filters and column pruning through.
+    """
+    return with_computed(rows, _marker=F.lit(0)).drop("_marker")
+
+
 def spread(documents: DataFrame) -> DataFrame:
     """Share a scan of few splits among all cores before costly per-row parsing.
 

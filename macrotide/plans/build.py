@@ -35,7 +35,10 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
         raise KeyError(f"unknown model {name!r}")
     if name in STAGING_MODELS:
         return Market.of(warehouse.spark, warehouse).model(name)
-    return getattr(warehouse, name).read()
+    table = getattr(warehouse, name)
+    if not table.version().number:
+        raise LookupError(f"{name} has never been built under {warehouse.root}")
+    return table.read()
 
 
 def build_dimensions(warehouse: Warehouse, market: Market | None = None) -> None:

@@ -13,6 +13,8 @@ from macrotide.models.merges import merge_bars, merge_observations
 from macrotide.models.staging import clean_prices, stage_prices
 from macrotide.plans.build import build_dimensions, facts_for
 from macrotide.plans.concurrency import run_together
+from macrotide.sources.macro_feed import macro_observations
+from macrotide.sources.price_feed import price_bars
 from macrotide.storage.warehouse import Warehouse
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -46,6 +48,20 @@ def upsert_indicators(warehouse: Warehouse, raw_indicators: DataFrame) -> None:
     warehouse.current_indicators.merge(raw_indicators, merge_observations)
 
 
+def merge_price_feed(warehouse: Warehouse, extracts: DataFrame, universe: DataFrame) -> None:
+    """Merge price downloads into the current prices, which start out from the raw table."""
+    if not warehouse.current_prices.version().number:
+        upsert_prices(warehouse, warehouse.table("stock_prices"))
+    upsert_prices(warehouse, price_bars(extracts, universe))
+
+
+def merge_macro_feed(warehouse: Warehouse, extracts: DataFrame) -> None:
+    """Merge macro downloads into the current observations, which start out from the raw table."""
+    if not warehouse.current_indicators.version().number:
+        upsert_indicators(warehouse, warehouse.table("economic_indicators"))
+    upsert_indicators(warehouse, macro_observations(extracts))
+
+
 def last_load_time(raw: DataFrame) -> datetime | None:
     """The greatest ``ingested_at`` of a raw table, or None if it is empty."""
     (micros,) = raw.select(F.unix_micros(F.max("ingested_at"))).first()

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.operators.frames import literal_frame
 from macrotide.plans import backups, build, incremental, ingest, refresh, rehearsals
-from macrotide.sources.macro_feed import macro_observations
-from macrotide.sources.price_feed import judge_lines, price_bars, rejected_lines
+from macrotide.sources.price_feed import judge_lines, rejected_lines
 from macrotide.sources.tables import read_table
 from macrotide.storage.warehouse import Warehouse
 
@@ -84,18 +83,15 @@ def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the downloaded bars into the stored current prices; what happened to each bar."""
-    warehouse = Warehouse.scratch(spark)
-    incremental.upsert_prices(warehouse, read_table(spark, folder, "stock_prices"))
-    incremental.upsert_prices(warehouse, price_bars(*_price_feed(spark, folder)))
+    warehouse = Warehouse.scratch(spark, history=folder)
+    incremental.merge_price_feed(warehouse, *_price_feed(spark, folder))
     return incremental.merged_prices(warehouse)
 
 
 def upsert_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the macro downloads into the stored first and latest value of each observation."""
-    warehouse = Warehouse.scratch(spark)
-    incremental.upsert_indicators(warehouse, read_table(spark, folder, "economic_indicators"))
-    downloaded = macro_observations(read_table(spark, folder, "macro_extracts"))
-    incremental.upsert_indicators(warehouse, downloaded)
+    warehouse = Warehouse.scratch(spark, history=folder)
+    incremental.merge_macro_feed(warehouse, read_table(spark, folder, "macro_extracts"))
     return warehouse.current_indicators.read()
 
 
@@ -105,11 +101,7 @@ def _price_feed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 
 def _latest_refresh(spark: SparkSession, folder: str) -> refresh.DailyRefresh:
     """The folder's tables cannot change between attempts, so retries do not wait."""
-    extracts = read_table(spark, folder, "macro_extracts")
-    return refresh.DailyRefresh(
-        Warehouse.scratch(spark, history=folder),
-        run_day=refresh.last_fetch_day(extracts) or datetime.now(UTC).date(),
-        macro_extracts=extracts,
-        constituent_pages=read_table(spark, folder, "constituent_pages"),
-        retry_delay_seconds=0,
-    )
+    read_feed = partial(read_table, spark, folder)
+    run_day = refresh.last_fetch_day(read_feed("macro_extracts")) or datetime.now(UTC).date()
+    warehouse = Warehouse.scratch(spark, history=folder)
+    return refresh.DailyRefresh(warehouse, run_day, read_feed, retry_delay_seconds=0)

@@ -67,12 +67,12 @@ class DailyRefresh:
 
     Every attempt is appended to the audit log, filed under the run day. That log is also the only
     state: launching the same day again, from any process, skips the steps that have succeeded.
+    ``read_feed`` opens a landed feed by name, anew for each attempt, so a retry sees late files.
     """
 
     warehouse: Warehouse
     run_day: date
-    macro_extracts: DataFrame
-    constituent_pages: DataFrame
+    read_feed: Callable[[str], DataFrame]
     floors: Mapping[str, int] = field(default_factory=ROW_FLOORS.copy)
     retries: int = 2
     retry_delay_seconds: float = 300
@@ -106,7 +106,8 @@ class DailyRefresh:
                 return
 
     def _load_macro(self) -> int:
-        todays = self.macro_extracts.where(utc_date(F.col("fetched_at")) == self.run_day)
+        extracts = self.read_feed("macro_extracts")
+        todays = extracts.where(utc_date(F.col("fetched_at")) == self.run_day)
         return ingest_macro(self.warehouse, todays, load_id=f"daily-{self.run_day}").count()
 
     def _count_prices(self) -> int:
@@ -114,7 +115,7 @@ class DailyRefresh:
         return self._require_floors({"stock_prices": self.warehouse.table("stock_prices")})
 
     def _load_constituents(self) -> int:
-        return ingest_constituents(self.warehouse, self.constituent_pages).count()
+        return ingest_constituents(self.warehouse, self.read_feed("constituent_pages")).count()
 
     def _find_backup(self) -> None:
         if not self.warehouse.macro_backups.holds(self.run_day, series_id=POLICY_RATE):
@@ -146,6 +147,6 @@ class DailyRefresh:
         return outcome
 
     def _finished_tasks(self) -> set[str]:
-        attempts = self.warehouse.run_logs.read(load_id_prefix=f"{self.run_day}-")
+        attempts = self.warehouse.run_logs.read_loads(f"{self.run_day}-")
         succeeded = attempts.where(F.col("status") == SUCCESS).select("task_name")
         return {row.task_name for row in succeeded.collect()}

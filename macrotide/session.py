@@ -11,6 +11,7 @@ _START_SETTINGS = {
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One symbol can hold a large share of all bars. When the company dimension is too big to
     # broadcast, its partition of the join is split even if that costs a later shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -29,6 +29,7 @@ _NUMBER_READERS = {
     "volume": long_integer,
 }
 _FIELD_READERS = {"date": iso_date, **_NUMBER_READERS}
+_POSITION_COLUMNS = {name: f"{name}_position" for name in _FIELD_READERS}
 _MISSING_NUMBERS = ("", "NaN")
 
 # A header cell such as ('Close', 'XYZ'), which stands for its first name.
@@ -58,18 +59,18 @@ def judge_lines(extracts: DataFrame, universe: DataFrame, start: date = HISTORY_
         F.col("fetched_at").alias("ingested_at"),
         "refusal",
         "width",
-        "positions",
+        *_POSITION_COLUMNS.values(),
         F.posexplode_outer(accepted_lines).alias("index", "line"),
     ).where(F.col("index").isNull() | ((F.col("index") > 0) & (F.col("line") != "")))
     lines = with_computed(lines, fields=csv_fields(F.col("line")))
     bars = with_computed(
         lines, **{name: read(_field(name)) for name, read in _FIELD_READERS.items()}
     )
-    return bars.select(
+    return with_computed(bars, reason=F.coalesce("refusal", _line_fault(start))).select(
         "extract_id",
         F.coalesce(F.col("index") + 1, F.lit(0)).cast("bigint").alias("line_no"),
         "ticker",
-        F.coalesce("refusal", _line_fault(start)).alias("reason"),
+        "reason",
         "line",
         *_FIELD_READERS,
         "ingested_at",
@@ -121,13 +122,14 @@ def _judge_downloads(extracts: DataFrame, universe: DataFrame) -> DataFrame:
         downloads, header=F.transform(csv_fields(F.get("lines", 0)), _column_name)
     )
     known = F.filter("header", lambda name: name.isin(*_FIELD_READERS))
-    positions = (
-        (F.array_position("header", name) - 1).cast("int").alias(name) for name in _FIELD_READERS
-    )
+    positions = {
+        column: (F.array_position("header", name) - 1).cast("int")
+        for name, column in _POSITION_COLUMNS.items()
+    }
     return with_computed(
         downloads,
         width=F.size("header"),
-        positions=F.struct(*positions),
+        **positions,
         refusal=F.when(F.col("times_listed").isNull(), "not_in_universe")
         .when(F.col("body").isNull() | (F.col("body") == ""), "empty")
         .when(F.sort_array(known) != F.lit(sorted(_FIELD_READERS)), "bad_header"),
@@ -139,7 +141,7 @@ def _column_name(header_cell: Column) -> Column:
 
 
 def _field(name: str) -> Column:
-    return F.get("fields", F.col(f"positions.{name}"))
+    return F.get("fields", F.col(_POSITION_COLUMNS[name]))
 
 
 def _line_fault(start: date) -> Column:

@@ -1,11 +1,13 @@
 """Scans of an input folder, which holds each table as a file or folder ``<name>.parquet``."""
 
+from collections.abc import Sequence
 from datetime import date
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from macrotide.operators.frames import empty_frame
 from macrotide.schemas import INPUT_TABLES
 
 # A backlog is taken in batches of about this size, so that a failure repeats only one of them.
@@ -38,6 +40,13 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream_parquet(spark, f"{folder}/{{{name}}}.parquet", INPUT_TABLES[name])
 
 
+def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Scan all Parquet files below some paths. Without paths there are no rows."""
+    if not paths:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Follow all Parquet files below a path."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)

@@ -6,9 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from macrotide.operators.frames import empty_frame
 from macrotide.schemas import conform
-from macrotide.sources.tables import stream_parquet
+from macrotide.sources.tables import scan_parquet, stream_parquet
 from macrotide.storage.files import Folder
 
 _LOAD_PREFIX = "load-"
@@ -40,16 +39,22 @@ class LoadTable:
             draft = f"_draft-{new_load_id()}"
             conform(rows, self._schema).write.parquet(self._folder.child(draft))
             self._folder.publish(draft, name)
-        return self._spark.read.schema(self._schema).parquet(self._folder.child(name))
+        return self._scan(self._folder.child(name))
 
-    def read(self, load_id_prefix: str = "") -> DataFrame:
-        """All rows, or only those of the loads whose id starts with a prefix."""
-        pattern = f"{_LOAD_PREFIX}{load_id_prefix}*"
-        if not self._folder.last_name(pattern):
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._folder.child(pattern))
+    def read(self) -> DataFrame:
+        """The rows of all loads so far."""
+        has_loads = self._folder.last_name(f"{_LOAD_PREFIX}*")
+        return self._scan(self._folder.path) if has_loads else self._scan()
+
+    def read_loads(self, id_prefix: str) -> DataFrame:
+        """The rows of the loads whose id starts with a prefix."""
+        names = self._folder.names(f"{_LOAD_PREFIX}{id_prefix}*")
+        return self._scan(*map(self._folder.child, names))
 
     def stream(self) -> DataFrame:
         """Past and future loads as a stream."""
         self._folder.create()
         return stream_parquet(self._spark, self._folder.path, self._schema)
+
+    def _scan(self, *paths: str) -> DataFrame:
+        return scan_parquet(self._spark, paths, self._schema)

@@ -14,8 +14,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from macrotide.operators.frames import empty_frame
 from macrotide.schemas import conform
+from macrotide.sources.tables import scan_parquet
 from macrotide.storage.files import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -64,10 +64,7 @@ class VersionedTable:
         return sorted(map(self._folder.child, set(written) - set(self.version().folders)))
 
     def _open(self, *folders: str) -> DataFrame:
-        if not folders:
-            return empty_frame(self._spark, self._schema)
-        paths = map(self._folder.child, folders)
-        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        return scan_parquet(self._spark, list(map(self._folder.child, folders)), self._schema)
 
     def _publish(
         self, base: Version, kept: list[str], rows: DataFrame, progress: dict | None = None

@@ -30,7 +30,6 @@ from macrotide.storage.warehouse import Warehouse
 
 Sink = Callable[[DataFrame, int], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -81,7 +80,7 @@ def start_regime_dimension(
         warehouse.live_regimes.replace(label_months(monthly))
 
     monthly = monthly_indicators(stage_indicators(raw_indicators))
-    return _start(warehouse, "regime_dimension", monthly, relabel, every, mode="complete")
+    return _start_aggregate(warehouse, "regime_dimension", monthly, relabel, every)
 
 
 def start_regime_report(
@@ -116,15 +115,13 @@ def start_run_health(
 ) -> StreamingQuery:
     """Keep hourly counts of each step's outcomes, and their alerts, as the audit log is written.
 
-    Recognising a copy however late it comes means remembering every ``run_id``. That state is
-    kept in RocksDB on disk, not on the executors' heaps, unless the session chose another store.
+    Recognising a copy however late it comes means remembering every ``run_id``.
     """
 
     def store(hours: DataFrame, _: int) -> None:
         warehouse.live_run_health.replace(hours)
 
-    with _default_setting(logs.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
-        return _start(warehouse, "run_health", hourly_run_health(logs), store, every, "complete")
+    return _start_aggregate(warehouse, "run_health", hourly_run_health(logs), store, every)
 
 
 def _start(
@@ -140,6 +137,21 @@ def _start(
     return writer.start(checkpointLocation=warehouse.path(f"checkpoints/{name}"))
 
 
+def _start_aggregate(
+    warehouse: Warehouse, name: str, rows: DataFrame, sink: Sink, every: str | None
+) -> StreamingQuery:
+    """Start a stateful job. Unless the session says otherwise, its state is kept in RocksDB, off
+    the executors' heaps, with a partition per core: adaptive execution cannot size those.
+    """
+    spark = warehouse.spark
+    state_settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    with _default_settings(spark, state_settings):
+        return _start(warehouse, name, rows, sink, every, mode="complete")
+
+
 def _stored_dimensions(warehouse: Warehouse) -> list[DataFrame]:
     return [read_model(warehouse, name) for name in DIMENSION_MODELS]
 
@@ -154,13 +166,13 @@ def _append_once(table: LoadTable, rows: DataFrame, batch_id: int) -> None:
 
 
 @contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting inside the block unless the session has its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those settings for which the session has no value of its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)

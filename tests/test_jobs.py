@@ -55,11 +55,11 @@ def job(spark, loaded) -> refresh.DailyRefresh:
     lines = ("date,value", "2026-10-01,4", "2026-11-01,5")
     extracts = [download(1, "FEDFUNDS", *lines), download(2, "GDP", *lines, fetched="2027-01-04")]
     page = download(1, "Large", html_table(listing("A"), listing("B"), listing("C"), listing("D")))
+    feeds = {"macro_extracts": extracts, "constituent_pages": [page]}
     return refresh.DailyRefresh(
         loaded,
         RUN_DAY,
-        frame(spark, "macro_extracts", *extracts),
-        frame(spark, "constituent_pages", page),
+        lambda name: frame(spark, name, *feeds[name]),
         floors={"economic_indicators": 4, "stock_prices": 3, "index_constituents": 4},
         retry_delay_seconds=0,
     )
@@ -104,6 +104,19 @@ def test_a_failed_step_is_tried_three_times_and_stops_the_refresh(job):
     assert statuses == [("failure",)] * 3 + [("success",)] * 3
 
 
+def test_a_feed_that_lands_late_is_loaded_by_a_retry(job):
+    absences = [FileNotFoundError("not landed yet")]
+
+    def read_late_feed(name: str):
+        if absences:
+            raise absences.pop()
+        return job.read_feed(name)
+
+    first = next(replace(job, read_feed=read_late_feed).step_by_step())
+    assert (first.status, first.rows_processed) == ("success", 2)
+    assert rows_of(job.warehouse.run_logs.read(), "status") == [("failure",), ("success",)]
+
+
 def test_a_row_floor_fails_the_last_step(job):
     *_, last = replace(job, floors={**job.floors, "economic_indicators": 5}, retries=0).run()
     assert (last.step, last.status, last.rows_processed) == (5, "failure", 0)
@@ -146,7 +159,7 @@ def test_backups_are_checked_for_each_logged_day(spark, job):
     warehouse = job.warehouse
     warehouse.run_logs.append(frame(spark, "run_logs", ("id", RUN_DAY, *[None] * 6)))
     assert rows_of(check_backups(warehouse), "landed") == [(False,)] * 5
-    ingest.ingest_macro(warehouse, job.macro_extracts)
+    ingest.ingest_macro(warehouse, job.read_feed("macro_extracts"))
     found = check_backups(warehouse).where("landed AND size_bytes > 0")
     assert rows_of(found, "run_date", "feed") == [(RUN_DAY, "FEDFUNDS")]
 
@@ -158,6 +171,11 @@ def test_building_again_gives_the_same_published_models(spark, loaded):
     assert joined.count() == 3
 
 
+def test_a_warehouse_that_was_never_built_does_not_pass_its_checks(warehouse):
+    with pytest.raises(LookupError, match="never been built"):
+        build.check_warehouse(warehouse)
+
+
 def test_the_checks_pass_until_prices_are_loaded_twice(loaded):
     build.build_warehouse(loaded)
     assert build.check_warehouse(loaded)

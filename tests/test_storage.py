@@ -3,6 +3,7 @@
 import math
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from macrotide.plans import backups
 from macrotide.schemas import BIGINT, DATE, STRING, columns
+from macrotide.storage.files import Folder
 from macrotide.storage.periods import BarTable
 from macrotide.storage.scratch import materialize
 from macrotide.storage.warehouse import Warehouse
+from macrotide.streaming.jobs import start_latest_prices
 from tests.builders import bar, download, files_of, frame, rows_of
 
 JANUARY, FEBRUARY = bar("A", "2024-01-02"), bar("B", "2024-02-02")
@@ -58,6 +61,16 @@ def test_a_failed_load_shows_no_rows_and_can_be_retried(warehouse, bars):
     assert rows_of(warehouse.raw_prices.read()) == [JANUARY]
 
 
+def test_a_written_but_unpublished_load_is_invisible(warehouse, bars, monkeypatch):
+    warehouse.raw_prices.append(bars(JANUARY))
+    monkeypatch.setattr(Folder, "publish", Mock(side_effect=OSError))
+    with pytest.raises(OSError):
+        warehouse.raw_prices.append(bars(FEBRUARY))
+    assert rows_of(warehouse.raw_prices.read()) == [JANUARY]
+    start_latest_prices(warehouse, warehouse.raw_prices.stream()).awaitTermination()
+    assert rows_of(warehouse.live_prices.read(), "ticker") == [("A",)]
+
+
 def test_a_load_must_have_every_declared_column(warehouse, bars):
     with pytest.raises(AnalysisException):
         warehouse.raw_prices.append(bars(JANUARY).drop("close"))
