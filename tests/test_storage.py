@@ -63,8 +63,8 @@ def test_a_failed_load_shows_no_rows_and_can_be_retried(warehouse, bars):
 
 def test_a_written_but_unpublished_load_is_invisible(warehouse, bars, monkeypatch):
     warehouse.raw_prices.append(bars(JANUARY))
-    monkeypatch.setattr(Folder, "publish", Mock(side_effect=OSError))
-    with pytest.raises(OSError):
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "publish", Mock(side_effect=OSError))
         warehouse.raw_prices.append(bars(FEBRUARY))
     assert rows_of(warehouse.raw_prices.read()) == [JANUARY]
     start_latest_prices(warehouse, warehouse.raw_prices.stream()).awaitTermination()
