@@ -13,6 +13,12 @@ from macrotide.schemas import INPUT_TABLES
 # A backlog is taken in batches of about this size, so that a failure repeats only one of them.
 _BYTES_PER_BATCH = 512 * 2**30
 
+# By default a file stream skips files modified a week before its newest one, as those of a copied
+# backlog are. Without that limit nothing is lost, and the stream remembers every path it has read.
+_ANY_FILE_AGE = "365000d"
+
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": _BYTES_PER_BATCH, "maxFileAge": _ANY_FILE_AGE}
+
 
 @runtime_checkable
 class TableStore(Protocol):
@@ -48,6 +54,6 @@ def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Follow all Parquet files below a path."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    """Follow all Parquet files below a path, however old they are when they arrive."""
+    reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
     return reader.parquet(path, recursiveFileLookup=True)

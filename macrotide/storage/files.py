@@ -17,6 +17,10 @@ class Folder:
         """The full path of an entry of this folder."""
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def create(self) -> None:
         """Make the folder if it does not exist yet."""
         self._files.mkdirs(self._new_path(self.path))
