@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(macrotide)
 T = TypeVar("T")
 
 # Scoring makes arrays many times the size of its text, which should stay in the CPU's cache.
-_SCORED_BYTES = 2**18
+SCORED_BYTES = 2**18
 
 
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
@@ -67,7 +67,7 @@ def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
 
 def by_slices(measure: Callable[[pa.Array], np.ndarray], texts: pa.Array) -> np.ndarray:
     """``measure(texts)`` for a function with one result per text, taken a few texts at a time."""
-    parts = [measure(texts[part]) for part in text_slices(texts, _SCORED_BYTES)]
+    parts = [measure(texts[part]) for part in text_slices(texts, SCORED_BYTES)]
     return np.concatenate(parts) if parts else measure(texts)
 
 

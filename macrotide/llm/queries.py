@@ -5,18 +5,22 @@ and ``embeddings`` (vec_id, embedding). Tokenizer files are taken from ``TOKENIZ
 folder is given.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotide.llm import line_dedup, mixing, pieces, simhash, top_k
+from macrotide.llm import line_dedup, mixing, pieces, quality, simhash, top_k, toxicity
 from macrotide.llm.columns import whole_text, word_count
 from macrotide.llm.encoders import tokenizer_encoder
 from macrotide.llm.exact_dedup import DigestIndex
+from macrotide.llm.identifiers import IDENTIFIERS
+from macrotide.llm.sanitise import TERM_KIND, sanitise
 from macrotide.llm.settings import (
     END_ID,
     MIXTURE_SHARE,
     PIECE_MODEL,
+    QUALITY,
     QUERY_EVERY,
+    TOXICITY,
     WORD_TOKENIZER,
     mixture_margins,
     read_corpus_table,
@@ -73,6 +77,35 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fold."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    scores = toxicity.toxicity_scores(documents, TOXICITY.training_labels(spark, sf_dir))
+    return scores.select("doc_id", TOXICITY.held_out().alias("held_out"), "score", "predicted")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, all its sanitised spans, and a digest of the result."""
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(names, ",")
+
+    def counted(kind: str) -> Column:
+        own = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(own).cast("bigint").alias(f"n_{kind}")
+
+    direct = F.filter("spans", lambda span: span["kind"] != TERM_KIND)
+    return sanitise(read_corpus_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(counted(identifier.kind) for identifier in IDENTIFIERS),
+        F.sha2(listed(direct), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        counted(TERM_KIND),
+        F.sha2("text", 256).alias("sanitised_sha256"),
+    )
+
+
 def repeated_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document had and lost, and a digest of what is left."""
     cleaned = line_dedup.drop_repeated_lines(read_corpus_table(spark, sf_dir, "documents"))
@@ -80,6 +113,14 @@ def repeated_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def quality_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out fold."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    model = quality.fit_quality_model(documents, QUALITY.training_labels(spark, sf_dir))
+    scores = quality.quality_scores(documents, model)
+    return scores.select("doc_id", QUALITY.held_out().alias("held_out"), "score", "predicted")
+
+
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the documents through a new digest index and give the decision on each."""
     index = DigestIndex(spark, f"{sf_dir}/documents.parquet", scratch_path(spark, "digests"))
