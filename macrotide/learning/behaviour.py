@@ -1,5 +1,7 @@
 """Groups of symbols that trade alike, as an alternative to official sectors."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from macrotide.functions.numeric import finite_or_null, mean_return, varies
 from macrotide.storage.scratch import materialize
 
+_logger = logging.getLogger(__name__)
+
 _FEATURES = ("mean_return", "volatility", "liquidity")
 _TICKERS_PER_PARTITION = 500_000
 _MAX_ITERATIONS = 100
@@ -48,6 +52,8 @@ def behaviour_clusters(returns: DataFrame, clusters: int = 5, seed: int = 0) ->
     partitions = tickers // _TICKERS_PER_PARTITION + 1
     training = points.repartition(partitions, "ticker").sortWithinPartitions("ticker")
     model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS).fit(training)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        _logger.warning("the clusters have not settled in %d iterations", _MAX_ITERATIONS)
     return model.transform(points).select(
         "ticker", *_FEATURES, F.col("prediction").cast("bigint").alias("cluster_id")
     )

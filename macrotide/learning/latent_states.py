@@ -5,6 +5,7 @@ they are modelled as a Gaussian hidden Markov chain whose prior favours staying
 fit finds only a local optimum, so it runs from several starts in parallel and the best is kept.
 """
 
+import logging
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,8 @@ from macrotide.functions.numeric import annualized, annualized_deviation
 from macrotide.operators.tasks import GroupResult, apply_per_group
 from macrotide.schemas import BIGINT, DATE, DOUBLE, STRING, columns
 
+_logger = logging.getLogger(__name__)
+
 _MARKET_FIGURES = ("market_return", "market_volatility", "sector_dispersion")
 _MACRO_FIGURES = ("fed_funds_rate", "inflation_rate_yoy", "unemployment_rate")
 _PASSED_THROUGH = ("month", "economic_regime", *_MARKET_FIGURES)
@@ -105,6 +108,8 @@ def _fit_months(months: pa.Table, states: int) -> GroupResult:
         previous, weight = log_likelihood, posterior.T @ seen + _PRIOR_MONTHS
         means = posterior.T @ values / weight
         variances = (posterior.T @ values**2 + _PRIOR_MONTHS) / weight - means**2
+    else:
+        _logger.warning("a fit of the market's states has not settled in %d steps", _ITERATIONS)
 
     likeliest = posterior.argmax(axis=1)
     calm_rank = means[:, _MARKET_FIGURES.index("market_volatility")].argsort().argsort()

@@ -107,6 +107,17 @@ class Market:
         """``sector_returns`` with each month's economic regime."""
         return self.with_regimes(self.sector_returns)
 
+    @cached_property
+    def current_facts(self) -> DataFrame:
+        """The fact's returns and labels with each bar's current version under one listing only.
+
+        Bars without a ticker cannot be told to be repeats, so they all stay.
+        """
+        sessions = bars.latest_sessions(self.clean_prices)
+        unnamed = self.clean_prices.where("ticker IS NULL").select(sessions.columns)
+        once = self.with_sectors(sessions).unionByName(unnamed, allowMissingColumns=True)
+        return self.with_regimes(fact.join_calendar(fact.with_session_return(once), self.dim_dates))
+
     def with_sectors(self, rows: DataFrame) -> DataFrame:
         """Add the one sector and sub-industry of each row's ``ticker``."""
         return bars.join_sectors(rows, self.stage_constituents)

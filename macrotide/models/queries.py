@@ -75,7 +75,7 @@ def price_restatements(spark: SparkSession, source: Source) -> DataFrame:
 
 def price_adjustments(spark: SparkSession, source: Source) -> DataFrame:
     """The loads that restated a symbol's closes, telling splits and dividends from corrections."""
-    return revisions.price_adjustments(price_restatements(spark, source))
+    return revisions.price_adjustments(Market.of(spark, source).clean_prices)
 
 
 def macro_release_lags(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,67 +7,76 @@ from pyspark.sql import functions as F
 
 from macrotide.functions.dates import utc_date
 from macrotide.functions.numeric import is_finite, percent_change, varies
-from macrotide.models.bars import BAR_KEY
+from macrotide.models.bars import BAR_KEY, ticker_history
 from macrotide.models.regimes import INDICATOR_COLUMNS, label_months, monthly_indicators
-from macrotide.operators.joins import join_lookup
-from macrotide.operators.sequences import so_far, with_nearest_value
-from macrotide.rules import CALENDAR_END, HISTORY_START
+from macrotide.operators.sequences import so_far
+from macrotide.rules import CALENDAR_END, HISTORY_START, PRICE_PLACES
 
 _AS_STAGED = {"date": "indicator_date", "value": "indicator_value"}
-_RESCALING_SCATTER = 0.1
 
+# A rescaling must explain this share of the reloaded bars; the rest may have been corrected too.
+_NEARLY_ALL = 0.9
 
-def price_restatements(cleaned: DataFrame) -> DataFrame:
-    """Every load of ``clean_prices`` that gave a bar another close than the load before it.
 
-    Few bars ever have two closes. An aggregate finds those first, so only their loads are sorted.
-    It works on hashes of the bars' keys: a collision merely lets one more bar be sorted.
-    """
-    closes = cleaned.where(F.col("ticker").isNotNull()).withColumn("bar", F.xxhash64(*BAR_KEY))
-    disputed = closes.groupBy("bar").agg(varies("close_price").alias("disputed"))
-    loads = (
-        join_lookup(closes, disputed.where("disputed"), "bar", "left_semi")
-        .groupBy(*BAR_KEY, "ingested_at")
-        .agg(F.max("close_price").alias("close_price"))
-    )
-    compared = with_nearest_value(
-        loads,
-        "previous_close",
-        F.col("close_price"),
-        keys=BAR_KEY,
-        order=["ingested_at"],
-        later=False,
-    )
-    return compared.where(F.col("close_price") != F.col("previous_close")).select(
-        *BAR_KEY,
-        "ingested_at",
-        "previous_close",
-        "close_price",
-        percent_change(F.col("close_price"), F.col("previous_close")).alias("change_pct"),
-    )
+def price_restatements(cleaned: DataFrame) -> DataFrame:
+    """Every load of ``clean_prices`` that gave a bar another close than the load before it."""
+    close, previous = F.col("close_price"), F.col("previous_close")
+    change = percent_change(close, previous).alias("change_pct")
+    restated = _successive_closes(cleaned).where(close != previous)
+    return restated.select(*BAR_KEY, "ingested_at", previous, close, change)
 
 
-def price_adjustments(restatements: DataFrame, min_bars: int = 5) -> DataFrame:
+def price_adjustments(cleaned: DataFrame, min_bars: int = 5) -> DataFrame:
     """One row per load that restated closes of a symbol, with the median ``factor`` applied.
 
-    A split or dividend rescales a history by one factor, whereas corrections scatter. So a load
-    ``is_rescaling`` if it restated enough bars and the middle half of their changes spans at most
-    a tenth of the median change. A load restates at most one bar per day of the calendar.
+    A split or dividend rescales all the history before it, whereas a correction touches a part.
+    So the load is judged on every bar that it reloaded up to ``last_date``, restated or not. It
+    ``is_rescaling`` if it restated most of those, and nearly all equal their previous close times
+    the factor to within a rounding step: a cent if either close is in whole cents.
+
+    ``is_rescaling`` is null if the bars fit but are too few to tell: under ``min_bars``, or under
+    half of the ``known_bars`` that the symbol has up to that day.
     """
-    lower, median, upper = (F.get("quartiles", index) for index in range(3))
-    uniform = upper - lower <= _RESCALING_SCATTER * F.abs(median)
-    return (
-        restatements.where(F.col("change_pct").isNotNull())
-        .groupBy("ticker", "ingested_at")
+    closes = _successive_closes(cleaned)
+    close, previous, day = F.col("close_price"), F.col("previous_close"), F.col("price_date")
+    known = closes.where(previous.isNull()).select(
+        "ticker",
+        day.alias("last_date"),
+        F.row_number().over(ticker_history()).cast("bigint").alias("known_bars"),
+    )
+
+    # A load holds at most one close per day, which bounds its window.
+    load, restated = Window.partitionBy("ticker", "ingested_at"), close != previous
+    judged = closes.where(previous > 0).withColumns(
+        {
+            "last_date": F.max(F.when(restated, day)).over(load),
+            "factor": F.median(F.when(restated, close / previous)).over(load),
+        }
+    )
+    step = F.greatest(_rounding_step(close), _rounding_step(previous) * F.col("factor"))
+    loads = (
+        judged.where(day <= F.col("last_date"))
+        .groupBy("ticker", "ingested_at", "last_date", "factor")
         .agg(
-            F.count("*").alias("restated_bars"),
-            F.min("price_date").alias("first_date"),
-            F.max("price_date").alias("last_date"),
-            F.percentile("change_pct", [0.25, 0.5, 0.75]).alias("quartiles"),
+            F.count_if(restated).alias("restated_bars"),
+            F.count("*").alias("reloaded_bars"),
+            F.count_if(F.abs(close - previous * F.col("factor")) <= step).alias("fitting"),
+            F.min(F.when(restated, day)).alias("first_date"),
         )
-        .withColumn("factor", 1 + median / 100)
-        .withColumn("is_rescaling", (F.col("restated_bars") >= min_bars) & uniform)
-        .drop("quartiles")
+    )
+    reloaded = F.col("reloaded_bars")
+    fits = (F.col("fitting") >= _NEARLY_ALL * reloaded) & (2 * F.col("restated_bars") > reloaded)
+    enough = (reloaded >= min_bars) & (2 * reloaded >= F.col("known_bars"))
+    return loads.join(known, ["ticker", "last_date"]).select(
+        "ticker",
+        "ingested_at",
+        "restated_bars",
+        "reloaded_bars",
+        "known_bars",
+        "first_date",
+        "last_date",
+        "factor",
+        F.when(enough | ~fits, fits).alias("is_rescaling"),
     )
 
 
@@ -196,3 +205,20 @@ def _figures_by_vintage(raw_indicators: DataFrame, start: date, end: date) -> Da
     return changes.withColumn("change_days", change_days).select(
         F.explode(in_force).alias("vintage"), "month", "figures.*"
     )
+
+
+def _successive_closes(cleaned: DataFrame) -> DataFrame:
+    """Each load's close of each bar, beside the ``previous_close`` from the load before it.
+
+    Repeats go in the aggregate, after which a bar has one row per load of its symbol. The date in
+    the key spreads a much reloaded symbol over all tasks.
+    """
+    keyed = cleaned.where(F.col("ticker").isNotNull())
+    loads = keyed.groupBy(*BAR_KEY, "ingested_at").agg(F.max("close_price").alias("close_price"))
+    in_turn = Window.partitionBy(*BAR_KEY).orderBy("ingested_at")
+    return loads.withColumn("previous_close", F.lag("close_price").over(in_turn))
+
+
+def _rounding_step(price: Column) -> Column:
+    """The unit of a price's last place, with a tenth to spare for the error of the factor."""
+    return 1.1 * F.when(F.round(price, 2) == price, 0.01).otherwise(10.0**-PRICE_PLACES)

@@ -72,14 +72,15 @@ def return_cube(ticker_totals: DataFrame) -> DataFrame:
     return cube.select(*flags.values(), *flags, "trading_days", "tickers", "annualized_return")
 
 
-def reload_distortion(totals: DataFrame, daily_returns: DataFrame) -> DataFrame:
+def reload_distortion(totals: DataFrame, current_facts: DataFrame) -> DataFrame:
     """The regime report's unrounded figures beside those from one current bar per symbol and day.
 
     The report counts a bar once per load and per listing of its ticker. ``distortion`` is how
-    many points of annualized return that adds.
+    many points of annualized return that adds. Both sides pass the report's own filters and no
+    others, so without repeats they are equal.
     """
     keys = ["economic_regime", "sector"]
-    once = daily_returns.groupBy(*keys).agg(F.count("*").alias("current_days"), *return_totals())
+    once = bar_totals(current_facts, *keys).withColumnRenamed("trading_days", "current_days")
     reported = F.col("trading_days").isNotNull()
     return (
         totals.unionByName(once, allowMissingColumns=True)

@@ -27,7 +27,7 @@ def sector_return_cube(spark: SparkSession, source: Source) -> DataFrame:
 def reload_distortion(spark: SparkSession, source: Source) -> DataFrame:
     """How far repeated loads and listings move the main report's returns."""
     totals = _ticker_totals(spark, source, "economic_regime")
-    return performance.reload_distortion(totals, Market.of(spark, source).regime_returns)
+    return performance.reload_distortion(totals, Market.of(spark, source).current_facts)
 
 
 def approx_return_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -18,6 +18,9 @@ _NEGLIGIBLE = 1e-9
 _NEWTON_TOLERANCE = 1e-12
 _NEWTON_STEPS = 500
 
+# On a nearly singular matrix, rounding can keep the steps above the tolerance but not above this.
+_ACCEPTED_DECREMENT = 1e-6
+
 
 def risk_parity(regime_days: DataFrame, min_days: int = 60) -> DataFrame:
     """Per regime, the sector weights under which every sector carries the same share of risk.
@@ -101,5 +104,7 @@ def _equal_risk_weights(covariance: np.ndarray) -> np.ndarray:
         position -= step / (1 + decrement)
         if decrement < _NEWTON_TOLERANCE:
             break
+    if not decrement < _ACCEPTED_DECREMENT:
+        raise ArithmeticError(f"the risk weights have not converged in {_NEWTON_STEPS} steps")
     weights = position / deviations
     return weights / weights.sum()
