@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from macrotide.catalog import ANALYSES, QUERIES
 from macrotide.functions.dates import utc_date
 from macrotide.models.market import FACT_MODEL
-from macrotide.plans import backups, build, incremental, ingest
+from macrotide.plans import backups, build, incremental, ingest, maintenance
 from macrotide.plans.refresh import DailyRefresh
+from macrotide.quality.loads import table_row_counts
 from macrotide.reports import performance, run_health
 from macrotide.rules import CALENDAR_END, FAILURE, ROW_FLOORS
 from macrotide.session import build_session
@@ -102,6 +103,25 @@ def _build(args: Arguments) -> None:
         build.build_warehouse(_warehouse(args)).show(truncate=False)
 
 
+def _extend(args: Arguments) -> None:
+    """Move the calendar's last day, and bring the bars up to it into the reports."""
+    outside = incremental.extend_calendar(_warehouse(args), args.last_day)
+    print(f"{outside} fact rows lie outside the calendar")
+
+
+def _count(args: Arguments) -> None:
+    """Count the rows of the three raw tables."""
+    _deliver(table_row_counts(_warehouse(args).raw_tables()), args)
+
+
+def _compact(args: Arguments) -> None:
+    """Copy the raw history without idle reloads, or fold the changes of the merged tables."""
+    if args.tables == "raw":
+        _deliver(maintenance.compact_raw_history(_warehouse(args)), args)
+    else:
+        maintenance.compact_merged_tables(_warehouse(args))
+
+
 def _check(args: Arguments) -> int:
     """Run the declared data assertions on the built models and store their results."""
     warehouse = _warehouse(args)
@@ -114,6 +134,7 @@ def _report(args: Arguments) -> None:
     """Report from the stored fact, the audit log or the backup folders."""
     warehouse = _warehouse(args)
     if args.name in _FACT_REPORTS:
+        build.report_calendar_overrun(warehouse)
         report = _FACT_REPORTS[args.name](build.read_model(warehouse, FACT_MODEL))
     elif args.name in _LOG_REPORTS:
         report = _LOG_REPORTS[args.name](warehouse.run_logs.read())
@@ -123,13 +144,19 @@ def _report(args: Arguments) -> None:
 
 
 def _backup(args: Arguments) -> None:
-    """Save the whole raw price table as the backup of the day of its latest load."""
+    """Save the whole raw price table as the full backup of the day of its latest load."""
     backups.back_up_raw_prices(_warehouse(args))
 
 
 def _restore(args: Arguments) -> None:
-    """Append one day's backups of another warehouse to the raw tables."""
-    backups.restore_day(Warehouse(build_session(), args.source), _warehouse(args), args.day)
+    """Fill the empty raw price and macro tables from the backups of another warehouse."""
+    backups.restore_raw_tables(Warehouse(build_session(), args.source), _warehouse(args))
+
+
+def _recover(args: Arguments) -> None:
+    """Restore another warehouse's backups, load the members again and build the models."""
+    lost = Warehouse(build_session(), args.source)
+    maintenance.recover_warehouse(lost, _warehouse(args), _feed(args, "constituent_pages"))
 
 
 def _stream(args: Arguments) -> None:
@@ -139,12 +166,13 @@ def _stream(args: Arguments) -> None:
         start, table = _RAW_STREAMS[args.job]
         query = start(warehouse, warehouse.stream_raw(table), args.every)
     else:
-        query = jobs.start_run_health(warehouse, warehouse.run_logs.stream(), args.every)
+        logs = warehouse.run_logs.stream()
+        query = jobs.start_run_health(warehouse, logs, args.every, args.state_partitions)
     query.awaitTermination()
 
 
 def _follow(args: Arguments) -> None:
-    """Load each price download of an input folder exactly once, as a streaming job."""
+    """Back up and load each price download of an input folder exactly once, as a stream."""
     warehouse = _warehouse(args)
     extracts = stream_table(warehouse.spark, args.input, "price_extracts")
     universe = read_table(warehouse.spark, args.input, "symbol_universe")
@@ -205,8 +233,7 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     stored.add_argument(
         "--calendar-end",
         type=date.fromisoformat,
-        default=CALENDAR_END,
-        help="first day that the calendar and the reports leave out (default: %(default)s)",
+        help=f"first day that the reports leave out (default: as last built, or {CALENDAR_END})",
     )
     origin = fed.add_mutually_exclusive_group(required=True)
     origin.add_argument("--input", help="folder that holds the feeds as Parquet tables")
@@ -250,6 +277,14 @@ def _parser() -> argparse.ArgumentParser:
     option = command("build", _build, stored)
     option("--incremental", action="store_true", help="apply only the loads since the last time")
 
+    option = command("extend", _extend, stored)
+    option("--last-day", type=date.fromisoformat, required=True, help="new last day of the calendar")
+
+    command("count", _count, stored, shown)
+
+    option = command("compact", _compact, stored, shown)
+    option("tables", choices=["raw", "merged"])
+
     command("check", _check, stored, shown)
 
     option = command("report", _report, stored, shown)
@@ -257,12 +292,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("backup", _backup, stored)
 
-    option = command("restore", _restore, stored)
-    option("--source", required=True, help="root folder of the warehouse that has the backups")
-    option("--day", type=date.fromisoformat, required=True, help="day of the backups")
+    for option in command("restore", _restore, stored), command("recover", _recover, stored, fed):
+        option("--source", required=True, help="root folder of the warehouse that has the backups")
 
     option = command("stream", _stream, stored, timed)
     option("job", choices=[*_RAW_STREAMS, "run-health"])
+    option("--state-partitions", type=int, default=jobs.RUN_ID_PARTITIONS, help="of run-health")
 
     option = command("follow", _follow, stored, timed)
     option("--input", required=True, help="folder that holds the feeds as Parquet tables")

@@ -20,7 +20,7 @@ BAR_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
 # The latest load wins. The other columns only settle conflicts within one load, so the first
 # three alone decide a bar's open and close.
 _SESSION_PRECEDENCE = ("ingested_at", "close_price", "open_price")
-_PRECEDENCE = (*_SESSION_PRECEDENCE, "high_price", "low_price", "volume")
+PRECEDENCE = (*_SESSION_PRECEDENCE, "high_price", "low_price", "volume")
 
 
 def ticker_history() -> WindowSpec:
@@ -34,7 +34,7 @@ def latest_prices(cleaned: DataFrame) -> DataFrame:
     As an aggregate it drops repeats before the shuffle, and the date in the key spreads a much
     reloaded symbol over all tasks.
     """
-    newest = _newest_versions(cleaned, _PRECEDENCE)
+    newest = _newest_versions(cleaned, PRECEDENCE)
     return newest.select(*BAR_KEY, *BAR_VALUES, "ingested_at", "versions")
 
 

@@ -9,6 +9,7 @@ from macrotide.models.regimes import join_regimes
 from macrotide.operators.frames import evaluated
 from macrotide.schemas import FCT_STOCK_PERFORMANCE
 
+_CALENDAR_COLUMNS = ("date_id", "year", "month", "quarter", "is_weekday")
 _REGIME_COLUMNS = ("regime_id", "economic_regime")
 
 
@@ -39,11 +40,9 @@ def join_tickers(prices: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def join_calendar(prices: DataFrame, dates: DataFrame) -> DataFrame:
-    """Add calendar attributes, null outside the calendar. Its one row per day is broadcast."""
-    attributes = dates.select(
-        F.col("full_date").alias("price_date"), "date_id", "year", "month", "quarter", "is_weekday"
-    )
-    return prices.join(F.broadcast(attributes), "price_date", "left")
+    """Set calendar attributes, null outside the calendar. Its one row per day is broadcast."""
+    attributes = dates.select(F.col("full_date").alias("price_date"), *_CALENDAR_COLUMNS)
+    return prices.drop(*_CALENDAR_COLUMNS).join(F.broadcast(attributes), "price_date", "left")
 
 
 def dated_facts(prices: DataFrame, dates: DataFrame) -> DataFrame:

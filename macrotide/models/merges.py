@@ -3,35 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.models.bars import BAR_KEY, BAR_VALUES
+from macrotide.models.bars import BAR_KEY, BAR_VALUES, PRECEDENCE
 from macrotide.models.revisions import distinct_releases, first_release, latest_release
 
 
-def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two sets of ``latest_prices``. Only a strictly later load replaces a stored bar.
+def later_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming ``latest_prices`` that are new, or from a strictly later load than the stored.
 
-    ``action`` is 'inserted' for a new bar, 'updated' or 'confirmed' for one replaced by other or
-    by equal values, and otherwise 'kept'. Keys are unique on both sides, so the join is even.
+    ``action`` is 'inserted' for a new bar, and 'updated' or 'confirmed' for one that replaces
+    other or equal values. Keys are unique on both sides, so the join is even.
     """
+    old = F.col("old")
+    same = F.struct(*BAR_VALUES) == F.struct(*(old[name].alias(name) for name in BAR_VALUES))
+    action = F.when(old.isNull(), "inserted").when(same, "confirmed").otherwise("updated")
+    wins = old.isNull() | (F.col("ingested_at") > old["ingested_at"])
+    return _beside_stored(stored, incoming).where(wins).withColumn("action", action).drop("old")
 
-    def packed(bars: DataFrame, name: str) -> DataFrame:
-        version = F.struct(F.struct(*BAR_VALUES).alias("bar"), "ingested_at")
-        return bars.select(*BAR_KEY, version.alias(name))
-
-    both = packed(stored, "old").join(packed(incoming, "new"), list(BAR_KEY), "full")
-    is_later = F.col("new.ingested_at") > F.col("old.ingested_at")
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(is_later & (F.col("new.bar") == F.col("old.bar")), "confirmed")
-        .when(is_later, "updated")
-        .otherwise("kept")
-    )
-    winner = F.when(F.col("action") == "kept", F.col("old")).otherwise(F.col("new"))
-    return (
-        both.withColumn("action", action)
-        .withColumn("winner", winner)
-        .select(*BAR_KEY, "winner.bar.*", "winner.ingested_at", "action")
-    )
+
+def superseding_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming ``latest_prices`` that those rules would pick over the stored version."""
+    wins = F.col("old").isNull() | (F.struct(*PRECEDENCE) > F.col("old"))
+    return _beside_stored(stored, incoming).where(wins).drop("old")
 
 
 def merge_observations(stored: DataFrame, raw_indicators: DataFrame) -> DataFrame:
@@ -61,3 +53,8 @@ def merge_observations(stored: DataFrame, raw_indicators: DataFrame) -> DataFram
         .otherwise("unchanged")
         .alias("action"),
     )
+
+
+def _beside_stored(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    old = stored.select(*BAR_KEY, F.struct(*PRECEDENCE).alias("old"))
+    return incoming.join(old, list(BAR_KEY), "left")

@@ -1,44 +1,56 @@
 """Writing the dated CSV backups, checking that they are there, and restoring from them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import utc_date
 from macrotide.quality.loads import PRICE_FEED, backup_name, check_landed_files
-from macrotide.sources.macro_feed import daily_snapshots
+from macrotide.sources.macro_feed import last_daily_downloads, macro_observations
 from macrotide.storage.warehouse import Warehouse
 
+_RESTORED = "restored"
+
 
 def back_up_macro(warehouse: Warehouse, extracts: DataFrame) -> None:
-    """Save each series' last usable download of each UTC day as that day's backup."""
-    rows = daily_snapshots(extracts)
-    warehouse.macro_backups.write(rows, snapshot_date=utc_date(F.col("ingested_at")))
+    """Save each series' last usable download of each UTC day, unless a later one is saved."""
+    store, chosen = warehouse.macro_backups, []
+    for series, day, (fetched, extract_id) in last_daily_downloads(extracts).collect():
+        place, download = {"series_id": series, "snapshot_date": day}, [fetched, extract_id]
+        saved = store.read_note(**place)
+        if not saved or saved["download"] <= download:
+            chosen.append((place, download))
+    winners = extracts.where(F.col("extract_id").isin([download[1] for _, download in chosen]))
+    store.write(macro_observations(winners), snapshot_date=utc_date(F.col("ingested_at")))
+    for place, download in chosen:
+        store.write_note({"download": download}, **place)
 
 
 def back_up_raw_prices(warehouse: Warehouse) -> None:
-    """Save the whole raw price table as the backup of the UTC day of its latest load."""
-    prices = warehouse.table("stock_prices")
-    (latest_day,) = prices.select(utc_date(F.max("ingested_at"))).first()
-    warehouse.price_backups.write(prices, snapshot_date=F.lit(latest_day).cast("date"))
+    """Save the whole raw price table as the full backup of the UTC day of its latest load."""
+    load_ids = warehouse.raw_prices.load_ids()
+    warehouse.price_backups.write_full(warehouse.loaded("stock_prices", load_ids), load_ids)
 
 
-def restore_day(source: Warehouse, target: Warehouse, day: date) -> None:
-    """Append one day's macro and price backups of ``source`` to the raw tables of ``target``.
+def restore_raw_tables(source: Warehouse, target: Warehouse) -> None:
+    """Fill the raw price and macro tables of an empty ``target`` from the backups of ``source``.
 
-    Restoring the same day again adds nothing.
+    Every backed-up price row comes back as often as it was stored. Of the macro rows, those of
+    each day's last download come back. Each table is restored in one step and only once, so a
+    stopped run can be repeated.
     """
-    of_day, load_id = F.col("snapshot_date") == day, f"restored-{day}"
-    target.raw_indicators.append(source.macro_backups.read().where(of_day), load_id)
-    target.raw_prices.append(source.price_backups.read().where(of_day), load_id)
+    target.require_empty(but_for=_RESTORED)
+    target.raw_indicators.append(source.macro_backups.read(), _RESTORED)
+    target.raw_prices.append(source.price_backups.restored(), _RESTORED)
 
 
 def check_backups(warehouse: Warehouse) -> DataFrame:
     """``check_landed_files`` for the warehouse's own audit log and backup folders."""
-    macro = warehouse.macro_backups.listing().withColumnRenamed("series_id", "feed")
-    prices = warehouse.price_backups.listing().withColumn("feed", F.lit(PRICE_FEED))
-    manifest = macro.unionByName(prices).select(
-        backup_name(F.col("feed"), F.col("snapshot_date")).alias("path"), "size_bytes", "written_at"
+    macro = warehouse.macro_backups.files().withColumnRenamed("series_id", "feed")
+    daily, full = warehouse.price_backups.daily.files(), warehouse.price_backups.full.files()
+    prices = full.unionByName(daily.drop("part")).withColumn("feed", F.lit(PRICE_FEED))
+    manifest = (
+        macro.unionByName(prices)
+        .groupBy(backup_name(F.col("feed"), F.col("snapshot_date")).alias("path"))
+        .agg(F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("written_at"))
     )
     return check_landed_files(warehouse.run_logs.read(), manifest)

@@ -1,5 +1,6 @@
 """Building the star schema from the raw tables, checking it, and setting it up from nothing."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -11,12 +12,17 @@ from macrotide.models.market import DIMENSION_MODELS, FACT_MODEL, STAGING_MODELS
 from macrotide.models.membership import constituent_history
 from macrotide.operators.frames import union_all
 from macrotide.plans.concurrency import run_together
-from macrotide.plans.ingest import ingest_constituents, ingest_macro, ingest_prices
+from macrotide.plans.ingest import ingest_first_constituents, ingest_macro, ingest_prices
+from macrotide.plans.progress import RawExtent, fact_progress
 from macrotide.quality.checks import Check, evaluate_checks
 from macrotide.quality.suite import WAREHOUSE_CHECKS
 from macrotide.reports.performance import sector_returns_by_regime
 from macrotide.storage.warehouse import Warehouse
 
+_logger = logging.getLogger(__name__)
+
+_SETUP_LOAD = "setup"
+
 # Every model in the order of its build, with the column that dates its rows.
 MODEL_DATES = {
     "stage_indicators": "indicator_date",
@@ -41,15 +47,32 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
     return table.read()
 
 
-def build_dimensions(warehouse: Warehouse, market: Market | None = None) -> None:
-    """Store the three dimensions of ``market``, by default the warehouse's own raw tables."""
+def build_dimensions(
+    warehouse: Warehouse, market: Market | None = None, only_changed: bool = False
+) -> None:
+    """Store the three dimensions of ``market``, by default the warehouse's own raw tables.
+
+    With ``only_changed``, the stored companies keep their version if they are still right.
+    """
+    warehouse.keep_settings()
     market = market or Market.of(warehouse.spark, warehouse)
-    builds = (
-        partial(getattr(warehouse, name).replace, market.model(name)) for name in DIMENSION_MODELS
-    )
+    names = list(DIMENSION_MODELS)
+    if only_changed and warehouse.dim_tickers.version().number:
+        old, new = warehouse.dim_tickers.read(), market.dim_tickers
+        if old.exceptAll(new).union(new.exceptAll(old)).isEmpty():
+            names.remove("dim_tickers")
+    builds = (partial(getattr(warehouse, name).replace, market.model(name)) for name in names)
     run_together(warehouse.spark, *builds)
 
 
+def report_calendar_overrun(warehouse: Warehouse) -> int:
+    """Count the stored fact rows past the calendar's end, and log a warning if there are any."""
+    outside = read_model(warehouse, FACT_MODEL).where(F.col("year").isNull()).count()
+    if outside:
+        _logger.warning("%d fact rows are past the calendar's end and in no report", outside)
+    return outside
+
+
 def facts_for(warehouse: Warehouse, staged_prices: DataFrame) -> DataFrame:
     """Fact rows for staged bars, from the dimensions as stored now and laid out for storing.
 
@@ -75,9 +98,12 @@ def build_warehouse(warehouse: Warehouse) -> DataFrame:
 
     A table's previous build stays readable until its new one is complete.
     """
-    market = Market.of(warehouse.spark, warehouse)
+    extent = RawExtent.of(warehouse)
+    market = extent.market(warehouse)
     build_dimensions(warehouse, market)
-    warehouse.fct_stock_performance.replace(facts_for(warehouse, market.stage_prices))
+    facts = facts_for(warehouse, market.stage_prices)
+    warehouse.fct_stock_performance.replace(facts, fact_progress(warehouse, extent))
+    report_calendar_overrun(warehouse)
     published = publish_views(warehouse)
     return union_all(
         published[name].agg(
@@ -107,12 +133,15 @@ def set_up_from_feeds(warehouse: Warehouse, read_feed: Callable[[str], DataFrame
     """Load all feeds, build and check the models, and report sector returns by regime.
 
     Failed checks are kept in the warehouse's quality results and do not withhold the report.
+    A repeated run loads nothing twice, and a warehouse that was filled otherwise is refused.
     """
+    warehouse.require_empty(but_for=_SETUP_LOAD)
+    prices = read_feed("price_extracts"), read_feed("symbol_universe")
     run_together(
         warehouse.spark,
-        partial(ingest_macro, warehouse, read_feed("macro_extracts")),
-        partial(ingest_prices, warehouse, *map(read_feed, ["price_extracts", "symbol_universe"])),
-        partial(ingest_constituents, warehouse, read_feed("constituent_pages"), allow_empty=True),
+        partial(ingest_macro, warehouse, read_feed("macro_extracts"), _SETUP_LOAD),
+        partial(ingest_prices, warehouse, *prices, _SETUP_LOAD),
+        partial(ingest_first_constituents, warehouse, read_feed("constituent_pages")),
     )
     build_warehouse(warehouse)
     check_warehouse(warehouse)

@@ -1,46 +1,41 @@
 """Keeping stored tables current by working only on what new loads touch."""
 
-from datetime import UTC, datetime, timedelta
-from functools import partial
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrotide.functions.dates import month_start
 from macrotide.models.bars import latest_prices
-from macrotide.models.fact import assign_regimes
+from macrotide.models.fact import assign_regimes, join_calendar
 from macrotide.models.market import Market
-from macrotide.models.merges import merge_bars, merge_observations
+from macrotide.models.merges import later_bars, merge_observations
 from macrotide.models.staging import clean_prices, stage_prices
-from macrotide.plans.build import build_dimensions, facts_for
-from macrotide.plans.concurrency import run_together
+from macrotide.plans.build import build_dimensions, facts_for, report_calendar_overrun
+from macrotide.plans.progress import EPOCH, RawExtent, fact_progress
+from macrotide.rules import HISTORY_START
 from macrotide.sources.macro_feed import macro_observations
 from macrotide.sources.price_feed import price_bars
+from macrotide.storage.scratch import materialize
+from macrotide.storage.upserts import WRITTEN_IN
+from macrotide.storage.versions import Version
 from macrotide.storage.warehouse import Warehouse
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_APPENDED_TABLES = ("stock_prices", "economic_indicators")
-_NOTHING = {"rows": 0, "through_micros": None}
-
 
 def upsert_prices(warehouse: Warehouse, raw_bars: DataFrame) -> None:
-    """Merge raw bars into the table of current prices, rewriting only the periods they touch.
+    """Merge raw bars into the table of current prices, writing only the bars that win.
 
-    The merge shows in one step or not at all, and repeating it changes no bar.
+    The merge shows in one step or not at all, and repeating it writes no bar.
     """
-    table = warehouse.current_prices
-    this_version = F.lit(table.version().number + 1)
-    table.merge(
-        latest_prices(clean_prices(raw_bars)),
-        lambda stored, new: merge_bars(stored, new).withColumn("written_in_version", this_version),
-    )
+    warehouse.current_prices.merge(latest_prices(clean_prices(raw_bars)), later_bars)
 
 
 def merged_prices(warehouse: Warehouse) -> DataFrame:
     """The table of current prices, with the ``action`` that the last merge took on each bar."""
     table = warehouse.current_prices
-    rewritten = F.col("written_in_version") == table.version().number
-    action = F.when(rewritten, F.col("action")).otherwise("kept")
-    return table.read().withColumn("action", action).drop("written_in_version")
+    version = table.version()
+    action = F.when(F.col(WRITTEN_IN) == version.number, F.col("action")).otherwise("kept")
+    return table.read(version).withColumn("action", action).drop(WRITTEN_IN)
 
 
 def upsert_indicators(warehouse: Warehouse, raw_indicators: DataFrame) -> None:
@@ -62,76 +57,88 @@ def merge_macro_feed(warehouse: Warehouse, extracts: DataFrame) -> None:
     upsert_indicators(warehouse, macro_observations(extracts))
 
 
-def last_load_time(raw: DataFrame) -> datetime | None:
-    """The greatest ``ingested_at`` of a raw table, or None if it is empty."""
-    (micros,) = raw.select(F.unix_micros(F.max("ingested_at"))).first()
-    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+def latest_time(rows: DataFrame, column: str) -> datetime | None:
+    """The greatest value of a timestamp column, or None if there is none."""
+    (micros,) = rows.select(F.unix_micros(F.max(column))).first()
+    return None if micros is None else EPOCH + timedelta(microseconds=micros)
 
 
-def refresh_fact(warehouse: Warehouse, up_to: datetime | None = None) -> None:
+def refresh_fact(warehouse: Warehouse, up_to: datetime | None = None) -> int:
     """Bring the stored fact in line with the raw rows loaded so far, or until ``up_to``.
 
-    Bars loaded since the last refresh are appended whatever their dates, and stored periods in
-    which a regime has changed are relabelled; no other fact row is touched. The record of how far
-    the raw tables were applied is published in the same step as the rows, so a stopped refresh
-    can simply be run again. The result always equals a full build: when the companies or the
-    calendar changed, or bars arrived stamped before that record, the fact is built in full.
+    Bars loaded since the last build or refresh are appended whatever their dates. A stored period
+    is rewritten only if its regime or its place in the calendar has changed, or the listing of a
+    ticker in it. The record of what was applied is published in the same step as the rows, so a
+    stopped refresh can simply be run again. The result always equals a full build, which is done
+    the first time and when raw rows that were applied have changed or are now left out.
+
+    Returns the number of fact rows outside the calendar.
     """
-    raw = warehouse.raw_tables()
-    if up_to is not None:
-        raw |= {name: raw[name].where(F.col("ingested_at") <= up_to) for name in _APPENDED_TABLES}
-    build_dimensions(warehouse, Market(warehouse.spark, raw.get, warehouse.calendar_end))
+    extent = RawExtent.of(warehouse, up_to)
+    market = extent.market(warehouse)
+    build_dimensions(warehouse, market, only_changed=True)
 
     table = warehouse.fct_stock_performance
-    base = table.version()
-    applied = base.progress
-    (prices, only_later_bars), (indicators, _), companies, regimes = run_together(
-        warehouse.spark,
-        *(partial(_extent, raw[name], applied.get(name, _NOTHING)) for name in _APPENDED_TABLES),
-        partial(_company_checksum, warehouse.dim_tickers.read()),
-        partial(_labels_by_month, warehouse.dim_economic_regime.read()),
-    )
-    target = {
-        "stock_prices": prices,
-        "economic_indicators": indicators,
-        "dimensions": [companies, warehouse.calendar_end.isoformat()],
-        "regimes": regimes,
-    }
-    if applied == target:
-        return
-    if not only_later_bars or applied.get("dimensions") != target["dimensions"]:
-        table.replace(facts_for(warehouse, stage_prices(raw["stock_prices"])), target)
-        return
-    changed_months = {month for month, _ in applied["regimes"].items() ^ regimes.items()}
-    new_bars = _loaded_after(raw["stock_prices"], applied["stock_prices"])
-    added = facts_for(warehouse, stage_prices(new_bars))
-
-    def relabel_and_add(stored: DataFrame) -> DataFrame:
-        return assign_regimes(stored, warehouse.dim_economic_regime.read()).unionByName(added)
-
-    table.rewrite(base, changed_months, relabel_and_add, target)
+    base, target = table.version(), fact_progress(warehouse, extent)
+    if not base.progress or not extent.includes(RawExtent(**base.progress["raw"])):
+        table.replace(facts_for(warehouse, market.stage_prices), target)
+    elif base.progress != target:
+        _apply_changes(warehouse, market, base, target)
+    return report_calendar_overrun(warehouse)
 
 
-def _loaded_after(raw: DataFrame, extent: dict) -> DataFrame:
-    if extent["through_micros"] is None:
-        return raw
-    return raw.where(F.col("ingested_at") > F.timestamp_micros(F.lit(extent["through_micros"])))
-
-
-def _extent(raw: DataFrame, applied: dict) -> tuple[dict, bool]:
-    """A raw table's size and last load time, and whether later loads explain all its growth."""
-    later = _loaded_after(raw, applied)
-    later_rows, through = later.select(F.count("*"), F.unix_micros(F.max("ingested_at"))).first()
-    rows = raw.count() if applied["rows"] else later_rows
-    extent = {"rows": rows, "through_micros": through if later_rows else applied["through_micros"]}
-    return extent, applied["rows"] + later_rows == rows
-
-
-def _company_checksum(tickers: DataFrame) -> str:
-    row_hash = F.xxhash64(F.to_json(F.struct("ticker", "sector", "company_name")))
-    return str(tickers.agg(F.sum(row_hash.cast("decimal(38)"))).first()[0])
+def extend_calendar(warehouse: Warehouse, last_day: date) -> int:
+    """Make ``last_day`` the end of the warehouse's calendar, for this and all later builds.
 
+    The calendar dimension and the fact are refreshed, which rewrites only the periods between the
+    old end and the new. Returns the number of fact rows that still lie outside the calendar.
+    """
+    if last_day < HISTORY_START:
+        raise ValueError(f"the calendar starts on {HISTORY_START}")
+    warehouse.keep_settings(calendar_end=last_day + timedelta(days=1))
+    return refresh_fact(warehouse)
+
+
+def _apply_changes(warehouse: Warehouse, market: Market, base: Version, target: dict) -> None:
+    table, applied = warehouse.fct_stock_performance, base.progress
+    months = {month for month, _ in applied["regimes"].items() ^ target["regimes"].items()}
+    months |= _months_between(applied["calendar_end"], target["calendar_end"])
+    new_bars = RawExtent(**target["raw"]).bars_since(RawExtent(**applied["raw"]), warehouse)
+    staged = stage_prices(new_bars)
+
+    # A listing can multiply a ticker's rows, so those are made anew from all its raw bars.
+    relisted = _relisted_tickers(warehouse, base)
+    holding = table.read(base).join(relisted, "ticker", "left_semi")
+    held = holding.select(month_start("price_date").cast("string")).distinct().collect()
+    if held:
+        months |= {month for (month,) in held}
+        anew = market.stage_prices.join(relisted, "ticker", "left_semi")
+        staged = staged.join(relisted, "ticker", "left_anti").unionByName(anew)
 
-def _labels_by_month(regimes: DataFrame) -> dict[str, str]:
-    months = regimes.where(F.col("month").isNotNull())
-    return dict(months.select(F.col("month").cast("string"), "economic_regime").collect())
+    def relabel_and_add(stored: DataFrame) -> DataFrame:
+        others = stored.join(relisted, "ticker", "left_anti")
+        dated = join_calendar(others, warehouse.dim_dates.read())
+        relabelled = assign_regimes(dated, warehouse.dim_economic_regime.read())
+        return relabelled.unionByName(facts_for(warehouse, staged))
+
+    table.rewrite(base, months, relabel_and_add, target)
+
+
+def _relisted_tickers(warehouse: Warehouse, base: Version) -> DataFrame:
+    """The tickers whose listings may differ from those that a version of the fact was built on."""
+    companies, then = warehouse.dim_tickers, Version(**base.progress["companies"])
+    if then == companies.version():
+        return companies.read().select("ticker").limit(0)
+    if not companies.holds(then):
+        return warehouse.fct_stock_performance.read(base).select("ticker").distinct()
+    now = companies.read().withColumn("times", F.lit(1))
+    both = now.unionByName(companies.read(then).withColumn("times", F.lit(-1)))
+    balance = both.groupBy("ticker", "sector", "company_name").agg(F.sum("times").alias("times"))
+    return materialize(balance.where("times != 0").select("ticker").distinct(), "relisted")
+
+
+def _months_between(one_end: str, other_end: str) -> set[str]:
+    """The months with a day that is in just one of two calendars."""
+    start, end = sorted(map(date.fromisoformat, (one_end, other_end)))
+    days = (start + timedelta(days=offset) for offset in range((end - start).days))
+    return {day.replace(day=1).isoformat() for day in days}

@@ -7,7 +7,6 @@ Macro data and prices are appended, so loading the same downloads twice repeats
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import utc_date
 from macrotide.operators.frames import cached
 from macrotide.plans.backups import back_up_macro
 from macrotide.sources.constituent_feed import current_members
@@ -36,13 +35,15 @@ def ingest_prices(
 
     Whatever is discarded goes to the quarantine table under the same load id.
     """
-    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line"))
-    with cached(judge_lines(extracts, universe).withColumn("line", rejected_text)) as judged:
-        bars = accepted_bars(judged)
-        warehouse.price_backups.write(bars, snapshot_date=utc_date(F.col("ingested_at")))
-        load_id = load_id or new_load_id()
-        warehouse.price_rejects.append(rejected_lines(judged), load_id)
-        return warehouse.raw_prices.append(bars, load_id)
+    load_id = load_id or new_load_id()
+    if not warehouse.price_backups.has_load(load_id):
+        rejected_text = F.when(F.col("reason").isNotNull(), F.col("line"))
+        with cached(judge_lines(extracts, universe).withColumn("line", rejected_text)) as judged:
+            parts = warehouse.price_backups.write_daily(accepted_bars(judged))
+            warehouse.price_rejects.append(rejected_lines(judged), load_id)
+            warehouse.raw_prices.append(accepted_bars(judged), load_id)
+            warehouse.price_backups.record_load(load_id, parts)
+    return warehouse.raw_prices.read([load_id])
 
 
 def ingest_constituents(
@@ -57,3 +58,9 @@ def ingest_constituents(
             raise EmptyFeedError("no saved page has a usable table of members")
         warehouse.raw_constituents.replace(members)
     return warehouse.raw_constituents.read()
+
+
+def ingest_first_constituents(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Load the members into a warehouse that has none. Stored members are left as they are."""
+    if warehouse.table("index_constituents").isEmpty():
+        ingest_constituents(warehouse, pages, allow_empty=True)

@@ -1,12 +1,12 @@
 """The batch jobs, each run on the tables of an input folder in a new scratch warehouse."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.operators.frames import literal_frame
-from macrotide.plans import backups, build, incremental, ingest, refresh, rehearsals
+from macrotide.plans import backups, build, incremental, ingest, maintenance, refresh, rehearsals
 from macrotide.sources.price_feed import judge_lines, rejected_lines
 from macrotide.sources.tables import read_table
 from macrotide.storage.warehouse import Warehouse
@@ -46,7 +46,7 @@ def backup_restore_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Save the whole raw price table as one day's CSV backup and read it back."""
     warehouse = Warehouse.scratch(spark, history=folder)
     backups.back_up_raw_prices(warehouse)
-    return warehouse.price_backups.read()
+    return warehouse.price_backups.full.read()
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +95,24 @@ def upsert_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.current_indicators.read()
 
 
+def extend_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Move a stored warehouse's calendar on to the end of 2027; the bars that it takes in."""
+    warehouse = Warehouse.scratch(spark, history=folder)
+    ingest.ingest_prices(warehouse, *_price_feed(spark, folder))
+    return rehearsals.rehearse_extension(warehouse, date(2027, 12, 31))
+
+
+def recover_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild a warehouse from a full backup and those of later loads; the rows that came back."""
+    lost, recovered = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    return rehearsals.rehearse_recovery(lost, recovered, partial(read_table, spark, folder))
+
+
+def compact_raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the raw tables without the reloads that changed nothing; rows before and after."""
+    return maintenance.compact_raw_history(Warehouse.scratch(spark, history=folder))
+
+
 def _price_feed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "price_extracts"), read_table(spark, folder, "symbol_universe")
 

@@ -118,7 +118,8 @@ class DailyRefresh:
         return ingest_constituents(self.warehouse, self.read_feed("constituent_pages")).count()
 
     def _find_backup(self) -> None:
-        if not self.warehouse.macro_backups.holds(self.run_day, series_id=POLICY_RATE):
+        backups = self.warehouse.macro_backups
+        if not backups.holds(series_id=POLICY_RATE, snapshot_date=self.run_day):
             raise GateError(f"there is no {POLICY_RATE} backup for {self.run_day}")
 
     def _count_all(self) -> None:

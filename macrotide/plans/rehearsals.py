@@ -1,15 +1,21 @@
 """Rehearsals that show, on a spare warehouse, what the stateful jobs do to stored tables."""
 
+from collections.abc import Callable
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import month_start
-from macrotide.functions.numeric import pooled_return, return_totals
-from macrotide.operators.frames import literal_frame
-from macrotide.plans.incremental import last_load_time, refresh_fact
+from macrotide.functions.dates import month_start, utc_date
+from macrotide.functions.numeric import annualized, pooled_return, return_totals
+from macrotide.operators.frames import literal_frame, union_all
+from macrotide.plans.backups import back_up_raw_prices
+from macrotide.plans.build import build_warehouse
+from macrotide.plans.incremental import extend_calendar, latest_time, refresh_fact
+from macrotide.plans.ingest import ingest_first_constituents, ingest_macro, ingest_prices
+from macrotide.plans.maintenance import recover_warehouse
+from macrotide.plans.progress import EPOCH
 from macrotide.plans.refresh import DailyRefresh
 from macrotide.quality.loads import table_row_counts
 from macrotide.rules import SKIPPED
@@ -56,7 +62,7 @@ def replay_recent_loads(warehouse: Warehouse, span: timedelta = timedelta(days=9
     """Build the fact as it stood ``span`` before the last price load, refresh it incrementally,
     and compare each month's stored rows before and after.
     """
-    last_load = last_load_time(warehouse.table("stock_prices"))
+    last_load = latest_time(warehouse.table("stock_prices"), "ingested_at")
     refresh_fact(warehouse, up_to=last_load and last_load - span)
     before = warehouse.fct_stock_performance.read().withColumn("is_after", F.lit(False))
     refresh_fact(warehouse)
@@ -76,3 +82,66 @@ def replay_recent_loads(warehouse: Warehouse, span: timedelta = timedelta(days=9
             pooled_return(is_after).alias("mean_return_pct"),
         )
     )
+
+
+def rehearse_extension(warehouse: Warehouse, last_day: date) -> DataFrame:
+    """Build the warehouse, extend its calendar, and compare each year and sector before and after."""
+    build_warehouse(warehouse)
+    before = warehouse.fct_stock_performance.read().withColumn("is_after", F.lit(False))
+    extend_calendar(warehouse, last_day)
+    after = warehouse.fct_stock_performance.read().withColumn("is_after", F.lit(True))
+
+    def total(column: str, where: Column) -> Column:
+        return F.sum(F.when(where, F.col(column)).otherwise(0))
+
+    is_after, is_weekday = F.col("is_after"), F.col("is_weekday")
+    outside = F.count_if(F.col("date_id").isNull()).alias("outside")
+    return (
+        before.unionByName(after)
+        .groupBy(F.year("price_date").cast("bigint").alias("year"), "sector", is_after, is_weekday)
+        .agg(F.count("*").alias("rows"), outside, *return_totals())
+        .groupBy("year", "sector")
+        .agg(
+            total("rows", is_after).alias("fact_rows"),
+            total("outside", ~is_after).alias("outside_before"),
+            total("outside", is_after).alias("outside_after"),
+            annualized(pooled_return(~is_after & is_weekday)).alias("return_before"),
+            annualized(pooled_return(is_after & is_weekday)).alias("return_after"),
+        )
+    )
+
+
+def rehearse_recovery(
+    lost: Warehouse,
+    recovered: Warehouse,
+    read_input: Callable[[str], DataFrame],
+    backup_age: timedelta = timedelta(hours=1),
+) -> DataFrame:
+    """Fill one empty warehouse, recover it into another, and count both's raw rows by load day.
+
+    The first starts from the input's raw prices and loads all feeds. It takes a full backup of
+    its prices ``backup_age`` before their last download, so that the recovery needs both kinds.
+    """
+    extracts, universe = read_input("price_extracts"), read_input("symbol_universe")
+    early = F.col("fetched_at") <= (latest_time(extracts, "fetched_at") or EPOCH) - backup_age
+    lost.raw_prices.append(read_input("stock_prices"))
+    ingest_prices(lost, extracts.where(early), universe)
+    back_up_raw_prices(lost)
+    ingest_prices(lost, extracts.where(~early), universe)
+    ingest_macro(lost, read_input("macro_extracts"))
+    ingest_first_constituents(lost, read_input("constituent_pages"))
+    recover_warehouse(lost, recovered, read_input("constituent_pages"))
+
+    stamps = union_all(
+        rows.select(
+            F.lit(name).alias("table_name"),
+            utc_date(F.col("ingested_at")).alias("load_date"),
+            F.lit(warehouse is recovered).alias("is_recovered"),
+        )
+        for warehouse in (lost, recovered)
+        for name, rows in warehouse.raw_tables().items()
+    )
+    return stamps.groupBy("table_name", "load_date").agg(
+        F.count_if(~F.col("is_recovered")).alias("rows_before"),
+        F.count_if("is_recovered").alias("rows_recovered"),
+    )

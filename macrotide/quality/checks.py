@@ -8,17 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.operators.frames import union_all
-from macrotide.operators.joins import join_lookup
 
 ModelReader = Callable[[str], DataFrame]
 
+# A model may be read in condensed form, with two more columns: the number of rows that each row
+# stands for, and whether it is known to share its unique values with no other.
+ROWS, ALONE = "_rows", "_alone"
+
 
 @dataclass(frozen=True)
 class Check:
     """An assertion about one column of one model.
 
-    A check either counts failing rows, or distinct failing values. In the second case a value
-    fails when more than ``tolerated`` rows with it are ``suspect``.
+    A value fails when more than ``tolerated`` rows with it are ``suspect``. A check either counts
+    the rows of the failing values, or those values.
     """
 
     model: str
@@ -28,10 +31,6 @@ class Check:
     counts_rows: ClassVar[bool] = False
     tolerated: ClassVar[int] = 0
 
-    def prepare(self, rows: DataFrame, read_model: ModelReader) -> DataFrame:
-        """Add whatever ``suspect`` needs to the model's rows, without changing their number."""
-        return rows
-
     def suspect(self) -> Column:
         """Whether a row counts against the assertion."""
         raise NotImplementedError
@@ -56,7 +55,7 @@ class Unique(Check):
     tolerated = 1
 
     def suspect(self) -> Column:
-        return F.col(self.column).isNotNull()
+        return ~F.col(ALONE) & F.col(self.column).isNotNull()
 
 
 @dataclass(frozen=True)
@@ -81,17 +80,8 @@ class Relationship(Check):
     name = "relationships"
     counts_rows = True
 
-    @property
-    def _parent_key(self) -> str:
-        return f"_{self.column}_in_{self.parent_model}_{self.parent_column}"
-
-    def prepare(self, rows: DataFrame, read_model: ModelReader) -> DataFrame:
-        keys = read_model(self.parent_model).select(self.parent_column).distinct()
-        matches = F.col(self.column) == F.col(self._parent_key)
-        return join_lookup(rows, keys.toDF(self._parent_key), matches, "left")
-
     def suspect(self) -> Column:
-        return F.col(self.column).isNotNull() & F.col(self._parent_key).isNull()
+        return F.col(self.column).isNotNull()
 
 
 def evaluate_checks(read_model: ModelReader, checks: Sequence[Check]) -> DataFrame:
@@ -139,29 +129,39 @@ def failing_rows(rows: DataFrame, checks: Sequence[NotNull]) -> DataFrame:
 def _offences(read_model: ModelReader, checks: Sequence[Check]) -> DataFrame:
     """Failing values with their ``occurrences``, for all checks in one shuffle.
 
-    A check that counts rows has a single null value, so its rows are summed before the shuffle.
+    Rows are summed per value before it. The parent's values of a ``Relationship`` join the same
+    shuffle, and excuse the rows that they meet there.
     """
     models = dict.fromkeys(check.model for check in checks)
+    suspects = [_suspects(read_model(model), model, checks) for model in models]
+    excuses = [
+        read_model(check.parent_model).select(
+            F.lit(number).alias("check_no"),
+            F.col(check.parent_column).cast("string").alias("failing_value"),
+            F.lit(0).alias(ROWS),
+            F.lit(True).alias("excused"),
+        )
+        for number, check in enumerate(checks)
+        if isinstance(check, Relationship)
+    ]
     return (
-        union_all(_suspects(read_model, model, checks) for model in models)
+        union_all(suspects + excuses)
         .groupBy("check_no", "failing_value")
-        .agg(F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > _declared(checks, "tolerated"))
+        .agg(F.sum(ROWS).alias("occurrences"), F.bool_or("excused").alias("excused"))
+        .where(~F.col("excused") & (F.col("occurrences") > _declared(checks, "tolerated")))
     )
 
 
-def _suspects(read_model: ModelReader, model: str, checks: Sequence[Check]) -> DataFrame:
-    rows = read_model(model)
+def _suspects(rows: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
+    if ROWS not in rows.columns:
+        rows = rows.withColumns({ROWS: F.lit(1), ALONE: F.lit(False)})
     entries = []
     for number, check in enumerate(checks):
         if check.model == model:
-            rows = check.prepare(rows, read_model)
-            value = F.lit(None) if check.counts_rows else F.col(check.column)
-            entry = F.struct(
-                F.lit(number).alias("check_no"), value.cast("string").alias("failing_value")
-            )
-            entries.append(F.when(check.suspect(), entry))
-    return rows.select(F.inline(F.array(*entries))).where(F.col("check_no").isNotNull())
+            value = F.col(check.column).cast("string").alias("failing_value")
+            entries.append(F.when(check.suspect(), F.struct(F.lit(number).alias("check_no"), value)))
+    listed = rows.select(F.inline(F.array(*entries)), ROWS, F.lit(False).alias("excused"))
+    return listed.where(F.col("check_no").isNotNull())
 
 
 def _declared(checks: Sequence[Check], attribute: str) -> Column:

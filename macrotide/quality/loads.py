@@ -1,14 +1,17 @@
 """Whether the raw tables and their backups are complete and current."""
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
+from macrotide.functions.dates import utc_date
 from macrotide.functions.labels import distinct_sketch, lookup
 from macrotide.operators.frames import union_all
 from macrotide.rules import ROW_FLOORS, SERIES_IDS
+from macrotide.storage.scratch import materialize
 
 PRICE_FEED = "stocks"
 
@@ -63,6 +66,29 @@ def check_landed_files(logs: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def download_account(
+    extracts: DataFrame, backups: DataFrame, loaded: DataFrame, rejects: DataFrame
+) -> DataFrame:
+    """Per symbol and UTC fetch day: its downloads, and the rows that each store holds of them."""
+    downloads = extracts.select("extract_id", "ticker", F.col("fetched_at").alias("ingested_at"))
+    quarantined = rejects.groupBy("extract_id").agg(
+        F.count_if(F.col("line_no") == 0).alias("refused_extracts"),
+        F.count_if(F.col("line_no") > 0).alias("rejected_lines"),
+    )
+    stores = {
+        "extracts": downloads.join(quarantined, "extract_id", "left"),
+        "backup_rows": backups.select("ticker", "ingested_at"),
+        "loaded_rows": loaded.select("ticker", "ingested_at"),
+    }
+    marked = (rows.withColumn(name, F.lit(1)) for name, rows in stores.items())
+    counts = [*stores, "refused_extracts", "rejected_lines"]
+    return (
+        functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+        .groupBy("ticker", utc_date(F.col("ingested_at")).alias("fetch_date"))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    )
+
+
 def source_freshness(raw_indicators: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """Per series and symbol: its rows, dates and loads, and how far it trails its own feed."""
     macro = _freshness(raw_indicators, "macro", F.col("series_id"))
@@ -78,22 +104,27 @@ def _freshness(raw: DataFrame, feed: str, key: Column) -> DataFrame:
     dated = raw.select(key.alias("feed_key"), "date", "ingested_at").dropna(
         subset=["feed_key", "date"]
     )
-    newest_in_feed = dated.agg(F.max("date")).scalar()
-    return (
-        dated.groupBy("feed_key")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("date").alias("dates"),
-            F.count_distinct("ingested_at").alias("loads"),
-            F.max("date").alias("last_date"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
-        .select(
-            F.lit(feed).alias("feed"),
-            "*",
-            F.datediff(newest_in_feed, "last_date").cast("bigint").alias("days_behind"),
-        )
+    # Each load's days are first packed into bits, 64 to a row, and only those rows are regrouped.
+    day_bit = F.expr("shiftleft(1L, pmod(unix_date(date), 64))")
+    span = F.shiftright(F.unix_date("date"), 6).alias("span")
+    packed = dated.groupBy("feed_key", "ingested_at", span).agg(
+        F.count("*").alias("rows"), F.bit_or(day_bit).alias("days"), F.max("date").alias("last")
+    )
+    sets = [["feed_key", "span"], ["feed_key", "ingested_at"]]
+    regrouped = packed.groupingSets(sets, "feed_key", "span", "ingested_at").agg(
+        F.sum("rows").alias("rows"), F.bit_or("days").alias("days"), F.max("last").alias("last")
+    )
+    by_span = F.col("span").isNotNull()
+    per_key = regrouped.groupBy("feed_key").agg(
+        F.sum(F.when(by_span, F.col("rows"))).alias("row_count"),
+        F.sum(F.when(by_span, F.bit_count("days"))).alias("dates"),
+        F.count("ingested_at").alias("loads"),
+        F.max("last").alias("last_date"),
+        F.max("ingested_at").alias("last_ingested_at"),
     )
+    per_key = materialize(per_key, "freshness")
+    behind = F.datediff(per_key.agg(F.max("last_date")).scalar(), "last_date")
+    return per_key.select(F.lit(feed).alias("feed"), "*", behind.cast("bigint").alias("days_behind"))
 
 
 def _profile(table_name: str, rows: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from macrotide.models.fact import join_tickers
 from macrotide.models.market import FACT_MODEL, Market
 from macrotide.quality import checks, loads, prices
+from macrotide.quality.condensed import condensed_models
 from macrotide.quality.suite import WAREHOUSE_CHECKS, declared_checks
 from macrotide.schemas import INPUT_TABLES, RAW_TABLES
-from macrotide.sources.tables import Source, read_table
+from macrotide.sources.tables import Source, TableStore, read_table
 
 
 def run_quality_suite(spark: SparkSession, source: Source) -> DataFrame:
     """The number of failures of each of the warehouse's 33 declared assertions."""
-    return checks.evaluate_checks(Market.of(spark, source).model, WAREHOUSE_CHECKS)
+    return checks.evaluate_checks(condensed_models(Market.of(spark, source)), WAREHOUSE_CHECKS)
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,7 +27,7 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
 def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """The key values that break a uniqueness assertion, with how often each occurs."""
     market = Market.of(spark, source)
-    return checks.failing_values(market.model, declared_checks(checks.Unique))
+    return checks.failing_values(condensed_models(market), declared_checks(checks.Unique))
 
 
 def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,8 +49,9 @@ def ticker_alias_matches(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of rows of every feed, raw table and log."""
-    return loads.table_row_counts({name: read_table(spark, source, name) for name in INPUT_TABLES})
+    """The number of rows of every feed, raw table and log that the source has."""
+    names = source.table_names() if isinstance(source, TableStore) else INPUT_TABLES
+    return loads.table_row_counts({name: read_table(spark, source, name) for name in names})
 
 
 def check_min_rows(spark: SparkSession, source: Source) -> DataFrame:

@@ -153,7 +153,7 @@ CURRENT_PRICES = columns(
     volume=BIGINT,
     ingested_at=TIMESTAMP,
 )
-MERGED_PRICES = extended(CURRENT_PRICES, action=STRING, written_in_version=BIGINT)
+MERGED_PRICES = extended(CURRENT_PRICES, action=STRING)
 MERGED_INDICATORS = columns(
     series_id=STRING,
     date=DATE,

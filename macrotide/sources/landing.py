@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.schemas import INPUT_TABLES
+from macrotide.storage.files import Folder
 
 # The folder under the landing area that holds each feed's files.
 FEED_FOLDERS = {
@@ -26,10 +27,14 @@ def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
     schema = INPUT_TABLES[name]
     if name == "symbol_universe":
         return spark.read.schema(schema).json(f"{landing}/{_UNIVERSE_FILE}", mode="FAILFAST")
+    folder = Folder(spark, f"{landing}/{FEED_FOLDERS[name]}")
     # Unlike the text reader, this one does not need a whole file to be valid UTF-8.
-    files = spark.read.format("binaryFile").load(
-        f"{landing}/{FEED_FOLDERS[name]}", recursiveFileLookup=True
-    )
+    files = spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
+    # Spark's readers pass over files without a byte, but those are failed downloads to report.
+    if empty := folder.empty_files("*/*"):
+        listed = spark.createDataFrame(empty, "path string, millis bigint")
+        blank = listed.select("path", F.timestamp_millis("millis"), F.lit(0), F.lit(b""))
+        files = files.union(blank)
     return files.select(
         F.xxhash64("path"),
         F.element_at(F.split("path", "/"), -2),

@@ -15,7 +15,6 @@ from macrotide.functions.dates import utc_date
 from macrotide.functions.numeric import is_finite
 from macrotide.functions.parsing import decimal_number, iso_date, text_lines
 from macrotide.operators.frames import spread, with_computed
-from macrotide.operators.ranking import first_per_group
 from macrotide.rules import HISTORY_START, SERIES_IDS
 
 
@@ -26,21 +25,20 @@ def macro_observations(
     return _observations(spread(extracts.where(F.col("series_id").isin(*series))), start)
 
 
-def daily_snapshots(
+def last_daily_downloads(
     extracts: DataFrame, series: Sequence[str] = SERIES_IDS, start: date = HISTORY_START
 ) -> DataFrame:
-    """The ``macro_observations`` of each series' last usable download of each UTC day.
+    """Per series and UTC ``day``, its last usable ``download``: fetch time in microseconds, and id.
 
     Each download holds the whole history, so this one is all that a day's backup needs. An error
     page fetched later in the day does not displace it.
     """
     has_data = F.exists(_data_lines(), lambda line: _is_usable(*_date_and_value(line), start))
-    last_of_day = first_per_group(
-        extracts.where(F.col("series_id").isin(*series) & has_data),
-        keys=["series_id", utc_date(F.col("fetched_at"))],
-        order=[F.desc("fetched_at"), F.desc("extract_id")],
+    return (
+        extracts.where(F.col("series_id").isin(*series) & has_data)
+        .groupBy("series_id", utc_date(F.col("fetched_at")).alias("day"))
+        .agg(F.max(F.array(F.unix_micros("fetched_at"), "extract_id")).alias("download"))
     )
-    return _observations(last_of_day, start)
 
 
 def download_audit(

@@ -78,8 +78,9 @@ def judge_lines(extracts: DataFrame, universe: DataFrame, start: date = HISTORY_
 
 
 def accepted_bars(judged: DataFrame) -> DataFrame:
-    """The raw price rows among ``judge_lines``, repeats included."""
-    return judged.where(F.col("reason").isNull()).select("ticker", *_FIELD_READERS, "ingested_at")
+    """The raw price rows among ``judge_lines``, repeats included, and the download of each."""
+    accepted = judged.where(F.col("reason").isNull())
+    return accepted.select("ticker", *_FIELD_READERS, "ingested_at", "extract_id")
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 def price_bars(extracts: DataFrame, universe: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """The raw price rows that the downloads of the universe's symbols hold."""
-    return accepted_bars(judge_lines(extracts, universe, start))
+    return accepted_bars(judge_lines(extracts, universe, start)).drop("extract_id")
 
 
 def symbol_load_report(extracts: DataFrame, universe: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ class TableStore(Protocol):
     def table(self, name: str) -> DataFrame:
         """The rows of an input table."""
 
+    def table_names(self) -> list[str]:
+        """The input tables that it has."""
+
 
 Source = str | TableStore
 

@@ -1,7 +1,7 @@
 """Dated CSV backups of raw rows, from which every value comes back exactly."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,17 +26,28 @@ _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A file whose values may hold line breaks cannot be split, so none may grow large.
 _ROWS_PER_FILE = 1_000_000
 
+_NOTE = "_note.json"
 _FILES = columns(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BinaryType())
 
 
 class CsvBackup:
-    """Backups of one raw table: a folder of CSV files per ``snapshot_date`` and value of ``by``."""
+    """Backups of one raw table: a folder of CSV files per value of the ``partitions``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, by: Sequence[str] = ()):
+    Those are ``snapshot_date`` and any of the table's columns. Methods that take a ``place`` need
+    a value for each of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partitions: Sequence[str] = ("snapshot_date",),
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._partitions = [*by, "snapshot_date"]
+        self._partitions = list(partitions)
 
     def write(self, rows: DataFrame, snapshot_date: Column) -> None:
         """Write the backups that ``rows`` belong to, replacing those and leaving all others.
@@ -71,22 +82,36 @@ class CsvBackup:
         )
         return reader.csv(self._folder.path).select(*order)
 
-    def holds(self, snapshot_date: date, **by: str) -> bool:
-        """Whether the backup of one day, and of the given values of ``by``, exists."""
-        values = {**by, "snapshot_date": snapshot_date}
-        return self._folder.contains("/".join(f"{key}={values[key]}" for key in self._partitions))
+    def holds(self, **place: object) -> bool:
+        """Whether a backup exists."""
+        return self._folder.contains(self._name(place))
+
+    def days(self) -> list[date]:
+        """The days with a backup, in order, if ``snapshot_date`` is the first partition."""
+        names = self._folder.names("snapshot_date=*")
+        return [date.fromisoformat(name.partition("=")[2]) for name in names]
+
+    def write_note(self, note: Mapping, **place: object) -> None:
+        """Attach a small record to a backup just written. It goes when that is replaced."""
+        self._folder.write_json(f"{self._name(place)}/{_NOTE}", note)
 
-    def listing(self) -> DataFrame:
-        """Each backup's ``size_bytes`` and the time it was ``written_at``. No file is opened."""
+    def read_note(self, **place: object) -> dict | None:
+        """The record attached to a backup, if both exist."""
+        name = f"{self._name(place)}/{_NOTE}"
+        return self._folder.read_json(name) if self._folder.contains(name) else None
+
+    def files(self) -> DataFrame:
+        """The partitions, ``length`` and ``modificationTime`` of every file. None is opened."""
         dated = extended(self._schema, snapshot_date=DATE)
         schema = StructType([*_FILES, *(dated[name] for name in self._partitions)])
         if self._is_empty():
             files = empty_frame(self._spark, schema)
         else:
             files = self._spark.read.format("binaryFile").schema(schema).load(self._folder.path)
-        return files.groupBy(*self._partitions).agg(
-            F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("written_at")
-        )
+        return files.select(*self._partitions, "length", "modificationTime")
+
+    def _name(self, place: Mapping[str, object]) -> str:
+        return "/".join(f"{key}={place[key]}" for key in self._partitions)
 
     def _is_empty(self) -> bool:
         return not self._folder.last_name(f"{self._partitions[0]}=*")

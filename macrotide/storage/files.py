@@ -1,6 +1,8 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -38,21 +40,35 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def summary(self, name: str) -> list[int] | None:
+        """The number of files and of bytes in an entry, or None if it is missing."""
+        if not self.contains(name):
+            return None
+        content = self._files.getContentSummary(self._new_path(self.child(name)))
+        return [content.getFileCount(), content.getLength()]
+
+    def empty_files(self, pattern: str) -> list[tuple[str, int]]:
+        """The path and modification time, in milliseconds, of each match without a byte."""
+        empty = (each for each in self._matches(pattern) if not each.getLen() and each.isFile())
+        return [(each.getPath().toString(), each.getModificationTime()) for each in empty]
+
+    def read_json(self, name: str) -> dict:
+        """The record in a small JSON file."""
         stream = self._files.open(self._new_path(self.child(name)))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file. An existing file is an error."""
-        stream = self._files.create(self._new_path(self.child(name)), False)
+    def write_json(self, name: str, record: Mapping) -> None:
+        """Publish a record as a small JSON file. An existing file is an error."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._new_path(self.child(draft)), False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(record).encode())
         finally:
             stream.close()
+        self.publish(draft, name)
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name in one step, never over another one."""

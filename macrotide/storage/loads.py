@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,8 +42,14 @@ class LoadTable:
             self._folder.publish(draft, name)
         return self._scan(self._folder.child(name))
 
-    def read(self) -> DataFrame:
-        """The rows of all loads so far."""
+    def load_ids(self) -> list[str]:
+        """The sorted ids of all loads so far."""
+        return [name.removeprefix(_LOAD_PREFIX) for name in self._folder.names(f"{_LOAD_PREFIX}*")]
+
+    def read(self, load_ids: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some loads, by default of all so far."""
+        if load_ids is not None:
+            return self._scan(*(self._folder.child(_LOAD_PREFIX + each) for each in load_ids))
         has_loads = self._folder.last_name(f"{_LOAD_PREFIX}*")
         return self._scan(self._folder.path) if has_loads else self._scan()
 

@@ -1,28 +1,23 @@
-"""Tables of daily bars with a folder per period, so that a change rewrites only some of them."""
+"""The fact table's storage: a folder per period, so that a change rewrites only some of them."""
 
 from collections.abc import Callable, Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macrotide.functions.dates import month_start
-from macrotide.operators.frames import cached
-from macrotide.storage.versions import Combine, Version, VersionedTable
-
-# A merge broadcasts its batch's keys, as hashes of eight bytes each, if there are at most this
-# many and they amount to at most this share of the stored bars that have to be rewritten.
-_BROADCAST_KEYS = 2_000_000
-_BROADCAST_SHARE = 0.05
+from macrotide.operators.frames import empty_frame
+from macrotide.schemas import STRING, extended
+from macrotide.storage.versions import Version, VersionedTable
 
 
 class BarTable(VersionedTable):
-    """A versioned table of rows with a ``ticker`` and a non-null ``price_date``.
+    """A versioned table of rows with a non-null ``price_date`` and a ``year``.
 
-    Dates from ``monthly_from`` on, where most changes land, are stored by month. Earlier ones are
-    stored by year, so that the few old bars in every load do not each make a file.
+    ``year`` is a partition column, so a filter on it opens no file of another year. Dates from
+    ``monthly_from`` on, where most changes land, are stored by month. Earlier ones are stored by
+    year, so that the few old bars in every load do not each make a file.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, monthly_from: date):
@@ -48,43 +43,25 @@ class BarTable(VersionedTable):
         """
         touched, kept = [], []
         for folder in base.folders:
-            period = folder.partition("=")[2]
+            period = folder.rpartition("=")[2]
             (touched if any(month.startswith(period) for month in months) else kept).append(folder)
-        self._publish(base, kept, change(self._scan(*touched)), progress)
-
-    def merge(self, incoming: DataFrame, combine: Combine) -> None:
-        """Merge bars by ticker and date, rewriting only the periods that they fall in.
-
-        ``combine(stored, incoming)`` must keep the stored bars that nothing matches. For a small
-        batch it is not even given those: they are copied over without a shuffle.
-        """
-        base = self.version()
-        if not base.folders:
-            self.rewrite(base, [], lambda nothing: self.gathered(combine(nothing, incoming)))
-            return
-        with cached(incoming):
-            month = month_start("price_date").cast("string")
-            counts = dict(incoming.groupBy(month).count().collect())
-            merged = partial(self._merged, incoming, sum(counts.values()), combine)
-            self.rewrite(base, counts.keys(), merged)
-
-    def _merged(
-        self, incoming: DataFrame, size: int, combine: Combine, stored: DataFrame
-    ) -> DataFrame:
-        if size > _BROADCAST_KEYS or size > _BROADCAST_SHARE * stored.count():
-            return self.gathered(combine(stored, incoming))
-        key = F.xxhash64("ticker", "price_date")
-        keys, matches = F.broadcast(incoming.select(key.alias("_key"))), key == F.col("_key")
-        combined = combine(stored.join(keys, matches, "left_semi"), incoming).select(stored.columns)
-        return stored.join(keys, matches, "left_anti").unionByName(self.gathered(combined))
+        self._publish(base, kept + self._store(change(self._scan(*touched))), progress)
 
     def _period(self) -> Column:
         day = F.col("price_date")
         month = F.when(day >= self._monthly_from, F.lpad(F.month(day), 2, "0"))
         return F.concat_ws("-", F.year(day), month)
 
+    def _open(self, *folders: str) -> DataFrame:
+        if not folders:
+            return empty_frame(self._spark, self._schema)
+        reader = self._spark.read.schema(extended(self._schema, data=STRING, period=STRING))
+        rows = reader.option("basePath", self._folder.path).parquet(*map(self._folder.child, folders))
+        return rows.select(*self._schema.names)
+
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.withColumn("period", self._period()).write.partitionBy("period").parquet(path)
+        rows.withColumn("period", self._period()).write.partitionBy("year", "period").parquet(path)
 
     def _leaves(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.names(f"{write}/period=*")]
+        years = (f"{write}/{name}" for name in self._folder.names(f"{write}/year=*"))
+        return [f"{year}/{name}" for year in years for name in self._folder.names(f"{year}/period=*")]

@@ -6,7 +6,6 @@ folders that make up the table. Readers see the previous version until that file
 """
 
 import functools
-import json
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
@@ -37,43 +36,48 @@ class VersionedTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
-        # Written folders never change, so the last listing of files can be used again.
-        self._scan = functools.lru_cache(maxsize=1)(self._open)
+        # Written folders never change, so the last listings of files can be used again.
+        self._scan = functools.lru_cache(maxsize=2)(self._open)
 
     def version(self) -> Version:
         """The current version; number 0 if the table has never been written."""
         newest = self._folder.last_name("version-*.json")
-        return Version(**json.loads(self._folder.read_text(newest))) if newest else Version()
+        return Version(**self._folder.read_json(newest)) if newest else Version()
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the result."""
-        return self._scan(*self.version().folders)
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later writes do not affect them."""
+        return self._scan(*(version or self.version()).folders)
+
+    def holds(self, version: Version) -> bool:
+        """Whether the folders of a version have not been cleared away."""
+        return all(map(self._folder.contains, version.folders))
 
     def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self.version(), [], rows, progress)
+        self._publish(self.version(), self._store(rows), progress)
 
     def merge(self, incoming: DataFrame, combine: Combine) -> None:
         """Replace the table by ``combine(stored, incoming)``."""
         base = self.version()
-        self._publish(base, [], combine(self._scan(*base.folders), incoming))
+        self._publish(base, self._store(combine(self.read(base), incoming)))
 
     def superseded_paths(self) -> list[str]:
         """Data folders outside the current version, to be cleared away while no job is running."""
-        written = (name for write in self._folder.names("data-*") for name in self._leaves(write))
+        written = (name for write in self._folder.names("data=*") for name in self._leaves(write))
         return sorted(map(self._folder.child, set(written) - set(self.version().folders)))
 
     def _open(self, *folders: str) -> DataFrame:
         return scan_parquet(self._spark, list(map(self._folder.child, folders)), self._schema)
 
-    def _publish(
-        self, base: Version, kept: list[str], rows: DataFrame, progress: dict | None = None
-    ) -> None:
-        write = f"data-{uuid.uuid4().hex}"
+    def _store(self, rows: DataFrame) -> list[str]:
+        """Write rows to new folders, which belong to no version yet."""
+        write = f"data={uuid.uuid4().hex}"
         self._write(conform(rows, self._schema), self._folder.child(write))
-        version = Version(base.number + 1, kept + self._leaves(write), progress or {})
-        self._folder.write_text(f"_{write}.json", json.dumps(asdict(version)))
-        self._folder.publish(f"_{write}.json", f"version-{version.number:010d}.json")
+        return self._leaves(write)
+
+    def _publish(self, base: Version, folders: list[str], progress: dict | None = None) -> None:
+        version = Version(base.number + 1, folders, progress or {})
+        self._folder.write_json(f"version-{version.number:010d}.json", asdict(version))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)

@@ -1,5 +1,6 @@
 """The layout of a warehouse under its root folder."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,27 @@ from macrotide import schemas
 from macrotide.rules import CALENDAR_END
 from macrotide.sources.tables import read_table, stream_table
 from macrotide.storage.backups import CsvBackup
+from macrotide.storage.files import Folder
 from macrotide.storage.loads import LoadTable
 from macrotide.storage.periods import BarTable
+from macrotide.storage.price_backups import PriceBackups
 from macrotide.storage.scratch import scratch_path
+from macrotide.storage.upserts import KeyedTable
 from macrotide.storage.versions import VersionedTable
 
+_BAR_KEY = ("ticker", "price_date")
+
 
 class Warehouse:
-    """Every stored table of one warehouse. Opening it writes nothing and it holds no state.
+    """Every stored table of one warehouse. Opening it writes nothing.
 
     ``history`` names an input folder with raw tables that were loaded before the warehouse
     existed. They are read in place, never copied or changed, as the start of its own raw tables.
     Queries that read a landed feed find it in that folder too.
-    ``calendar_end`` is the first day that its calendar, and so its reports, leave out.
-    Bars are stored by month from ``monthly_from`` on, by default since the start of last year.
+
+    ``calendar_end`` is the first day that its calendar, and so its reports, leave out. Facts are
+    stored by month from ``monthly_from`` on, at first since the start of last year. Every build
+    keeps both with the warehouse, so they need only be given to change them.
     """
 
     def __init__(
@@ -30,26 +38,35 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         history: str | None = None,
-        calendar_end: date = CALENDAR_END,
+        calendar_end: date | None = None,
         monthly_from: date | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.history = history
-        self.calendar_end = calendar_end
-        self._monthly_from = monthly_from or date(date.today().year - 1, 1, 1)
+        self._settings = Folder(spark, self.path("settings"))
+        self._calendar_end = calendar_end
+        last_year = date(date.today().year - 1, 1, 1)
+        self.monthly_from = monthly_from or self._kept_settings().get("monthly_from", last_year)
 
         self.raw_prices = self._loads("raw/stock_prices", schemas.STOCK_PRICES)
         self.raw_indicators = self._loads("raw/economic_indicators", schemas.ECONOMIC_INDICATORS)
         self.raw_constituents = self._versions("raw/index_constituents", schemas.INDEX_CONSTITUENTS)
-        self._appended = {
+        self.appended = {
             "stock_prices": self.raw_prices,
             "economic_indicators": self.raw_indicators,
         }
+        self.compacted = {
+            name: self._versions(f"compacted/{name}", schemas.INPUT_TABLES[name])
+            for name in self.appended
+        }
 
-        self.price_backups = CsvBackup(spark, self.path("backups/prices"), schemas.STOCK_PRICES)
+        self.price_backups = PriceBackups(spark, self.path("backups/prices"))
         self.macro_backups = CsvBackup(
-            spark, self.path("backups/macro"), schemas.ECONOMIC_INDICATORS, by=["series_id"]
+            spark,
+            self.path("backups/macro"),
+            schemas.ECONOMIC_INDICATORS,
+            ["series_id", "snapshot_date"],
         )
 
         self.run_logs = self._loads("audit/run_logs", schemas.RUN_LOGS)
@@ -61,11 +78,14 @@ class Warehouse:
         self.dim_economic_regime = self._versions(
             "marts/dim_economic_regime", schemas.DIM_ECONOMIC_REGIME
         )
-        self.fct_stock_performance = self._bars(
-            "marts/fct_stock_performance", schemas.FCT_STOCK_PERFORMANCE
+        self.fct_stock_performance = BarTable(
+            spark,
+            self.path("marts/fct_stock_performance"),
+            schemas.FCT_STOCK_PERFORMANCE,
+            self.monthly_from,
         )
 
-        self.current_prices = self._bars("marts/current_prices", schemas.MERGED_PRICES)
+        self.current_prices = self._keyed("marts/current_prices", schemas.MERGED_PRICES, _BAR_KEY)
         self.current_indicators = self._versions(
             "marts/current_indicators", schemas.MERGED_INDICATORS
         )
@@ -76,16 +96,37 @@ class Warehouse:
 
         # Streams keep tables of their own, so that no table ever has two writers.
         self.live_facts = self._loads("live/fct_stock_performance", schemas.FCT_STOCK_PERFORMANCE)
-        self.live_prices = self._bars("live/current_prices", schemas.CURRENT_PRICES)
+        self.live_prices = self._keyed("live/current_prices", schemas.CURRENT_PRICES, _BAR_KEY)
         self.live_regimes = self._versions("live/dim_economic_regime", schemas.DIM_ECONOMIC_REGIME)
         self.live_regime_report = self._versions("live/regime_report", schemas.REGIME_TOTALS)
-        self.live_run_health = self._versions("live/run_health", schemas.HOURLY_RUN_HEALTH)
+        self.live_run_health = self._keyed(
+            "live/run_health", schemas.HOURLY_RUN_HEALTH, ["window_start", "task_name"]
+        )
 
     @classmethod
     def scratch(cls, spark: SparkSession, history: str | None = None) -> "Warehouse":
         """A new warehouse in the session's shared working folder."""
         return cls(spark, scratch_path(spark, "warehouse"), history)
 
+    @property
+    def calendar_end(self) -> date:
+        """The first day that the calendar leaves out."""
+        return self._calendar_end or self._kept_settings().get("calendar_end", CALENDAR_END)
+
+    def keep_settings(self, calendar_end: date | None = None) -> None:
+        """Store the layout and the calendar's end, or a new end, for all who open the warehouse."""
+        chosen = {"calendar_end": calendar_end or self.calendar_end, "monthly_from": self.monthly_from}
+        if chosen != self._kept_settings():
+            name = f"settings-{len(self._settings.names('settings-*')) + 1:06d}.json"
+            self._settings.write_json(name, {key: day.isoformat() for key, day in chosen.items()})
+        self._calendar_end = None
+
+    def require_empty(self, but_for: str) -> None:
+        """Refuse a first load into raw tables that hold rows from anywhere but that load id."""
+        loads = {each for table in self.appended.values() for each in table.load_ids()}
+        if loads and but_for not in loads:
+            raise FileExistsError(f"the warehouse under {self.root} already holds other loads")
+
     def path(self, name: str) -> str:
         """A path under the warehouse's root."""
         return f"{self.root}/{name}"
@@ -94,17 +135,25 @@ class Warehouse:
         """An input table as it stands now. Later loads do not affect the result."""
         if name == "run_logs":
             return self.run_logs.read()
-        if name in self._appended:
-            loads = self._appended[name].read()
-            return self._from_history(name).unionByName(loads) if self.history else loads
+        if name in self.appended:
+            return self.loaded(name)
         if name == "index_constituents":
             if self.raw_constituents.version().number or not self.history:
                 return self.raw_constituents.read()
         return self._from_history(name)
 
+    def table_names(self) -> list[str]:
+        """The input tables that ``table`` can supply."""
+        return list(schemas.INPUT_TABLES) if self.history else [*schemas.RAW_TABLES, "run_logs"]
+
+    def loaded(self, name: str, load_ids: Sequence[str] | None = None) -> DataFrame:
+        """The raw prices or macro observations of the history and some loads, by default all."""
+        loads = self.appended[name].read(load_ids)
+        return self._from_history(name).unionByName(loads) if self.history else loads
+
     def stream_raw(self, name: str) -> DataFrame:
         """The raw prices or macro observations as a stream: the history and every load."""
-        loads = self._appended[name].stream()
+        loads = self.appended[name].stream()
         if self.history:
             return stream_table(self.spark, self.history, name).unionByName(loads)
         return loads
@@ -113,6 +162,11 @@ class Warehouse:
         """The three raw tables by name."""
         return {name: self.table(name) for name in schemas.RAW_TABLES}
 
+    def _kept_settings(self) -> dict[str, date]:
+        newest = self._settings.last_name("settings-*")
+        record = self._settings.read_json(newest) if newest else {}
+        return {key: date.fromisoformat(day) for key, day in record.items()}
+
     def _from_history(self, name: str) -> DataFrame:
         if not self.history:
             raise LookupError(f"the warehouse does not keep {name} and has no history folder")
@@ -124,5 +178,5 @@ class Warehouse:
     def _versions(self, name: str, schema: StructType) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), schema)
 
-    def _bars(self, name: str, schema: StructType) -> BarTable:
-        return BarTable(self.spark, self.path(name), schema, self._monthly_from)
+    def _keyed(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, keys)

@@ -8,38 +8,40 @@ With ``every``, such as '1 minute', a job runs until it is stopped. Without, it
 arrived and ends, which suits a scheduler.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macrotide.models.bars import latest_prices
 from macrotide.models.fact import dated_facts, fct_stock_performance
 from macrotide.models.market import DIMENSION_MODELS
+from macrotide.models.merges import superseding_bars
 from macrotide.models.regimes import join_regimes, label_months, monthly_indicators
 from macrotide.models.staging import clean_prices, stage_indicators, stage_prices
 from macrotide.plans.build import read_model
+from macrotide.plans.ingest import ingest_prices
 from macrotide.reports.performance import bar_totals, join_listings, roll_up
 from macrotide.reports.run_health import hourly_run_health
-from macrotide.sources.price_feed import price_bars
-from macrotide.storage.loads import LoadTable
+from macrotide.session import STATE_ON_DISK, overridden
 from macrotide.storage.warehouse import Warehouse
 
 Sink = Callable[[DataFrame, int], None]
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A stream's checkpoint fixes the number of its state partitions for good. These suit a state of
+# a few figures per month, and one of up to some billions of run ids.
+_MONTH_PARTITIONS = 2
+RUN_ID_PARTITIONS = 16
 
 
 def start_price_ingest(
     warehouse: Warehouse, extracts: DataFrame, universe: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append the bars of a stream of price downloads to the raw price table."""
+    """Back up, quarantine and append each batch of price downloads as ``ingest_prices`` does."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        _append_once(warehouse.raw_prices, price_bars(batch, universe), batch_id)
+        ingest_prices(warehouse, batch, universe, _load_id(batch, batch_id))
 
     return _start(warehouse, "price_ingest", extracts, load, every)
 
@@ -48,9 +50,12 @@ def start_fact_append(
     warehouse: Warehouse, raw_bars: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append a fact row for each arriving bar, using the dimensions as stored at the start."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        warehouse.live_facts.append(batch, _load_id(batch, batch_id))
+
     facts = fct_stock_performance(stage_prices(raw_bars), *_stored_dimensions(warehouse))
-    sink = partial(_append_once, warehouse.live_facts)
-    return _start(warehouse, "fact_append", facts, sink, every)
+    return _start(warehouse, "fact_append", facts, append, every)
 
 
 def start_latest_prices(
@@ -58,11 +63,11 @@ def start_latest_prices(
 ) -> StreamingQuery:
     """Keep one current bar per symbol and day. The latest load wins, not the latest arrival.
 
-    The stored table is the only state, and a batch rewrites just the periods that it touches.
+    The stored table is the only state, and a batch writes just the bars that it changes.
     """
 
     def upsert(batch: DataFrame, _: int) -> None:
-        warehouse.live_prices.merge(batch, lambda old, new: latest_prices(old.unionByName(new)))
+        warehouse.live_prices.merge(latest_prices(batch), superseding_bars)
 
     return _start(warehouse, "latest_prices", clean_prices(raw_bars), upsert, every)
 
@@ -80,7 +85,8 @@ def start_regime_dimension(
         warehouse.live_regimes.replace(label_months(monthly))
 
     monthly = monthly_indicators(stage_indicators(raw_indicators))
-    return _start_aggregate(warehouse, "regime_dimension", monthly, relabel, every)
+    with overridden(warehouse.spark, _state_settings(_MONTH_PARTITIONS)):
+        return _start(warehouse, "regime_dimension", monthly, relabel, every, "complete")
 
 
 def start_regime_report(
@@ -111,17 +117,22 @@ def start_regime_report(
 
 
 def start_run_health(
-    warehouse: Warehouse, logs: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    logs: DataFrame,
+    every: str | None = None,
+    state_partitions: int = RUN_ID_PARTITIONS,
 ) -> StreamingQuery:
     """Keep hourly counts of each step's outcomes, and their alerts, as the audit log is written.
 
-    Recognising a copy however late it comes means remembering every ``run_id``.
+    A batch writes only the hours whose counts it has changed. Recognising a copy however late it
+    comes means remembering every ``run_id``, in as many partitions as the first start asks for.
     """
 
     def store(hours: DataFrame, _: int) -> None:
-        warehouse.live_run_health.replace(hours)
+        warehouse.live_run_health.upsert(hours)
 
-    return _start_aggregate(warehouse, "run_health", hourly_run_health(logs), store, every)
+    with overridden(warehouse.spark, _state_settings(state_partitions)):
+        return _start(warehouse, "run_health", hourly_run_health(logs), store, every, "update")
 
 
 def _start(
@@ -137,19 +148,8 @@ def _start(
     return writer.start(checkpointLocation=warehouse.path(f"checkpoints/{name}"))
 
 
-def _start_aggregate(
-    warehouse: Warehouse, name: str, rows: DataFrame, sink: Sink, every: str | None
-) -> StreamingQuery:
-    """Start a stateful job. Unless the session says otherwise, its state is kept in RocksDB, off
-    the executors' heaps, with a partition per core: adaptive execution cannot size those.
-    """
-    spark = warehouse.spark
-    state_settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    with _default_settings(spark, state_settings):
-        return _start(warehouse, name, rows, sink, every, mode="complete")
+def _state_settings(partitions: int) -> dict[str, str]:
+    return {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
 
 
 def _stored_dimensions(warehouse: Warehouse) -> list[DataFrame]:
@@ -161,18 +161,5 @@ def _stream_id(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def _append_once(table: LoadTable, rows: DataFrame, batch_id: int) -> None:
-    table.append(rows, load_id=f"stream-{_stream_id(rows)}-{batch_id}")
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those settings for which the session has no value of its own."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _load_id(batch: DataFrame, batch_id: int) -> str:
+    return f"stream-{_stream_id(batch)}-{batch_id}"

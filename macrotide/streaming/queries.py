@@ -3,18 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.plans.build import build_dimensions
+from macrotide.quality.loads import download_account
 from macrotide.sources.tables import read_table, stream_table
+from macrotide.storage.upserts import WRITTEN_IN
 from macrotide.storage.warehouse import Warehouse
 from macrotide.streaming import jobs
 
 
 def stream_price_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load price downloads as they land; the raw price table afterwards."""
-    warehouse = Warehouse.scratch(spark)
-    extracts = stream_table(spark, folder, "price_extracts")
-    universe = read_table(spark, folder, "symbol_universe")
-    jobs.start_price_ingest(warehouse, extracts, universe).awaitTermination()
-    return warehouse.raw_prices.read()
+    return _followed(spark, folder).raw_prices.read()
+
+
+def stream_audited_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the price downloads; per symbol and day, what was backed up, loaded and rejected."""
+    warehouse = _followed(spark, folder)
+    return download_account(
+        read_table(spark, folder, "price_extracts"),
+        backups=warehouse.price_backups.daily.read(),
+        loaded=warehouse.raw_prices.read(),
+        rejects=warehouse.price_rejects.read(),
+    )
 
 
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +31,7 @@ def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     bars = stream_table(spark, folder, "stock_prices")
     jobs.start_latest_prices(warehouse, bars).awaitTermination()
-    return warehouse.live_prices.read()
+    return warehouse.live_prices.read().drop(WRITTEN_IN)
 
 
 def stream_fact_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +62,15 @@ def stream_run_health(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the audit log and flag the hours in which a step failed three times or more."""
     warehouse = Warehouse.scratch(spark)
     jobs.start_run_health(warehouse, stream_table(spark, folder, "run_logs")).awaitTermination()
-    return warehouse.live_run_health.read()
+    return warehouse.live_run_health.read().drop(WRITTEN_IN)
+
+
+def _followed(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    extracts = stream_table(spark, folder, "price_extracts")
+    universe = read_table(spark, folder, "symbol_universe")
+    jobs.start_price_ingest(warehouse, extracts, universe).awaitTermination()
+    return warehouse
 
 
 def _warehouse_with_dimensions(spark: SparkSession, folder: str) -> Warehouse:

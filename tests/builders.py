@@ -1,5 +1,6 @@
 """Short ways to write the small tables that tests build. All their content is made up."""
 
+import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -16,6 +17,13 @@ PRICE_HEADER = "Date,Open,High,Low,Close,Volume"
 PAGE_HEADERS = ("Symbol", "Security", "GICS Sector", "GICS Sub-Industry", "Date added")
 
 
+def data_folder() -> Path:
+    """The folder that holds the sample input folders."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def day(text: str | date | None) -> date | None:
     return date.fromisoformat(text) if isinstance(text, str) else text
 

@@ -1,15 +1,13 @@
 """The session and the sample tables that all tests share."""
 
-import os
 from datetime import date
-from pathlib import Path
 
 import pytest
 
-from macrotide.session import build_session
+from macrotide.session import build_session, overridden
 from macrotide.storage.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.builders import write_folder
+from tests.builders import data_folder, write_folder
 
 # Queries on a few rows end before the JVM's optimizing compiler could pay off.
 _QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -35,7 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_folder() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -69,9 +67,5 @@ def nothing_is_small(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "32",
     }
-    previous = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in previous.items():
-        spark.conf.set(key, value)
+    with overridden(spark, settings):
+        yield

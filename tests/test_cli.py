@@ -4,7 +4,10 @@ import pytest
 
 from macrotide.catalog import QUERIES
 from macrotide.cli import main
+from macrotide.schemas import RAW_TABLES
+from macrotide.storage.upserts import WRITTEN_IN
 from macrotide.storage.warehouse import Warehouse
+from tests.builders import bar, frame
 from tests.comparison import assert_same_rows, defined_result
 
 
@@ -48,7 +51,7 @@ def test_backed_up_prices_are_restored_into_another_warehouse(spark, run, wareho
     other = Warehouse(spark, str(tmp_path / "other"))
     run("ingest prices --input FOLDER")
     run("backup")
-    main(["restore", "--warehouse", other.root, "--source", warehouse.root, "--day", "2027-01-06"])
+    main(["restore", "--warehouse", other.root, "--source", warehouse.root])
     assert_same_rows(other.raw_prices.read(), warehouse.raw_prices.read())
 
 
@@ -56,7 +59,9 @@ def test_downloads_are_followed_and_merged(run, warehouse, awkward_folder):
     run("follow --input FOLDER")
     run("stream latest-prices")
     run("merge prices --input FOLDER")
-    streamed = warehouse.live_prices.read()
+    streamed = warehouse.live_prices.read().drop(WRITTEN_IN)
+    assert_same_rows(warehouse.current_prices.read().select(streamed.columns), streamed)
+    run("compact merged")
     assert_same_rows(warehouse.current_prices.read().select(streamed.columns), streamed)
     loaded = defined_result(awkward_folder, "ingest_price_history")
     assert_same_rows(warehouse.raw_prices.read(), loaded)
@@ -69,6 +74,21 @@ def test_a_study_runs_on_the_warehouse_with_its_calendar(run, capsys):
     assert "|2031|" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", ["count", "analyze table_row_counts"])
+def test_a_warehouse_without_a_history_is_counted(spark, run, warehouse, tmp_path, command):
+    warehouse.raw_prices.append(frame(spark, "stock_prices", bar("A", "2024-01-02")))
+    assert run(f"{command} --output {tmp_path / 'counts'}") == 0
+    counts = dict(spark.read.parquet(str(tmp_path / "counts")).collect())
+    assert [counts[name] for name in RAW_TABLES] == [0, 1, 0]
+
+
+def test_the_calendar_is_extended_for_later_commands(run, capsys):
+    run("extend --history FOLDER --last-day 2039-12-31")
+    assert capsys.readouterr().out.startswith("0 fact rows lie outside")
+    run("analyze sector_returns_by_year --history FOLDER")
+    assert "|2031|" in capsys.readouterr().out
+
+
 def test_a_query_is_written_whole(spark, awkward_folder, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "dim_tickers", "--input", awkward_folder, "--output", output]) == 0

@@ -83,3 +83,12 @@ def test_downloaded_files_are_read_as_a_feed(spark, tmp_path):
     names = ("price_extracts", "symbol_universe")
     feed = (read_landed(spark, str(tmp_path), name) for name in names)
     assert rows_of(price_bars(*feed)) == [("X B", date(2026, 1, 2), 1, 2, 1, 2, 3, fetched)]
+
+
+def test_a_download_without_a_byte_is_reported_as_empty(spark, tmp_path):
+    file = tmp_path / "prices" / "X B" / "monday.csv"
+    file.parent.mkdir(parents=True)
+    file.touch()
+    extracts = read_landed(spark, str(tmp_path), "price_extracts")
+    judged = judge_lines(extracts, frame(spark, "symbol_universe", (None, ["X B"])))
+    assert rows_of(judged, "ticker", "line_no", "reason") == [("X B", 0, "empty")]

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from macrotide.rules import NEAR_ZERO_RATES, NORMAL
 from macrotide.schemas import RAW_TABLES
 from macrotide.sources.tables import read_table
 from macrotide.storage.files import Folder
+from macrotide.storage.warehouse import Warehouse
 from tests.builders import (
     PRICE_HEADER,
     bar,
@@ -25,6 +27,7 @@ from tests.builders import (
     listing,
     member,
     rows_of,
+    write_folder,
 )
 from tests.comparison import assert_same_rows, defined_result, run_sql
 
@@ -77,7 +80,7 @@ def test_a_price_load_appends_again_but_replaces_its_backup(spark, warehouse):
     for _ in range(2):
         assert ingest.ingest_prices(warehouse, extracts, universe).count() == 1
     assert warehouse.raw_prices.read().count() == 2
-    assert warehouse.price_backups.read().count() == 1
+    assert warehouse.price_backups.daily.read().count() == 1
     assert rows_of(warehouse.price_rejects.read(), "reason", "line") == [("field_count", "?")] * 2
 
 
@@ -226,6 +229,96 @@ def test_a_refresh_notices_backdated_loads_and_changed_companies(spark, loaded):
     assert_equals_full_build(loaded)
 
 
+def test_a_refresh_after_a_build_or_a_company_without_bars_rewrites_nothing(spark, loaded):
+    build.build_warehouse(loaded)
+    built = loaded.fct_stock_performance.version()
+    incremental.refresh_fact(loaded)
+    assert loaded.fct_stock_performance.version() == built
+    loaded.raw_constituents.replace(frame(spark, "index_constituents", member("A"), member("NEW")))
+    incremental.refresh_fact(loaded)
+    assert loaded.fct_stock_performance.version().folders == built.folders
+
+
+def test_a_changed_listing_rewrites_only_the_periods_of_its_ticker(spark, loaded):
+    fact = loaded.fct_stock_performance
+    loaded.raw_prices.append(frame(spark, "stock_prices", bar("b", "2024-02-06")))
+    build.build_warehouse(loaded)
+    elsewhere = files_of(fact, "2024-01") | files_of(fact, "2024-03")
+
+    twice = member("A"), member("B", "Utilities"), member("B", "Materials")
+    loaded.raw_constituents.replace(frame(spark, "index_constituents", *twice))
+    loaded.raw_prices.append(frame(spark, "stock_prices", bar("B", "2024-03-06"), bar(None, "2024-03-06")))
+    incremental.refresh_fact(loaded)
+    assert_equals_full_build(loaded)
+    assert elsewhere < set(fact.read().inputFiles())
+    assert [path.rpartition("=")[2] for path in fact.superseded_paths()] == ["2024-02"]
+
+
+def test_a_refresh_opens_no_load_that_it_has_applied(spark, loaded):
+    build.build_warehouse(loaded)
+    for file in Path(loaded.path("raw/stock_prices")).rglob("*.parquet"):
+        # Deliberately damaged, so that opening it would fail the refresh.
+        file.write_bytes(b"not a Parquet file")
+    loaded.raw_prices.append(frame(spark, "stock_prices", bar("A", "2024-01-08")))
+    incremental.refresh_fact(loaded)
+    assert loaded.fct_stock_performance.read().count() == 4
+
+
+def test_an_extended_calendar_and_the_layout_stay_with_the_warehouse(spark, loaded, caplog):
+    late = bar("A", "2026-12-31"), bar("A", "2027-03-01"), bar("A", "2028-01-03")
+    loaded.raw_prices.append(frame(spark, "stock_prices", *late))
+    build.build_warehouse(loaded)
+    assert "3 fact rows are past the calendar's end" in caplog.text
+    january_files = files_of(loaded.fct_stock_performance, "2024-01")
+
+    assert incremental.extend_calendar(loaded, date(2027, 12, 31)) == 1
+    extended = loaded.fct_stock_performance.version()
+    assert incremental.extend_calendar(loaded, date(2027, 12, 31)) == 1
+    assert loaded.fct_stock_performance.version() == extended
+    assert files_of(loaded.fct_stock_performance, "2024-01") == january_files
+
+    reopened = Warehouse(spark, loaded.root)
+    assert (reopened.calendar_end, reopened.monthly_from) == (date(2028, 1, 1), date(2024, 1, 1))
+    build.build_warehouse(reopened)
+    fact = reopened.fct_stock_performance
+    assert_same_rows(fact.read(), fact.read(extended))
+
+
+def test_an_extension_shows_the_bars_that_it_takes_in(spark, tmp_path):
+    landed = PRICE_HEADER, "2027-01-04,100,110,90,104,1", "2027-01-02,100,110,90,150,1"
+    stored = bar("A", "2026-12-30"), bar("A", "2026-12-31", close=103.0), bar("X", "2028-01-03")
+    folder = write_folder(
+        tmp_path,
+        stock_prices=stored,
+        index_constituents=[member("A")],
+        price_extracts=[download(1, "A", *landed)],
+        symbol_universe=[(None, ["A"])],
+    )
+    assert rows_of(queries.extend_calendar(spark, folder)) == [
+        (2026, "Energy", 2, 1, 0, 252 * 1, 252 * 2),
+        (2027, "Energy", 2, 2, 0, None, 252 * 4),
+        (2028, None, 1, 1, 1, None, None),
+    ]
+
+
+def test_a_stopped_setup_can_be_rerun(spark, awkward_folder, warehouse, monkeypatch):
+    read_feed = partial(read_table, spark, awkward_folder)
+    with monkeypatch.context() as patched, pytest.raises(PowerCut):
+        patched.setattr(build, "build_warehouse", cut_power)
+        build.set_up_from_feeds(warehouse, read_feed)
+
+    def without_pages(name: str):
+        return read_feed(name).limit(0) if name == "constituent_pages" else read_feed(name)
+
+    report = build.set_up_from_feeds(warehouse, without_pages)
+    assert_same_rows(report, queries.feeds_to_regime_report(spark, awkward_folder))
+
+
+def test_setup_refuses_a_warehouse_that_was_filled_otherwise(spark, awkward_folder, loaded):
+    with pytest.raises(FileExistsError, match="other loads"):
+        build.set_up_from_feeds(loaded, partial(read_table, spark, awkward_folder))
+
+
 def test_a_refresh_stopped_before_publishing_can_be_rerun(spark, loaded, monkeypatch):
     incremental.refresh_fact(loaded)
     loaded.raw_prices.append(frame(spark, "stock_prices", bar("A", "2024-01-08")))
@@ -264,6 +357,18 @@ def test_only_a_later_load_replaces_a_current_price(spark, loaded):
     again = incremental.merged_prices(loaded)
     assert rows_of(again, "action") == [("kept",)] * 4
     assert_same_rows(again.drop("action"), merged.drop("action"))
+    assert set(again.inputFiles()) == set(merged.inputFiles())
+
+
+def test_reloading_one_history_leaves_the_other_current_prices_in_place(spark, loaded):
+    others = frame(spark, "stock_prices", *(bar(f"X{n}", "2024-01-05") for n in range(20)))
+    incremental.upsert_prices(loaded, loaded.raw_prices.read().union(others))
+    earlier = set(loaded.current_prices.read().inputFiles())
+    history = (bar("A", f"2024-0{month}-05", close=50.0) for month in (1, 2, 3))
+    incremental.upsert_prices(loaded, frame(spark, "stock_prices", *history))
+    files = set(loaded.current_prices.read().inputFiles())
+    assert earlier < files
+    assert rows_of(spark.read.parquet(*files - earlier), "ticker") == [("A",)] * 3
 
 
 def test_merging_observations_again_changes_no_value(spark, loaded):

@@ -7,6 +7,8 @@ from macrotide.catalog import QUERIES
 from macrotide.models.fact import join_tickers
 from macrotide.operators.joins import join_lookup
 from macrotide.operators.sequences import with_nearest_value
+from macrotide.quality import loads
+from macrotide.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -51,6 +53,31 @@ def test_bars_are_summed_before_a_large_company_join(spark, sample_folder, execu
     assert below_join.index("partial_count") < below_join.index("FileScan")
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("name", ["run_quality_suite", "check_unique"])
+def test_checks_sum_bars_before_any_shuffle(spark, sample_folder, executed_plan, name):
+    *above_scans, _ = executed_plan(QUERIES[name](spark, sample_folder)).split("stock_prices.parquet")
+    assert above_scans
+    for steps in above_scans:
+        first_shuffle, below = steps.rpartition("Exchange ")[2].split("\n", 1)
+        assert "partial_" in below and "Join" not in below
+        assert "ticker_id" not in first_shuffle
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("name", ["source_freshness", "price_restatements"])
+def test_audits_scan_the_prices_once(spark, sample_folder, executed_plan, monkeypatch, name):
+    plans = []
+
+    def explain_and_materialize(rows, purpose):
+        plans.append(executed_plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(loads, "materialize", explain_and_materialize)
+    plans.append(executed_plan(QUERIES[name](spark, sample_folder)))
+    assert "".join(plans).count("stock_prices.parquet") == 1
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_frequent_ticker_is_split_in_the_company_join(spark, skewed_bars, executed_plan):
     names = ("ticker", "ticker_id", "sector", "company_name")

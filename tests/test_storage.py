@@ -2,8 +2,10 @@
 
 import math
 from datetime import date
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,15 +13,16 @@ from pyspark.sql import functions as F
 
 from macrotide.plans import backups
 from macrotide.schemas import BIGINT, DATE, STRING, columns
+from macrotide.storage import upserts
 from macrotide.storage.files import Folder
 from macrotide.storage.periods import BarTable
 from macrotide.storage.scratch import materialize
-from macrotide.storage.warehouse import Warehouse
+from macrotide.storage.upserts import WRITTEN_IN, KeyedTable
 from macrotide.streaming.jobs import start_latest_prices
 from tests.builders import bar, download, files_of, frame, rows_of
 
 JANUARY, FEBRUARY = bar("A", "2024-01-02"), bar("B", "2024-02-02")
-VOLUMES = columns(ticker=STRING, price_date=DATE, volume=BIGINT)
+VOLUMES = columns(ticker=STRING, price_date=DATE, volume=BIGINT, year=BIGINT)
 
 
 @pytest.fixture
@@ -29,7 +32,8 @@ def bars(spark):
 
 @pytest.fixture
 def volumes(bars):
-    return lambda *rows: bars(*rows).select("ticker", F.col("date").alias("price_date"), "volume")
+    names = "ticker", "date AS price_date", "volume", "year(date) AS year"
+    return lambda *rows: bars(*rows).selectExpr(*names)
 
 
 @pytest.fixture
@@ -37,9 +41,14 @@ def monthly(spark, tmp_path) -> BarTable:
     return BarTable(spark, str(tmp_path), VOLUMES, monthly_from=date(2024, 1, 1))
 
 
+@pytest.fixture
+def keyed(spark, tmp_path) -> KeyedTable:
+    return KeyedTable(spark, str(tmp_path), VOLUMES, ["ticker", "price_date"])
+
+
 def added_up(stored, incoming):
     both = stored.unionByName(incoming)
-    return both.groupBy("ticker", "price_date").agg(F.sum("volume").alias("volume"))
+    return both.groupBy("ticker", "price_date", "year").agg(F.sum("volume").alias("volume"))
 
 
 def failing(rows):
@@ -89,39 +98,71 @@ def test_a_failed_replacement_leaves_the_previous_table(monthly, volumes):
     assert monthly.version().progress == {"step": 1}
 
 
-@pytest.mark.parametrize("bystanders", [1, 100], ids=["large_batch", "small_batch"])
-def test_a_merge_rewrites_only_the_months_it_touches(monthly, volumes, bystanders):
-    others = {f"X{number}": 1000 for number in range(bystanders)}
-    monthly.replace(volumes(JANUARY, FEBRUARY, *(bar(ticker, "2024-02-02") for ticker in others)))
+def test_a_rewrite_touches_only_its_months(monthly, volumes):
+    monthly.replace(volumes(JANUARY, FEBRUARY))
     earlier, january_files = monthly.read(), files_of(monthly, "2024-01")
-    monthly.merge(volumes(FEBRUARY, bar("C", "2024-02-02")), added_up)
+    added = volumes(FEBRUARY, bar("C", "2024-02-02"))
+    monthly.rewrite(monthly.version(), ["2024-02-01"], lambda stored: added_up(stored, added))
 
-    merged = dict(rows_of(monthly.read(), "ticker", "volume"))
-    assert merged == {"A": 1000, "B": 2000, "C": 1000, **others}
-    assert dict(rows_of(earlier, "ticker", "volume")) == {"A": 1000, "B": 1000, **others}
+    assert rows_of(monthly.read(), "ticker", "volume") == [("A", 1000), ("B", 2000), ("C", 1000)]
+    assert rows_of(earlier, "ticker", "volume") == [("A", 1000), ("B", 1000)]
     assert files_of(monthly, "2024-01") == january_files
     assert [path.rpartition("=")[2] for path in monthly.superseded_paths()] == ["2024-02"]
 
 
-def test_a_merge_finds_rows_stored_by_year_as_well_as_by_month(spark, monthly, volumes, tmp_path):
+def test_a_rewrite_finds_rows_stored_by_year_as_well_as_by_month(spark, monthly, volumes, tmp_path):
     yearly = BarTable(spark, str(tmp_path), VOLUMES, monthly_from=date(2030, 1, 1))
     monthly.replace(volumes(JANUARY, FEBRUARY))
     for table, row in [(yearly, JANUARY), (yearly, FEBRUARY), (monthly, JANUARY)]:
-        table.merge(volumes(row), added_up)
+        change = partial(added_up, incoming=volumes(row))
+        table.rewrite(table.version(), [str(row[1].replace(day=1))], change)
         assert files_of(table, "2024" if table is yearly else "2024-02")
     assert rows_of(monthly.read(), "ticker", "volume") == [("A", 3000), ("B", 2000)]
 
 
-def test_a_merge_that_another_writer_overtakes_is_refused(monthly, volumes):
-    monthly.replace(volumes(JANUARY))
+def test_a_filter_on_the_year_opens_no_file_of_another(monthly, volumes):
+    monthly.replace(volumes(JANUARY, bar("OLD", "2019-05-06")))
+    for file in files_of(monthly, "2019"):
+        # Deliberately damaged, so that opening it would fail the read.
+        Path(urlparse(file).path).write_bytes(b"not a Parquet file")
+    assert rows_of(monthly.read().where("year = 2024"), "ticker") == [("A",)]
+
+
+@pytest.mark.parametrize("bystanders", [1, 100], ids=["large_batch", "small_batch"])
+def test_a_merge_writes_only_the_rows_it_changes(keyed, volumes, bystanders):
+    others = [(f"X{number:03}", 1000, 1) for number in range(bystanders)]
+    keyed.upsert(volumes(JANUARY, FEBRUARY, *(bar(row[0], "2024-02-02") for row in others)))
+    earlier = keyed.read()
+    keyed.merge(volumes(FEBRUARY, bar("C", "2024-02-02")), added_up)
+
+    merged = rows_of(keyed.read(), "ticker", "volume", WRITTEN_IN)
+    assert merged == [("A", 1000, 1), ("B", 2000, 2), ("C", 1000, 2), *others]
+    assert rows_of(earlier, "ticker", "volume", WRITTEN_IN) == [merged[0], ("B", 1000, 1), *others]
+    assert set(earlier.inputFiles()) < set(keyed.read().inputFiles())
+    assert keyed.superseded_paths() == []
+
+
+def test_gathering_and_compacting_changes_alters_no_row(keyed, volumes, monkeypatch):
+    monkeypatch.setattr(upserts, "_MOST_CHANGE_FOLDERS", 2)
+    for rows in ([JANUARY, FEBRUARY], [JANUARY], [bar("C", "2024-03-04")], [JANUARY]):
+        keyed.merge(volumes(*rows), added_up)
+    expected = [("A", 3000, 4), ("B", 1000, 1), ("C", 1000, 3)]
+    for folders in (2, 1):
+        assert rows_of(keyed.read(), "ticker", "volume", WRITTEN_IN) == expected
+        assert len(keyed.version().folders) == folders
+        keyed.compact()
+
+
+def test_a_merge_that_another_writer_overtakes_is_refused(keyed, volumes):
+    keyed.upsert(volumes(JANUARY))
 
     def overtaken(stored, incoming):
-        monthly.replace(volumes(FEBRUARY))
+        keyed.upsert(volumes(FEBRUARY))
         return added_up(stored, incoming)
 
     with pytest.raises(FileExistsError):
-        monthly.merge(volumes(JANUARY), overtaken)
-    assert rows_of(monthly.read(), "ticker") == [("B",)]
+        keyed.merge(volumes(JANUARY), overtaken)
+    assert rows_of(keyed.read(), "ticker", "volume") == [("A", 1000), ("B", 1000)]
 
 
 def test_backups_return_every_value_exactly(warehouse, bars):
@@ -135,15 +176,15 @@ def test_backups_return_every_value_exactly(warehouse, bars):
         *(bar("NUMBER", "2024-01-02", number, volume=-(2**63)) for number in numbers),
         *(bar("DAY", on) for on in days),
     )
-    warehouse.price_backups.write(rows, F.lit(date(2027, 1, 1)))
-    assert rows_of(warehouse.price_backups.read().drop("snapshot_date")) == rows_of(rows)
+    warehouse.price_backups.full.write(rows, F.lit(date(2027, 1, 1)))
+    assert rows_of(warehouse.price_backups.full.read().drop("snapshot_date")) == rows_of(rows)
 
 
 def test_prices_that_are_not_finite_come_back_as_null(warehouse, bars):
     warehouse.raw_prices.append(bars(bar("A", "2024-01-02", math.nan, -math.inf)))
     backups.back_up_raw_prices(warehouse)
     backups.back_up_raw_prices(warehouse)
-    restored = rows_of(warehouse.price_backups.read(), "snapshot_date", "open", "close")
+    restored = rows_of(warehouse.price_backups.full.read(), "snapshot_date", "open", "close")
     assert restored == [(date(2027, 1, 1), None, None)]
 
 
@@ -159,21 +200,22 @@ def test_a_backup_replaces_only_its_own_series_and_day(spark, warehouse):
     assert rows_of(warehouse.macro_backups.read(), "value") == [(1,), (3,), (4,)]
 
 
+@pytest.mark.parametrize(("fetched", "number"), [("2027-01-05T08:00", 9), ("2027-01-05T09:00", 4)])
+def test_an_older_download_leaves_a_newer_backup_alone(spark, warehouse, fetched, number):
+    newer = download(5, "GDP", "date,value", "2024-01-01,2", fetched="2027-01-05T09:00")
+    older = download(number, "GDP", "date,value", "2024-01-01,1", fetched=fetched)
+    for extract in (newer, older):
+        backups.back_up_macro(warehouse, frame(spark, "macro_extracts", extract))
+    assert rows_of(warehouse.macro_backups.read(), "value") == [(2,)]
+
+
 def test_a_backup_with_another_header_is_refused(warehouse):
-    folder = Path(warehouse.path("backups/prices/snapshot_date=2027-01-01"))
+    folder = Path(warehouse.path("backups/prices/full/snapshot_date=2027-01-01"))
     folder.mkdir(parents=True)
     swapped = "ticker,date,close,high,low,open,volume,ingested_at"
     (folder / "part.csv").write_text(f"{swapped}\nA,2024-01-02,1,1,1,1,1,2027-01-01T00:00:00Z\n")
     with pytest.raises(Exception, match="header"):
-        warehouse.price_backups.read().collect()
-
-
-def test_a_day_is_restored_once(spark, warehouse, bars, tmp_path):
-    warehouse.price_backups.write(bars(JANUARY, FEBRUARY), F.col("date"))
-    target = Warehouse(spark, str(tmp_path / "restored"))
-    for _ in range(2):
-        backups.restore_day(warehouse, target, date(2024, 2, 2))
-    assert rows_of(target.table("stock_prices")) == [FEBRUARY]
+        warehouse.price_backups.full.read().collect()
 
 
 def test_working_tables_go_to_the_shared_folder(spark, bars):

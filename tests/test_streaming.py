@@ -1,7 +1,10 @@
 """Each stream ends with its batch result, whatever the arrival order and however it restarts."""
 
+import os
 import random
+import time
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +16,7 @@ from macrotide.storage.files import Folder
 from macrotide.storage.warehouse import Warehouse
 from macrotide.streaming import jobs
 from tests.awkward_tables import awkward_tables
-from tests.builders import arrow_table, bar, frame, rows_of, write_folder
+from tests.builders import PRICE_HEADER, arrow_table, attempt, bar, download, frame, rows_of, write_folder
 from tests.comparison import assert_same_rows, defined_result
 
 # By SQL definition: the job, the table that it follows and the table that it keeps.
@@ -27,8 +30,14 @@ STREAMS = {
 }
 
 
+def deliver(file: Path, table: str, rows: list[tuple], days_old: int = 0) -> None:
+    """Land a file, with the modification time that a copy from an old backlog would keep."""
+    pq.write_table(arrow_table(table, rows), file)
+    os.utime(file, (time.time() - days_old * 86_400,) * 2)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrivals_and_a_replayed_batch(spark, awkward_folder, tmp_path, monkeypatch, name):
+def test_shuffled_old_files_and_a_replayed_batch(spark, awkward_folder, tmp_path, monkeypatch, name):
     start, source, target = STREAMS[name]
     if source == "price_extracts":
         start = partial(start, universe=read_table(spark, awkward_folder, "symbol_universe"))
@@ -39,7 +48,7 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, awkward_folder, tmp_path,
     inbox.mkdir()
 
     def deliver_and_drain(third: int) -> None:
-        pq.write_table(arrow_table(source, rows[third::3]), inbox / f"{third}.parquet")
+        deliver(inbox / f"{third}.parquet", source, rows[third::3], days_old=400 * third)
         start(reopened(), stream_table(spark, str(tmp_path), source)).awaitTermination()
 
     def publish_and_crash(folder, *names, publish=Folder.publish):
@@ -67,3 +76,61 @@ def test_a_stream_follows_the_history_and_later_loads_of_a_raw_table(spark, tmp_
     assert current_close() == [(101,)]
     warehouse.raw_prices.append(frame(spark, "stock_prices", bar("A", "2024-01-02", close=7.0)))
     assert current_close() == [(7,)]
+
+
+@pytest.mark.parametrize("stop_after", ["audit/price_rejects", "raw/stock_prices", "prices/loads"])
+def test_a_replayed_load_is_backed_up_and_quarantined_once(
+    spark, warehouse, tmp_path, monkeypatch, stop_after
+):
+    inbox, universe = tmp_path / "price_extracts.parquet", frame(spark, "symbol_universe", ("", ["A"]))
+    inbox.mkdir()
+
+    def drain() -> None:
+        extracts = stream_table(spark, str(tmp_path), "price_extracts")
+        jobs.start_price_ingest(warehouse, extracts, universe).awaitTermination()
+
+    def publish_and_crash(folder, *names, publish=Folder.publish):
+        publish(folder, *names)
+        if folder.path.endswith(stop_after):
+            raise OSError("stopped before the batch was marked as done")
+
+    lines = PRICE_HEADER, "2026-01-02,1,1,1,1,1", "?"
+    deliver(inbox / "1.parquet", "price_extracts", [download(1, "A", *lines)])
+    drain()
+    deliver(inbox / "2.parquet", "price_extracts", [download(2, "A", *lines), download(3, "A", "")])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="marked"):
+        patched.setattr(Folder, "publish", publish_and_crash)
+        drain()
+    drain()
+
+    assert warehouse.price_backups.daily.read().count() == warehouse.raw_prices.read().count() == 2
+    assert_same_rows(warehouse.price_backups.restored(), warehouse.raw_prices.read())
+    reasons = rows_of(warehouse.price_rejects.read(), "extract_id", "reason")
+    assert reasons == [(1, "field_count"), (2, "field_count"), (3, "empty")]
+
+
+def test_a_batch_of_bars_writes_only_those_that_win(spark, warehouse):
+    def files_after(*bars: tuple) -> set[str]:
+        warehouse.raw_prices.append(frame(spark, "stock_prices", *bars))
+        jobs.start_latest_prices(warehouse, warehouse.raw_prices.stream()).awaitTermination()
+        return set(warehouse.live_prices.read().inputFiles())
+
+    first = files_after(bar("A", "2024-01-02"), bar("B", "2024-01-02"))
+    assert files_after(bar("A", "2024-01-02"), bar("B", "2024-01-02", loaded="2025-01-01")) == first
+    added = files_after(bar("A", "2024-01-02", close=200.0)) - first
+    assert rows_of(spark.read.parquet(*added), "ticker", "close_price") == [("A", 200)]
+
+
+def test_a_batch_of_the_log_writes_only_its_hours(spark, warehouse):
+    def files_after(*attempts: tuple) -> set[str]:
+        warehouse.run_logs.append(frame(spark, "run_logs", *attempts))
+        logs = warehouse.run_logs.stream()
+        jobs.start_run_health(warehouse, logs, state_partitions=3).awaitTermination()
+        return set(warehouse.live_run_health.read().inputFiles())
+
+    early, late = attempt("a", "2026-01-01T08:10", "success"), attempt("b", "2026-01-01T09:10", "failure")
+    first = files_after(early, late)
+    added = files_after(early, attempt("c", "2026-01-01T09:20", "failure")) - first
+    assert rows_of(spark.read.parquet(*added), "attempts", "failures") == [(2, 2)]
+    assert rows_of(warehouse.live_run_health.read(), "attempts") == [(1,), (2,)]
+    assert len(list(Path(warehouse.path("checkpoints/run_health/state/0")).glob("[0-9]*"))) == 3
