@@ -40,9 +40,9 @@ def sanitise(
     generalised to its first three letters, or removed if those are revealing too.
 
     A revealing term within ``reach`` code points of its entity is replaced throughout that text.
-    In all other texts it is replaced only if it is still revealing when copies of a passage count
-    once, with at least ``min_contexts`` different passages. Chance neighbours thus never touch a
-    text without personal data. A larger ``alpha``, at least 1, sanitises more.
+    To spare clean texts from chance neighbours, more is asked before it is replaced everywhere
+    else: with copies of a passage counted once, it must stand near the entity at least
+    ``min_contexts`` times, and in most rows that hold it. A larger ``alpha`` sanitises more.
 
     A null or empty text comes back empty and without spans. Every row counts and gets a result,
     also a repeated one or one without an id.
@@ -123,13 +123,12 @@ def _revealing(
     )
     counted = join_lookup(join_lookup(pairs, form_counts, "hash"), entities, "entity")
 
-    def reveals(together: str) -> Column:
-        content = F.log2(rows / F.col("with_entity"))
-        disclosed = content + F.log2(F.col(together) / F.col("with_form"))
-        return (content > 0) & (disclosed >= content / alpha)
-
-    anywhere = (F.col("contexts") >= min_contexts) & reveals("contexts")
-    return counted.where(reveals("together")).select("entity", "form", anywhere.alias("anywhere"))
+    content = F.log2(rows / F.col("with_entity"))
+    disclosed = content + F.log2(F.col("together") / F.col("with_form"))
+    contexts = F.col("contexts")
+    anywhere = (contexts >= min_contexts) & (2 * contexts > F.col("with_form"))
+    revealing = counted.where((content > 0) & (disclosed >= content / alpha))
+    return revealing.select("entity", "form", anywhere.alias("anywhere"))
 
 
 def _terms_to_replace(marked: DataFrame, neighbours: DataFrame, revealing: DataFrame) -> DataFrame:

@@ -65,7 +65,11 @@ def revealing_spans(texts: list[str]) -> list[list[tuple]]:
         return mutual >= math.log(len(texts) / mentions[entity]) / 1.2
 
     varied = {pair: len(set(passages)) for pair, passages in seen.items()}
-    anywhere = {pair[1] for pair, count in varied.items() if count >= 3 and reveals(*pair, count)}
+    anywhere = {
+        term
+        for (entity, term), count in varied.items()
+        if count >= 3 and 2 * count > holders[term] and reveals(entity, term, len(seen[entity, term]))
+    }
     results = []
     for own, passages in zip(terms, near):
         beside = {t for e, ts in passages.items() for t in ts if reveals(e, t, len(seen[e, t]))}
