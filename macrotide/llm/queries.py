@@ -52,7 +52,8 @@ def stored_token_ids(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents to a new token store and give the place and checksum of each in it."""
-    encoder = tokenizer_encoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), drops_whitespace=True)
+    path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    encoder = tokenizer_encoder(path, drops_whitespace=True)
     store = TokenStore(spark, scratch_path(spark, "tokens"))
     store.write(read_corpus_table(spark, sf_dir, "documents"), encoder, END_ID)
     return store.read(packed=True).select(

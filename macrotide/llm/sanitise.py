@@ -80,7 +80,8 @@ def _generalised(term: Column) -> Column:
 
 def _forms(terms: Column) -> Column:
     """The distinct terms and their generalisations, which are judged by the same measure."""
-    return let(terms, lambda own: F.array_compact(F.array_union(own, F.transform(own, _generalised))))
+    both = let(terms, lambda own: F.array_union(own, F.transform(own, _generalised)))
+    return F.array_compact(both)
 
 
 def _form_counts(marked: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def _form_counts(marked: DataFrame) -> DataFrame:
 
 
 def _neighbours(marked: DataFrame, reach: int) -> DataFrame:
-    """Per mention: its ``document`` and ``entity``, the ``forms`` near it and the row's ``copies``."""
+    """Per mention: its ``document``, ``entity`` and nearby ``forms``, and its row's ``copies``."""
 
     def near(cut: Cut, mention: Column) -> Column:
         passage = cut(F.greatest(mention["start"] - reach, F.lit(0)), mention["end"] + reach + 2)
@@ -102,7 +103,8 @@ def _neighbours(marked: DataFrame, reach: int) -> DataFrame:
     padded = F.concat(F.lit(" "), F.col("rest"), F.lit(" "))
     passages = cutting(padded, lambda cut: F.transform("mentions", lambda each: near(cut, each)))
     mentions = marked.where(F.size("mentions") > 0).select("document", F.inline_outer(passages))
-    return mentions.groupBy("document", "entity", "start", "forms").agg(F.count("*").alias("copies"))
+    repeated = mentions.groupBy("document", "entity", "start", "forms")
+    return repeated.agg(F.count("*").alias("copies"))
 
 
 def _revealing(

@@ -14,7 +14,7 @@ from macrotide.llm.columns import let, running
 
 Cut = Callable[[Column, Column], Column]
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def match_spans(text: Column, pattern: str) -> Column:

@@ -65,7 +65,7 @@ class TokenStore:
         been written is never replaced.
         """
         if planes not in (BYTE_PLANES, BIT_PLANES) or chunk_ids < 1:
-            raise ValueError(f"a chunk takes at least one id, in {BYTE_PLANES} or {BIT_PLANES} planes")
+            raise ValueError("a chunk takes at least one id, in byte planes or bit planes")
         if self._folder.contains("index"):
             raise FileExistsError(f"{self._folder.path} already holds a token store")
         self._shards.create()
@@ -95,7 +95,7 @@ class TokenStore:
         shards = self._shards.uri()
 
         def read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            chunks = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(len(batch)))
+            chunks = (row.as_py() for batch in batches for row in batch.to_struct_array())
             for name, own in itertools.groupby(chunks, key=lambda chunk: chunk["file"]):
                 files, folder = _file_system(shards)
                 with files.open_input_file(f"{folder}/{name}") as file:

@@ -39,7 +39,7 @@ def odd_rows() -> list[tuple]:
         (9001, None),
         (9002, ""),
         (9003, " \t\n\r\x0b\x0c "),
-        (9004, "ÉCOLE İstanbul ΟΔΟΣ straße 漢字 😀 é   ﻿\x00 it's 12,5%"),
+        (9004, "ÉCOLE İstanbul ΟΔΟΣ straße 漢字 😀 e\u0301 \u00a0\u2028\ufeff\x00 it's 12,5%"),
         (9005, prose(9005, 120_000)),
         (9006, "x" * 50_000),
         *[(9007, "The same row twice.")] * 2,
@@ -58,8 +58,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], clashing: bool = True)
 
 
 def labels(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    schema = pa.schema({"doc_id": pa.int64(), "label": pa.int32()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["doc_id", "label"]))
 
 
 def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:

@@ -68,8 +68,8 @@ def test_gradients_match_finite_differences():
 def test_a_language_whose_logits_run_high_gets_a_higher_threshold():
     marks, language = np.arange(400) % 2 == 0, np.arange(400) // 200
     logits = np.where(marks, 2.0, -2.0) + 3 * language
-    plain, shifted, unseen = toxicity.calibrated_thresholds(logits, marks, np.ones(400), language, 3)
-    assert (plain, shifted, unseen) == pytest.approx((0, 3, 1.5), abs=0.2)
+    thresholds = toxicity.calibrated_thresholds(logits, marks, np.ones(400), language, count=3)
+    assert thresholds == pytest.approx((0, 3, 1.5), abs=0.2)
 
 
 def test_insults_are_found_in_both_languages_and_at_the_end_of_long_texts(spark):
@@ -94,11 +94,12 @@ def test_preferences_recover_the_merits_behind_them():
 def test_junk_is_rejected_and_clean_text_kept(spark):
     rows = [(i, junk(i) if i % 5 == 0 else prose(i)) for i in range(300)]
     given, clean = documents(spark, rows + odd_rows()), [row for row in rows if row[0] % 5]
-    model = quality.fit_quality_model(given, labels(spark, [(i, int(i % 5 > 0)) for i in range(200)]))
+    marks = labels(spark, [(i, int(i % 5 > 0)) for i in range(200)])
+    model = quality.fit_quality_model(given, marks)
 
     scores = rows_of(quality.quality_scores(given, model))
     assert len(scores) == given.count() and all(0 <= score <= 1 for _, score, _ in scores)
-    assert [i for i, _, predicted in scores if predicted and i in range(300)] == [i for i, _ in clean]
+    assert [i for i, _, good in scores if good and i in range(300)] == [i for i, _ in clean]
     kept = quality.drop_low_quality(documents(spark, clean), model)
     assert kept.columns == given.columns and rows_of(kept, "doc_id", "text") == clean
     halved = quality.drop_low_quality(documents(spark, rows), model, reject_share=0.5)

@@ -63,7 +63,7 @@ def test_state_outlasts_restarts_replays_and_old_files(spark, tmp_path, deliver)
 def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark, tmp_path, deliver):
     rows = odd_rows() + [(i, ("abc", "ABC", "xyz", "Ébc", "ébc")[i % 5]) for i in range(400)]
     source = deliver("all.parquet", [*rows, (500, "one")])
-    index = DigestIndex(spark, source, str(tmp_path / "state"), lambda t: F.length(t).cast("string"))
+    index = DigestIndex(spark, source, f"{tmp_path}/state", lambda text: F.hex(F.length(text)))
     assert rows_of(index.catch_up().decisions(), *DECISION) == brute_force([*rows, (500, "one")])
 
 

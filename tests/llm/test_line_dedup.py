@@ -41,7 +41,7 @@ def test_a_frequent_line_stays_only_under_the_largest_id(spark):
 
 def test_thresholds_and_odd_rows_match_brute_force(spark):
     rows = odd_rows()
-    rows += [(i, f"{'😀' * 39}\n{'é' * 40}\n {NOTICE}\n") for i in range(5)]
+    rows += [(i, f"{'😀' * 39}\n{'é' * 40}\n\u00a0{NOTICE}\n") for i in range(5)]
     rows += [(i, "\n".join(["y" * 40] * 3)) for i in (10, 11, 12, 13, 13, None)]
     rows += [(20, "É" * 40), (None, "é" * 40), (0, "é" * 40), (0, "é" * 40)]
     rows += [(-5, "\n".join(["é" * 40, "kept"] * 20_000))]

@@ -51,13 +51,15 @@ def test_contradicting_margins_are_reported(spark, caplog):
     margins = [margin("source", a=1, b=1), margin("lang", en=3, de=1)]
     result = rake(table, margins, 0.5, max_sweeps=2)
     assert "misses its goal" in caplog.text
-    assert dict(rows_of(result, "cell.lang", "probability")) == pytest.approx({"de": 0.25, "en": 0.75})
+    chances = dict(rows_of(result, "cell.lang", "probability"))
+    assert chances == pytest.approx({"de": 0.25, "en": 0.75})
 
 
 def test_the_draw_meets_the_targets_however_the_rows_are_partitioned(spark):
     chance = random.Random(0)
     sources = chance.choices(["hot", "cold", None], [6, 2, 2], k=20_000)
-    table = pa.table({"doc_id": range(20_000), "source": sources, "n": chance.choices([1, 9], k=20_000)})
+    lengths = chance.choices([1, 9], k=20_000)
+    table = pa.table({"doc_id": range(20_000), "source": sources, "n": lengths})
     margins = [Margin("source", F.col("source"), {"hot": 1, "cold": 2, None: 1})]
     drawn = [
         mix_documents(spark.createDataFrame(table).repartition(parts), margins, F.col("n"), 0.3)
@@ -75,11 +77,12 @@ def test_odd_rows_come_back_whole(spark):
     margins = [Margin("topic", keyword_topic(whole_text()), exponent=0)]
     mixed = mix_documents(given, margins, word_count(whole_text()), budget_share=1)
     assert mixed.select("document.*").columns == given.columns
-    assert rows_of(mixed.where("selected"), "document.doc_id", "document.text") == ordered(odd_rows())
+    selected = mixed.where("selected")
+    assert rows_of(selected, "document.doc_id", "document.text") == ordered(odd_rows())
 
 
 def test_the_topic_follows_the_most_repeated_long_word(spark):
-    texts = ["Harbours and more harbours near mountains", "the HARBOURS", "mountains", "too short", None]
+    texts = ["Harbours and harbours near mountains", "the HARBOURS", "mountains", "short", None]
     topics = documents(spark, enumerate(texts)).select("doc_id", keyword_topic(F.col("text"), 1000))
     first, second, other, short, null = (topic for _, topic in rows_of(topics))
     assert first == second != other and short is null is None

@@ -46,7 +46,7 @@ def test_each_node_of_the_trie_is_scored_once():
 def test_random_texts_match_the_library(library):
     chance = random.Random(0)
     parts = [library.id_to_piece(i).replace("▁", " ") for i in range(259, 32_000, 7)]
-    parts += [" ", "   ", " " * 17, "\n", "\r\n", "\t", "▁", "aaa", "===", "𐍈", "<s>", "<0x41>"] * 80
+    parts += [" ", "   ", " " * 17, "\n", "\r\n", "\t", "▁", "aaa", "==", "𐍈", "<s>", "<0x41>"] * 80
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(3_000)]
     model = pieces.PieceModel(library.serialized_model_proto())
     for part in (texts[:2_000], texts[1_000:]):
@@ -72,7 +72,7 @@ def test_odd_ids_are_decoded(spark, library):
     lists = [None, [1, *library.encode("Hi"), 2], [None, -1, 32_000], [library["<0xFF>"]]]
     table = spark.createDataFrame(pa.table({"doc_id": range(4), "ids": lists}))
     decoded = rows_of(pieces.decode_documents(table, tokenizer_file(PIECE_MODEL)))
-    assert decoded == [(0, ""), (1, "Hi"), (2, "⁇  ⁇  ⁇ "), (3, "�")]
+    assert decoded == [(0, ""), (1, "Hi"), (2, "⁇  ⁇  ⁇ "), (3, "\ufffd")]
 
 
 def test_the_query_matches_the_library(spark, sample_folder, library):

@@ -60,19 +60,19 @@ def revealing_spans(texts: list[str]) -> list[list[tuple]]:
         for term in set(passage):
             seen[entity, term].append(passage)
 
-    def reveals(entity: tuple, term: str, together: int) -> bool:
-        mutual = math.log(together * len(texts) / (mentions[entity] * holders[term]))
+    def reveals(entity: tuple, term: str) -> bool:
+        mutual = math.log(len(seen[entity, term]) * len(texts) / (mentions[entity] * holders[term]))
         return mutual >= math.log(len(texts) / mentions[entity]) / 1.2
 
     varied = {pair: len(set(passages)) for pair, passages in seen.items()}
     anywhere = {
         term
         for (entity, term), count in varied.items()
-        if count >= 3 and 2 * count > holders[term] and reveals(entity, term, len(seen[entity, term]))
+        if count >= 3 and 2 * count > holders[term] and reveals(entity, term)
     }
     results = []
     for own, passages in zip(terms, near):
-        beside = {t for e, ts in passages.items() for t in ts if reveals(e, t, len(seen[e, t]))}
+        beside = {t for e, ts in passages.items() for t in ts if reveals(e, t)}
         results.append([("term", a, b) for term, a, b in own if term in beside | anywhere])
     return results
 
@@ -83,8 +83,8 @@ def filler(seed: int, words: int = 30) -> str:
 
 def test_identifiers_match_the_plain_patterns(spark):
     chance = random.Random(0)
-    parts = ["a.b@x.org", "@", "x_y", "10.0.0.255", "256", "0001", ".", "-", " ", "+", "(", ")", "7"]
-    parts += ["4111 1111 1111 1111", "+1 (555) 010-9999", "+378282246310005", "😀", "﻿", "\n"]
+    parts = ["a.b@x.org", "@", "x_y", "10.0.0.255", "256", "0001", *".- +()7"]
+    parts += ["4111 1111 1111 1111", "+1 (555) 010-9999", "+378282246310005", "😀", "\ufeff", "\n"]
     rows = [(i, "".join(chance.choices(parts, k=chance.randint(1, 9)))) for i in range(1_500)]
     rows += [(2000, "a@b.c_d@e.f"), (2001, "1.2.3.4, " * 20_000)]
     harmless = odd_rows() + [(2002, "1 " * 50_000), (2003, "y" * 50_000 + " @ 1.1" + "1" * 50_000)]
@@ -101,23 +101,26 @@ def test_identifiers_match_the_plain_patterns(spark):
 
 
 def test_revealing_terms_are_generalised_or_removed(spark):
-    signed = [(i, f"Marlow Zzyx {filler(i, 4)} mz@x.org {filler(i + 50)} zzyx") for i in range(6)]
+    def letters(name: str, address: str, signature: str) -> list[tuple]:
+        return [(i, f"{name} {filler(i, 4)} {address} {filler(i)} {signature}") for i in range(6)]
+
+    signed = letters("Marlow Zzyx", "mz@x.org", "zzyx")
     copies = [(10 + i, "the Quuxley 10.1.1.1") for i in range(9)]
     clean = [(100 + i, filler(100 + i)) for i in range(300)]
     cases = [
         (20, "write to Marlow"),
         (21, "write to Quuxley"),
-        (22, "😀﻿ the +378282246310005﻿ and Marvo"),
+        (22, "😀\ufeff the +378282246310005\ufeff and Marvo"),
         (23, "the Hay Fever of a qqq"),
     ]
     protected = [*IDENTIFIERS, protected_terms("hay fever")]
     result = sanitise(documents(spark, signed + copies + clean + cases), protected)
     assert rows_of(result, "doc_id", "text") == [
-        *((i, f"mar* [REMOVED] {filler(i, 4)} [EMAIL] {filler(i + 50)} [REMOVED]") for i in range(6)),
+        *letters("mar* [REMOVED]", "[EMAIL]", "[REMOVED]"),
         *((doc_id, "the [REMOVED] [IP]") for doc_id, _ in copies),
         (20, "write to mar*"),
         (21, "write to Quuxley"),
-        (22, "😀﻿ the [PHONE]﻿ and mar*"),
+        (22, "😀\ufeff the [PHONE]\ufeff and mar*"),
         (23, "the [PROTECTED] of a [REMOVED]"),
         *clean,
     ]

@@ -69,7 +69,7 @@ def test_crowded_buckets_and_cut_batches_lose_no_link(spark, radius, bucket_limi
 def test_odd_rows_and_near_copies(spark):
     original = prose(1, 3_000)
     rows = odd_rows() + [(i, f"{original} edit{i}") for i in range(5)] + [(None, original)]
-    rows += [(10, "one"), (11, "Two words"), (12, "two\tWORDS "), (13, "two words")]
+    rows += [(10, "one"), (11, "Two words"), (12, "two\tWORDS "), (13, "two\u00a0words")]
     expected, given = brute_force(rows), documents(spark, rows)
     found = rows_of(simhash.near_duplicates(given))
     assert ordered((i, value % 2**64, name) for i, value, name in found) == expected

@@ -63,7 +63,7 @@ def test_a_small_cache_changes_no_ids():
     [(WORD_TOKENIZER, True, planes.BYTE_PLANES), ("byte_bpe_50k.json", False, planes.BIT_PLANES)],
 )
 def test_odd_rows_come_back_in_order_across_chunks(spark, tmp_path, name, by_word, kind):
-    rows = odd_rows() + [(1, "a<|endoftext|>b <|ENDOFTEXT|> ́x\x1cy")]
+    rows = odd_rows() + [(1, "a<|endoftext|>b <|ENDOFTEXT|> \u0301x\x1cy")]
     encoder = tokenizer_encoder(tokenizer_file(name), by_word)
     store = TokenStore(spark, str(tmp_path / "a store"))
     store.write(documents(spark, rows), encoder, end_id=1, chunk_ids=1000, planes=kind)
