@@ -278,7 +278,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--incremental", action="store_true", help="apply only the loads since the last time")
 
     option = command("extend", _extend, stored)
-    option("--last-day", type=date.fromisoformat, required=True, help="new last day of the calendar")
+    option("--last-day", type=date.fromisoformat, required=True, help="its new last day")
 
     command("count", _count, stored, shown)
 

@@ -85,7 +85,7 @@ def replay_recent_loads(warehouse: Warehouse, span: timedelta = timedelta(days=9
 
 
 def rehearse_extension(warehouse: Warehouse, last_day: date) -> DataFrame:
-    """Build the warehouse, extend its calendar, and compare each year and sector before and after."""
+    """Build the warehouse and extend its calendar; each year and sector before and after."""
     build_warehouse(warehouse)
     before = warehouse.fct_stock_performance.read().withColumn("is_after", F.lit(False))
     extend_calendar(warehouse, last_day)

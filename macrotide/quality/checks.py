@@ -159,7 +159,8 @@ def _suspects(rows: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame
     for number, check in enumerate(checks):
         if check.model == model:
             value = F.col(check.column).cast("string").alias("failing_value")
-            entries.append(F.when(check.suspect(), F.struct(F.lit(number).alias("check_no"), value)))
+            entry = F.struct(F.lit(number).alias("check_no"), value)
+            entries.append(F.when(check.suspect(), entry))
     listed = rows.select(F.inline(F.array(*entries)), ROWS, F.lit(False).alias("excused"))
     return listed.where(F.col("check_no").isNotNull())
 

@@ -123,8 +123,8 @@ def _freshness(raw: DataFrame, feed: str, key: Column) -> DataFrame:
         F.max("ingested_at").alias("last_ingested_at"),
     )
     per_key = materialize(per_key, "freshness")
-    behind = F.datediff(per_key.agg(F.max("last_date")).scalar(), "last_date")
-    return per_key.select(F.lit(feed).alias("feed"), "*", behind.cast("bigint").alias("days_behind"))
+    behind = F.datediff(per_key.agg(F.max("last_date")).scalar(), "last_date").cast("bigint")
+    return per_key.select(F.lit(feed).alias("feed"), "*", behind.alias("days_behind"))
 
 
 def _profile(table_name: str, rows: DataFrame) -> DataFrame:

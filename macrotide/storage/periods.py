@@ -56,12 +56,14 @@ class BarTable(VersionedTable):
         if not folders:
             return empty_frame(self._spark, self._schema)
         reader = self._spark.read.schema(extended(self._schema, data=STRING, period=STRING))
-        rows = reader.option("basePath", self._folder.path).parquet(*map(self._folder.child, folders))
-        return rows.select(*self._schema.names)
+        reader = reader.option("basePath", self._folder.path)
+        return reader.parquet(*map(self._folder.child, folders)).select(*self._schema.names)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.withColumn("period", self._period()).write.partitionBy("year", "period").parquet(path)
 
     def _leaves(self, write: str) -> list[str]:
-        years = (f"{write}/{name}" for name in self._folder.names(f"{write}/year=*"))
-        return [f"{year}/{name}" for year in years for name in self._folder.names(f"{year}/period=*")]
+        def below(folder: str, pattern: str) -> list[str]:
+            return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{pattern}")]
+
+        return [period for year in below(write, "year=*") for period in below(year, "period=*")]

@@ -115,7 +115,8 @@ class Warehouse:
 
     def keep_settings(self, calendar_end: date | None = None) -> None:
         """Store the layout and the calendar's end, or a new end, for all who open the warehouse."""
-        chosen = {"calendar_end": calendar_end or self.calendar_end, "monthly_from": self.monthly_from}
+        end = calendar_end or self.calendar_end
+        chosen = {"calendar_end": end, "monthly_from": self.monthly_from}
         if chosen != self._kept_settings():
             name = f"settings-{len(self._settings.names('settings-*')) + 1:06d}.json"
             self._settings.write_json(name, {key: day.isoformat() for key, day in chosen.items()})

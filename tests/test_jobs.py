@@ -247,7 +247,8 @@ def test_a_changed_listing_rewrites_only_the_periods_of_its_ticker(spark, loaded
 
     twice = member("A"), member("B", "Utilities"), member("B", "Materials")
     loaded.raw_constituents.replace(frame(spark, "index_constituents", *twice))
-    loaded.raw_prices.append(frame(spark, "stock_prices", bar("B", "2024-03-06"), bar(None, "2024-03-06")))
+    new_bars = bar("B", "2024-03-06"), bar(None, "2024-03-06")
+    loaded.raw_prices.append(frame(spark, "stock_prices", *new_bars))
     incremental.refresh_fact(loaded)
     assert_equals_full_build(loaded)
     assert elsewhere < set(fact.read().inputFiles())

@@ -33,7 +33,8 @@ def target(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def load(spark, warehouse):
     def load_prices(ticker: str, fetched: str) -> None:
-        extract = download(ord(ticker), ticker, PRICE_HEADER, "2026-01-02,1,1,1,1,1", fetched=fetched)
+        lines = PRICE_HEADER, "2026-01-02,1,1,1,1,1"
+        extract = download(ord(ticker), ticker, *lines, fetched=fetched)
         universe = frame(spark, "symbol_universe", (None, [ticker]))
         ingest.ingest_prices(warehouse, frame(spark, "price_extracts", extract), universe)
 
@@ -80,7 +81,7 @@ def test_a_stopped_recovery_needs_only_the_backups(spark, warehouse, target, loa
     ingest.ingest_macro(warehouse, frame(spark, "macro_extracts", rates))
     (tmp_path / "lost").mkdir()
     (tmp_path / "lost" / "backups").symlink_to(warehouse.path("backups"))
-    recover = partial(maintenance.recover_warehouse, Warehouse(spark, str(tmp_path / "lost")), target)
+    recover = partial(maintenance.recover_warehouse, Warehouse(spark, f"{tmp_path}/lost"), target)
 
     pages = frame(spark, "constituent_pages", download(1, "Large", html_table(listing("A"))))
     with pytest.raises(Exception, match="disk on fire"):
@@ -98,12 +99,12 @@ def test_compaction_drops_only_the_loads_that_changed_nothing(spark, warehouse):
             for value in values
         ]
 
-    nan = math.nan
-    history = loads([1, 1], [1], [1, 2], [2, 1], [2], [1], [None], [None], [nan], [nan], [0], [-0.0])
-    undated = [figure("GDP", None, 5.0)] * 2
+    equal_pairs = [None], [None], [math.nan], [math.nan], [0], [-0.0]
+    history = loads([1, 1], [1], [1, 2], [2, 1], [2], [1], *equal_pairs)
+    undated, unnamed = [figure("GDP", None, 5.0)] * 2, [bar(None, "2024-01-02")] * 2
     recased = bar("a", "2024-01-02"), bar("A", "2024-01-02", loaded="2027-01-02")
     warehouse.raw_indicators.append(frame(spark, "economic_indicators", *history, *undated))
-    warehouse.raw_prices.append(frame(spark, "stock_prices", *recased, *[bar(None, "2024-01-02")] * 2))
+    warehouse.raw_prices.append(frame(spark, "stock_prices", *recased, *unnamed))
 
     for _ in range(2):
         assert rows_of(maintenance.compact_raw_history(warehouse)) == [

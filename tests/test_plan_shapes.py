@@ -56,7 +56,8 @@ def test_bars_are_summed_before_a_large_company_join(spark, sample_folder, execu
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("name", ["run_quality_suite", "check_unique"])
 def test_checks_sum_bars_before_any_shuffle(spark, sample_folder, executed_plan, name):
-    *above_scans, _ = executed_plan(QUERIES[name](spark, sample_folder)).split("stock_prices.parquet")
+    plan = executed_plan(QUERIES[name](spark, sample_folder))
+    *above_scans, _ = plan.split("stock_prices.parquet")
     assert above_scans
     for steps in above_scans:
         first_shuffle, below = steps.rpartition("Exchange ")[2].split("\n", 1)

@@ -16,7 +16,16 @@ from macrotide.storage.files import Folder
 from macrotide.storage.warehouse import Warehouse
 from macrotide.streaming import jobs
 from tests.awkward_tables import awkward_tables
-from tests.builders import PRICE_HEADER, arrow_table, attempt, bar, download, frame, rows_of, write_folder
+from tests.builders import (
+    PRICE_HEADER,
+    arrow_table,
+    attempt,
+    bar,
+    download,
+    frame,
+    rows_of,
+    write_folder,
+)
 from tests.comparison import assert_same_rows, defined_result
 
 # By SQL definition: the job, the table that it follows and the table that it keeps.
@@ -37,7 +46,7 @@ def deliver(file: Path, table: str, rows: list[tuple], days_old: int = 0) -> Non
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_old_files_and_a_replayed_batch(spark, awkward_folder, tmp_path, monkeypatch, name):
+def test_shuffled_old_files_and_a_replay(spark, awkward_folder, tmp_path, monkeypatch, name):
     start, source, target = STREAMS[name]
     if source == "price_extracts":
         start = partial(start, universe=read_table(spark, awkward_folder, "symbol_universe"))
@@ -82,7 +91,8 @@ def test_a_stream_follows_the_history_and_later_loads_of_a_raw_table(spark, tmp_
 def test_a_replayed_load_is_backed_up_and_quarantined_once(
     spark, warehouse, tmp_path, monkeypatch, stop_after
 ):
-    inbox, universe = tmp_path / "price_extracts.parquet", frame(spark, "symbol_universe", ("", ["A"]))
+    universe = frame(spark, "symbol_universe", (None, ["A"]))
+    inbox = tmp_path / "price_extracts.parquet"
     inbox.mkdir()
 
     def drain() -> None:
@@ -128,8 +138,8 @@ def test_a_batch_of_the_log_writes_only_its_hours(spark, warehouse):
         jobs.start_run_health(warehouse, logs, state_partitions=3).awaitTermination()
         return set(warehouse.live_run_health.read().inputFiles())
 
-    early, late = attempt("a", "2026-01-01T08:10", "success"), attempt("b", "2026-01-01T09:10", "failure")
-    first = files_after(early, late)
+    early = attempt("a", "2026-01-01T08:10", "success")
+    first = files_after(early, attempt("b", "2026-01-01T09:10", "failure"))
     added = files_after(early, attempt("c", "2026-01-01T09:20", "failure")) - first
     assert rows_of(spark.read.parquet(*added), "attempts", "failures") == [(2, 2)]
     assert rows_of(warehouse.live_run_health.read(), "attempts") == [(1,), (2,)]
