@@ -11,7 +11,7 @@ from macrotide.learning import behaviour, latent_states
 from macrotide.models.market import Market
 from macrotide.research import portfolio
 from macrotide.rules import NEAR_ZERO_RATES, NORMAL
-from tests.builders import at, attempt, bar, day, download, figure, member, rows_of, write_folder
+from tests.builders import attempt, bar, day, download, figure, member, rows_of, write_folder
 
 
 @pytest.fixture
