@@ -179,6 +179,11 @@ def _follow(args: Arguments) -> None:
     jobs.start_price_ingest(warehouse, extracts, universe, args.every).awaitTermination()
 
 
+def _prepare(args: Arguments) -> None:
+    """Store each bar's newest version, so that studies need not reduce the raw prices again."""
+    incremental.prepare_bars(_warehouse(args))
+
+
 def _analyze(args: Arguments) -> None:
     """Run a ready-made model, audit or study on the raw tables of the warehouse."""
     warehouse = _warehouse(args)
@@ -302,6 +307,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command("follow", _follow, stored, timed)
     option("--input", required=True, help="folder that holds the feeds as Parquet tables")
 
+    command("prepare", _prepare, stored)
+
     option = command("analyze", _analyze, stored, shown)
     option("name", choices=ANALYSES, metavar="NAME", help="see the command 'list'")
 

@@ -19,6 +19,7 @@ class Market:
     """The models as lazy DataFrames. A raw table is opened only when a model needs it.
 
     ``read_raw`` maps 'stock_prices', 'economic_indicators' and 'index_constituents' to their rows.
+    ``prepared_bars`` may supply the newest version of each bar, to save reducing the raw ones.
     """
 
     def __init__(
@@ -26,16 +27,19 @@ class Market:
         spark: SparkSession,
         read_raw: Callable[[str], DataFrame],
         calendar_end: date = CALENDAR_END,
+        prepared_bars: Callable[[], DataFrame | None] = lambda: None,
     ):
         self.spark = spark
         self.read_raw = read_raw
         self.calendar_end = calendar_end
+        self.prepared_bars = prepared_bars
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> "Market":
         """The models of the raw tables of an input folder or a warehouse."""
-        end = source.calendar_end if isinstance(source, TableStore) else CALENDAR_END
-        return cls(spark, partial(read_table, spark, source), end)
+        if isinstance(source, TableStore):
+            return cls(spark, source.table, source.calendar_end, source.prepared_bars)
+        return cls(spark, partial(read_table, spark, source))
 
     def model(self, name: str) -> DataFrame:
         """A staging model, dimension or the fact, by name."""
@@ -87,15 +91,21 @@ class Market:
     def latest_prices(self) -> DataFrame:
         return bars.latest_prices(self.clean_prices)
 
+    @cached_property
+    def sessions(self) -> DataFrame:
+        """The open and close of each bar's newest version."""
+        newest = self.prepared_bars() or bars.latest_sessions(self.clean_prices)
+        return newest.select(*bars.BAR_KEY, "open_price", "close_price")
+
     @cached_property
     def bar_returns(self) -> DataFrame:
         """One whole bar and its return per symbol and trading day."""
-        return bars.with_returns(self.latest_prices, self.calendar_end)
+        return bars.with_returns(self.prepared_bars() or self.latest_prices, self.calendar_end)
 
     @cached_property
     def returns(self) -> DataFrame:
         """``bar_returns`` without high, low and volume, which are then never read."""
-        return bars.with_returns(bars.latest_sessions(self.clean_prices), self.calendar_end)
+        return bars.with_returns(self.sessions, self.calendar_end)
 
     @cached_property
     def sector_returns(self) -> DataFrame:
@@ -113,9 +123,8 @@ class Market:
 
         Bars without a ticker cannot be told to be repeats, so they all stay.
         """
-        sessions = bars.latest_sessions(self.clean_prices)
-        unnamed = self.clean_prices.where("ticker IS NULL").select(sessions.columns)
-        once = self.with_sectors(sessions).unionByName(unnamed, allowMissingColumns=True)
+        unnamed = self.clean_prices.where("ticker IS NULL").select(self.sessions.columns)
+        once = self.with_sectors(self.sessions).unionByName(unnamed, allowMissingColumns=True)
         return self.with_regimes(fact.join_calendar(fact.with_session_return(once), self.dim_dates))
 
     def with_sectors(self, rows: DataFrame) -> DataFrame:

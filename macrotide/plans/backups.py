@@ -38,6 +38,8 @@ def restore_raw_tables(source: Warehouse, target: Warehouse) -> None:
     each day's last download come back. Each table is restored in one step and only once, so a
     stopped run can be repeated.
     """
+    if target.history:
+        raise ValueError("a full backup holds the history too, so the target must have none")
     target.require_empty(but_for=_RESTORED)
     target.raw_indicators.append(source.macro_backups.read(), _RESTORED)
     target.raw_prices.append(source.price_backups.restored(), _RESTORED)

@@ -9,7 +9,7 @@ from macrotide.functions.dates import month_start
 from macrotide.models.bars import latest_prices
 from macrotide.models.fact import assign_regimes, join_calendar
 from macrotide.models.market import Market
-from macrotide.models.merges import later_bars, merge_observations
+from macrotide.models.merges import later_bars, merge_observations, superseding_bars
 from macrotide.models.staging import clean_prices, stage_prices
 from macrotide.plans.build import build_dimensions, facts_for, report_calendar_overrun
 from macrotide.plans.progress import EPOCH, RawExtent, fact_progress
@@ -38,6 +38,21 @@ def merged_prices(warehouse: Warehouse) -> DataFrame:
     return table.read(version).withColumn("action", action).drop(WRITTEN_IN)
 
 
+def prepare_bars(warehouse: Warehouse) -> None:
+    """Store the newest version of each raw bar, which the studies then need not work out.
+
+    Only the loads since the last call are read. The studies go back to the raw table as soon as
+    it has a load that is not in here, so their results never depend on this job.
+    """
+    table, sources = warehouse.latest_prices, warehouse.price_sources()
+    applied, loads = table.version().progress, sources["loads"]
+    if not applied or applied["history"] != sources["history"] or {*applied["loads"]} - {*loads}:
+        table.replace(latest_prices(clean_prices(warehouse.loaded("stock_prices", loads))), sources)
+    elif new_loads := sorted({*loads} - {*applied["loads"]}):
+        arrived = latest_prices(clean_prices(warehouse.raw_prices.read(new_loads)))
+        table.merge(arrived, superseding_bars, sources)
+
+
 def upsert_indicators(warehouse: Warehouse, raw_indicators: DataFrame) -> None:
     """Merge raw macro rows into the table of each observation's first and latest value."""
     warehouse.current_indicators.merge(raw_indicators, merge_observations)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.models.market import Market
-from macrotide.storage.files import Folder
 from macrotide.storage.warehouse import Warehouse
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -28,10 +27,9 @@ class RawExtent:
     @classmethod
     def of(cls, warehouse: Warehouse, up_to: datetime | None = None) -> "RawExtent":
         """All that has been loaded so far, or of that the rows stamped ``up_to`` a time."""
-        history = warehouse.history and Folder(warehouse.spark, warehouse.history)
         return cls(
             {name: table.load_ids() for name, table in warehouse.appended.items()},
-            history and history.summary("stock_prices.parquet"),
+            warehouse.price_sources()["history"],
             up_to and (up_to.astimezone(UTC) - EPOCH) // timedelta(microseconds=1),
         )
 

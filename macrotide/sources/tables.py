@@ -32,6 +32,9 @@ class TableStore(Protocol):
     def table_names(self) -> list[str]:
         """The input tables that it has."""
 
+    def prepared_bars(self) -> DataFrame | None:
+        """The newest version of each raw bar, if it has those at hand."""
+
 
 Source = str | TableStore
 

@@ -27,6 +27,14 @@ class Folder:
         """Make the folder if it does not exist yet."""
         self._files.mkdirs(self._new_path(self.path))
 
+    def create_until_exit(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        path = self._new_path(self.path)
+        if self._files.exists(path):
+            raise FileExistsError(f"{self.path} is not a new folder")
+        self._files.mkdirs(path)
+        self._files.deleteOnExit(path)
+
     def contains(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._files.exists(self._new_path(self.child(name)))

@@ -9,6 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macrotide.storage.files import Folder
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -17,10 +19,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/macrotide-{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A folder made at a new ``scratch_path``, which is removed when the application ends."""
+    folder = Folder(spark, scratch_path(spark, purpose))
+    folder.create_until_exit()
+    return folder
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back, cutting their lineage."""
+    """Compute ``rows`` once into a working folder and read them back, cutting their lineage."""
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    path = working_folder(spark, purpose).child("rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,6 +1,7 @@
 """Tables with one row per key, in which a change costs only the rows that it changes."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ _MOST_CHANGE_FOLDERS = 32
 class KeyedTable(VersionedTable):
     """A versioned table whose first folder is followed by folders of rows that supersede it.
 
-    Keys are never null. Every row carries the number of the version it was ``written_in_version``,
+    Keys are never null. Every row carries the number of its version in ``written_in_version``,
     and readers see the latest row of each key. ``compact`` makes reading a plain scan again.
     """
 
@@ -37,39 +38,53 @@ class KeyedTable(VersionedTable):
         untouched = self._scan(folders[0]).join(changes, self._keys, "left_anti")
         return self._latest(changes).unionByName(untouched)
 
-    def upsert(self, rows: DataFrame, base: Version | None = None) -> None:
-        """Add ``rows``, one per key, in place of any stored ones. Without rows no data is written.
+    def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
+        """Make ``rows``, one per key, the whole table."""
+        super().replace(_stamped(rows, self.version()), progress)
 
-        ``base`` is the version that the rows were worked out from, and must still be current.
-        """
-        base = base or self.version()
-        with cached(rows.withColumn(WRITTEN_IN, F.lit(base.number + 1))) as changes:
-            if not changes.count():
-                folders = base.folders
-            elif len(base.folders) <= _MOST_CHANGE_FOLDERS:
-                folders = base.folders + self._store(changes)
-            else:
-                earlier = self._scan(*base.folders[1:])
-                gathered = self._latest(earlier.unionByName(changes.select(earlier.columns)))
-                folders = base.folders[:1] + self._store(gathered)
-        self._publish(base, folders)
-
-    def merge(self, incoming: DataFrame, combine: Combine) -> None:
+    def upsert(self, rows: DataFrame) -> None:
+        """Add ``rows``, one per key, in place of any stored ones with those keys."""
+        self._supersede(self.version(), rows)
+
+    def merge(self, incoming: DataFrame, combine: Combine, progress: dict | None = None) -> None:
         """Upsert ``combine(matched, incoming)``, given the stored rows of the incoming keys.
 
         Stored rows are not shuffled while Spark measures the incoming keys as few enough to
-        broadcast, and they are never rewritten.
+        broadcast, and they are never rewritten. If no row results, no data is written.
         """
         base = self.version()
-        with cached(incoming):
+        with cached(incoming) if base.folders else nullcontext():
             candidates = self._scan(*base.folders).join(incoming, self._keys, "left_semi")
-            self.upsert(combine(self._latest(candidates).drop(WRITTEN_IN), incoming), base)
+            matched = self._latest(candidates).drop(WRITTEN_IN)
+            self._supersede(base, combine(matched, incoming), progress)
 
     def compact(self) -> None:
         """Rewrite the table as one folder without its superseded rows. No reader sees a change."""
         base = self.version()
         if len(base.folders) > 1:
-            self._publish(base, self._store(self.read(base)))
+            self._publish(base, self._store(self.read(base)), base.progress)
+
+    def _supersede(self, base: Version, rows: DataFrame, progress: dict | None = None) -> None:
+        changes = _stamped(rows, base)
+        if base.folders:
+            with cached(changes):
+                folders = self._extended(base.folders, changes) if changes.count() else base.folders
+        else:
+            # The first rows may be a whole history, too much to hold while they are counted.
+            written = self._store(changes)
+            folders = [] if self._scan(*written).isEmpty() else written
+        self._publish(base, folders, progress)
+
+    def _extended(self, folders: list[str], changes: DataFrame) -> list[str]:
+        if len(folders) <= _MOST_CHANGE_FOLDERS:
+            return folders + self._store(changes)
+        earlier = self._scan(*folders[1:])
+        gathered = self._latest(earlier.unionByName(changes.select(earlier.columns)))
+        return folders[:1] + self._store(gathered)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self._keys, [F.desc(WRITTEN_IN)])
+
+
+def _stamped(rows: DataFrame, base: Version) -> DataFrame:
+    return rows.withColumn(WRITTEN_IN, F.lit(base.number + 1))

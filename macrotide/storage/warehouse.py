@@ -15,7 +15,7 @@ from macrotide.storage.loads import LoadTable
 from macrotide.storage.periods import BarTable
 from macrotide.storage.price_backups import PriceBackups
 from macrotide.storage.scratch import scratch_path
-from macrotide.storage.upserts import KeyedTable
+from macrotide.storage.upserts import WRITTEN_IN, KeyedTable
 from macrotide.storage.versions import VersionedTable
 
 _BAR_KEY = ("ticker", "price_date")
@@ -85,6 +85,7 @@ class Warehouse:
             self.monthly_from,
         )
 
+        self.latest_prices = self._keyed("marts/latest_prices", schemas.CURRENT_PRICES, _BAR_KEY)
         self.current_prices = self._keyed("marts/current_prices", schemas.MERGED_PRICES, _BAR_KEY)
         self.current_indicators = self._versions(
             "marts/current_indicators", schemas.MERGED_INDICATORS
@@ -152,6 +153,18 @@ class Warehouse:
         loads = self.appended[name].read(load_ids)
         return self._from_history(name).unionByName(loads) if self.history else loads
 
+    def price_sources(self) -> dict:
+        """What the raw prices consist of now: the history's files and bytes, and the loads."""
+        history = self.history and Folder(self.spark, self.history).summary("stock_prices.parquet")
+        return {"history": history, "loads": self.raw_prices.load_ids()}
+
+    def prepared_bars(self) -> DataFrame | None:
+        """The stored newest version of each raw bar, unless prices have been loaded since."""
+        version = self.latest_prices.version()
+        if version.number and version.progress == self.price_sources():
+            return self.latest_prices.read(version).drop(WRITTEN_IN)
+        return None
+
     def stream_raw(self, name: str) -> DataFrame:
         """The raw prices or macro observations as a stream: the history and every load."""
         loads = self.appended[name].stream()

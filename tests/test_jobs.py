@@ -372,6 +372,22 @@ def test_reloading_one_history_leaves_the_other_current_prices_in_place(spark, l
     assert rows_of(spark.read.parquet(*files - earlier), "ticker") == [("A",)] * 3
 
 
+def test_studies_read_prepared_bars_only_while_those_are_current(spark, loaded):
+    def reads_raw_prices() -> bool:
+        market, plain = Market.of(spark, loaded), Market(spark, loaded.table)
+        assert_same_rows(market.returns, plain.returns)
+        assert_same_rows(market.bar_returns, plain.bar_returns)
+        return any("/raw/" in file for file in market.returns.inputFiles())
+
+    incremental.prepare_bars(loaded)
+    assert not reads_raw_prices()
+    rivals = bar("a", "2024-01-05", close=150.0, loaded="2024-04-01"), bar("B", "2024-01-05")
+    loaded.raw_prices.append(frame(spark, "stock_prices", *rivals))
+    assert reads_raw_prices()
+    incremental.prepare_bars(loaded)
+    assert not reads_raw_prices()
+
+
 def test_merging_observations_again_changes_no_value(spark, loaded):
     revision = frame(spark, "economic_indicators", figure("FEDFUNDS", "2024-01-01", 0.25))
     incremental.upsert_indicators(loaded, loaded.raw_indicators.read())
