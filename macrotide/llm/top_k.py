@@ -30,9 +30,12 @@ _QUERIES_AT_ONCE = 128
 # The shares of each list that have been read when the stopping rule is tried.
 _CHECKPOINTS = (0.5, 0.75, 0.875, 0.95, 0.99, 1.0)
 
-# Scores and their bounds stay within 64 bits while length * largest component ** 2 is below this.
-_SAFE_MAGNITUDE = 2.0**60
-_NO_SCORE = -(2**62)
+# Bounds are floats. From this size on they are no longer exact, and are widened by a share.
+_EXACT_BELOW = 2.0**53
+_ROUNDING_SHARE = 2.0**-32
+
+_LARGEST_SCORE = 2**63 - 1
+_NO_SCORE = -(2**63)
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
@@ -54,7 +57,7 @@ def top_inner_products(
     Both inputs have a ``vec_id`` and a ``vector`` of integers. Ties go to the smaller id, and a
     query never finds its own id. Shorter vectors count as padded with zeros. A repeated candidate
     is found as often as it occurs; of queries with one id, the greatest vector is asked. Rows
-    with a null id, vector or component, or so large that a score could overflow, take no part.
+    with a null id, vector or component take no part, and a score stops at the limits of 64 bits.
 
     Queries and candidates are cut into blocks of about ``tile_queries`` and ``tile_candidates``
     rows, and a task searches one block of each. Nothing is broadcast or collected.
@@ -82,7 +85,8 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
         self._owners = np.argsort(vectors, axis=0, kind="stable")
-        self._values = np.take_along_axis(vectors, self._owners, axis=0)
+        self._values = np.take_along_axis(vectors, self._owners, axis=0).astype(np.float64)
+        self.magnitudes = np.abs(self._values[[0, -1]]).max(axis=0)
 
     def scan(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """At each checkpoint: the components read, a 1 for each unread one, and their range."""
@@ -103,28 +107,32 @@ class Leaders:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         self._ids, self._vectors, self._k = ids, vectors, k
         self._found = np.zeros((len(ids), k), np.int64)
-        self._scores = np.full((len(ids), k), _NO_SCORE, vectors.dtype)
+        self._scores = np.full((len(ids), k), _NO_SCORE, np.int64)
 
     def search(self, lists: SortedLists) -> None:
         """Read the lists until each query knows which of their candidates join its leaders."""
         reading = np.arange(len(self._ids))
         for known, unread, frontier in lists.scan():
-            weights, held = self._vectors[reading], self._scores[reading]
+            weights = self._vectors[reading].astype(np.float64)
+            reach = np.abs(weights) @ lists.magnitudes[:, None]
+            slack = np.where(reach < _EXACT_BELOW, 0, reach * _ROUNDING_SHARE)
             partial, extremes = weights @ known.T, weights * frontier[:, None]
-            lower = partial + extremes.min(axis=0) @ unread.T
-            upper = partial + extremes.max(axis=0) @ unread.T
+            lower = partial + extremes.min(axis=0) @ unread.T - slack
+            upper = partial + extremes.max(axis=0) @ unread.T + slack
             itself = self._ids[reading, None] == lists.ids
-            lower[itself] = _NO_SCORE
+            lower[itself] = -np.inf
 
+            held = np.where(self._scores[reading] > _NO_SCORE, self._scores[reading], -np.inf)
             bar = np.partition(np.hstack([lower, held]), -self._k, axis=1)[:, [-self._k]]
             contending = (upper >= bar) & ~itself
             rivals = contending.sum(axis=1) + (held >= bar).sum(axis=1)
             stops = (rivals <= self._k) | (not unread.any())
 
             query, winner = np.nonzero(contending & stops[:, None])
-            scores = partial[query, winner]
-            if unread.any():
-                scores += (weights[query] * lists.vectors[winner] * unread[winner]).sum(axis=1)
+            is_open = lower[query, winner] < upper[query, winner]
+            scores = np.where(is_open, 0, lower[query, winner]).astype(np.int64)
+            pairs = self._vectors[reading[query[is_open]]], lists.vectors[winner[is_open]]
+            scores[is_open] = _exact_scores(*pairs, may_overflow=slack.any())
             self._admit(reading[query], lists.ids[winner], scores)
             reading = reading[~stops]
             if not len(reading):
@@ -133,7 +141,7 @@ class Leaders:
     def hits(self) -> np.ndarray:
         """One row of query id, candidate id and score per leader."""
         query, place = np.nonzero(self._scores > _NO_SCORE)
-        scores = self._scores[query, place].astype(np.int64)
+        scores = self._scores[query, place]
         return np.column_stack([self._ids[query], self._found[query, place], scores])
 
     def _admit(self, queries: np.ndarray, found: np.ndarray, scores: np.ndarray) -> None:
@@ -141,7 +149,7 @@ class Leaders:
         queries = np.concatenate([everyone.repeat(self._k), queries])
         found = np.concatenate([self._found.ravel(), found])
         scores = np.concatenate([self._scores.ravel(), scores])
-        order = np.lexsort((found, -scores, queries))
+        order = np.lexsort((found, ~scores, queries))
         best = order[np.searchsorted(queries[order], everyone)[:, None] + np.arange(self._k)]
         self._found, self._scores = found[best], scores[best]
 
@@ -151,8 +159,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").cast(BIGINT),
         F.explode(F.array(F.col("vector").cast("array<bigint>"))).alias("vector"),
     )
-    safe = F.forall("vector", lambda x: F.pow(x, 2) * F.size("vector") < _SAFE_MAGNITUDE)
-    return rows.where(F.col("vec_id").isNotNull() & safe)
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _block(blocks: int) -> Column:
@@ -187,10 +194,13 @@ def _runs(chosen: np.ndarray, length: int) -> list[np.ndarray]:
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors padded with zeros: as floats, which multiply faster, wherever that is exact."""
-    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    width = int(lengths.max(initial=1))
-    exact = width * int(np.abs(values).max(initial=0)) ** 2 < 2**53
-    matrix = np.zeros((len(vectors), width), np.float64 if exact else np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = values
+    """The vectors as rows, padded with zeros."""
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=1)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix
+
+
+def _exact_scores(left: np.ndarray, right: np.ndarray, may_overflow: bool) -> np.ndarray:
+    products = left.astype(object) * right.astype(object) if may_overflow else left * right
+    return products.sum(axis=1).clip(-_LARGEST_SCORE, _LARGEST_SCORE)

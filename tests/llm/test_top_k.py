@@ -32,20 +32,28 @@ def test_tiles_ties_and_odd_rows_match_brute_force(spark, size, largest):
     if size > 5:
         rows += [(i, rows[0][1]) for i in range(1000, 1100)] + [rows[7]] * 8
         rows += [(-10, []), (2000, [largest]), (2010, [0] * 9)]
-    unusable = [(None, [1]), (3000, None), (3010, [1, None]), (3020, [2**40])]
+    unusable = [(None, [1]), (3000, None), (3010, [1, None])]
     table = spark.createDataFrame(pa.table(list(zip(*rows + unusable)), VECTORS))
     table = table.withColumns(dict.fromkeys(["score", "rank", "row", "count"], F.lit("extra")))
     result = top_k.top_inner_products(table.where("vec_id % 10 = 0"), table, 5, 16, 128)
     assert rows_of(result) == brute_force([row for row in rows if row[0] % 10 == 0], rows, 5)
 
 
+def test_huge_components_are_scored_exactly_up_to_the_limits_of_64_bits():
+    vectors = np.array([[2**60, 1], [2**60, 2], [2**62, 0], [-(2**62), 0]])
+    leaders = top_k.Leaders(np.array([-1]), np.array([[4, 1]]), 5)
+    leaders.search(top_k.SortedLists(np.arange(4), vectors))
+    scores = [[2, 2**63 - 1], [1, 2**62 + 2], [0, 2**62 + 1], [3, 1 - 2**63]]
+    assert leaders.hits()[:, 1:].tolist() == scores
+
+
 def test_reading_stops_once_no_outsider_can_qualify():
-    vectors = np.random.default_rng(0).integers(-100, 100, (1000, 3)).astype(float)
+    vectors = np.random.default_rng(0).integers(-100, 100, (1000, 3))
     lists, checkpoints = top_k.SortedLists(np.arange(1000), vectors), []
     whole_scan = lists.scan
     lists.scan = lambda: (checkpoints.append(step[1].mean()) or step for step in whole_scan())
 
-    leaders = top_k.Leaders(np.array([-1]), np.array([[3.0, -2.0, 1.0]]), 5)
+    leaders = top_k.Leaders(np.array([-1]), np.array([[3, -2, 1]]), 5)
     leaders.search(lists)
     assert checkpoints[-1] >= 0.25
     assert leaders.hits()[:, 2].tolist() == sorted(vectors @ [3, -2, 1], reverse=True)[:5]
