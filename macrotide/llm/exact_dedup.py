@@ -19,7 +19,7 @@ from macrotide.schemas import BIGINT, STRING, columns
 from macrotide.session import STATE_ON_DISK, overridden
 from macrotide.sources.tables import scan_parquet, stream_parquet
 from macrotide.storage.files import Folder
-from macrotide.storage.scratch import materialize, scratch_path
+from macrotide.storage.scratch import materialize, working_folder
 
 _DOCUMENTS = columns(doc_id=BIGINT, text=STRING)
 _SIGHTINGS = columns(digest=STRING, doc_id=BIGINT, file=STRING, row=BIGINT)
@@ -139,9 +139,9 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
     A DataFrame's rows have no locators, so they are first landed in the shared folder.
     """
     spark = documents.sparkSession
-    landed = scratch_path(spark, "landed")
+    landed, state = map(working_folder(spark, "exact-dedup").child, ["landed", "state"])
     documents.withColumn("doc_id", F.col("doc_id").cast(BIGINT)).write.parquet(landed)
-    decisions = DigestIndex(spark, landed, scratch_path(spark, "digests")).catch_up().decisions()
+    decisions = DigestIndex(spark, landed, state).catch_up().decisions()
     return _rows_at(spark.read.parquet(landed), decisions.where("kept")).select("document.*")
 
 

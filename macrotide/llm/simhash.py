@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from macrotide.llm.batches import utf8_texts
 from macrotide.llm.columns import document_key, whole_text
+from macrotide.llm.sparse_join import split_by_keys
 from macrotide.operators.components import connected_components
 from macrotide.operators.frames import union_all
 from macrotide.operators.joins import join_lookup
@@ -47,9 +48,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component of ``near_duplicates``, that with the smallest id."""
     grouped = _with_components(documents, shingle_words, radius, bucket_limit)
-    firsts = grouped.where(F.col("key") == F.col("first")).select("key")
+    stays = F.bool_or(F.col("key") == F.col("first")).alias("stays")
+    verdicts = grouped.groupBy("key").agg(stays, F.count("*").alias("rows"))
+    affected = materialize(verdicts.where(~F.col("stays") | (F.col("rows") > 1)), "near-copies")
+
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("document"))
-    return rows.dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("document.*")
+    candidates, rest = split_by_keys(rows, affected, "key")
+    kept = candidates.dropDuplicates(["key"]).join(affected.where("NOT stays"), "key", "left_anti")
+    return kept.unionByName(rest).select("document.*")
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
