@@ -127,13 +127,15 @@ class ConvolutionalNetwork:
 
 
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Per bucket, from 0 to 1: how surely the texts that hold it are positive beyond chance."""
-    holders, positives = np.zeros((2, _BUCKETS), np.float32)
+    """Per bucket, from 0 to 1: how surely its words stand in positive texts beyond chance."""
+    uses, positive, most = np.zeros((3, _BUCKETS), np.float32)
     for text, label in zip(texts, labels):
-        held = np.unique(text)
-        holders[held] += 1
-        positives[held] += label
+        distinct_words = text[np.unique(text[:, 0], return_index=True)[1]]
+        held, counts = np.unique(distinct_words, return_counts=True)
+        uses[held] += counts
+        positive[held] += label * counts
+        most[held] = np.maximum(most[held], label * counts)
+    # The positive text with the most uses is left out, so that none vouches for its own words.
+    uses, positive = uses - most, positive - most
     prior = np.float32((labels.sum() + 1) / (len(labels) + 2))
-    # One positive text is not counted, so that no text vouches for its own rare words.
-    excess = positives - 1 - prior * holders
-    return np.maximum(excess / ((1 - prior) * (holders + 1)), 0) ** 2
+    return np.maximum((positive - prior * (uses + 1)) / ((1 - prior) * (uses + 2)), 0) ** 2

@@ -11,7 +11,7 @@ import pytest
 
 from macrotide.llm import quality, queries, toxicity
 from macrotide.llm.convolution import ConvolutionalNetwork, word_buckets
-from macrotide.llm.labelled import labelled_sample
+from macrotide.llm.labelled import Sample, labelled_sample
 from tests.builders import rows_of
 from tests.llm.corpus import documents, labels, odd_rows, ordered, prose, table_rows
 
@@ -72,6 +72,13 @@ def test_a_language_whose_logits_run_high_gets_a_higher_threshold():
     assert thresholds == pytest.approx((0, 3, 1.5), abs=0.2)
 
 
+def test_languages_are_told_from_the_text():
+    texts, marks = pa.array([insulting(i, i % 5 == 0) for i in range(60)]), np.arange(60) % 5 == 0
+    model = toxicity.ToxicityModel.fit(Sample(texts, marks, np.ones(60)), languages=2)
+    unseen = model.languages(pa.array([insulting(i, False) for i in range(100, 110)]))
+    assert unseen.tolist() in ([0, 1] * 5, [1, 0] * 5)
+
+
 def test_insults_are_found_in_both_languages_and_at_the_end_of_long_texts(spark):
     rows = [(i, insulting(i, i % 5 == 0)) for i in range(400)]
     rows += [(400, prose(400, 20_000) + " Grumfle, snorkwit!"), *odd_rows()]
