@@ -3,7 +3,7 @@
 Tokens are totalled per cell, that is per combination of source, language, topic or whatever the
 margins are. Iterative proportional fitting (Deming and Stephan, 1940) then scales the cells'
 sampling rates to each margin in turn until all are met, and every document is drawn with the
-probability of its cell. The cells stay in Spark, so there may be any number of them.
+probability of its cell. Fitting works on the cells alone, however many documents they hold.
 """
 
 import functools
@@ -11,11 +11,10 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.operators.frames import union_all
-from macrotide.operators.joins import join_lookup
 from macrotide.storage.scratch import materialize
 
 _log = logging.getLogger(__name__)
@@ -23,6 +22,10 @@ _log = logging.getLogger(__name__)
 # Keeps rates finite when the margins contradict each other.
 _LARGEST_STEP = 100.0
 
+# Fitting takes dozens of short steps, so several go into one job, on few partitions.
+_SWEEPS_PER_JOB = 4
+_CELLS_PER_PARTITION = 250_000
+
 
 @dataclass(frozen=True)
 class Margin:
@@ -87,17 +90,19 @@ def rake(
     if not 0 < budget_share <= 1:
         raise ValueError("budget_share must be above 0 and at most 1")
     cells = materialize(cells.where(F.col("tokens") > 0), "cells")
-    budget = budget_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    partitions = count // _CELLS_PER_PARTITION + 1
     wanted = (each.weight(F.col("cell")[each.name], F.col("tokens")) > 0 for each in margins)
-    cells = cells.where(functools.reduce(Column.__and__, wanted))
-    levels = _fill_levels(cells, margins, budget)
+    cells = cells.where(functools.reduce(Column.__and__, wanted)).coalesce(partitions)
+    levels = _fill_levels(cells, margins, budget_share * (total or 0))
 
     cells = cells.withColumn("rate", F.lit(float(budget_share)))
-    for _ in range(max_sweeps):
-        cells = cells.withColumn("miss", F.lit(0.0))
-        for margin in margins:
-            cells = _fitted(cells, margin, levels[margin.name])
-        cells = materialize(cells, "cells")
+    for done in range(0, max_sweeps, _SWEEPS_PER_JOB):
+        for _ in range(min(_SWEEPS_PER_JOB, max_sweeps - done)):
+            cells = cells.withColumn("miss", F.lit(0.0))
+            for margin in margins:
+                cells = _fitted(cells, margin, levels[margin.name])
+        cells = materialize(cells, "cells").coalesce(partitions)
         miss = cells.agg(F.max("miss")).first()[0] or 0.0
         if miss <= tolerance:
             break
@@ -163,20 +168,19 @@ def _fill_levels(cells: DataFrame, margins: Sequence[Margin], budget: float) ->
 
 def _fitted(cells: DataFrame, margin: Margin, level: float) -> DataFrame:
     """Scale the rates towards one margin's goals, and note by how much they were missed."""
-    keyed = cells.withColumn("key", F.struct(F.col("cell")[margin.name].alias("value")))
-    expected = F.col("tokens") * F.least("rate", F.lit(1.0))
-    supply, taken = F.sum("tokens"), F.sum(expected)
-    goal = F.least(supply, level * margin.weight(F.col("key.value"), supply))
-    # Cells that are taken whole cannot give more, so a shortfall is laid on the others.
-    raised = 1 + F.try_divide(goal - taken, F.sum(F.when(F.col("rate") < 1, expected)))
+    value, rate = F.col("cell")[margin.name], F.col("rate")
+    expected = F.col("tokens") * F.least(rate, F.lit(1.0))
+    parts = {"supply": F.col("tokens"), "taken": expected, "free": F.when(rate < 1, expected)}
+    sums = (F.sum(part).over(Window.partitionBy(value)).alias(name) for name, part in parts.items())
+    supply, taken, free = map(F.col, parts)
+
+    goal = F.least(supply, level * margin.weight(value, supply))
+    # Cells that are taken whole cannot give more, so a shortfall is laid on the free ones.
+    raised = 1 + F.try_divide(goal - taken, free)
     factor = F.when(goal > taken, raised).otherwise(F.try_divide(goal, taken))
-    steps = keyed.groupBy("key").agg(
-        F.least(F.coalesce(factor, F.lit(1.0)), F.lit(_LARGEST_STEP)).alias("factor"),
-        F.abs(F.try_divide(taken, goal) - 1).alias("off"),
-    )
-    return join_lookup(keyed, steps, "key").select(
+    return cells.select("*", *sums).select(
         "cell",
         "tokens",
-        (F.col("rate") * F.col("factor")).alias("rate"),
-        F.greatest("miss", "off").alias("miss"),
+        (rate * F.least(F.coalesce(factor, F.lit(1.0)), F.lit(_LARGEST_STEP))).alias("rate"),
+        F.greatest("miss", F.abs(F.try_divide(taken, goal) - 1)).alias("miss"),
     )
