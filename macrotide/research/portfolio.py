@@ -1,18 +1,21 @@
 """The covariance structure of sector returns: balanced weights and common factors.
 
 Spark reduces the bars to one return per sector and day. The matrix algebra then runs in a task
-on one array per sector, some 50 kB each, whatever the number of symbols.
+on one array per sector, some 50 kB each, whatever the number of symbols. More than a thousand
+sectors, which would mean that the column holds something else, are an error.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.operators.tasks import GroupResult, apply_per_group, packed_series, series_matrix
 from macrotide.rules import TRADING_DAYS_PER_YEAR
 from macrotide.schemas import BIGINT, DOUBLE, STRING, columns
 
+_MOST_SECTORS = 1_000
+
 # Eigenvalues this small, relative to the whole matrix, count as zero.
 _NEGLIGIBLE = 1e-9
 _NEWTON_TOLERANCE = 1e-12
@@ -29,7 +32,7 @@ def risk_parity(regime_days: DataFrame, min_days: int = 60) -> DataFrame:
     """
     series = packed_series(regime_days, ["economic_regime", "sector"], "sector_return_pct")
     return apply_per_group(
-        series.where(F.size("days") >= min_days),
+        _bounded(series.where(F.size("days") >= min_days), "economic_regime"),
         ["economic_regime"],
         _balanced_portfolio,
         columns(sector=STRING, weight=DOUBLE, portfolio_volatility=DOUBLE),
@@ -56,13 +59,20 @@ def principal_factors(sector_days: DataFrame, count: int = 3) -> DataFrame:
         }
 
     return apply_per_group(
-        packed_series(sector_days, ["sector"], "sector_return_pct"),
+        _bounded(packed_series(sector_days, ["sector"], "sector_return_pct")),
         [],
         components,
         columns(component=BIGINT, sector=STRING, loading=DOUBLE, explained_share=DOUBLE),
     )
 
 
+def _bounded(series: DataFrame, *keys: str) -> DataFrame:
+    """The same series, checked to be few enough per group before a task loads them."""
+    counted = series.withColumn("sectors", F.count("*").over(Window.partitionBy(*keys)))
+    check = F.assert_true(F.col("sectors") <= _MOST_SECTORS, "too many sectors for one matrix")
+    return counted.where(check.isNull()).drop("sectors")
+
+
 def _covariance(series: pa.Table) -> tuple[np.ndarray, np.ndarray | None]:
     """The sectors and their sample covariance, a missing day counting as no change."""
     sectors, returns = series_matrix(series, "sector")

@@ -31,7 +31,7 @@ def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
     # Unlike the text reader, this one does not need a whole file to be valid UTF-8.
     files = spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
     # Spark's readers pass over files without a byte, but those are failed downloads to report.
-    if empty := folder.empty_files("*/*"):
+    if empty := folder.empty_files("*/[^._]*"):
         listed = spark.createDataFrame(empty, "path string, millis bigint")
         blank = listed.select("path", F.timestamp_millis("millis"), F.lit(0), F.lit(b""))
         files = files.union(blank)

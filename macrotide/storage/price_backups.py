@@ -4,11 +4,11 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import utc_date
-from macrotide.functions.labels import lookup
 from macrotide.operators.frames import empty_frame, union_all
 from macrotide.schemas import STOCK_PRICES, STRING, extended
 from macrotide.storage.backups import CsvBackup
@@ -32,11 +32,12 @@ class PriceBackups:
 
     def write_daily(self, bars: DataFrame) -> dict[str, str]:
         """Back up bars by the UTC day of their load time, and return each day's part."""
-        day = utc_date(F.col("ingested_at"))
+        dated = bars.withColumn("day", utc_date(F.col("ingested_at")).cast("string"))
         checksum = F.sum(F.xxhash64(*bars.columns).cast("decimal(38)")).cast("string")
-        parts = dict(bars.groupBy(day.cast("string")).agg(F.md5(checksum)).collect())
+        parts = dict(dated.groupBy("day").agg(F.md5(checksum)).collect())
         if parts:
-            self.daily.write(bars.withColumn("part", lookup(day.cast("string"), parts)), day)
+            named = dated.join(F.broadcast(self._frame(parts, "day", "part")), "day")
+            self.daily.write(named, utc_date(F.col("ingested_at")))
         return parts
 
     def record_load(self, load_id: str, parts: Mapping[str, str]) -> None:
@@ -65,10 +66,14 @@ class PriceBackups:
         if day:
             sources.append(self.full.read().where(F.col("snapshot_date") == day))
         if times:
-            copies = F.explode(F.sequence(F.lit(1), lookup(F.col("part"), times)))
-            sources.append(self.daily.read().where(F.col("part").isin(*times)).select("*", copies))
+            needed = self.daily.read().where(F.col("part").isin(*times))
+            counted = needed.join(self._frame(times, "part", "times"), "part")
+            sources.append(counted.select("*", F.explode(F.sequence(F.lit(1), "times"))))
         return union_all(rows.select(*STOCK_PRICES.names) for rows in sources)
 
+    def _frame(self, entries: Mapping, key: str, value: str) -> DataFrame:
+        return self._spark.createDataFrame(pa.table({key: [*entries], value: [*entries.values()]}))
+
     def _newest_full(self) -> tuple[date | None, set[str]]:
         days = self.full.days()
         for day in reversed(days):

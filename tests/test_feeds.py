@@ -89,6 +89,7 @@ def test_a_download_without_a_byte_is_reported_as_empty(spark, tmp_path):
     file = tmp_path / "prices" / "X B" / "monday.csv"
     file.parent.mkdir(parents=True)
     file.touch()
+    file.with_name("_SUCCESS").touch()
     extracts = read_landed(spark, str(tmp_path), "price_extracts")
     judged = judge_lines(extracts, frame(spark, "symbol_universe", (None, ["X B"])))
     assert rows_of(judged, "ticker", "line_no", "reason") == [("X B", 0, "empty")]

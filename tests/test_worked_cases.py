@@ -185,6 +185,17 @@ def test_risk_weights_that_have_not_converged_are_refused(monkeypatch):
         portfolio._equal_risk_weights(np.array([[1, 0.9], [0.9, 1]]))
 
 
+def test_too_many_sectors_for_one_matrix_are_refused(run, monkeypatch):
+    monkeypatch.setattr(portfolio, "_MOST_SECTORS", 1)
+    factors = run(
+        "sector_principal_factors",
+        stock_prices=[bar("A", "2024-01-02"), bar("B", "2024-01-02")],
+        index_constituents=[member("A"), member("B", "Utilities")],
+    )
+    with pytest.raises(Exception, match="too many sectors"):
+        factors.collect()
+
+
 def test_unsettled_market_states_are_reported(monkeypatch, caplog):
     monkeypatch.setattr(latent_states, "_ITERATIONS", 1)
     names = *latent_states._MARKET_FIGURES, *latent_states._MACRO_FIGURES
