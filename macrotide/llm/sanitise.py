@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from macrotide.llm.columns import document_key, let, whole_text
 from macrotide.llm.identifiers import IDENTIFIERS, TERM_CHARACTERS, Identifier, identifier_spans
 from macrotide.llm.spans import Cut, cutting, match_spans, rewrite
+from macrotide.llm.sparse_join import join_sparse
 from macrotide.operators.frames import with_computed
 from macrotide.operators.joins import join_lookup
 from macrotide.storage.scratch import materialize
@@ -56,7 +57,7 @@ def sanitise(
     revealing = materialize(revealing, "revealing-terms")
     terms = materialize(_terms_to_replace(marked, neighbours, revealing), "replacements")
 
-    targeted = _marked(texts.join(terms, "document", "left"), identifiers)
+    targeted = _marked(join_sparse(texts, terms, "document"), identifiers)
     located = with_computed(targeted, spans=_all_spans(term_rank=len(identifiers)))
     text = rewrite(F.col("text"), F.col("spans"), lambda span, _: span["replacement"])
     return located.select("document.doc_id", text.alias("text"), "spans")
