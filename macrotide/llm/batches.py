@@ -21,6 +21,23 @@ T = TypeVar("T")
 # Scoring makes arrays many times the size of its text, which should stay in the CPU's cache.
 SCORED_BYTES = 2**18
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the size of the session's Arrow batches, unless it has chosen one itself.
+
+    Spark's default suits short rows. Of whole texts it makes batches of tens of megabytes, for
+    which both the JVM and the Python workers hold on to several buffers. No result is affected.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed Arrow buffers back to the system, as a worker outlives its tasks."""
+    pa.default_memory_pool().release_unused()
+
 
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that returns ``build()``, made once in each Python worker.
@@ -76,6 +93,7 @@ def scored(text: Column, measure: Callable[[pa.Array], np.ndarray]) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array(by_slices(measure, texts.fill_null("")), pa.float64())
 
     return score(text)

@@ -25,6 +25,9 @@ _DOCUMENTS = columns(doc_id=BIGINT, text=STRING)
 _SIGHTINGS = columns(digest=STRING, doc_id=BIGINT, file=STRING, row=BIGINT)
 _LOCATOR = ["file", "row"]
 
+# A drain usually has one batch, so no partition's store stays open in memory after its commit.
+_STATE_SETTINGS = {**STATE_ON_DISK, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 # A group of copies is compared in pieces of about this many, each with the text that stays.
 _COPIES_PER_SALT = 64
 
@@ -128,7 +131,7 @@ class DigestIndex:
 
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", self._folder.child(name))
-        with overridden(self._spark, STATE_ON_DISK):
+        with overridden(self._spark, _STATE_SETTINGS):
             query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
 

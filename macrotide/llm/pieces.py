@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from macrotide.llm.batches import per_worker, slices, text_slices, utf8_bytes, utf8_texts
+from macrotide.llm.batches import (
+    per_worker,
+    prefer_small_batches,
+    release_memory,
+    slices,
+    text_slices,
+    utf8_bytes,
+    utf8_texts,
+)
 from macrotide.llm.columns import whole_text
 from macrotide.llm.lattice import PieceLattice
 from macrotide.llm.word_cache import TOKENIZED_BYTES, WordCache
@@ -44,6 +52,7 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
                 ids = model().encode(texts)
                 same = pc.equal(model().decode(ids), texts)
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids, "same": same})
+            release_memory()
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     encoded = texts.mapInArrow(encode, "doc_id bigint, ids array<int>, same boolean")
@@ -140,5 +149,6 @@ class PieceModel:
 
 
 def _shared_model(spark: SparkSession, model_path: str) -> Callable[[], PieceModel]:
+    prefer_small_batches(spark)
     serialized = Path(model_path).read_bytes()
     return per_worker(spark, lambda: PieceModel(serialized))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import by_slices, scored
+from macrotide.llm.batches import by_slices, prefer_small_batches, scored
 from macrotide.llm.features import Words, byte_counts, decision_score, scramble, sigmoid
 from macrotide.llm.labelled import labelled_sample
 
@@ -80,6 +80,7 @@ def merit_threshold(
     By default the share is the one, in steps of a thousandth, whose quantile parts the labelled
     examples best. Of equally good ones, that in the widest gap between merits is taken.
     """
+    prefer_small_batches(documents.sparkSession)
     merit_bin = F.floor(scored(F.col("text"), model.merits) / _MERIT_STEP).alias("bin")
     histogram = sorted(documents.select(merit_bin).groupBy("bin").count().collect())
     if not histogram:

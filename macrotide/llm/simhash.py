@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import utf8_texts
+from macrotide.llm.batches import prefer_small_batches, utf8_texts
 from macrotide.llm.columns import document_key, whole_text
 from macrotide.llm.sparse_join import split_by_keys
 from macrotide.operators.components import connected_components
@@ -121,6 +121,7 @@ def _with_components(
     documents: DataFrame, shingle_words: int, radius: int, bucket_limit: int
 ) -> DataFrame:
     """Per row: its ``key``, its ``fingerprint`` and the ``first`` key of its component."""
+    prefer_small_batches(documents.sparkSession)
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     prints = materialize(documents.select(document_key().alias("key"), fingerprint), "simhashes")
     rank = F.struct(F.col("key.doc_id").isNull(), F.col("key"))
