@@ -1,6 +1,7 @@
 """Encoding texts with a tokenizer file of the ``tokenizers`` library."""
 
 import functools
+import os
 from collections.abc import Callable
 from pathlib import Path
 
@@ -52,6 +53,8 @@ def _by_word(definition: str) -> Encoder:
 
 
 def _whole_text_tokenizer(definition: str) -> Tokenizer:
+    # A task has one core, so the library's own threads would only add work.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
