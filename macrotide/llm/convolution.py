@@ -2,14 +2,18 @@
 sentence classification" (2014).
 
 A word's vector is the sum of hashed embeddings of the word and of its stems. Filters of several
-widths slide over the whole text, each keeps its largest response, and a linear layer turns these
-into a logit. One embedding channel starts from how strongly a bucket goes with the positive
-label, which lets a few dozen examples train the network (Li et al., "Initializing convolutional
-filters with semantic features for text classification", 2017).
+widths slide over the whole text, max pooling keeps the largest responses of each, and a linear
+layer turns these into a logit. Keeping the next few beside the very largest tells a text with
+several suspect words from a long one that holds one by chance (the k-max pooling of Kalchbrenner
+et al., "A convolutional neural network for modelling sentences", 2014).
+
+One embedding channel starts from how strongly a bucket goes with the positive label, which lets a
+few dozen examples train the network (Li et al., "Initializing convolutional filters with semantic
+features for text classification", 2017).
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,7 @@ _STEM_BYTES = (4, 5, 6)
 _CHANNELS = 8
 _WIDTHS = (1, 2, 3)
 _FILTERS = 8
+_PEAKS = 4
 
 _BATCH = 32
 _LEAST_STEPS = 300
@@ -53,34 +58,27 @@ class ConvolutionalNetwork:
         ]
         for bank in self.filters:
             bank[:, :, 0] += 1
-        self.offsets = np.tile(np.linspace(0, -0.7, _FILTERS, dtype=np.float32), len(_WIDTHS))
-        self.output = np.full(len(self.offsets), 0.5, np.float32)
+        offsets = np.linspace(0, -0.7, _FILTERS, dtype=np.float32)
+        self.offsets = np.tile(offsets, len(_WIDTHS) * _PEAKS)
+        self.output = np.full(len(self.offsets), 0.5 / _PEAKS, np.float32)
         self.bias = np.float32([-3])
         self._train(texts, labels, epochs, random)
 
     def logits(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The logit of each text, which does not depend on the others."""
-        _, _, responses = self._responses(texts)
-        peaks = np.vstack([np.maximum.reduceat(row, starts, axis=1) for row, starts in responses])
-        return np.maximum(peaks.T + self.offsets, 0).astype(np.float64) @ self.output + self.bias
+        hidden, *_ = self._forward(texts)
+        return hidden.astype(np.float64) @ self.output + self.bias
 
     def gradients(
         self, texts: Sequence[np.ndarray], labels: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The mean logistic loss's gradients: of ``dense_weights``, then as (buckets, rows)."""
-        buckets, vectors, responses = self._responses(texts)
-        windows = []
-        for (response, starts), width in zip(responses, _WIDTHS):
-            spans = itertools.pairwise([*starts, response.shape[1]])
-            best = np.array([start + response[:, start:end].argmax(axis=1) for start, end in spans])
-            windows.append(best[:, :, None] + np.arange(width))
-        peaks = [(vectors[at] * bank).sum(axis=(2, 3)) for at, bank in zip(windows, self.filters)]
-        hidden = np.maximum(np.hstack(peaks) + self.offsets, 0)
+        hidden, buckets, vectors, windows = self._forward(texts)
         errors = (sigmoid(hidden @ self.output + self.bias) - labels) / len(labels)
 
-        # Only the window in which a filter peaked has any effect on the loss.
+        # Only the windows in which a filter peaked have any effect on the loss.
         blame = errors[:, None] * self.output * (hidden > 0)
-        per_bank = [part[:, :, None, None] for part in np.hsplit(blame, len(_WIDTHS))]
+        per_bank = [part.reshape(-1, _FILTERS, 1, 1) for part in np.hsplit(blame, len(_WIDTHS))]
         of_filters = [(part * vectors[at]).sum(axis=0) for part, at in zip(per_bank, windows)]
         rows = [(part * bank).reshape(-1, _CHANNELS) for part, bank in zip(per_bank, self.filters)]
         dense = [*of_filters, blame.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
@@ -90,19 +88,24 @@ class ConvolutionalNetwork:
         """All weights but the embeddings."""
         return [*self.filters, self.offsets, self.output, self.bias]
 
-    def _responses(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, Iterator]:
-        """The padded buckets, their vectors, and per width the responses and each text's first."""
+    def _forward(
+        self, texts: Sequence[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The hidden layer, the padded buckets, their vectors, and per width the peaks' windows."""
         padding = np.zeros((max(_WIDTHS), 1 + len(_STEM_BYTES)), np.int32)
         buckets = np.concatenate([padding, *(part for text in texts for part in (text, padding))])
-        firsts = np.cumsum([len(padding), *(len(text) + len(padding) for text in texts)])[:-1]
+        sizes = np.array([len(text) + len(padding) for text in texts])
         vectors = sum(self.embeddings.take(column, axis=0) for column in buckets.T)
 
-        def respond(bank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            width = bank.shape[1]
-            places = len(vectors) - width + 1
-            return sum(bank[:, i] @ vectors[i : i + places].T for i in range(width)), firsts - width
-
-        return buckets, vectors, map(respond, self.filters)
+        pooled, windows = [], []
+        for bank, width in zip(self.filters, _WIDTHS):
+            window = np.arange(len(padding) - width, len(padding))
+            shifted = (vectors[first : first + sizes.sum()].T for first in window)
+            responses = sum(bank[:, i] @ words for i, words in enumerate(shifted))
+            peaks, places = max_pool(responses, sizes, _PEAKS)
+            pooled.append(peaks.reshape(len(texts), -1))
+            windows.append(places.reshape(-1, _FILTERS, 1) + window)
+        return np.maximum(np.hstack(pooled) + self.offsets, 0), buckets, vectors, windows
 
     def _train(
         self, texts: Sequence, labels: np.ndarray, epochs: int, random: np.random.Generator
@@ -117,7 +120,9 @@ class ConvolutionalNetwork:
             batch = list(itertools.islice(order, min(_BATCH, len(texts))))
             dense, buckets, rows = self.gradients([texts[i] for i in batch], labels[batch])
             pace = 1 - step / (steps + 1)
-            np.subtract.at(self.embeddings, buckets, pace * _EMBEDDING_RATE * rows[:, None])
+            moves = np.float32(pace * _EMBEDDING_RATE * rows).repeat(buckets.shape[1], axis=0)
+            for channel, move in zip(self.embeddings.T, moves.T):
+                np.subtract.at(channel, buckets.ravel(), move)
             for weight, gradient, mean, square in zip(weights, dense, means, squares):
                 gradient = gradient + _DECAY * weight
                 mean += 0.1 * (gradient - mean)
@@ -126,6 +131,25 @@ class ConvolutionalNetwork:
                 weight -= pace * _RATE * mean / (1 - 0.9**step) / spread
 
 
+def max_pool(responses: np.ndarray, sizes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` largest responses and their columns, each indexed by text, rank and filter.
+
+    ``responses`` has a row per filter and ``sizes`` columns, at least one, for each text in turn.
+    It is overwritten. Ranks beyond a text's size hold minus infinity.
+    """
+    starts = np.cumsum(sizes) - sizes
+    rows = np.arange(len(responses)) * responses.shape[1]
+    peaks, places = [], []
+    for _ in range(count):
+        largest = np.maximum.reduceat(responses, starts, axis=1)
+        hits = np.flatnonzero(responses == largest.repeat(sizes, axis=1))
+        first_hits = hits[np.searchsorted(hits, starts[:, None] + rows)]
+        responses.put(first_hits, -np.inf)
+        peaks.append(largest.T)
+        places.append(first_hits - rows)
+    return np.stack(peaks, axis=1), np.stack(places, axis=1)
+
+
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Per bucket, from 0 to 1: how surely its words stand in positive texts beyond chance."""
     uses, positive, most = np.zeros((3, _BUCKETS), np.float32)

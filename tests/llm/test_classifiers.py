@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from macrotide.llm import quality, queries, toxicity
-from macrotide.llm.convolution import ConvolutionalNetwork, word_buckets
+from macrotide.llm.convolution import ConvolutionalNetwork, max_pool, word_buckets
 from macrotide.llm.labelled import Sample, labelled_sample
 from tests.builders import rows_of
 from tests.llm.corpus import documents, labels, odd_rows, ordered, prose, table_rows
@@ -65,6 +65,30 @@ def test_gradients_match_finite_differences():
         assert gradient[steepest] == pytest.approx(slope(weights, steepest), rel=0.02)
 
 
+def test_pooling_keeps_the_largest_responses_of_each_text():
+    sizes = np.array([3, 40, 1, 7])
+    responses = np.random.default_rng(0).integers(-3, 4, (5, sizes.sum())).astype(float)
+    peaks, places = max_pool(responses.copy(), sizes, 4)
+    for text, own in enumerate(np.split(np.arange(sizes.sum()), np.cumsum(sizes)[:-1])):
+        best = own[np.argsort(-responses[:, own], axis=1, kind="stable")[:, :4]].T
+        assert (places[text, : len(own)] == best).all()
+        assert (peaks[text, : len(own)] == responses[np.arange(5), best]).all()
+        assert (peaks[text, len(own) :] == -np.inf).all()
+
+
+def test_several_suspect_words_are_told_from_a_single_one():
+    def text(seed: int) -> str:
+        words, chance = prose(seed, 80).split(), random.Random(seed)
+        for place in range(10, 80, 25 if seed % 2 else 80):
+            words.insert(place, chance.choice(LANGUAGES[0][1]))
+        return " ".join(words)
+
+    texts = pa.array([text(i) if i % 8 in (1, 3, 4) else prose(i, 80) for i in range(640)])
+    marks = np.isin(np.arange(640) % 8, (1, 3))
+    model = toxicity.ToxicityModel.fit(Sample(texts[:480], marks[:480], np.ones(480)), languages=1)
+    assert ((model.margins(texts[480:]) >= 0) == marks[480:]).all()
+
+
 def test_a_language_whose_logits_run_high_gets_a_higher_threshold():
     marks, language = np.arange(400) % 2 == 0, np.arange(400) // 200
     logits = np.where(marks, 2.0, -2.0) + 3 * language
