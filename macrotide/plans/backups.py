@@ -20,9 +20,8 @@ def back_up_macro(warehouse: Warehouse, extracts: DataFrame) -> None:
         if not saved or saved["download"] <= download:
             chosen.append((place, download))
     winners = extracts.where(F.col("extract_id").isin([download[1] for _, download in chosen]))
-    store.write(macro_observations(winners), snapshot_date=utc_date(F.col("ingested_at")))
-    for place, download in chosen:
-        store.write_note({"download": download}, **place)
+    notes = [(place, {"download": download}) for place, download in chosen]
+    store.write(macro_observations(winners), utc_date(F.col("ingested_at")), notes)
 
 
 def back_up_raw_prices(warehouse: Warehouse) -> None:

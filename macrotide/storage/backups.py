@@ -1,7 +1,8 @@
 """Dated CSV backups of raw rows, from which every value comes back exactly."""
 
+import posixpath
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A file whose values may hold line breaks cannot be split, so none may grow large.
 _ROWS_PER_FILE = 1_000_000
 
+_EDITION = "edition-"
 _NOTE = "_note.json"
 _FILES = columns(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BinaryType())
 
@@ -35,6 +37,10 @@ class CsvBackup:
 
     Those are ``snapshot_date`` and any of the table's columns. Methods that take a ``place`` need
     a value for each of them.
+
+    Every write adds a numbered edition to such a folder by a single rename, and only the newest
+    edition counts. A write that is stopped therefore never costs the backup that it was to
+    replace. A folder without editions is read as it is, so a backup can also be copied in.
     """
 
     def __init__(
@@ -48,10 +54,14 @@ class CsvBackup:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._partitions = list(partitions)
+        self._all_places = self._name(dict.fromkeys(partitions, "*"))
 
-    def write(self, rows: DataFrame, snapshot_date: Column) -> None:
+    def write(
+        self, rows: DataFrame, snapshot_date: Column, notes: Iterable[tuple[Mapping, Mapping]] = ()
+    ) -> None:
         """Write the backups that ``rows`` belong to, replacing those and leaving all others.
 
+        ``notes`` are pairs of a place and a small record, which appears together with its rows.
         NaN and infinite numbers are saved as missing.
         """
         numbers = [field.name for field in self._schema if field.dataType == DOUBLE]
@@ -59,18 +69,26 @@ class CsvBackup:
             {"snapshot_date": snapshot_date, **{n: finite_or_null(F.col(n)) for n in numbers}}
         )
         writer = dated.write.partitionBy(*self._partitions).options(
-            **_DIALECT,
-            timestampFormat=_MICROSECOND_FORMAT,
-            maxRecordsPerFile=_ROWS_PER_FILE,
-            partitionOverwriteMode="dynamic",
+            **_DIALECT, timestampFormat=_MICROSECOND_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE
         )
-        writer.csv(self._folder.path, mode="overwrite")
+        with self._folder.draft() as draft:
+            path = self._folder.child(draft)
+            writer.csv(path, mode="append")
+            written = CsvBackup(self._spark, path, self._schema, self._partitions)
+            names = written._folder.nested_names(self._all_places)
+            for name in names:
+                self._folder.create(name)
+            for place, note in notes:
+                written.write_note(note, **place)
+            for name in names:
+                self._folder.publish(f"{draft}/{name}", self._next_edition(name))
 
     def read(self) -> DataFrame:
         """The rows of all backups. A wrong header or a damaged line fails the read."""
         schema = extended(self._schema, snapshot_date=DATE)
         order = dict.fromkeys([*self._partitions, *schema.names])
-        if self._is_empty():
+        paths = self._current_paths()
+        if not paths:
             return empty_frame(self._spark, schema).select(*order)
         # With its default null marker the reader would turn a quoted empty string into null.
         reader = self._spark.read.schema(schema).options(
@@ -79,39 +97,60 @@ class CsvBackup:
             multiLine=True,
             enforceSchema=False,
             mode="FAILFAST",
+            basePath=self._folder.path,
         )
-        return reader.csv(self._folder.path).select(*order)
+        return reader.csv(paths).select(*order)
 
     def holds(self, **place: object) -> bool:
         """Whether a backup exists."""
-        return self._folder.contains(self._name(place))
+        return bool(self._current(self._name(place)))
 
     def days(self) -> list[date]:
-        """The days with a backup, in order, if ``snapshot_date`` is the first partition."""
+        """The days of all backups begun, in order, if ``snapshot_date`` is the first partition."""
         names = self._folder.names("snapshot_date=*")
         return [date.fromisoformat(name.partition("=")[2]) for name in names]
 
     def write_note(self, note: Mapping, **place: object) -> None:
-        """Attach a small record to a backup just written. It goes when that is replaced."""
-        self._folder.write_json(f"{self._name(place)}/{_NOTE}", note)
+        """Attach a small record to a backup, if that exists. A later edition starts without."""
+        for edition in self._current(self._name(place)):
+            self._folder.write_json(f"{edition}/{_NOTE}", note)
 
     def read_note(self, **place: object) -> dict | None:
         """The record attached to a backup, if both exist."""
-        name = f"{self._name(place)}/{_NOTE}"
-        return self._folder.read_json(name) if self._folder.contains(name) else None
+        for edition in self._current(self._name(place)):
+            if self._folder.contains(f"{edition}/{_NOTE}"):
+                return self._folder.read_json(f"{edition}/{_NOTE}")
+        return None
 
     def files(self) -> DataFrame:
         """The partitions, ``length`` and ``modificationTime`` of every file. None is opened."""
         dated = extended(self._schema, snapshot_date=DATE)
         schema = StructType([*_FILES, *(dated[name] for name in self._partitions)])
-        if self._is_empty():
-            files = empty_frame(self._spark, schema)
+        if paths := self._current_paths():
+            files = self._spark.read.load(paths, "binaryFile", schema, basePath=self._folder.path)
         else:
-            files = self._spark.read.format("binaryFile").schema(schema).load(self._folder.path)
+            files = empty_frame(self._spark, schema)
         return files.select(*self._partitions, "length", "modificationTime")
 
+    def superseded_paths(self) -> list[str]:
+        """The editions that newer ones have replaced, for a retention job to remove."""
+        editions = set(self._folder.nested_names(f"{self._all_places}/{_EDITION}*"))
+        return sorted(map(self._folder.child, editions - set(self._current(self._all_places))))
+
     def _name(self, place: Mapping[str, object]) -> str:
         return "/".join(f"{key}={place[key]}" for key in self._partitions)
 
-    def _is_empty(self) -> bool:
-        return not self._folder.last_name(f"{self._partitions[0]}=*")
+    def _current(self, places: str) -> list[str]:
+        """The folder with the newest rows of each backup whose name matches a glob."""
+        editions = self._folder.nested_names(f"{places}/{_EDITION}*")
+        plain = map(posixpath.dirname, self._folder.nested_names(f"{places}/*.csv"))
+        newest = {name: name for name in plain}
+        newest |= {posixpath.dirname(edition): edition for edition in sorted(editions)}
+        return list(newest.values())
+
+    def _current_paths(self) -> list[str]:
+        return [self._folder.child(name) for name in self._current(self._all_places)]
+
+    def _next_edition(self, name: str) -> str:
+        last = self._folder.last_name(f"{name}/{_EDITION}*")
+        return f"{name}/{_EDITION}{int(last.removeprefix(_EDITION)) + 1 if last else 1:06d}"

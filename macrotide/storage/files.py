@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,9 +24,9 @@ class Folder:
         """The folder's address with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
 
-    def create(self) -> None:
-        """Make the folder if it does not exist yet."""
-        self._files.mkdirs(self._new_path(self.path))
+    def create(self, name: str = "") -> None:
+        """Make the folder, or one inside it, if it does not exist yet."""
+        self._files.mkdirs(self._new_path(self.child(name)))
 
     def create_until_exit(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
@@ -35,6 +36,16 @@ class Folder:
         self._files.mkdirs(path)
         self._files.deleteOnExit(path)
 
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """The name of a new hidden folder. What the block does not publish from it is removed."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        self.create(name)
+        try:
+            yield name
+        finally:
+            self._files.delete(self._new_path(self.child(name)), True)
+
     def contains(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._files.exists(self._new_path(self.child(name)))
@@ -43,6 +54,12 @@ class Folder:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def nested_names(self, pattern: str) -> list[str]:
+        """Like ``names`` for a glob of several levels, with every level in each name."""
+        levels = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in self._matches(pattern))
+        return ["/".join(path.split("/")[-levels:]) for path in paths]
+
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names``, or None."""
         matches = self._matches(pattern)

@@ -52,8 +52,8 @@ class PriceBackups:
         """Save the whole table, made of these loads, under the UTC day of its latest load time."""
         (day,) = prices.select(utc_date(F.max("ingested_at"))).first()
         if day:
-            self.full.write(prices, F.lit(day))
-            self.full.write_note({"loads": list(load_ids)}, snapshot_date=day)
+            note = {"snapshot_date": day}, {"loads": list(load_ids)}
+            self.full.write(prices, F.lit(day), [note])
 
     def restored(self) -> DataFrame:
         """The table's rows: the newest finished full backup, and each load that it lacks."""

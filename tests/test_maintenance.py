@@ -69,6 +69,18 @@ def test_an_unfinished_full_backup_is_never_restored(warehouse, load, monkeypatc
     assert_same_rows(warehouse.price_backups.restored(), warehouse.raw_prices.read())
 
 
+def test_a_stopped_backup_leaves_the_earlier_one_of_its_day(spark, warehouse, load, monkeypatch):
+    # No load's backup holds this bar, so only the full backup can bring it back.
+    history = bar("OLD", "2024-01-02", loaded="2027-01-05T07:00")
+    warehouse.raw_prices.append(frame(spark, "stock_prices", history))
+    backups.back_up_raw_prices(warehouse)
+    load("A", "2027-01-05T08:00")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(CsvBackup, "write_note", Mock(side_effect=OSError))
+        backups.back_up_raw_prices(warehouse)
+    assert rows_of(warehouse.price_backups.restored(), "ticker") == [("A",), ("OLD",)]
+
+
 def test_backups_are_not_restored_over_other_loads(spark, warehouse, target):
     target.raw_prices.append(frame(spark, "stock_prices", bar("A", "2024-01-02")))
     with pytest.raises(FileExistsError):

@@ -209,6 +209,16 @@ def test_an_older_download_leaves_a_newer_backup_alone(spark, warehouse, fetched
     assert rows_of(warehouse.macro_backups.read(), "value") == [(2,)]
 
 
+def test_a_replaced_backup_keeps_its_files_but_is_no_longer_read(warehouse, bars):
+    store, root = warehouse.price_backups.full, Path(warehouse.path("backups/prices/full"))
+    store.write(bars(JANUARY), F.lit(date(2027, 1, 1)))
+    (first,) = root.rglob("*.csv")
+    store.write(bars(FEBRUARY), F.lit(date(2027, 1, 1)))
+    assert rows_of(store.read(), "ticker") == [("B",)] and store.files().count() == 1
+    assert first.exists() and store.superseded_paths() == [str(first.parent)]
+    assert [entry.name for entry in root.iterdir()] == ["snapshot_date=2027-01-01"]
+
+
 def test_a_backup_with_another_header_is_refused(warehouse):
     folder = Path(warehouse.path("backups/prices/full/snapshot_date=2027-01-01"))
     folder.mkdir(parents=True)
