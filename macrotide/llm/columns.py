@@ -1,14 +1,17 @@
 """Column expressions on texts and arrays that several operators share. All run in the JVM."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Keeps a caller's columns apart from the working columns of an operator.
+_CARRIED = "carried_"
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -20,6 +23,20 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def keyed_texts(documents: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Each row's ``document`` key and whole ``text``, with the ``carry`` columns set aside."""
+    aside = (F.col(name).alias(_CARRIED + name) for name in dict.fromkeys(carry))
+    return documents.select(document_key().alias("document"), whole_text().alias("text"), *aside)
+
+
+def with_carried(texts: DataFrame, **results: Column) -> DataFrame:
+    """Of ``keyed_texts``: ``doc_id``, the ``results``, and the carried columns of other names."""
+    results = {"doc_id": F.col("document.doc_id"), **results}
+    names = (name.removeprefix(_CARRIED) for name in texts.columns if name.startswith(_CARRIED))
+    carried = {name: F.col(_CARRIED + name) for name in names if name.lower() not in results}
+    return texts.select(*(value.alias(name) for name, value in (results | carried).items()))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     # On pure ASCII, lower() gives the same as translate() and is many times faster.

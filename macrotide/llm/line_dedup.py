@@ -1,16 +1,18 @@
 """Removal of lines that many documents share, such as licences, menus and disclaimers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.columns import WHITESPACE, ascii_lower, document_key, whole_text
+from macrotide.llm.columns import WHITESPACE, ascii_lower, keyed_texts, with_carried
 from macrotide.operators.frames import with_computed
 from macrotide.operators.joins import join_lookup
 from macrotide.storage.scratch import materialize
 
 
 def drop_repeated_lines(
-    documents: DataFrame, min_length: int = 40, min_documents: int = 5
+    documents: DataFrame, min_length: int = 40, min_documents: int = 5, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, ``n_lines`` as it came, and ``n_dropped``.
 
@@ -21,19 +23,19 @@ def drop_repeated_lines(
     A null or empty text is one empty line, and a text that loses every line becomes empty. Rows
     that share an id count as one document and each get a result. A null id is never counted and
     never the largest. Lines travel as 128-bit hashes, and the texts are shuffled at most once.
+    The columns named in ``carry`` follow unchanged, unless the result has one of that name.
     """
-    texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
+    texts = keyed_texts(documents, carry)
     lines = materialize(_hashed_lines(texts, min_length), "line-hashes")
     drops = materialize(_dropped_positions(lines, min_documents), "line-drops")
     joined = with_computed(texts.join(drops, "document", "left"), lines=F.split("text", "\n"))
     dropped = F.col("dropped")
-    return joined.select(
-        "document.doc_id",
-        F.when(dropped.isNull(), F.col("text"))
-        .otherwise(_reassembled(F.col("lines"), dropped))
-        .alias("text"),
-        F.size("lines").cast("bigint").alias("n_lines"),
-        F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint").alias("n_dropped"),
+    shortened = _reassembled(F.col("lines"), dropped)
+    return with_carried(
+        joined,
+        text=F.when(dropped.isNull(), F.col("text")).otherwise(shortened),
+        n_lines=F.size("lines").cast("bigint"),
+        n_dropped=F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
     )
 
 

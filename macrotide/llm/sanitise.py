@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.columns import document_key, let, whole_text
+from macrotide.llm.columns import keyed_texts, let, with_carried
 from macrotide.llm.identifiers import IDENTIFIERS, TERM_CHARACTERS, Identifier, identifier_spans
 from macrotide.llm.spans import Cut, cutting, match_spans, rewrite
 from macrotide.llm.sparse_join import join_sparse
@@ -33,6 +33,7 @@ def sanitise(
     alpha: float = 1.2,
     reach: int = 80,
     min_contexts: int = 3,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Per row: ``doc_id``, the sanitised ``text`` and the ``spans`` of the original that changed.
 
@@ -46,11 +47,12 @@ def sanitise(
     ``min_contexts`` times, and in most rows that hold it. A larger ``alpha`` sanitises more.
 
     A null or empty text comes back empty and without spans. Every row counts and gets a result,
-    also a repeated one or one without an id.
+    also a repeated one or one without an id. The columns named in ``carry`` follow unchanged and
+    unsanitised, unless the result has one of that name.
     """
     if alpha < 1:
         raise ValueError("alpha must be at least 1")
-    texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
+    texts = keyed_texts(documents, carry)
     marked = _marked(texts, identifiers)
     neighbours = materialize(_neighbours(marked, reach), "neighbours")
     revealing = _revealing(neighbours, _form_counts(marked), documents.count(), alpha, min_contexts)
@@ -60,7 +62,7 @@ def sanitise(
     targeted = _marked(join_sparse(texts, terms, "document"), identifiers)
     located = with_computed(targeted, spans=_all_spans(term_rank=len(identifiers)))
     text = rewrite(F.col("text"), F.col("spans"), lambda span, _: span["replacement"])
-    return located.select("document.doc_id", text.alias("text"), "spans")
+    return with_carried(located, text=text, spans=F.col("spans"))
 
 
 def _marked(texts: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:

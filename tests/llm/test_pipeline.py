@@ -6,12 +6,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from macrotide.llm import queries
+from macrotide.llm.line_dedup import drop_repeated_lines
+from macrotide.llm.sanitise import sanitise
 from macrotide.storage.scratch import materialize
 from tests.builders import rows_of
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, prose
 
 QUERIES = [
     function
@@ -33,6 +36,19 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).toArrow().num_rows == 0
 
 
+def test_rewriting_operators_carry_columns_on_to_later_stages(spark):
+    # A made-up address and a made-up licence line.
+    text = "Write to someone@example.org\nAll of this text is under an invented licence."
+    given = documents(spark, [(i, text) for i in range(5)] + [(5, None)])
+    given = given.withColumn("source", F.when(F.col("doc_id") > 0, F.col("doc_id") * 10))
+    carry = ["source", "document", "lines", "text"]
+    result = sanitise(drop_repeated_lines(given, carry=carry), carry=carry)
+    assert result.columns == ["doc_id", "text", "spans", "source", "document", "lines"]
+    rows = rows_of(result, "doc_id", "source", "document", "lines", "text")
+    assert [row[:4] for row in rows] == [(i, i * 10 or None, "extra", "extra") for i in range(6)]
+    assert [row[4].endswith("[EMAIL]") for row in rows] == [True] * 4 + [False] * 2
+
+
 def test_each_stage_drops_what_it_should(spark, tmp_path, monkeypatch):
     texts = {i: prose(i, 1_500 if i < 2 else 60) for i in range(200)}
     # Made-up junk, an exact copy but for its case, and a near copy.
