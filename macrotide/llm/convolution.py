@@ -10,15 +10,24 @@ et al., "A convolutional neural network for modelling sentences", 2014).
 One embedding channel starts from how strongly a bucket goes with the positive label, which lets a
 few dozen examples train the network (Li et al., "Initializing convolutional filters with semantic
 features for text classification", 2017).
+
+On Spark, every block of examples trains a copy of the network, and the copies are averaged after
+each epoch (McDonald et al., "Distributed training strategies for the structured perceptron", 2010).
 """
 
+import copy
 import itertools
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from macrotide.llm.batches import SCORED_BYTES, text_slices
 from macrotide.llm.features import Words, sigmoid
+from macrotide.llm.labelled import Examples, Keyed, Sample
 
 _BUCKETS = 2**20
 _STEM_BYTES = (4, 5, 6)
@@ -27,6 +36,7 @@ _WIDTHS = (1, 2, 3)
 _FILTERS = 8
 _PEAKS = 4
 
+_EPOCHS = 3
 _BATCH = 32
 _LEAST_STEPS = 300
 _RATE = 0.02
@@ -43,14 +53,23 @@ def word_buckets(texts: pa.Array) -> list[np.ndarray]:
 
 
 class ConvolutionalNetwork:
-    """A network trained on texts, given as ``word_buckets``, and their boolean labels."""
+    """A network trained on texts, given as ``word_buckets``, and their boolean labels.
+
+    Given the ``uses`` of the buckets in some examples instead, it is ready to ``train`` on those.
+    """
 
     def __init__(
-        self, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 3, seed: int = 0
+        self,
+        texts: Sequence[np.ndarray] = (),
+        labels: np.ndarray | None = None,
+        seed: int = 0,
+        uses: Keyed | None = None,
     ):
         random = np.random.default_rng(seed)
-        self.embeddings = 0.01 * random.standard_normal((_BUCKETS, _CHANNELS), np.float32)
-        self.embeddings[:, 0] = _evidence(texts, labels) / (1 + len(_STEM_BYTES))
+        self._seed, self._random = seed, random
+        self.embeddings = _blank_embeddings(random)
+        buckets, counts = uses or _bucket_uses(texts, labels, np.ones(len(texts)))
+        self.embeddings[buckets, 0] = _evidence(counts) / (1 + len(_STEM_BYTES))
         self.embeddings[0] = 0
         self.filters = [
             0.1 * random.standard_normal((_FILTERS, width, _CHANNELS), np.float32)
@@ -62,7 +81,46 @@ class ConvolutionalNetwork:
         self.offsets = np.tile(offsets, len(_WIDTHS) * _PEAKS)
         self.output = np.full(len(self.offsets), 0.5 / _PEAKS, np.float32)
         self.bias = np.float32([-3])
-        self._train(texts, labels, epochs, random)
+        if len(texts):
+            self.train(texts, labels)
+
+    def __getstate__(self) -> dict:
+        """Embeddings that follow from the seed are left out, which spares sending most of them."""
+        blank = _blank_embeddings(np.random.default_rng(self._seed))
+        return vars(self) | {"embeddings": _changed_rows(self.embeddings, blank)}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        buckets, rows = self.embeddings
+        self.embeddings = _blank_embeddings(np.random.default_rng(self._seed))
+        self.embeddings[buckets] = rows
+
+    @classmethod
+    def fit(
+        cls, examples: Examples | Sample, aside: Callable[[Sample], np.ndarray] | None = None
+    ) -> "ConvolutionalNetwork":
+        """Train on all examples, or on all but those that ``aside`` marks in each block."""
+
+        def read(block: Sample) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+            used = ~aside(block) if aside else np.ones(len(block.labels), bool)
+            whole = block.inputs.filter(used)
+            parts = text_slices(whole, SCORED_BYTES)
+            texts = [text for part in parts for text in word_buckets(whole[part])]
+            return texts, block.labels[used], block.weights[used]
+
+        def trained(leg: int, block: Sample) -> Keyed:
+            texts, labels, _ = read(block)
+            own = copy.deepcopy(network)
+            own.train(texts, labels, leg, legs)
+            return own._changes_from(network)
+
+        uses = examples.by_key(lambda block: _bucket_uses(*read(block)), [F.sum, F.sum, F.max])
+        network = cls(uses=uses)
+        # A single block has nothing to be averaged with, so it need not stop between epochs.
+        legs = _EPOCHS if examples.n_blocks > 1 else 1
+        for leg in range(legs):
+            network._adopt(*examples.by_key(partial(trained, leg), [F.avg] * _CHANNELS))
+        return network
 
     def logits(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The logit of each text, which does not depend on the others."""
@@ -107,19 +165,22 @@ class ConvolutionalNetwork:
             windows.append(places.reshape(-1, _FILTERS, 1) + window)
         return np.maximum(np.hstack(pooled) + self.offsets, 0), buckets, vectors, windows
 
-    def _train(
-        self, texts: Sequence, labels: np.ndarray, epochs: int, random: np.random.Generator
+    def train(
+        self, texts: Sequence[np.ndarray], labels: np.ndarray, leg: int = 0, legs: int = 1
     ) -> None:
-        """Adam on the dense weights, and plain gradient steps on the embeddings in use."""
+        """Adam on the dense weights, and plain gradient steps on the embeddings in use.
+
+        This runs one ``leg`` of a training cut into equal ``legs``, and meets every text in it.
+        """
         weights = self.dense_weights()
         means, squares = ([np.zeros_like(each) for each in weights] for _ in range(2))
-        steps = max(_LEAST_STEPS, epochs * len(texts) // _BATCH)
-        rounds = (random.permutation(len(texts)) for _ in itertools.count())
-        order = itertools.chain.from_iterable(rounds)
+        steps = math.ceil(max(_LEAST_STEPS, _EPOCHS * len(texts) / _BATCH) / legs)
+        rounds = (self._random.permutation(len(texts)) for _ in itertools.count())
+        order = itertools.chain.from_iterable(itertools.islice(rounds, leg, None, legs))
         for step in range(1, steps + 1):
             batch = list(itertools.islice(order, min(_BATCH, len(texts))))
             dense, buckets, rows = self.gradients([texts[i] for i in batch], labels[batch])
-            pace = 1 - step / (steps + 1)
+            pace = 1 - (leg * steps + step) / (legs * steps + 1)
             moves = np.float32(pace * _EMBEDDING_RATE * rows).repeat(buckets.shape[1], axis=0)
             for channel, move in zip(self.embeddings.T, moves.T):
                 np.subtract.at(channel, buckets.ravel(), move)
@@ -130,6 +191,24 @@ class ConvolutionalNetwork:
                 spread = np.sqrt(square / (1 - 0.99**step)) + 1e-8
                 weight -= pace * _RATE * mean / (1 - 0.9**step) / spread
 
+    def _changes_from(self, start: "ConvolutionalNetwork") -> Keyed:
+        """The embeddings that differ from those of ``start``, then all dense weights as rows.
+
+        An embedding is thus averaged over the blocks that moved it, and a rare word not diluted.
+        """
+        buckets, rows = _changed_rows(self.embeddings, start.embeddings)
+        dense = np.concatenate([weights.ravel() for weights in self.dense_weights()])
+        dense = np.pad(dense, (0, -len(dense) % _CHANNELS)).reshape(-1, _CHANNELS)
+        return np.r_[buckets, _BUCKETS + np.arange(len(dense))], np.vstack([rows, dense])
+
+    def _adopt(self, keys: np.ndarray, rows: np.ndarray) -> None:
+        """Take over weights that are laid out as by ``_changes_from``."""
+        is_bucket = keys < _BUCKETS
+        self.embeddings[keys[is_bucket]] = rows[is_bucket]
+        ends = np.cumsum([weights.size for weights in self.dense_weights()])
+        for weights, values in zip(self.dense_weights(), np.split(rows[~is_bucket].ravel(), ends)):
+            weights[...] = values.reshape(weights.shape)
+
 
 def max_pool(responses: np.ndarray, sizes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` largest responses and their columns, each indexed by text, rank and filter.
@@ -150,16 +229,41 @@ def max_pool(responses: np.ndarray, sizes: np.ndarray, count: int) -> tuple[np.n
     return np.stack(peaks, axis=1), np.stack(places, axis=1)
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Per bucket, from 0 to 1: how surely its words stand in positive texts beyond chance."""
-    uses, positive, most = np.zeros((3, _BUCKETS), np.float32)
-    for text, label in zip(texts, labels):
+def _blank_embeddings(random: np.random.Generator) -> np.ndarray:
+    embeddings = random.standard_normal((_BUCKETS, _CHANNELS), np.float32)
+    embeddings *= 0.01
+    embeddings[:, 0] = 0
+    return embeddings
+
+
+def _changed_rows(after: np.ndarray, before: np.ndarray) -> Keyed:
+    changed = np.flatnonzero((after != before).any(axis=1))
+    return changed, after[changed]
+
+
+def _bucket_uses(texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> Keyed:
+    """Per bucket, its words in all texts, in the positive ones, and in the positive one with most.
+
+    The padding's bucket comes first and counts the texts themselves.
+    """
+    table = np.zeros((3, _BUCKETS))
+    uses, positive, most = table
+    uses[0], positive[0] = weights.sum(), weights @ labels
+    for text, label, weight in zip(texts, labels, weights):
         distinct_words = text[np.unique(text[:, 0], return_index=True)[1]]
         held, counts = np.unique(distinct_words, return_counts=True)
-        uses[held] += counts
-        positive[held] += label * counts
-        most[held] = np.maximum(most[held], label * counts)
+        uses[held] += weight * counts
+        if label:
+            positive[held] += weight * counts
+            most[held] = np.maximum(most[held], counts)
+    buckets = np.flatnonzero(uses)
+    return buckets, table.T[buckets]
+
+
+def _evidence(counts: np.ndarray) -> np.ndarray:
+    """Per bucket, from 0 to 1: how surely its words stand in positive texts beyond chance."""
+    uses, positive, most = counts.T.astype(np.float32)
+    prior = (positive[0] + 1) / (uses[0] + 2)
     # The positive text with the most uses is left out, so that none vouches for its own words.
     uses, positive = uses - most, positive - most
-    prior = np.float32((labels.sum() + 1) / (len(labels) + 2))
     return np.maximum((positive - prior * (uses + 1)) / ((1 - prior) * (uses + 2)), 0) ** 2

@@ -1,60 +1,189 @@
-"""The bounded sample of labelled texts on which a classifier is fitted."""
+"""All labelled texts, dealt into blocks over which Spark computes what a classifier learns.
 
-from dataclasses import dataclass
+Blocks are of bounded size and their number grows with the input. Tasks measure a block at a time
+and Spark aggregates the results, so that nothing larger than a model is ever collected.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macrotide.llm.batches import by_slices, prefer_small_batches, release_memory, utf8_bytes
 from macrotide.llm.columns import whole_text
-from macrotide.operators.frames import union_all
+from macrotide.llm.sparse_join import split_by_keys
 from macrotide.operators.joins import join_lookup
+from macrotide.session import overridden
 from macrotide.storage.scratch import materialize
 
+_BLOCK_TEXTS = 2048
+_BLOCK_BYTES = 8 * 2**20
+
+# Distinct integer keys, and a row of numbers for each.
+Keyed = tuple[np.ndarray, np.ndarray]
+Aggregates = Sequence[Callable[[str], Column]]
+Features = Callable[[pa.Array], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Sample:
-    """Whole texts, their labels as booleans, and how many labelled texts each stands for."""
+    """One block of examples in memory. It can be fitted on just like ``Examples``.
+
+    ``inputs`` are whole texts, or a row of features for each, and ``labels`` are booleans. The
+    ``weights`` of a text add up to 1 over the blocks that hold it.
+    """
 
-    texts: pa.Array
+    inputs: pa.Array | np.ndarray
     labels: np.ndarray
     weights: np.ndarray
 
+    n_blocks = 1
+
+    @property
+    def counts(self) -> tuple[int, int]:
+        """The number of texts with label 0 and with label 1."""
+        return int((~self.labels).sum()), int(self.labels.sum())
+
+    def described(self, features: Features) -> "Sample":
+        """The same examples with the ``features`` of each text in its place."""
+        return replace(self, inputs=by_slices(features, self.inputs))
+
+    def total(self, measure: Callable[["Sample"], np.ndarray]) -> np.ndarray:
+        """The vector that ``measure`` gives this block."""
+        return measure(self)
+
+    def by_key(self, measure: Callable[["Sample"], Keyed], aggregates: Aggregates) -> Keyed:
+        """The rows that ``measure`` gives this block, of which no two share a key."""
+        return measure(self)
+
+
+@dataclass(frozen=True)
+class Examples:
+    """A table with a row per block, and the number of texts with label 0 and with label 1."""
+
+    blocks: DataFrame
+    n_blocks: int
+    counts: tuple[int, int]
+
     def has_both_labels(self) -> bool:
         """Whether there is anything to learn."""
-        return bool(self.labels.any() and not self.labels.all())
+        return all(self.counts)
+
+    def described(self, features: Features) -> "Examples":
+        """The same examples with the ``features`` of each text in its place, computed once."""
+
+        @F.arrow_udf("array<binary>")
+        def describe(blocks: pa.Array) -> pa.Array:
+            rows = [_packed(features, texts.values) for texts in blocks]
+            return pa.array(rows, pa.list_(pa.binary()))
+
+        return replace(self, blocks=_stored(self.blocks.withColumn("input", describe("input"))))
+
+    def total(self, measure: Callable[[Sample], np.ndarray]) -> np.ndarray:
+        """The sum of the vectors, all of one length, that ``measure`` gives the blocks."""
 
+        def numbered(block: Sample) -> Keyed:
+            vector = measure(block)
+            return np.arange(len(vector)), vector[:, None]
 
-def labelled_sample(
-    documents: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
-) -> Sample:
-    """At most ``max_examples`` different texts of ``max_bytes`` in all, half of that per label.
+        return self.by_key(numbered, [F.sum])[1][:, 0]
+
+    def by_key(self, measure: Callable[[Sample], Keyed], aggregates: Aggregates) -> Keyed:
+        """The rows that ``measure`` gives the blocks, grouped and sorted by key.
+
+        There is one of the ``aggregates`` per column. The number of keys must be bounded.
+        """
+        names = [f"value_{column}" for column in range(len(aggregates))]
+
+        def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_struct_array():
+                    keys, values = measure(_sample(row))
+                    columns = [keys.astype(np.int64), *values.astype(np.float64).T]
+                    yield pa.record_batch(columns, ["key", *names])
+                release_memory()
+
+        schema = ", ".join(["key bigint", *(f"{name} double" for name in names)])
+        combined = (aggregate(name).alias(name) for aggregate, name in zip(aggregates, names))
+        grouped = self.blocks.mapInArrow(measured, schema).groupBy("key").agg(*combined)
+        table = grouped.toArrow().sort_by("key")
+        return table["key"].to_numpy(), np.column_stack([table[name].to_numpy() for name in names])
+
+
+def of_leading_row(column: str) -> Column:
+    """An aggregate for ``by_key``: the value in the row whose first column is the largest."""
+    return F.max_by(column, "value_0")
+
+
+def labelled_examples(
+    documents: DataFrame,
+    labels: DataFrame,
+    features: Features | None = None,
+    block_texts: int = _BLOCK_TEXTS,
+    block_bytes: int = _BLOCK_BYTES,
+) -> Examples:
+    """Every labelled text, or its ``features``, in blocks that each hold both labels.
 
     ``labels`` has a ``doc_id`` and a ``label``. Values other than 0 and 1 are ignored, and a text
-    with both counts as 1. Copies of a text count once. The choice and its order follow a hash of
-    the text, so they do not depend on ids or on how the tables are partitioned.
+    with both counts as 1. Copies of a text count once. A block has about ``block_texts`` texts or
+    ``block_bytes`` of them, but a few dozen at least. A label too rare to go round is repeated
+    over the blocks at a lower weight. Blocks and their order follow a hash of the text, so they do
+    not depend on ids or on how the tables are partitioned.
     """
+    prefer_small_batches(documents.sparkSession)
     known = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").distinct()
     text = whole_text()
-    texts = documents.select("doc_id", F.xxhash64(text).alias("hash"), text.alias("text"))
-    sized = texts.select("doc_id", "hash", F.octet_length("text").alias("size"))
-    labelled = join_lookup(sized, known, "doc_id").groupBy("hash", "size")
-    candidates = materialize(labelled.agg(F.max("label").cast("int").alias("label")), "labelled")
-    totals = dict(candidates.groupBy("label").count().collect())
-    firsts = union_all(
-        candidates.where(F.col("label") == label).orderBy("hash").limit(max_examples // 2)
-        for label in (0, 1)
+    texts = documents.select("doc_id", F.xxhash64(text).alias("hash"), text.alias("input"))
+    sized = texts.select("doc_id", "hash", F.octet_length("input").alias("size"))
+    copies = join_lookup(sized, known, "doc_id").groupBy("hash", "size")
+    label = F.col("label").cast("boolean")
+    chosen = copies.agg(F.min("doc_id").alias("doc_id"), F.max(label).alias("label"))
+    chosen = materialize(chosen, "labelled")
+    *counts, size = chosen.agg(F.count_if(~label), F.count_if(label), F.sum("size")).first()
+
+    # Each label is dealt into hands of at least 32 texts on average, so that none stays empty.
+    wanted = math.ceil(max(sum(counts) / block_texts, (size or 0) / block_bytes))
+    n_hands = [max(1, min(wanted, count // 32)) for count in counts]
+    n_blocks, hands = max(n_hands), F.when(label, n_hands[1]).otherwise(n_hands[0])
+    homes = F.sequence(F.pmod("hash", hands).cast("int"), F.lit(n_blocks - 1), hands)
+
+    inputs, _ = split_by_keys(texts, chosen, "doc_id")
+    if features:
+
+        @F.arrow_udf("binary")
+        def describe(texts: pa.Array) -> pa.Array:
+            return pa.array(_packed(features, texts), pa.binary())
+
+        inputs = inputs.withColumn("input", describe("input"))
+    example = F.struct("hash", "input", "label", "weight")
+    blocks = (
+        inputs.join(chosen, ["doc_id", "hash"])
+        .withColumns({"weight": 1 / F.size(homes), "block": F.explode(homes)})
+        .repartitionById(n_blocks, "block")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_set(example)).alias("examples"))
+        .select("examples.input", "examples.label", "examples.weight")
     )
+    return Examples(_stored(blocks), n_blocks, tuple(counts))
+
+
+def _stored(blocks: DataFrame) -> DataFrame:
+    """Give each block a file, as Parquet's readers and writers hold many rows of one at a time."""
+    with overridden(blocks.sparkSession, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        return materialize(blocks, "examples")
+
+
+def _packed(features: Features, texts: pa.Array) -> list[bytes]:
+    release_memory()
+    return [row.tobytes() for row in by_slices(features, texts).astype(np.float64)]
+
 
-    chosen, room = {}, [max_bytes // 2] * 2
-    for text_hash, size, label in sorted(firsts.collect()):
-        if size <= room[label]:
-            chosen[text_hash] = label
-            room[label] -= size
-    hashes = documents.sparkSession.createDataFrame(pa.table({"hash": np.int64(list(chosen))}))
-    found = texts.join(F.broadcast(hashes), "hash", "left_semi").select("hash", "text").distinct()
-    table = found.toArrow().sort_by("hash")
-    marks = np.array([chosen[text_hash] for text_hash in table["hash"].to_pylist()], int)
-    shares = [totals.get(label, 0) / max(1, (marks == label).sum()) for label in (0, 1)]
-    return Sample(table["text"].combine_chunks(), marks == 1, np.array(shares)[marks])
+def _sample(block: pa.StructScalar) -> Sample:
+    inputs, labels, weights = (block[name].values for name in ("input", "label", "weight"))
+    if inputs.type in (pa.binary(), pa.large_binary()):
+        inputs = utf8_bytes(inputs)[0].view(np.float64).reshape(len(labels), -1)
+    return Sample(inputs, labels.to_numpy(zero_copy_only=False), weights.to_numpy())

@@ -8,16 +8,18 @@ line between kept and rejected is drawn at a quantile of the merits of the whole
 
 import logging
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import by_slices, prefer_small_batches, scored
+from macrotide.llm.batches import prefer_small_batches, scored
 from macrotide.llm.features import Words, byte_counts, decision_score, scramble, sigmoid
-from macrotide.llm.labelled import labelled_sample
+from macrotide.llm.labelled import Keyed, Sample, labelled_examples
 
 _log = logging.getLogger(__name__)
 
@@ -33,18 +35,23 @@ _BYTE_CLASSES = [
 
 _PAIRS_PER_EXAMPLE = 8
 _MAX_NEWTON_STEPS = 100
+_RIDGE = 1e-5
 
 # Merits are counted in bins of this width between these limits, so their histogram is bounded.
 _MERIT_STEP = 1 / 64
 _MERIT_LIMIT = 256.0
 _QUANTILE_LEVELS = np.linspace(0, 1, 1001)
 
+# A threshold lies midway between two such bins, so it never splits a bin of half their width.
+_GAIN_STEP = _MERIT_STEP / 2
+
 
 @dataclass(frozen=True)
 class QualityModel:
     """The weight of each of the ``text_features``, all zero if nothing could be learned.
 
-    It also keeps each example's merit and the gain from keeping it, negative for a bad one.
+    It also keeps a histogram of the examples: the least merit of each bin, and the gain from
+    keeping that bin, which is its good examples less its bad ones.
     """
 
     weights: np.ndarray
@@ -56,20 +63,23 @@ class QualityModel:
         return np.clip(text_features(texts) @ self.weights, -_MERIT_LIMIT, _MERIT_LIMIT)
 
 
-def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 8_000, max_bytes: int = 32 * 2**20
-) -> QualityModel:
+def fit_quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from ``labels``, with a ``doc_id`` and a ``label`` that is 1 for good.
 
-    ``max_examples`` and ``max_bytes`` bound the sample. Each example enters a few pairs.
+    Every labelled text enters a few pairs, and each step of the fit sums over all pairs.
     """
-    sample = labelled_sample(documents, labels, max_examples, max_bytes)
-    features = by_slices(text_features, sample.texts)
-    weights = np.zeros(features.shape[1])
-    if sample.has_both_labels():
-        weights = bradley_terry(features, *_preference_pairs(sample.labels))
-    gains = np.where(sample.labels, sample.weights, -sample.weights)
-    return QualityModel(weights, features @ weights, gains)
+    examples = labelled_examples(documents, labels, text_features)
+
+    def derivatives(weights: np.ndarray) -> np.ndarray:
+        return examples.total(
+            lambda block: _derivatives(block.inputs, *_preference_pairs(block.labels), weights)
+        )
+
+    weights = np.zeros(text_features(pa.array([""])).shape[1])
+    if examples.has_both_labels():
+        weights = _newton_steps(derivatives, len(weights))
+    bins, gains = examples.by_key(partial(_gains_by_merit, weights), [F.sum])
+    return QualityModel(weights, bins * _GAIN_STEP, gains[:, 0].round())
 
 
 def merit_threshold(
@@ -154,16 +164,31 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 
 def bradley_terry(
-    features: np.ndarray, winners: np.ndarray, losers: np.ndarray, ridge: float = 1e-5
+    features: np.ndarray, winners: np.ndarray, losers: np.ndarray, ridge: float = _RIDGE
 ) -> np.ndarray:
     """The weights under which each row in ``winners`` most likely beats its row in ``losers``."""
+    return _newton_steps(partial(_derivatives, features, winners, losers), features.shape[1], ridge)
+
+
+def _derivatives(
+    features: np.ndarray, winners: np.ndarray, losers: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """The number of pairs, and the slope and the curvature of their log likelihood, end to end."""
     differences = features[winners] - features[losers]
-    weights, penalty = np.zeros(features.shape[1]), ridge * len(winners)
+    upsets = sigmoid(-differences @ weights)
+    curvature = (differences.T * (upsets * (1 - upsets))) @ differences
+    return np.r_[len(winners), upsets @ differences, curvature.ravel()]
+
+
+def _newton_steps(
+    derivatives: Callable[[np.ndarray], np.ndarray], width: int, ridge: float = _RIDGE
+) -> np.ndarray:
+    weights = np.zeros(width)
     for _ in range(_MAX_NEWTON_STEPS):
-        upsets = sigmoid(-differences @ weights)
-        curvature = (differences.T * (upsets * (1 - upsets))) @ differences
-        curvature += penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, upsets @ differences - penalty * weights)
+        pairs, slope, curvature = np.split(derivatives(weights), [1, 1 + width])
+        penalty = ridge * pairs
+        curvature = curvature.reshape(width, width) + penalty * np.eye(width)
+        step = np.linalg.solve(curvature, slope - penalty * weights)
         weights += step
         if np.abs(step).max() < 1e-6:
             return weights
@@ -171,6 +196,12 @@ def bradley_terry(
     return weights
 
 
+def _gains_by_merit(weights: np.ndarray, block: Sample) -> Keyed:
+    merits = np.clip(block.inputs @ weights, -_MERIT_LIMIT, _MERIT_LIMIT)
+    bins, own = np.unique(np.floor(merits / _GAIN_STEP), return_inverse=True)
+    return bins, np.bincount(own, np.where(block.labels, block.weights, -block.weights))[:, None]
+
+
 def _preference_pairs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Random pairs of a good and a bad example, in which those of a kind occur equally often."""
     random = np.random.default_rng(0)

@@ -1,46 +1,46 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
-The network is fitted on a bounded sample and then applied to every whole text without a shuffle.
-A score depends on the text alone, so the language is told from the text too: the sample's letter
+The network is fitted on all labelled texts and then applied to every whole text without a shuffle.
+A score depends on the text alone, so the language is told from the text too: the examples' letter
 frequencies are clustered, and a text belongs to the nearest cluster.
 """
 
+import zlib
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import SCORED_BYTES, by_slices, scored, text_slices
+from macrotide.llm.batches import by_slices, scored
 from macrotide.llm.convolution import ConvolutionalNetwork, word_buckets
 from macrotide.llm.features import IN_WORD, byte_counts, decision_score
-from macrotide.llm.labelled import Sample, labelled_sample
+from macrotide.llm.labelled import Examples, Keyed, Sample, labelled_examples, of_leading_row
 
 # One example in so many is set aside to calibrate the thresholds.
 _CALIBRATION_EVERY = 4
 _THRESHOLDS = np.linspace(-8, 8, 321)
 
+# Logits are counted and averaged between these edges. Beyond them the loss is a straight line.
+_LOGIT_EDGES = np.linspace(-24, 24, 3073)
+
 
 def toxicity_scores(
-    documents: DataFrame,
-    labels: DataFrame,
-    cutoff: float = 0.7,
-    languages: int = 8,
-    max_examples: int = 8_000,
-    max_bytes: int = 32 * 2**20,
+    documents: DataFrame, labels: DataFrame, cutoff: float = 0.7, languages: int = 8
 ) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, 1 from ``cutoff`` on.
 
-    ``labels`` has a ``doc_id`` and a ``label``, 1 for toxic. ``max_examples`` and ``max_bytes``
-    bound the sample that is fitted on, and up to ``languages`` thresholds are calibrated. Each
-    is mapped to ``cutoff``. Null and empty texts are scored as texts without words, and repeated
-    rows get the same score. Without examples of both labels every score is 0.
+    ``labels`` has a ``doc_id`` and a ``label``, 1 for toxic. Every labelled text is learned from,
+    and up to ``languages`` thresholds are calibrated. Each is mapped to ``cutoff``. Null and empty
+    texts are scored as texts without words, and repeated rows get the same score. Without examples
+    of both labels every score is 0.
     """
-    sample = labelled_sample(documents, labels, max_examples, max_bytes)
+    examples = labelled_examples(documents, labels)
     score = F.lit(0.0)
-    if sample.has_both_labels():
-        model = ToxicityModel.fit(sample, languages)
+    if examples.has_both_labels():
+        model = ToxicityModel.fit(examples, languages)
         score = scored(F.col("text"), lambda texts: decision_score(model.margins(texts), cutoff))
     scores = documents.select("doc_id", score.alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
@@ -55,22 +55,28 @@ class ToxicityModel:
     thresholds: np.ndarray
 
     @classmethod
-    def fit(cls, sample: Sample, languages: int = 8) -> "ToxicityModel":
+    def fit(cls, examples: Examples | Sample, languages: int = 8) -> "ToxicityModel":
         """Calibrate on examples that a trial network has not seen, then train on all of them."""
-        parts = text_slices(sample.texts, SCORED_BYTES)
-        texts = [text for part in parts for text in word_buckets(sample.texts[part])]
-        letters = by_slices(_letter_profile, sample.texts)
-        profiles = _cluster_centres(letters, languages)
-
-        aside = np.argsort(sample.labels, kind="stable")[1::_CALIBRATION_EVERY]
-        rest = np.delete(np.arange(len(texts)), aside)
-        trial = ConvolutionalNetwork([texts[i] for i in rest], sample.labels[rest])
-        logits = np.concatenate([trial.logits([texts[i]]) for i in aside])
-        language = (letters[aside] @ profiles.T).argmax(axis=1)
+        profiles = _cluster_centres(examples.described(_letter_profile), languages)
+        aside = partial(_set_aside, examples.counts[0])
+        trial = ConvolutionalNetwork.fit(examples, aside)
+        shape = len(profiles), 2, len(_LOGIT_EDGES) + 1
+
+        def histogram(block: Sample) -> Keyed:
+            unseen = aside(block)
+            texts, weights = block.inputs.filter(unseen), block.weights[unseen]
+            logits = by_slices(lambda part: trial.logits(word_buckets(part)), texts)
+            language = (by_slices(_letter_profile, texts) @ profiles.T).argmax(axis=1)
+            places = language, block.labels[unseen], _LOGIT_EDGES.searchsorted(logits)
+            cells, own = np.unique(np.ravel_multi_index(places, shape), return_inverse=True)
+            return cells, np.c_[np.bincount(own, weights), np.bincount(own, weights * logits)]
+
+        cells, sums = examples.by_key(histogram, [F.sum, F.sum])
+        (language, labels, _), (weights, logits) = np.unravel_index(cells, shape), sums.T
         thresholds = calibrated_thresholds(
-            logits, sample.labels[aside], sample.weights[aside], language, len(profiles)
+            logits / weights, labels == 1, weights, language, len(profiles)
         )
-        return cls(ConvolutionalNetwork(texts, sample.labels), profiles, thresholds)
+        return cls(ConvolutionalNetwork.fit(examples), profiles, thresholds)
 
     def languages(self, texts: pa.Array) -> np.ndarray:
         """The number of each non-null text's language."""
@@ -86,16 +92,24 @@ def calibrated_thresholds(
 ) -> np.ndarray:
     """For each of ``count`` languages, the logit at which a text is as likely toxic as not.
 
-    A language with few examples stays close to the threshold of all languages together.
+    Each logit stands for as many texts as its weight. A language with few examples stays close to
+    the threshold of all languages together.
     """
     signs = np.where(labels, 1.0, -1.0)
-    losses = weights / weights.mean() * np.logaddexp(0, signs * (_THRESHOLDS[:, None] - logits))
+    each = (weights * np.logaddexp(0, signs * (threshold - logits)) for threshold in _THRESHOLDS)
+    losses = np.array([np.bincount(language, loss, count) for loss in each])
 
     def best(own: np.ndarray, expected: float) -> float:
-        return _THRESHOLDS[(own.sum(axis=1) + (_THRESHOLDS - expected) ** 2).argmin()]
+        return _THRESHOLDS[(own + (_THRESHOLDS - expected) ** 2).argmin()]
+
+    overall = best(losses.sum(axis=1), 0.0)
+    return np.array([best(own, overall) for own in losses.T])
 
-    overall = best(losses, 0.0)
-    return np.array([best(losses[:, language == each], overall) for each in range(count)])
+
+def _set_aside(negatives: int, block: Sample) -> np.ndarray:
+    """Whether each text serves to calibrate, which is the same in all blocks that hold it."""
+    places = np.where(block.labels, negatives + block.labels.cumsum(), (~block.labels).cumsum())
+    return (places - 1) % _CALIBRATION_EVERY == 1
 
 
 def _letter_profile(texts: pa.Array) -> np.ndarray:
@@ -103,16 +117,38 @@ def _letter_profile(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def _cluster_centres(points: np.ndarray, count: int) -> np.ndarray:
+def _cluster_centres(points: Examples | Sample, count: int) -> np.ndarray:
     """Up to ``count`` centres by spherical k-means, run until the fit stops improving."""
-    random, centres = np.random.default_rng(0), points[:1]
-    while len(centres) < count:
-        distances = np.maximum(1 - (points @ centres.T).max(axis=1), 1e-12)
-        far = random.choice(len(points), p=distances / distances.sum())
-        centres = np.vstack([centres, points[far]])
-    fit = -np.inf
-    while (closeness := points @ centres.T).max(axis=1).mean() > fit + 1e-6:
-        fit, nearest = closeness.max(axis=1).mean(), closeness.argmax(axis=1)
-        sums = np.array([points[nearest == each].sum(axis=0) for each in np.unique(nearest)])
+    width = IN_WORD.sum()
+    centres = np.zeros((0, width))
+    for draw in [0.0, *np.random.default_rng(0).random(count - 1)]:
+        _, far = points.by_key(partial(_far_point, centres, draw), [of_leading_row] * (1 + width))
+        centres = np.vstack([centres, far[:, 1:]])
+    best = -np.inf
+    while True:
+        table = points.total(partial(_cluster_sums, centres)).reshape(len(centres), -1)
+        sizes, sums = table[:, 0], table[:, 1:]
+        fit = (sums * centres).sum() / sizes.sum()
+        if fit <= best + 1e-6:
+            return centres
+        best, sums = fit, sums[sizes > 0]
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centres
+
+
+def _far_point(centres: np.ndarray, draw: float, block: Sample) -> Keyed:
+    """A bid, and a point drawn in proportion to its distance from the nearest centre.
+
+    A block bids highest in proportion to its summed distances, so the draw is one among all points.
+    """
+    distances = np.maximum(1 - (block.inputs @ centres.T).max(axis=1, initial=0), 1e-12)
+    reach = np.cumsum(block.weights * distances)
+    point = block.inputs[reach.searchsorted(draw * reach[-1])]
+    luck = np.random.default_rng([zlib.crc32(point.tobytes()), len(centres)]).gumbel()
+    return np.zeros(1, int), np.r_[np.log(reach[-1]) + luck, point][None]
+
+
+def _cluster_sums(centres: np.ndarray, block: Sample) -> np.ndarray:
+    """For each centre in turn, the number and the sum of the points that are nearest to it."""
+    nearest = (block.inputs @ centres.T).argmax(axis=1)
+    members = (nearest == np.arange(len(centres))[:, None]) * block.weights
+    return np.c_[members.sum(axis=1), members @ block.inputs].ravel()
