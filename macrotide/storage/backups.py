@@ -57,12 +57,16 @@ class CsvBackup:
         self._all_places = self._name(dict.fromkeys(partitions, "*"))
 
     def write(
-        self, rows: DataFrame, snapshot_date: Column, notes: Iterable[tuple[Mapping, Mapping]] = ()
+        self,
+        rows: DataFrame,
+        snapshot_date: Column,
+        notes: Iterable[tuple[Mapping, Mapping]] = (),
+        gzip: bool = False,
     ) -> None:
         """Write the backups that ``rows`` belong to, replacing those and leaving all others.
 
         ``notes`` are pairs of a place and a small record, which appears together with its rows.
-        NaN and infinite numbers are saved as missing.
+        NaN and infinite numbers are saved as missing. Plain and ``gzip`` files are read alike.
         """
         numbers = [field.name for field in self._schema if field.dataType == DOUBLE]
         dated = conform(rows, self._schema).withColumns(
@@ -73,7 +77,7 @@ class CsvBackup:
         )
         with self._folder.draft() as draft:
             path = self._folder.child(draft)
-            writer.csv(path, mode="append")
+            writer.csv(path, mode="append", compression="gzip" if gzip else None)
             written = CsvBackup(self._spark, path, self._schema, self._partitions)
             names = written._folder.nested_names(self._all_places)
             for name in names:
@@ -143,7 +147,7 @@ class CsvBackup:
     def _current(self, places: str) -> list[str]:
         """The folder with the newest rows of each backup whose name matches a glob."""
         editions = self._folder.nested_names(f"{places}/{_EDITION}*")
-        plain = map(posixpath.dirname, self._folder.nested_names(f"{places}/*.csv"))
+        plain = map(posixpath.dirname, self._folder.nested_names(f"{places}/*.{{csv,csv.gz}}"))
         newest = {name: name for name in plain}
         newest |= {posixpath.dirname(edition): edition for edition in sorted(editions)}
         return list(newest.values())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from macrotide.schemas import conform
+from macrotide.session import table_codec
 from macrotide.sources.tables import scan_parquet, stream_parquet
 from macrotide.storage.files import Folder
 
@@ -38,7 +39,8 @@ class LoadTable:
             raise ValueError(f"a load id takes only letters, digits, '.', '_' and '-': {load_id!r}")
         if not self._folder.contains(name):
             draft = f"_draft-{new_load_id()}"
-            conform(rows, self._schema).write.parquet(self._folder.child(draft))
+            writer = conform(rows, self._schema).write
+            writer.parquet(self._folder.child(draft), compression=table_codec(self._spark))
             self._folder.publish(draft, name)
         return self._scan(self._folder.child(name))
 

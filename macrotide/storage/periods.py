@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from macrotide.operators.frames import empty_frame
 from macrotide.schemas import STRING, extended
+from macrotide.session import table_codec
 from macrotide.storage.versions import Version, VersionedTable
 
 
@@ -60,7 +61,8 @@ class BarTable(VersionedTable):
         return reader.parquet(*map(self._folder.child, folders)).select(*self._schema.names)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.withColumn("period", self._period()).write.partitionBy("year", "period").parquet(path)
+        writer = rows.withColumn("period", self._period()).write.partitionBy("year", "period")
+        writer.parquet(path, compression=table_codec(self._spark))
 
     def _leaves(self, write: str) -> list[str]:
         def below(folder: str, pattern: str) -> list[str]:

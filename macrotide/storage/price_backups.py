@@ -21,6 +21,8 @@ class PriceBackups:
     A day's backup has a ``part`` per set of downloads, named by a checksum of its bars. Loading
     the same downloads again replaces that part, and loading others adds one. Small records say
     which parts each load appended, and which loads each full backup holds.
+
+    The files are compressed, as bars in plain CSV take several times the room of the table itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,7 +39,7 @@ class PriceBackups:
         parts = dict(dated.groupBy("day").agg(F.md5(checksum)).collect())
         if parts:
             named = dated.join(F.broadcast(self._frame(parts, "day", "part")), "day")
-            self.daily.write(named, utc_date(F.col("ingested_at")))
+            self.daily.write(named, utc_date(F.col("ingested_at")), gzip=True)
         return parts
 
     def record_load(self, load_id: str, parts: Mapping[str, str]) -> None:
@@ -53,7 +55,7 @@ class PriceBackups:
         (day,) = prices.select(utc_date(F.max("ingested_at"))).first()
         if day:
             note = {"snapshot_date": day}, {"loads": list(load_ids)}
-            self.full.write(prices, F.lit(day), [note])
+            self.full.write(prices, F.lit(day), [note], gzip=True)
 
     def restored(self) -> DataFrame:
         """The table's rows: the newest finished full backup, and each load that it lacks."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from macrotide.schemas import conform
+from macrotide.session import table_codec
 from macrotide.sources.tables import scan_parquet
 from macrotide.storage.files import Folder
 
@@ -80,7 +81,7 @@ class VersionedTable:
         self._folder.write_json(f"version-{version.number:010d}.json", asdict(version))
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=table_codec(self._spark))
 
     def _leaves(self, write: str) -> list[str]:
         return [write]

@@ -1,9 +1,12 @@
 """Restoring and recovering a warehouse from its backups, and compacting its raw history."""
 
+import gzip
 import math
 from functools import partial
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from macrotide.models.market import Market
@@ -103,6 +106,24 @@ def test_a_stopped_recovery_needs_only_the_backups(spark, warehouse, target, loa
     assert facts == [("A", "Energy", "Near-Zero Rates")]
 
 
+def test_backups_and_recovered_tables_are_stored_compactly(spark, warehouse, target, load):
+    # Made-up tickers that are hard on a CSV writer or reader.
+    tickers = [None, "", " a ", '"', "a,b", "a\r\nb", "é", "A"]
+    history = [bar(tickers[i % 8], "2024-01-02", 100 + i / 100) for i in range(8000)]
+    warehouse.raw_prices.append(frame(spark, "stock_prices", *history))
+    backups.back_up_raw_prices(warehouse)
+    load("B", "2027-01-05")
+    maintenance.recover_warehouse(warehouse, target, frame(spark, "constituent_pages"))
+    assert rows_of(target.raw_prices.read()) == rows_of(warehouse.raw_prices.read())
+
+    saved = [file.read_bytes() for file in Path(warehouse.path("backups")).rglob("part-*.csv*")]
+    texts = [gzip.decompress(content) for content in saved]
+    assert all(text.startswith(b"ticker,date,open,high,low,close,volume,") for text in texts)
+    assert sum(map(len, saved)) < sum(map(len, texts)) / 3
+    tables = map(pq.read_metadata, Path(target.root).rglob("*.parquet"))
+    assert {each.row_group(0).column(0).compression for each in tables if each.num_rows} == {"ZSTD"}
+
+
 def test_compaction_drops_only_the_loads_that_changed_nothing(spark, warehouse):
     def loads(*contents: list) -> list[tuple]:
         return [

@@ -1,5 +1,6 @@
 """Stored tables and backups: what survives a failure, a retry and a round trip."""
 
+import gzip
 import math
 from datetime import date
 from functools import partial
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from macrotide.plans import backups
 from macrotide.schemas import BIGINT, DATE, STRING, columns
+from macrotide.session import overridden
 from macrotide.storage import upserts
 from macrotide.storage.files import Folder
 from macrotide.storage.periods import BarTable
@@ -228,6 +230,22 @@ def test_a_backup_with_another_header_is_refused(warehouse):
         warehouse.price_backups.full.read().collect()
 
 
+def test_plain_and_compressed_backups_can_be_copied_in(warehouse):
+    text = b"ticker,date,open,high,low,close,volume,ingested_at\nA,,,,,,,2027-01-01T00:00:00Z\n"
+    for day, name, content in [(1, "part.csv", text), (2, "part.csv.gz", gzip.compress(text))]:
+        folder = Path(warehouse.path(f"backups/prices/full/snapshot_date=2027-01-0{day}"))
+        folder.mkdir(parents=True)
+        (folder / name).write_bytes(content)
+    restored = rows_of(warehouse.price_backups.full.read(), "snapshot_date", "ticker")
+    assert restored == [(date(2027, 1, 1), "A"), (date(2027, 1, 2), "A")]
+
+
+def test_a_codec_that_the_session_has_chosen_is_kept(spark, warehouse, bars):
+    with overridden(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        files = warehouse.raw_prices.append(bars(JANUARY)).inputFiles()
+    assert files and all(file.endswith(".snappy.parquet") for file in files)
+
+
 def test_working_tables_go_to_the_shared_folder(spark, bars):
     files = materialize(bars(JANUARY), "test").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
